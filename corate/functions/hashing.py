@@ -1,7 +1,12 @@
-"""Hash families for min-hashing, signature bands, and repeatable random draws."""
+"""Hash families for min-hashing, signature bands, and repeatable random draws.
+
+The wide expressions are built as one SQL string each, which saves hundreds of calls into the JVM.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,22 +18,30 @@ CYCLIC_STEPS = (7, 37)
 _DOUBLE_BITS = 53
 
 
-def mixed_hashes(member: Column, count: int, seed: int) -> list[Column]:
-    """``count`` independent 64-bit hashes of a member's id."""
-    return [F.xxhash64(F.lit(seed), F.lit(k), member) for k in range(count)]
+def mixed_signature(member: str, count: int, seed: int) -> Column:
+    """Aggregates a column of ids to the least value of each of ``count`` independent hashes."""
+    return _array(f"min(xxhash64({seed}, {k}, {member}))" for k in range(count))
+
 
+def cyclic_signature(number: str, n_members: int, count: int, step: int) -> Column:
+    """The same for ``count`` shifts of one mapping of the numbers ``0 .. n_members - 1``."""
+    return _array(
+        f"min(({step * k} + {CYCLIC_MULTIPLIER} * {number}) % {n_members})" for k in range(count)
+    )
 
-def cyclic_hashes(number: Column, n_members: Column, count: int, step: int) -> list[Column]:
-    """``count`` shifts of one mapping of the member numbers ``0 .. n_members - 1``."""
-    return [(step * k + CYCLIC_MULTIPLIER * number) % n_members for k in range(count)]
 
+def band_values(signature: Column | str, band: Column, width: int) -> Column:
+    """The ``width`` consecutive values of a signature that make up one band, counted from 0."""
+    return F.slice(signature, band * width + 1, width)
 
-def signature_bands(signature: Column, bands: int, width: int) -> Column:
-    """The signature cut into an array of ``bands`` runs of ``width`` values."""
-    return F.array(*(F.slice(signature, band * width + 1, width) for band in range(bands)))
 
+def band_keys(signature: Column | str, bands: int, width: int) -> Column:
+    """One 64-bit hash of each band's number and values, which is cheap to shuffle and compare."""
+    numbers = F.sequence(F.lit(0), F.lit(bands - 1))
+    return F.transform(numbers, lambda band: F.xxhash64(band, band_values(signature, band, width)))
 
-def count_equal(a: Column, b: Column) -> Column:
+
+def count_equal(a: Column | str, b: Column | str) -> Column:
     """At how many places two arrays agree."""
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same))
 
@@ -37,3 +50,7 @@ def uniform_draw(seed: int, *keys: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on the seed and the keys."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 64 - _DOUBLE_BITS)
     return bits / float(1 << _DOUBLE_BITS)
+
+
+def _array(items: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(items)})")

@@ -18,7 +18,7 @@ _VARIANCE_NOISE = 1e-12
 
 def is_finite(value: Column) -> Column:
     """False for null, NaN and both infinities. Spark orders NaN above infinity."""
-    return value.isNotNull() & (value > -math.inf) & (value < math.inf)
+    return (F.abs(value) < math.inf).eqNullSafe(True)
 
 
 def round9(value: Column) -> Column:
@@ -31,8 +31,8 @@ def round9(value: Column) -> Column:
 
 def clamp(value: Column, bounds: Bounds = STARS) -> Column:
     """Limit ``value`` to ``bounds``. Null stays null, which ``least`` would turn into a bound."""
-    low, high = map(float, bounds)
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    low, high = (F.lit(float(bound)) for bound in bounds)
+    return F.when(value.isNotNull(), F.least(F.greatest(value, low), high))
 
 
 def size_class(count: Column) -> Column:
@@ -58,4 +58,5 @@ def pearson(
     spread_b = n * sum_bb - sum_b * sum_b
     varies = (spread_a > _VARIANCE_NOISE * n * sum_aa) & (spread_b > _VARIANCE_NOISE * n * sum_bb)
     ratio = F.nanvl((n * sum_ab - sum_a * sum_b) / F.sqrt(spread_a) / F.sqrt(spread_b), F.lit(0.0))
-    return F.when(varies, F.greatest(F.least(round9(ratio), F.lit(1.0)), F.lit(-1.0))).otherwise(0.0)
+    bounded = F.greatest(F.least(round9(ratio), F.lit(1.0)), F.lit(-1.0))
+    return F.when(varies, bounded).otherwise(0.0)

@@ -6,17 +6,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(a: Column, b: Column, rank: int) -> Column:
+def dot(a: str, b: str, rank: int) -> Column:
     """The dot product, written out term by term so that it stays in generated code."""
-    return sum((a[i] * b[i] for i in range(1, rank)), a[0] * b[0])
+    return F.expr(" + ".join(f"{a}[{i}] * {b}[{i}]" for i in range(rank)))
 
 
-def length(vector: Column, rank: int) -> Column:
+def dot_of_any_rank(a: Column, b: Column) -> Column:
+    """The dot product as a loop."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
+
+
+def length(vector: str, rank: int) -> Column:
     """The Euclidean length."""
     return F.sqrt(dot(vector, vector, rank))
 
 
-def direction(vector: Column, rank: int) -> Column:
+def direction(vector: str, rank: int) -> Column:
     """The vector scaled to length 1. A zero vector stays zero."""
     size = length(vector, rank)
-    return F.array(*(F.coalesce(F.try_divide(vector[i], size), F.lit(0.0)) for i in range(rank)))
+    scaled = (F.try_divide(F.col(vector)[i], size) for i in range(rank))
+    return F.array(*(F.coalesce(part, F.lit(0.0)) for part in scaled))

@@ -38,7 +38,7 @@ def load_requests(spark: SparkSession, path: str, output: str, strict: bool = Fa
 
 
 def validate_files(spark: SparkSession, ratings: str, requests: str, output: str) -> DataFrame:
-    """``validate_lines`` for the two CSV inputs of a prediction job."""
+    """List the unreadable lines of a prediction job's two inputs in ``output/rejected``."""
     inputs = {
         "ratings": (read_numbered_lines(spark, ratings), RATING_FIELDS),
         "requests": (read_numbered_lines(spark, requests), PAIR_FIELDS),
@@ -46,7 +46,9 @@ def validate_files(spark: SparkSession, ratings: str, requests: str, output: str
     return validate_lines(inputs, output)
 
 
-def validate_lines(inputs: Mapping[str, tuple[DataFrame, Sequence[Field]]], output: str) -> DataFrame:
+def validate_lines(
+    inputs: Mapping[str, tuple[DataFrame, Sequence[Field]]], output: str
+) -> DataFrame:
     """Write the unreadable lines of each named input, with their place, to ``output/rejected``."""
     rejected = (
         rejected_lines(parse_lines(mark_headers(lines), fields)).select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from corate.functions.hashing import uniform_draw
 from corate.functions.kernels import solve_symmetric
-from corate.functions.vectors import dot
+from corate.functions.vectors import dot, dot_of_any_rank
 from corate.operators.baselines import cold_start_or, mean_of, overall_mean, with_means
 from corate.operators.cleaning import PAIR
-from corate.operators.profiles import KINDS, id_index, of_kind, rating_means
+from corate.operators.profiles import KINDS, degrees, of_kind, rating_means
 from corate.plans.parallel import in_parallel
+from corate.plans.ranking import with_position
 from corate.plans.scratch import materialize, shared_folder
 
 # Spark's ALS numbers users and movies with 32 bits and holds all ratings of one of them in one
@@ -53,12 +54,8 @@ class FactorModel:
 
     def score(self, pairs: DataFrame, name: str = "prediction") -> DataFrame:
         """Add each pair's unclamped dot product; null if its user or movie is unknown."""
-        rows = pairs
-        for kind in KINDS:
-            vectors = self.of(kind).toDF(f"{kind}_id", f"{kind}_vector")
-            rows = rows.join(vectors, f"{kind}_id", "left")
-        product = dot(F.col("user_vector"), F.col("movie_vector"), self.settings.rank)
-        return rows.select(*pairs.columns, product.alias(name))
+        product = dot("user_vector", "movie_vector", self.settings.rank)
+        return _with_vectors(pairs, self.vectors).select(*pairs.columns, product.alias(name))
 
 
 def fit_als(train: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
@@ -68,26 +65,45 @@ def fit_als(train: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorMo
 
 def fit_als_models(train: DataFrame, variants: Sequence[AlsSettings]) -> list[FactorModel]:
     """``fit_als`` for several settings side by side, preparing the ratings once."""
-    index = materialize(id_index(train))
-    n_ids, most_ratings, n_ends = index.agg(F.max("idx") + 1, F.max("n"), F.sum("n")).first()
-    if n_ids and n_ids <= MAX_IDS and most_ratings <= MAX_RATINGS_PER_ID:
+    index = with_position(degrees(train), ["kind", "id"])
+    n_ids, most_ratings, n_ratings = index.selectExpr("count(*)", "max(n)", "sum(n) / 2").first()
+    if 0 < n_ids <= MAX_IDS and most_ratings <= MAX_RATINGS_PER_ID:
         numbered = train
         for kind in KINDS:
-            numbered = numbered.join(of_kind(index, kind, **{kind: "idx"}), f"{kind}_id")
-        blocks = max(MIN_BLOCKS, math.ceil(n_ends / 2 / RATINGS_PER_BLOCK))
+            numbered = numbered.join(of_kind(index, kind, **{kind: "position"}), f"{kind}_id")
+        blocks = max(MIN_BLOCKS, math.ceil(n_ratings / RATINGS_PER_BLOCK))
         fit = partial(_fit_in_blocks, materialize(numbered.select(*KINDS, "rating")), index, blocks)
     else:
         fit = partial(_fit_by_aggregation, train, index)
     return in_parallel(train.sparkSession, *(partial(fit, settings) for settings in variants))
 
 
+def score_models(pairs: DataFrame, models: Sequence[FactorModel]) -> DataFrame:
+    """Add ``predictions``, an array with the ``score`` of each model of one training set.
+
+    The models' vectors are put side by side first, so the pairs are joined only twice in all.
+    """
+    parts = [f"part_{number}" for number in range(len(models))]
+    tables = (
+        model.vectors.select("kind", "id", F.col("features").alias(part))
+        for model, part in zip(models, parts)
+    )
+    joined = reduce(lambda left, right: left.join(right, ["kind", "id"]), tables)
+    vectors = materialize(joined.select("kind", "id", F.array(*parts).alias("features")))
+    # Written out, this many terms would make a generated method too long for the JIT compiler.
+    predictions = F.zip_with("user_vector", "movie_vector", dot_of_any_rank).alias("predictions")
+    return _with_vectors(pairs, vectors).select(*pairs.columns, predictions)
+
+
 def predict_als(model: FactorModel, requests: DataFrame) -> DataFrame:
     """Predictions for the requests whose user and movie the model knows; others are dropped."""
     scored = model.score(requests.select(PAIR)).dropna(subset="prediction")
     return scored.withColumn("source", F.lit("als"))
 
 
-def predict_als_with_fallback(model: FactorModel, train: DataFrame, requests: DataFrame) -> DataFrame:
+def predict_als_with_fallback(
+    model: FactorModel, train: DataFrame, requests: DataFrame
+) -> DataFrame:
     """Answer every request: by the model, else the user's, the movie's or the overall mean."""
     rows = with_means(model.score(requests), materialize(rating_means(train)))
     prediction = F.coalesce("prediction", mean_of("user"), mean_of("movie"), overall_mean(train))
@@ -126,6 +142,13 @@ def solve_vectors(ratings: DataFrame, model: FactorModel, kind: str) -> DataFram
     return equations.select(F.lit(kind).alias("kind"), "id", "n_ratings", features)
 
 
+def _with_vectors(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    for kind in KINDS:
+        own = of_kind(vectors, kind, **{f"{kind}_vector": "features"})
+        pairs = pairs.join(own, f"{kind}_id", "left")
+    return pairs
+
+
 def _fit_in_blocks(
     numbered: DataFrame, index: DataFrame, blocks: int, settings: AlsSettings
 ) -> FactorModel:
@@ -142,11 +165,8 @@ def _fit_in_blocks(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
     ).fit(numbered)
-    users, movies = (
-        factors.toDF("idx", "features").withColumn("kind", F.lit(kind))
-        for kind, factors in zip(KINDS, (fitted.userFactors, fitted.itemFactors))
-    )
-    vectors = index.join(users.union(movies), ["kind", "idx"]).select(
+    factors = fitted.userFactors.union(fitted.itemFactors).toDF("position", "features")
+    vectors = index.join(factors, "position").select(
         "kind", "id", F.col("n").alias("n_ratings"), F.col("features").cast("array<double>")
     )
     return FactorModel(materialize(vectors), settings)

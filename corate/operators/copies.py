@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from corate.functions.numeric import pairs_among
 from corate.operators.overlap import in_id_order, with_sides
 from corate.plans.scratch import materialize
-from corate.plans.tiling import tiled_join
+from corate.plans.tiling import tile_rows, tiled_join
 
 
 def summarise_sets(sets: DataFrame, *extras: Column) -> DataFrame:
@@ -55,13 +55,16 @@ def self_pairs(groups: DataFrame, *columns: str) -> DataFrame:
 
 def expand_copies(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """Turn pairs of leaders, self pairs included, into all the pairs that they stand for."""
-    expanded = pairs.withColumn("is_self_pair", F.col("id_a") == F.col("id_b"))
+    is_crowded = groups.where(F.col("group_size") > tile_rows(groups.sparkSession)).count() > 0
+    expanded = pairs.withColumn("is_self_pair", F.expr("id_a = id_b"))
     for own, other in (("id_a", "id_b"), ("id_b", "id_a")):
-        members = groups.select(F.col("group_id").alias(own), F.col("id").alias("copy"))
-        joined = tiled_join(materialize(expanded), members, own, spread=(other, "copy"))
-        expanded = joined.withColumn(own, F.col("copy")).drop("copy")
-    once = ~F.col("is_self_pair") | (F.col("id_a") < F.col("id_b"))
-    return in_id_order(expanded.where(once)).select(pairs.columns)
+        members = groups.select("group_id", "id").toDF(own, "copy")
+        if is_crowded:
+            joined = tiled_join(materialize(expanded), members, own, spread=(other, "copy"))
+        else:
+            joined = expanded.join(members, own)
+        expanded = joined.drop(own).withColumnRenamed("copy", own)
+    return in_id_order(expanded.where("NOT is_self_pair OR id_a < id_b")).select(pairs.columns)
 
 
 def count_copies(pairs: DataFrame, groups: DataFrame) -> DataFrame:

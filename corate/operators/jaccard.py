@@ -23,7 +23,7 @@ from corate.operators.overlap import (
     unrated,
     with_sides,
 )
-from corate.plans.parallel import materialize_all
+from corate.plans.parallel import in_parallel, materialize_all
 from corate.plans.ranking import top_k, with_group_position
 from corate.plans.reports import report_rows, sum_if
 from corate.plans.scratch import materialize
@@ -49,7 +49,7 @@ def jaccard_scores(
 
 def similar_sets(sets: DataFrame, threshold: float = THRESHOLD, min_common: int = 1) -> DataFrame:
     """Every scored pair at or above ``threshold`` that shares ``min_common`` members."""
-    groups = copy_groups(summarise_sets(sets))
+    groups = copy_groups(summarise_sets(sets).where(F.col("n") >= min_common))
     return expand_copies(similar_leaders(sets, groups, threshold, min_common), groups)
 
 
@@ -57,13 +57,14 @@ def similar_leaders(
     sets: DataFrame, groups: DataFrame, threshold: float = THRESHOLD, min_common: int = 1
 ) -> DataFrame:
     """``similar_sets`` before the copies in ``groups`` are expanded."""
-    distinct_sets = sets.join(leaders(groups), "id", "left_semi")
-    candidates = prefix_candidates(distinct_sets, threshold, min_common)
+    candidates = prefix_candidates(sets, leaders(groups), threshold, min_common)
     return verify_leaders(candidates, sets, groups, threshold, min_common)
 
 
-def prefix_candidates(sets: DataFrame, threshold: float, min_common: int = 1) -> DataFrame:
-    """``id_a, id_b, n_a, n_b``, with repeats: a superset of the pairs at or above ``threshold``.
+def prefix_candidates(
+    sets: DataFrame, among: DataFrame, threshold: float, min_common: int = 1
+) -> DataFrame:
+    """``id_a, id_b, n_a, n_b``, with repeats: all similar pairs ``among`` some ``id, n``, and more.
 
     This is the prefix and position filter of Xiao et al., "Efficient similarity joins for near
     duplicate detection" (2008). With members ordered from rare to frequent, two similar sets
@@ -73,8 +74,14 @@ def prefix_candidates(sets: DataFrame, threshold: float, min_common: int = 1) ->
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
     t = threshold * _SLACK
-    frequencies = materialize(sets.groupBy("member").count())
-    ranked = with_group_position(sets.join(frequencies, "member"), ["id"], ["count", "member"])
+    rows = sets.join(among, "id", "left_semi")
+    frequencies, largest = in_parallel(
+        sets.sparkSession,
+        lambda: materialize(rows.groupBy("member").count()),
+        lambda: among.agg(F.max("n")).first()[0] or 0,
+    )
+    rare_first = ["count", "member"]
+    ranked = with_group_position(rows.join(frequencies, "member"), ["id"], rare_first, largest)
     n, remaining = F.col("n"), F.col("remaining")
     prefixes = materialize(
         ranked.where(F.col("count") > 1)
@@ -184,7 +191,7 @@ def _meetings_by_size(sized: DataFrame, largest: int) -> DataFrame:
         .agg(F.collect_list(F.struct("n", "count")).alias("classes"))
     )
     count_a, count_b = F.col("a.count"), F.col("b.count")
-    n_pairs = F.when(F.col("a.n") == F.col("b.n"), pairs_among(count_a)).otherwise(count_a * count_b)
+    n_pairs = F.when(F.expr("a.n = b.n"), pairs_among(count_a)).otherwise(count_a * count_b)
     return (
         classes.withColumn("a", F.explode("classes"))
         .withColumn("b", F.explode("classes"))

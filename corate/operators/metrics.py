@@ -10,13 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.functions.numeric import round9
 from corate.operators.cleaning import PAIR
 from corate.plans.reports import report_rows, sum_if
 
 # Absolute errors are counted in [0, 1), [1, 2), [2, 3), [3, 4), and 4 or more.
 ERROR_RANGES = 5
 
+# An error that is a whole number to nine decimals belongs to the range that starts there.
+_ROUNDING = 0.5e-9
+
 # The rank of an estimated percentile is off by at most one in this many rows.
 _QUANTILE_ACCURACY = 10_000
 
@@ -34,10 +36,9 @@ def rmse(prediction: Column) -> Column:
 
 def error_histogram(prediction: Column) -> Column:
     """Aggregates to an array with the number of absolute errors in each range, zeros included."""
-    error = round9(F.abs(prediction - F.col("rating")))
+    whole = F.floor(F.abs(prediction - F.col("rating")) + _ROUNDING)
     last = ERROR_RANGES - 1
-    closed = (F.count_if((error >= low) & (error < low + 1)) for low in range(last))
-    return F.array(*closed, F.count_if(error >= last))
+    return F.array(*(F.count_if(whole == low) for low in range(last)), F.count_if(whole >= last))
 
 
 def error_figures(prediction: Column) -> dict[str, Column]:

@@ -21,17 +21,27 @@ from corate.plans.scratch import materialize
 
 NEIGHBOURS = 20
 
+# From this many requests per rating on, they name nearly all of the busy users and movies, and
+# picking those out costs more than it saves.
+_FEW_REQUESTS = 0.02
+
+
+def needed_weights(train: DataFrame, requests: DataFrame, by: str) -> DataFrame:
+    """``pearson_weights`` that cover the requests; if these are few, no more than that."""
+    are_few = requests.count() < _FEW_REQUESTS * train.count()
+    return pearson_weights(train, by, anchors=requests if are_few else None)
+
 
 def user_neighbours(train: DataFrame, requests: DataFrame) -> DataFrame:
     """All the movie's raters; ``neighbour_mean`` is their mean over the movies they share."""
-    weights = pearson_weights(train, "user_id", anchors=requests)
+    weights = needed_weights(train, requests, "user_id")
     lists = materialize(neighbour_lists(weights, "user_id", neighbour_mean="mean_b"))
     return rated_neighbours(train, requests, lists, "user_id")
 
 
 def movie_neighbours(train: DataFrame, requests: DataFrame) -> DataFrame:
     """All the user's movies."""
-    weights = pearson_weights(train, "movie_id", anchors=requests)
+    weights = needed_weights(train, requests, "movie_id")
     lists = materialize(neighbour_lists(weights, "movie_id"))
     return rated_neighbours(train, requests, lists, "movie_id")
 

@@ -15,7 +15,9 @@ from corate.plans.tiling import tile_rows, tiled_join
 
 IDS = ["id_a", "id_b"]
 
-# At most this many of the most frequent members are hubs, which bounds what each row carries.
+# A hub is a member of more sets than fit this many tile sides. Only the most frequent ones count,
+# which bounds what each row carries; the sets of any other member simply meet in tiles.
+_HUB_TILES = 2
 MAX_HUBS = 64
 
 
@@ -34,25 +36,26 @@ def side(rows: DataFrame, suffix: str, shared: str | None = None) -> DataFrame:
     return rows.toDF(*(name if name == shared else f"{name}_{suffix}" for name in rows.columns))
 
 
-def swap_sides(pairs: DataFrame, condition: Column) -> DataFrame:
-    """Exchange the ``_a`` and ``_b`` columns in the rows that meet the condition."""
-    names = pairs.columns
-    twins = {name: f"{name[:-1]}b" for name in names if name.endswith("_a")}
+def swap_sides(pairs: DataFrame, condition: str) -> DataFrame:
+    """Exchange the ``_a`` and ``_b`` columns in the rows that meet the SQL condition."""
+    twins = {name: f"{name[:-1]}b" for name in pairs.columns if name.endswith("_a")}
     twins |= {b: a for a, b in twins.items()}
-    return pairs.withColumns(
-        {name: F.when(condition, F.col(twin)).otherwise(F.col(name)) for name, twin in twins.items()}
-    )
+    swapped = {name: f"if({condition}, {twin}, {name}) AS {name}" for name, twin in twins.items()}
+    return pairs.selectExpr(*(swapped.get(name, name) for name in pairs.columns))
 
 
 def in_id_order(pairs: DataFrame) -> DataFrame:
     """Put the smaller id on side a."""
-    return swap_sides(pairs, F.col("id_a") > F.col("id_b"))
+    return swap_sides(pairs, "id_a > id_b")
+
 
+def both_ways(pairs: DataFrame, condition: str = "true") -> DataFrame:
+    """Each pair that meets the SQL condition once from either side, from a single pass.
 
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each pair once from either side, from a single pass over ``pairs``."""
-    doubled = pairs.withColumn("is_mirror", F.explode(F.lit([False, True])))
-    return swap_sides(doubled, F.col("is_mirror")).drop("is_mirror")
+    Unlike a filter, the condition is not pushed down, so a costly column in it is computed once.
+    """
+    doubled = pairs.selectExpr("*", f"explode(if({condition}, array(false, true), NULL)) AS mirror")
+    return swap_sides(doubled, "mirror").drop("mirror")
 
 
 def set_sizes(sets: DataFrame) -> DataFrame:
@@ -115,7 +118,7 @@ def co_ratings_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     ``pairs`` has the set sizes ``n_a, n_b``. A pair costs as much as its smaller set.
     """
-    smaller_first = swap_sides(pairs.select(*IDS, "n_a", "n_b"), F.col("n_a") > F.col("n_b"))
+    smaller_first = swap_sides(pairs.select(*IDS, "n_a", "n_b"), "n_a > n_b")
     rows = sets.select("id", "member", "rating")
     lists = (side(rows, suffix, "member") for suffix in "ab")
     return _sum_ratings(
@@ -148,7 +151,8 @@ def _sum_ratings(met: DataFrame, *per_pair: str) -> DataFrame:
 
 def _find_hubs(sets: DataFrame) -> list[int]:
     """The members that are in a crowd of sets, most frequent first."""
-    crowded = sets.groupBy("member").count().where(F.col("count") > 2 * tile_rows(sets.sparkSession))
+    crowd = _HUB_TILES * tile_rows(sets.sparkSession)
+    crowded = sets.groupBy("member").count().where(F.col("count") > crowd)
     return [row.member for row in crowded.orderBy(F.desc("count"), "member").take(MAX_HUBS)]
 
 

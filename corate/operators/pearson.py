@@ -26,12 +26,14 @@ def pearson_weights_of(pairs: DataFrame, ratings: DataFrame, by: str) -> DataFra
     return _weigh(co_ratings_of(pairs, as_sets(ratings, by, "rating")))
 
 
-def neighbour_lists(weights: DataFrame, by: str, **extras: str) -> DataFrame:
-    """``by, neighbour_id, weight``: the nonzero weights as seen from either side.
+def neighbour_lists(
+    weights: DataFrame, by: str, condition: str = "weight <> 0", **extras: str
+) -> DataFrame:
+    """``by, neighbour_id, weight``: the weights that meet the condition, seen from either side.
 
     ``extras`` maps further output columns to columns of ``weights``, side b being the neighbour.
     """
-    return both_ways(weights.where(F.col("weight") != 0)).select(
+    return both_ways(weights, condition).select(
         F.col("id_a").alias(by),
         F.col("id_b").alias("neighbour_id"),
         "weight",

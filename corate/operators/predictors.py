@@ -6,6 +6,8 @@ Each predictor returns one row per request. ``source`` names the branch behind t
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from corate.operators.neighbours import (
 )
 from corate.operators.overlap import as_sets
 from corate.operators.profiles import rating_means
+from corate.plans.parallel import in_parallel
 from corate.plans.scratch import materialize
 
 # Weighted ratings that sum to within this of 0 have cancelled out and say nothing.
@@ -36,13 +39,13 @@ def predict_user_cf(
 
     All raters count, negative weights included, unless ``k`` keeps only the most similar.
     """
-    neighbours = user_neighbours(train, requests)
+    neighbours, means = _beside_means(train, lambda: user_neighbours(train, requests))
     if k is not None:
         neighbours = top_k_neighbours(neighbours, k)
     deviation = F.col("neighbour_rating") - F.col("neighbour_mean")
     shift = F.sum(F.col("weight") * deviation) / F.sum(F.abs("weight"))
     shifts = neighbours.groupBy(PAIR).agg(shift.alias("shift"))
-    rows = with_means(requests, materialize(rating_means(train))).join(shifts, PAIR, "left")
+    rows = with_means(requests, means).join(shifts, PAIR, "left")
     return fill_cold_items(
         rows,
         clamp(mean_of("user") + F.coalesce("shift", F.lit(0.0)), bounds),
@@ -54,8 +57,8 @@ def predict_item_cf(
     train: DataFrame, requests: DataFrame, k: int = NEIGHBOURS, bounds: Bounds = STARS
 ) -> DataFrame:
     """The user's ratings of the ``k`` movies that weigh most towards the movie, averaged."""
-    neighbours = top_k_neighbours(movie_neighbours(train, requests), k)
-    return predict_from_movies(neighbours, requests, materialize(rating_means(train)), bounds)
+    neighbours, means = _beside_means(train, lambda: movie_neighbours(train, requests))
+    return predict_from_movies(top_k_neighbours(neighbours, k), requests, means, bounds)
 
 
 def predict_item_cf_lsh(
@@ -74,8 +77,8 @@ def predict_item_cf_from_pairs(
     train: DataFrame, requests: DataFrame, similar: DataFrame, bounds: Bounds = STARS
 ) -> DataFrame:
     """The user's ratings of all movies with a ``similar`` audience, averaged by Pearson weight."""
-    neighbours = similar_neighbours(train, requests, similar)
-    return predict_from_movies(neighbours, requests, materialize(rating_means(train)), bounds)
+    neighbours, means = _beside_means(train, lambda: similar_neighbours(train, requests, similar))
+    return predict_from_movies(neighbours, requests, means, bounds)
 
 
 def predict_from_movies(
@@ -103,3 +106,9 @@ def item_vote(counts: Column) -> Column:
 def item_prediction(vote: Column, bounds: Bounds = STARS) -> Column:
     """The vote, or else the pooled mean, clamped."""
     return clamp(F.coalesce(vote, pooled_mean()), bounds)
+
+
+def _beside_means(train: DataFrame, find_neighbours: Callable[[], DataFrame]) -> list[DataFrame]:
+    """The neighbours and the stored ``rating_means``, worked out at the same time."""
+    spark = train.sparkSession
+    return in_parallel(spark, find_neighbours, lambda: materialize(rating_means(train)))

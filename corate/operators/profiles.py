@@ -140,8 +140,5 @@ def matrix_growth(rows: DataFrame, sketch_bits: int = 14) -> DataFrame:
         )
     )
     so_far = Window.orderBy("month_start")
-    return months.select(
-        "month_start",
-        F.sum("n_rows").over(so_far).alias("n_rows"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)).alias(name) for name in counted),
-    )
+    totals = {name: F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)) for name in counted}
+    return months.withColumns({"n_rows": F.sum("n_rows").over(so_far), **totals})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -9,10 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.plans.scratch import materialize
+from corate.plans.tiling import tile_rows
 
 # monotonically_increasing_id keeps the row's number within its partition in this many low bits.
 _ROW_BITS = 33
 
+# One task sorts a group of this many tile sides, 65,536 rows by default, in a moment.
+_WINDOW_TILES = 128
+
 
 def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place``.
@@ -37,11 +42,20 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return stamped.withColumn("position", start + F.col("stamp") % (1 << _ROW_BITS)).drop("stamp")
 
 
-def with_group_position(rows: DataFrame, by: list[str], order: Sequence[Column | str]) -> DataFrame:
+def with_group_position(
+    rows: DataFrame, by: list[str], order: Sequence[Column | str], largest: float = math.inf
+) -> DataFrame:
     """Number each group's rows from 0 in ``position``, and count them in ``group_rows``.
 
-    Unlike a window, this lets a large group span many partitions.
+    A group may span many partitions. Only if the ``largest`` is known to be small does a plain
+    window do the work.
     """
+    if largest <= _WINDOW_TILES * tile_rows(rows.sparkSession):
+        group = Window.partitionBy(*by).orderBy(*order)
+        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return rows.withColumns(
+            {"position": F.row_number().over(group) - 1, "group_rows": F.count("*").over(whole)}
+        )
     numbered = with_position(rows, [*by, *order])
     groups = numbered.groupBy(by).agg(
         F.min("position").alias("group_start"), F.count("*").alias("group_rows")

@@ -13,7 +13,9 @@ def report_rows(rows: DataFrame, lines: Iterable[Mapping[str, Column | str | int
 
     All lines share one global aggregation, so they all appear even when ``rows`` is empty.
     """
-    structs = [F.struct(*(F.lit(cell).alias(name) for name, cell in line.items())) for line in lines]
+    structs = [
+        F.struct(*(F.lit(cell).alias(name) for name, cell in line.items())) for line in lines
+    ]
     return rows.agg(F.array(*structs).alias("lines")).select(F.inline("lines"))
 
 

@@ -9,7 +9,7 @@ key of its own. Every left row still meets every right row of its key exactly on
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,71 +25,65 @@ MAX_TASKS = 200_000
 _SLICES = ["left_slice", "right_slice"]
 
 
+class Tiles(NamedTuple):
+    """Two tables that pair up a bounded number of rows per value of ``keys``."""
+
+    left: DataFrame
+    right: DataFrame
+    keys: list[str]
+
+
 def tile_rows(spark: SparkSession) -> int:
     """How many rows of one key count as a crowd, and make up one side of a tile."""
     return int(spark.conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))
 
 
-@dataclass(frozen=True)
-class Tiles:
-    """Two tables partitioned alike on ``keys``, with a bounded number of rows per key."""
-
-    left: DataFrame
-    right: DataFrame
-    keys: list[str]
+def tiled_join(left: DataFrame, right: DataFrame, on: str, spread: tuple[str, str]) -> DataFrame:
+    """The inner join on ``on``, with its output spread evenly over tasks. See ``cut_tiles``."""
+    tiles = cut_tiles(left, right, on, spread, tile_rows(left.sparkSession))
+    return tiles.left.join(tiles.right.hint("merge"), tiles.keys).drop(*_SLICES)
 
 
 def cut_tiles(
     left: DataFrame, right: DataFrame, on: str, spread: tuple[str, str], size: int
 ) -> Tiles:
-    """Prepare a join or cogroup on the column ``on``, with about ``size`` rows per tile side.
+    """Prepare a join or cogroup on the column ``on``, in tiles of about ``size`` by ``size`` rows.
 
     ``spread`` names a column of each side that varies within a key. Slices follow from its hash
     rather than from chance, so a retried task sends its rows to the same tiles.
     """
-    spark = left.sparkSession
     crowded, work = _measure(left, right, on, size)
     keys = [on]
+    if work <= size**2:
+        return Tiles(left, right, keys)
     if crowded is not None:
         left = _slice(left, crowded, on, spread[0], own="left", other="right")
         right = _slice(right, crowded, on, spread[1], own="right", other="left")
         keys += _SLICES
-    tasks = max(
-        min(math.ceil(work / ROWS_PER_TASK), MAX_TASKS), spark.sparkContext.defaultParallelism
-    )
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores * math.ceil(work / ROWS_PER_TASK / cores), MAX_TASKS)
     return Tiles(left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str, spread: tuple[str, str]) -> DataFrame:
-    """The inner join on ``on``, with its output spread evenly over tasks. See ``cut_tiles``."""
-    tiles = cut_tiles(left, right, on, spread, tile_rows(left.sparkSession))
-    return tiles.left.join(tiles.right.hint("merge"), tiles.keys).drop(*_SLICES)
-
-
 def _measure(
     left: DataFrame, right: DataFrame, on: str, size: int
 ) -> tuple[DataFrame | None, float]:
     """The slice counts of the crowded keys, if any, and the rows the join reads and writes."""
-    counts = (
-        left.select(on, F.lit(True).alias("is_left"))
-        .union(right.select(on, F.lit(False)))
-        .groupBy(on)
-        .agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
-    )
     # The keys that fit one tile are summed up in a single row with a null key.
-    heaviest = (
-        counts.groupBy(F.when(F.greatest("left", "right") > size, F.col(on)).alias(on))
-        .agg(
-            F.sum((F.col("left") + 1.0) * (F.col("right") + 1.0)).alias("work"),
-            *(
-                F.ceil(F.greatest(F.max(side), F.lit(1)) / size).alias(f"{side}_slices")
-                for side in ("left", "right")
-            ),
+    heaviest = left.sparkSession.sql(
+        f"""
+        SELECT if(work > {size**2}, {on}, NULL) AS {on}, sum(work) AS work,
+               greatest(1, ceil(max(n_left) / {size})) AS left_slices,
+               greatest(1, ceil(max(n_right) / {size})) AS right_slices
+        FROM (
+            SELECT {on}, sum(is_left) AS n_left, sum(1 - is_left) AS n_right,
+                   (sum(is_left) + 1D) * (sum(1 - is_left) + 1D) AS work
+            FROM {{keys}} GROUP BY {on}
         )
-        .orderBy(F.desc("work"))
-        .limit(MAX_CROWDED_KEYS)
-        .toArrow()
-    )
+        GROUP BY 1 ORDER BY 2 DESC LIMIT {MAX_CROWDED_KEYS}
+        """,
+        keys=left.selectExpr(on, "1 AS is_left").union(right.selectExpr(on, "0")),
+    ).toArrow()
     work = sum(heaviest["work"].to_pylist())
     crowded = heaviest.drop_columns("work").drop_null()
     return (left.sparkSession.createDataFrame(crowded) if crowded.num_rows else None), work
@@ -99,9 +93,8 @@ def _slice(
     rows: DataFrame, crowded: DataFrame, on: str, spread: str, own: str, other: str
 ) -> DataFrame:
     """Put each row in one slice of its own side, and repeat it for each slice of the other."""
-    own_slices, other_slices = (F.coalesce(f"{side}_slices", F.lit(1)) for side in (own, other))
-    return rows.join(F.broadcast(crowded), on, "left").select(
+    return rows.join(F.broadcast(crowded), on, "left").selectExpr(
         *rows.columns,
-        F.pmod(F.xxhash64(spread), own_slices).alias(f"{own}_slice"),
-        F.explode(F.sequence(F.lit(0), other_slices - 1)).alias(f"{other}_slice"),
+        f"pmod(xxhash64({spread}), coalesce({own}_slices, 1)) AS {own}_slice",
+        f"explode(sequence(0, coalesce({other}_slices, 1) - 1)) AS {other}_slice",
     )

@@ -87,7 +87,8 @@ def dense_id_index(spark: SparkSession, data_dir: str, output: str | None = None
 
 def movie_rater_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each movie's raters in order, in blocks of 1,000 so that a blockbuster fits."""
-    blocks = profiles.baskets(distinct_pairs(read_table(spark, data_dir, "movie_ratings")), "movie_id")
+    pairs = distinct_pairs(read_table(spark, data_dir, "movie_ratings"))
+    blocks = profiles.baskets(pairs, "movie_id")
     return blocks.withColumnsRenamed({"members": "user_ids", "n": "n_raters"})
 
 

@@ -22,7 +22,9 @@ from corate.queries.inputs import clean_ratings, listed_holdout
 from corate.sources.tables import save_table
 
 
-def movie_co_rating_sums(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def movie_co_rating_sums(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the overlap and five rating sums of every movie pair with a common rater."""
     sums = co_ratings(as_sets(clean_ratings(spark, data_dir), "movie_id", "rating"))
     return save_table(name_ids(sums, "movie"), f"{output_folder(spark, output)}/co_rating_sums")
@@ -63,6 +65,12 @@ def item_cf_from_stored_pairs(
     return predict_item_cf_from_pairs(holdout.train, holdout.requests, stored)
 
 
+def user_cf_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer all requests from all raters of the movie, naming the branch behind each answer."""
+    holdout = listed_holdout(spark, data_dir)
+    return predict_user_cf(holdout.train, holdout.requests)
+
+
 def user_cf_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all requests from the 20 most similar raters of the movie."""
     holdout = listed_holdout(spark, data_dir)
@@ -92,7 +100,7 @@ def user_cf_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cold_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the most rated unseen movies to requesting users with too little history for a weight."""
+    """Give the ten most rated unseen movies to requesting users with under two ratings."""
     holdout = listed_holdout(spark, data_dir)
     lists = recommend.recommend_popular(holdout.train, holdout.requests)
     return lists.withColumnRenamed("score", "n_raters")

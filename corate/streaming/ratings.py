@@ -20,7 +20,9 @@ from corate.sources.tables import SCHEMAS
 from corate.streaming.runner import distinct_events, start_stream
 
 CURRENT_RATINGS = Table("current_ratings", f"{RATINGS.schema}, n_events bigint", RATINGS.key)
-MEANS = Table("means", "kind string, id bigint, n bigint, total double, mean double", ("kind", "id"))
+MEANS = Table(
+    "means", "kind string, id bigint, n bigint, total double, mean double", ("kind", "id")
+)
 DAILY_ACTIVITY = Table(
     "daily_activity",
     "movie_id bigint, rating_day date, n_ratings bigint, rating_total double, "
@@ -30,7 +32,9 @@ DAILY_ACTIVITY = Table(
 LATE_EVENTS = Table("late_events", SCHEMAS["rating_feed"])
 
 
-def start_current_ratings(store: Store, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+def start_current_ratings(
+    store: Store, feed: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Keep each pair's most recent rating and its number of distinct events."""
     pairs = latest_ratings(distinct_events(feed), F.count("*").alias("n_events"))
     return start_stream(pairs, store, partial(store.upsert, CURRENT_RATINGS), interval)
@@ -88,4 +92,5 @@ def start_daily_activity(
         store.upsert(DAILY_ACTIVITY, totals.withColumn("mean_rating", mean))
         store.append(LATE_EVENTS, events.where(is_late))
 
-    return start_stream(distinct_events(feed.dropna(subset="rated_at")), store, apply_batch, interval)
+    dated_events = distinct_events(feed.dropna(subset="rated_at"))
+    return start_stream(dated_events, store, apply_batch, interval)
