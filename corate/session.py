@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit this library."""
+"""A Spark session with the settings that suit this library. Results never depend on them."""
 
 from __future__ import annotations
 
@@ -6,7 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these. They apply only where the deployment has not chosen a value.
+# Fixed when the session starts.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A job has dozens of stages, and streams and loops repeat theirs: keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column operation doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Applied only where the deployment has not chosen a value.
 SQL_DEFAULTS = {
     # Split a skewed join even when that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -18,11 +27,9 @@ SQL_DEFAULTS = {
 def build_session(
     name: str = "corate", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or join the running one. The web UI is off unless ``conf`` turns it on."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    spark = builder.config(map=dict(conf or {})).getOrCreate()
+    """Start a session, or join the running one. ``conf`` overrides the settings above."""
+    builder = SparkSession.builder.appName(name).config(map={**START_SETTINGS, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
