@@ -1 +1,48 @@
-"""Similar movies and collaborative filtering on Spark."""
+"""Similar movies and collaborative filtering on Spark.
+
+The names here cover the usual path from CSV files to scored predictions. The subpackages hold the
+building blocks, the jobs and the streams.
+"""
+
+from corate.operators.als import AlsSettings, FactorModel, fit_als, predict_als
+from corate.operators.cleaning import distinct_pairs, highest_ratings, latest_ratings
+from corate.operators.holdout import Holdout, attach_truth, draw_holdout, split_holdout
+from corate.operators.lsh import MinHash, similar_items
+from corate.operators.metrics import error_report
+from corate.operators.pearson import pearson_weights
+from corate.operators.predictors import predict_item_cf, predict_item_cf_lsh, predict_user_cf
+from corate.operators.recommend import recommend_als, recommend_item_cf, recommend_user_cf
+from corate.plans.scratch import materialize
+from corate.session import build_session
+from corate.sources.csv_files import read_pairs, read_ratings
+from corate.sources.text_files import write_predictions, write_similar_pairs
+
+__all__ = [
+    "AlsSettings",
+    "FactorModel",
+    "Holdout",
+    "MinHash",
+    "attach_truth",
+    "build_session",
+    "distinct_pairs",
+    "draw_holdout",
+    "error_report",
+    "fit_als",
+    "highest_ratings",
+    "latest_ratings",
+    "materialize",
+    "pearson_weights",
+    "predict_als",
+    "predict_item_cf",
+    "predict_item_cf_lsh",
+    "predict_user_cf",
+    "read_pairs",
+    "read_ratings",
+    "recommend_als",
+    "recommend_item_cf",
+    "recommend_user_cf",
+    "similar_items",
+    "split_holdout",
+    "write_predictions",
+    "write_similar_pairs",
+]

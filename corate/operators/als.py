@@ -22,12 +22,15 @@ from corate.plans.parallel import in_parallel
 from corate.plans.ranking import with_position
 from corate.plans.scratch import materialize, shared_folder
 
+VECTOR_SCHEMA = "kind string, id bigint, n_ratings bigint, features array<double>"
+
 # Spark's ALS numbers users and movies with 32 bits and holds all ratings of one of them in one
 # task. Data beyond either limit is fitted with grouped aggregations instead.
 MAX_IDS = 2**31
 MAX_RATINGS_PER_ID = 20_000_000
 
-RATINGS_PER_BLOCK = 5_000_000
+# The seeded start depends on the blocks, so their number follows the data and not the cluster.
+RATINGS_PER_BLOCK = 2_000_000
 MIN_BLOCKS = 8
 
 
@@ -40,6 +43,10 @@ class AlsSettings:
     reg: float = 0.1
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if min(self.rank, self.iterations, self.reg) <= 0:
+            raise ValueError(f"Rank, iterations and regularisation must be positive: {self}.")
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -67,7 +74,10 @@ def fit_als_models(train: DataFrame, variants: Sequence[AlsSettings]) -> list[Fa
     """``fit_als`` for several settings side by side, preparing the ratings once."""
     index = with_position(degrees(train), ["kind", "id"])
     n_ids, most_ratings, n_ratings = index.selectExpr("count(*)", "max(n)", "sum(n) / 2").first()
-    if 0 < n_ids <= MAX_IDS and most_ratings <= MAX_RATINGS_PER_ID:
+    if not n_ids:
+        nobody = train.sparkSession.createDataFrame([], VECTOR_SCHEMA)
+        return [FactorModel(nobody, settings) for settings in variants]
+    if n_ids <= MAX_IDS and most_ratings <= MAX_RATINGS_PER_ID:
         numbered = train
         for kind in KINDS:
             numbered = numbered.join(of_kind(index, kind, **{kind: "position"}), f"{kind}_id")

@@ -94,16 +94,9 @@ def co_ratings(sets: DataFrame, min_common: int = 1, anchors: DataFrame | None =
     member that it can have missed is added from the hub ratings that both sides carry.
     """
     hubs = _find_hubs(sets) if min_common > 1 else []
-    rows = sets.select("id", "member", "rating")
+    rows = _mark_anchors(sets.select("id", "member", "rating"), anchors)
     if hubs:
         rows = _leave_top_hub(rows, hubs)
-    if anchors is None:
-        rows = rows.withColumn("is_anchor", F.lit(True))
-    else:
-        marks = materialize(anchors.select("id", F.lit(True).alias("is_anchor")).distinct())
-        rows = rows.join(marks, "id", "left").fillna({"is_anchor": False})
-    if hubs or anchors is not None:
-        rows = materialize(rows)
 
     left = side(rows.where("is_anchor").drop("is_anchor"), "a", "member")
     met = tiled_join(left, side(rows, "b", "member"), "member", spread=("id_a", "id_b"))
@@ -156,6 +149,14 @@ def _find_hubs(sets: DataFrame) -> list[int]:
     return [row.member for row in crowded.orderBy(F.desc("count"), "member").take(MAX_HUBS)]
 
 
+def _mark_anchors(rows: DataFrame, anchors: DataFrame | None) -> DataFrame:
+    """Add ``is_anchor``. Without anchors, every set is one."""
+    if anchors is None:
+        return rows.withColumn("is_anchor", F.lit(True))
+    marks = materialize(anchors.select("id", F.lit(True).alias("is_anchor")).distinct())
+    return materialize(rows.join(marks, "id", "left").fillna({"is_anchor": False}))
+
+
 def _leave_top_hub(rows: DataFrame, hubs: list[int]) -> DataFrame:
     """Drop each set's row for its top hub; give its other rows the set's ratings by hub rank."""
     rank = F.array_position(F.lit(hubs).cast("array<long>"), F.col("member"))
@@ -167,7 +168,8 @@ def _leave_top_hub(rows: DataFrame, hubs: list[int]) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct(rank, "rating"))).alias("hub_ratings"),
         )
     )
-    return rows.join(materialize(per_set), "id", "left").where(~rank.eqNullSafe(F.col("top_hub")))
+    carrying = rows.join(materialize(per_set), "id", "left")
+    return materialize(carrying.where(~rank.eqNullSafe(F.col("top_hub"))))
 
 
 def _sum_with_hub(met: DataFrame) -> DataFrame:

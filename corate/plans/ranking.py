@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from corate.plans.scratch import materialize
 from corate.plans.tiling import tile_rows
 
-# monotonically_increasing_id keeps the row's number within its partition in this many low bits.
-_ROW_BITS = 33
+# monotonically_increasing_id sets aside this many numbers for each partition.
+_PIECE_SPAN = 2**33
 
 # One task sorts a group of this many tile sides, 65,536 rows by default, in a moment.
 _WINDOW_TILES = 128
@@ -34,12 +34,11 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
     The rows are range-sorted and stored; only one count per partition is collected.
     """
-    stamped = materialize(rows.orderBy(*order).withColumn("stamp", F.monotonically_increasing_id()))
-    partition = F.shiftright("stamp", _ROW_BITS).cast("int")
-    counts = dict(stamped.groupBy(partition).count().collect())
+    stamped = _sort_and_stamp(rows, order)
+    counts = dict(stamped.groupBy("piece").count().collect())
     starts = accumulate((counts.get(p, 0) for p in range(max(counts, default=0))), initial=0)
-    start = F.expr(f"array({', '.join(f'{n}L' for n in starts)})")[partition]
-    return stamped.withColumn("position", start + F.col("stamp") % (1 << _ROW_BITS)).drop("stamp")
+    position = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[piece] + stamp")
+    return stamped.select(*rows.columns, position.alias("position"))
 
 
 def with_group_position(
@@ -56,12 +55,36 @@ def with_group_position(
         return rows.withColumns(
             {"position": F.row_number().over(group) - 1, "group_rows": F.count("*").over(whole)}
         )
-    numbered = with_position(rows, [*by, *order])
-    groups = numbered.groupBy(by).agg(
-        F.min("position").alias("group_start"), F.count("*").alias("group_rows")
+    return number_pieces(_sort_and_stamp(rows, [*by, *order]), by, "piece").drop("piece")
+
+
+def number_pieces(stamped: DataFrame, by: list[str], piece: str) -> DataFrame:
+    """Turn ``stamp`` into ``position`` and ``group_rows`` for groups stored in ordered pieces.
+
+    Within a piece of a group, ``stamp`` rises by one from row to row. The window sees one row per
+    piece and the join is by piece, so neither has a hot key.
+    """
+    group = Window.partitionBy(*by)
+    pieces = (
+        stamped.groupBy(*by, piece)
+        .agg(F.count("*").alias("n"), F.max("stamp").alias("last_stamp"))
+        .select(
+            *by,
+            piece,
+            (F.sum("n").over(group.orderBy(piece)) - 1 - F.col("last_stamp")).alias("shift"),
+            F.sum("n").over(group).alias("group_rows"),
+        )
     )
-    return (
-        numbered.join(materialize(groups), by)
-        .withColumn("position", F.col("position") - F.col("group_start"))
-        .drop("group_start")
+    position = (F.col("stamp") + F.col("shift")).alias("position")
+    kept = stamped.drop("stamp").columns
+    return stamped.join(pieces, [*by, piece]).select(*kept, position, "group_rows")
+
+
+def _sort_and_stamp(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Store the sorted rows with their partition, ``piece``, and their place in it, ``stamp``."""
+    stored = materialize(rows.orderBy(*order).withColumn("stamp", F.monotonically_increasing_id()))
+    return stored.selectExpr(
+        *rows.columns,
+        f"int(stamp div {_PIECE_SPAN}) AS piece",
+        f"stamp % {_PIECE_SPAN} AS stamp",
     )

@@ -19,7 +19,7 @@ DEFAULT_TILE_ROWS = 512
 
 # Bounds the broadcast list of crowded keys. A key outside it has under 1/50,000 of the work.
 MAX_CROWDED_KEYS = 50_000
-ROWS_PER_TASK = 1_000_000
+TILES_PER_TASK = 4
 MAX_TASKS = 200_000
 
 _SLICES = ["left_slice", "right_slice"]
@@ -61,7 +61,8 @@ def cut_tiles(
         right = _slice(right, crowded, on, spread[1], own="right", other="left")
         keys += _SLICES
     cores = left.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores * math.ceil(work / ROWS_PER_TASK / cores), MAX_TASKS)
+    per_task = TILES_PER_TASK * max(size, DEFAULT_TILE_ROWS) ** 2
+    tasks = min(cores * math.ceil(work / per_task / cores), MAX_TASKS)
     return Tiles(left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys)
 
 
@@ -92,9 +93,16 @@ def _measure(
 def _slice(
     rows: DataFrame, crowded: DataFrame, on: str, spread: str, own: str, other: str
 ) -> DataFrame:
-    """Put each row in one slice of its own side, and repeat it for each slice of the other."""
-    return rows.join(F.broadcast(crowded), on, "left").selectExpr(
+    """Put each row in one slice of its own side, and repeat it for each slice of the other.
+
+    A crowded key's rows may all lie in one file, so they are dealt out before they are repeated.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    dealt = rows.join(F.broadcast(crowded), on).repartition(cores, spread)
+    repeated = dealt.selectExpr(
         *rows.columns,
-        f"pmod(xxhash64({spread}), coalesce({own}_slices, 1)) AS {own}_slice",
-        f"explode(sequence(0, coalesce({other}_slices, 1) - 1)) AS {other}_slice",
+        f"pmod(xxhash64({spread}), {own}_slices) AS {own}_slice",
+        f"explode(sequence(0, {other}_slices - 1)) AS {other}_slice",
     )
+    whole = rows.join(F.broadcast(crowded), on, "left_anti")
+    return repeated.union(whole.selectExpr(*rows.columns, "0", "0"))

@@ -1,8 +1,10 @@
 """What the queries of ``accuracy`` return, in DuckDB SQL."""
 
-from corate.queries.inputs_sql import ERROR_COUNTS, HOLDOUT, RMSE, USABLE
+from corate.queries.inputs_sql import ERROR_COUNTS, HOLDOUT, RATINGS, RMSE, USABLE
 from corate.queries.neighbourhood_sql import (
+    ITEM_CF_PREDICTIONS,
     MOVIE_NEIGHBOURS,
+    USER_CF_PREDICTIONS,
     USER_NEIGHBOURS,
     USER_PREDICTIONS,
     VOTE,
@@ -31,6 +33,20 @@ WITH {_WARM}
 SELECT abs(rating - least(5, greatest(1, pooled_mean))) AS abs_error FROM warm ORDER BY abs_error
 """
 
+ERRORS_BY_PREDICTION_SOURCE = f"""
+WITH {RATINGS},
+answers AS (
+    SELECT 'user_cf' AS method, * FROM ({USER_CF_PREDICTIONS})
+    UNION ALL SELECT 'item_cf', * FROM ({ITEM_CF_PREDICTIONS})
+),
+errors AS (
+    SELECT *, prediction - rating AS error FROM answers JOIN ratings USING (user_id, movie_id)
+)
+SELECT method, source, count(*) AS n, avg(error * error) AS mse, {RMSE} AS rmse,
+       {ERROR_COUNTS} AS error_counts
+FROM errors WHERE error IS NOT NULL GROUP BY method, source
+"""
+
 # From settings and the neighbours chosen under each: one line of figures per setting.
 _SWEEP = f"""
 votes AS (SELECT setting, user_id, movie_id, {VOTE} AS vote FROM chosen GROUP BY 1, 2, 3),

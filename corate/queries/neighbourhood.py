@@ -16,7 +16,7 @@ from corate.operators.neighbours import (
 )
 from corate.operators.overlap import as_sets, co_ratings, name_ids
 from corate.operators.pearson import pearson_weights
-from corate.operators.predictors import predict_item_cf_from_pairs, predict_user_cf
+from corate.operators.predictors import predict_item_cf, predict_item_cf_from_pairs, predict_user_cf
 from corate.plans.scratch import materialize, output_folder
 from corate.queries.inputs import clean_ratings, listed_holdout
 from corate.sources.tables import save_table
@@ -55,6 +55,12 @@ def request_similar_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.select(*PAIR, "neighbour_id", "jaccard", "weight", "neighbour_rating")
 
 
+def item_cf_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer all requests from their 20 weightiest movies, naming the branch behind each answer."""
+    holdout = listed_holdout(spark, data_dir)
+    return predict_item_cf(holdout.train, holdout.requests)
+
+
 def item_cf_from_stored_pairs(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

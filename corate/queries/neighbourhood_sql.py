@@ -86,6 +86,12 @@ SELECT user_id, movie_id, neighbour_id, jaccard, weight, neighbour_rating
 FROM neighbours WHERE jaccard >= 0.5
 """
 
+ITEM_CF_PREDICTIONS = f"""
+WITH {HOLDOUT},{MOVIE_NEIGHBOURS},
+chosen AS (SELECT * FROM neighbours WHERE place <= 20),{ITEM_PREDICTIONS}
+SELECT user_id, movie_id, prediction, source FROM predictions
+"""
+
 ITEM_CF_FROM_STORED_PAIRS = f"""
 WITH {HOLDOUT},{MOVIE_NEIGHBOURS},
 chosen AS (SELECT * FROM neighbours WHERE jaccard >= 0.5),{ITEM_PREDICTIONS}
@@ -111,6 +117,16 @@ SELECT user_id, movie_id,
 FROM asked
 """
 
+COLD_USER_RECOMMENDATIONS = f"""
+WITH {HOLDOUT},
+served AS (SELECT DISTINCT user_id FROM asked WHERE coalesce(n_user, 0) < 2),
+unseen AS (SELECT * FROM served JOIN movies ON true ANTI JOIN train USING (user_id, movie_id))
+SELECT user_id,
+       row_number() OVER (PARTITION BY user_id ORDER BY n_movie DESC, movie_id)::INT AS place,
+       movie_id, n_movie AS n_raters
+FROM unseen QUALIFY place <= 10
+"""
+
 _TEN_BEST_UNSEEN = """
 SELECT user_id,
        row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id)::INT AS place,

@@ -1,7 +1,7 @@
 """What the queries of ``updates`` return, as full rebuilds in DuckDB SQL."""
 
-from corate.queries.inputs_sql import ERROR_COUNTS, HOLDOUT, RATINGS, RMSE, USABLE, WEIGHT
-from corate.queries.neighbourhood_sql import ITEM_PREDICTIONS, MOVIE_NEIGHBOURS
+from corate.queries.inputs_sql import ERROR_COUNTS, RATINGS, RMSE, USABLE, WEIGHT
+from corate.queries.neighbourhood_sql import ITEM_CF_PREDICTIONS
 
 _NEWEST_FIRST = "ORDER BY rated_at DESC NULLS LAST, rating DESC"
 
@@ -89,11 +89,7 @@ SELECT movie_id, timezone('UTC', rated_at)::DATE AS rating_day,
 FROM judged GROUP BY 1, 2
 """
 
-SCORED_REQUESTS = f"""
-WITH {HOLDOUT},{MOVIE_NEIGHBOURS},
-chosen AS (SELECT * FROM neighbours WHERE place <= 20),{ITEM_PREDICTIONS}
-SELECT user_id, movie_id, prediction FROM predictions
-"""
+SCORED_REQUESTS = f"SELECT user_id, movie_id, prediction FROM ({ITEM_CF_PREDICTIONS})"
 
 DAILY_ERRORS = f"""
 WITH {RATINGS}, {_EVENTS},

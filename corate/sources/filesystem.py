@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedPath:
@@ -54,3 +55,18 @@ class SharedPath:
         """Create the folder and have it removed when the application ends."""
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+
+def write_output(rows: DataFrame, path: str, file_format: str, **options: bool) -> None:
+    """Write in place of what an earlier run left at ``path``, but never of any other data.
+
+    The first run claims the path with an empty file beside it before it writes. So a stopped run
+    can be repeated, while a mistyped folder cannot cost anybody their input.
+    """
+    parent, name = posixpath.split(path.rstrip("/"))
+    claim = SharedPath(rows.sparkSession, posixpath.join(parent, f"_{name}.output"))
+    if not claim.exists():
+        if SharedPath(rows.sparkSession, path).names():
+            raise FileExistsError(f"{path} holds data that is not the output of an earlier run.")
+        claim.publish_text("")
+    rows.write.save(path, file_format, "overwrite", **options)

@@ -24,12 +24,13 @@ from corate.plans.ranking import top_k
 from corate.plans.scratch import scratch_scope
 from corate.sources.filesystem import SharedPath
 
-# Change folders are folded into one when there are this many, and into the table's main rows
-# once they also take up this share of its bytes.
-MAX_CHANGE_FOLDERS = 8
+# Small folders are folded into one, this many at a time, so that reads stay quick.
+FOLD_FOLDERS = 8
+
+# Changes are merged into a table's main rows once they take up this share of its bytes.
 REWRITE_SHARE = 0.25
 
-_CHANGE_COLUMNS = "is_deleted boolean, change_no bigint"
+_CHANGE_COLUMNS = "is_deleted boolean, write_no int"
 
 
 class Table(NamedTuple):
@@ -53,7 +54,8 @@ class Store:
         names = SharedPath(spark, f"{path}/commits").names()
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self.version = max(versions, default=0)
-        self._state = {"main": {}, "changes": {}, "change_no": {}, "notes": {}}
+        self._is_writing = False
+        self._state = {"tables": {}, "notes": {}}
         if versions:
             self._state = json.loads(self._commit_file(self.version).read_text())
 
@@ -68,7 +70,7 @@ class Store:
 
         Intermediate tables made inside the block are removed when it ends.
         """
-        before = copy.deepcopy(self._state)
+        before, self._is_writing = copy.deepcopy(self._state), True
         try:
             with scratch_scope(self.spark):
                 yield
@@ -78,34 +80,43 @@ class Store:
         except BaseException:
             self._state = before
             raise
+        finally:
+            self._is_writing = False
 
     def has(self, table: Table) -> bool:
-        """Whether the table has been written since it was last cleared."""
-        return bool(self._folders("main", table) or self._folders("changes", table))
+        """Whether the table has ever been written."""
+        return table.name in self._state["tables"]
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows as of now. Later writes do not alter the returned DataFrame."""
-        main = self._scan(self._folders("main", table), table.schema)
-        if not self._folders("changes", table):
+        folders = self._state["tables"].get(table.name, {})
+        main = self._scan(folders.get("main", []), table.schema)
+        if not folders.get("changes"):
             return main
-        changes = self._latest_changes(table)
+        changes = self._latest_changes(table, folders["changes"])
         untouched = main.join(changes, list(table.key), "left_anti").select(main.columns)
         return untouched.union(changes.where(~F.col("is_deleted")).select(main.columns))
 
     def clear(self, table: Table) -> None:
         """Make the table empty."""
-        for part in ("main", "changes"):
-            self._state[part].pop(table.name, None)
+        self._edit(table).update(main=[], changes=[], writes=0)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         self.clear(table)
-        self.append(table, rows)
+        self._edit(table)["main"].append(self._write(table, rows.select(table.columns)))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table without a key."""
-        folder = self._write(table, rows.select(table.columns))
-        self._state["main"].setdefault(table.name, []).append(folder)
+        entry = self._edit(table)
+        entry["main"].append(self._write(table, rows.select(table.columns)))
+        entry["writes"] += 1
+        # Folds carry over like the digits of a counter, so a row is rewritten only a few times.
+        count, newest = entry["writes"], slice(-FOLD_FOLDERS, None)
+        while count % FOLD_FOLDERS == 0:
+            folded = self._write(table, self._scan(entry["main"][newest], table.schema))
+            entry["main"][newest] = [folded]
+            count //= FOLD_FOLDERS
 
     def upsert(self, table: Table, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and drop the keys in ``deleted``. No key may occur twice."""
@@ -113,37 +124,37 @@ class Store:
         if deleted is not None:
             gone = deleted.select(*table.key, F.lit(True).alias("is_deleted"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        change_no = self._state["change_no"].get(table.name, 0) + 1
-        folder = self._write(table, changes.withColumn("change_no", F.lit(change_no).cast("long")))
-        self._state["change_no"][table.name] = change_no
-        self._state["changes"].setdefault(table.name, []).append(folder)
-        if len(self._folders("changes", table)) >= MAX_CHANGE_FOLDERS:
-            self._compact(table)
-
-    def _compact(self, table: Table) -> None:
-        if self._bytes("changes", table) >= REWRITE_SHARE * self._bytes("main", table):
+        entry = self._edit(table)
+        entry["writes"] += 1
+        numbered = changes.withColumn("write_no", F.lit(entry["writes"]))
+        entry["changes"].append(self._write(table, numbered))
+        if len(entry["changes"]) < FOLD_FOLDERS:
+            return
+        if self._bytes(entry["changes"]) >= REWRITE_SHARE * self._bytes(entry["main"]):
             self.replace(table, self.read(table))
         else:
-            self._state["changes"][table.name] = [self._write(table, self._latest_changes(table))]
+            entry["changes"] = [self._write(table, self._latest_changes(table, entry["changes"]))]
+
+    def _edit(self, table: Table) -> dict[str, Any]:
+        if not self._is_writing:
+            raise RuntimeError(f"Write to {table.name} inside Store.transaction().")
+        empty = {"main": [], "changes": [], "writes": 0}
+        return self._state["tables"].setdefault(table.name, empty)
 
-    def _latest_changes(self, table: Table) -> DataFrame:
-        folders = self._folders("changes", table)
+    def _latest_changes(self, table: Table, folders: list[str]) -> DataFrame:
         changes = self._scan(folders, f"{table.schema}, {_CHANGE_COLUMNS}")
         if len(folders) == 1:
             return changes
-        return top_k(changes, table.key, [F.desc("change_no")], 1).drop("place")
-
-    def _folders(self, part: str, table: Table) -> list[str]:
-        return [f"{self.path}/{folder}" for folder in self._state[part].get(table.name, [])]
+        return top_k(changes, table.key, [F.desc("write_no")], 1).drop("place")
 
-    def _bytes(self, part: str, table: Table) -> int:
-        return sum(SharedPath(self.spark, folder).size() for folder in self._folders(part, table))
+    def _bytes(self, folders: list[str]) -> int:
+        return sum(SharedPath(self.spark, f"{self.path}/{name}").size() for name in folders)
 
     def _scan(self, folders: list[str], schema: str) -> DataFrame:
         if not folders:
             # The limit tells the optimizer that there is nothing to read or join.
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex}"

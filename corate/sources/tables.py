@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corate.sources.filesystem import write_output
+
 _LINES = "file_name string, line_no bigint, line_text string"
 
 SCHEMAS = {
@@ -34,5 +36,5 @@ def stream_table(
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier run's, and return the stored table."""
-    rows.write.mode("overwrite").parquet(path)
+    write_output(rows, path, "parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -146,8 +146,9 @@ def _lines(header: str, rows: list[tuple]) -> list[tuple]:
         "headless.csv": ["1,999,5.0", "2,999,4.0", "1,999,5.0"],
         "only header.csv": [header],
     }
-    return [
+    numbered = [
         (name, number, text)
         for name, lines in files.items()
         for number, text in enumerate(lines, start=1)
     ]
+    return random.Random(4).sample(numbered, len(numbered))

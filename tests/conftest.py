@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
         # The tests run thousands of tiny jobs, so start-up cost is all that counts.
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"

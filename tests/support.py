@@ -12,6 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from corate.plans.scratch import materialize
 from corate.sources.tables import SCHEMAS
 
 RATINGS = "user_id long, movie_id long, rating double"
@@ -74,7 +75,7 @@ def root_mean_square(errors) -> float:
 
 def sets_frame(spark, sets: dict[int, set[int]]) -> DataFrame:
     rows = [(key, member) for key, members in sets.items() for member in members]
-    return spark.createDataFrame(rows, "id long, member long")
+    return materialize(spark.createDataFrame(rows, "id long, member long"))
 
 
 def grouped(pairs) -> dict[int, set[int]]:

@@ -78,7 +78,7 @@ def test_user_cf(run, inputs, awkward_dir, truth, tmp_path):
 def test_item_cf_replaces_its_earlier_output_and_nothing_else(
     spark, run, inputs, awkward_dir, truth, tmp_path
 ):
-    (tmp_path / "predictions").mkdir()
+    run("item-cf", *inputs, tmp_path, "-k", 1)
     (tmp_path / "predictions/part-99999").write_text("1, 2, 3.0\n")
     (report,) = run("item-cf", *inputs, tmp_path)
     predictions = read_result(tmp_path / "predictions")

@@ -55,6 +55,14 @@ def test_a_strict_load_fails_and_keeps_the_earlier_table(spark, dirty_file, tmp_
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/ratings"), [(5, 6, 2.5, 1)])
 
 
+def test_an_output_never_replaces_other_data(spark, tmp_path):
+    (tmp_path / "ratings").mkdir()
+    (tmp_path / "ratings/part-0.csv").write_text("a,b,c\n5,6,2.5\n")
+    with pytest.raises(FileExistsError):
+        load_ratings(spark, f"{tmp_path}/ratings", str(tmp_path))
+    assert (tmp_path / "ratings/part-0.csv").exists()
+
+
 def test_each_file_has_its_own_header_even_one_that_looks_like_data(spark, tmp_path):
     (tmp_path / "nested").mkdir()
     (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbf1,1,1\r\n2,2,2\r\n1,1,1\r\n")

@@ -17,7 +17,7 @@ def rows(spark):
 
 @pytest.mark.parametrize("rewrite_share", [0, 1000], ids=["rewriting", "folding"])
 def test_upserts_and_deletes_survive_compaction(spark, rows, tmp_path, monkeypatch, rewrite_share):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 3)
+    monkeypatch.setattr(store_module, "FOLD_FOLDERS", 3)
     monkeypatch.setattr(store_module, "REWRITE_SHARE", rewrite_share)
     rng, store = random.Random(0), Store(spark, str(tmp_path))
     expected = {key: "first" for key in range(10)}
@@ -65,3 +65,19 @@ def test_the_second_of_two_writers_fails(spark, rows, tmp_path):
     with pytest.raises(FileExistsError), second.transaction():
         second.append(LOG, rows((2, "second")))
     assert_same_rows(Store(spark, str(tmp_path)).read(LOG), [(1, "first")])
+
+
+def test_appends_are_folded_into_few_folders(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLD_FOLDERS", 2)
+    store = Store(spark, str(tmp_path))
+    with store.transaction():
+        store.replace(LOG, rows((0, "row")))
+        for number in range(1, 6):
+            store.append(LOG, rows((number, "row")))
+    assert_same_rows(store.read(LOG), [(number, "row") for number in range(6)])
+    assert len({file.rpartition("/")[0] for file in store.read(LOG).inputFiles()}) == 3
+
+
+def test_a_write_outside_a_transaction_is_refused(spark, rows, tmp_path):
+    with pytest.raises(RuntimeError, match="transaction"):
+        Store(spark, str(tmp_path)).append(LOG, rows((1, "lost")))
