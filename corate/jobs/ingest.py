@@ -32,7 +32,7 @@ def load_ratings(spark: SparkSession, path: str, output: str, strict: bool = Fal
 
 
 def load_requests(spark: SparkSession, path: str, output: str, strict: bool = False) -> DataFrame:
-    """Load test CSV files into ``output/requests``, in the manner of ``load_ratings``."""
+    """Load test CSV files into ``output/requests``, and bad lines into ``output/quarantine``."""
     requests = read_pairs(spark, path, f"{output}/quarantine/requests", strict)
     return save_table(requests, f"{output}/requests")
 

@@ -6,14 +6,19 @@ group, and the copies come back in only where the result has to list or count th
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numeric import pairs_among
 from corate.operators.overlap import in_id_order, with_sides
+from corate.plans.ranking import top_k
 from corate.plans.scratch import materialize
 from corate.plans.tiling import tile_rows, tiled_join
 
+_SAME_SET = ["n", "fingerprint"]
+
 
 def summarise_sets(sets: DataFrame, *extras: Column) -> DataFrame:
     """``id, n, fingerprint`` and any extra aggregates, without gathering a set in one place.
@@ -30,11 +35,11 @@ def copy_groups(summaries: DataFrame) -> DataFrame:
     """The summaries plus ``group_id``, the smallest id with the same set, and ``group_size``."""
     summaries = materialize(summaries)
     groups = (
-        summaries.groupBy("n", "fingerprint")
+        summaries.groupBy(_SAME_SET)
         .agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
-    joined = summaries.join(materialize(groups), ["n", "fingerprint"], "left").drop("fingerprint")
+    joined = summaries.join(materialize(groups), _SAME_SET, "left").drop("fingerprint")
     alone = {
         "group_id": F.coalesce("group_id", "id"),
         "group_size": F.coalesce("group_size", F.lit(1)),
@@ -73,3 +78,28 @@ def count_copies(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     n_pairs = F.when(F.col("id_a") == F.col("id_b"), pairs_among(size_a)).otherwise(size_a * size_b)
     sized = with_sides(pairs, groups.select("id", "group_size"))
     return sized.select(*pairs.columns, n_pairs.alias("n_pairs"))
+
+
+def top_lists_among_copies(
+    sets: DataFrame, k: int, make_lists: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Every set's top-``k`` list of other sets, with ties to the smaller id, keyed by ``id``.
+
+    Only the ``k + 1`` smallest ids among copies can be on a list, and every later copy has the
+    same list as the last of those. So ``make_lists`` is given the sets without the later copies.
+    Sets are copies here if they agree in all columns, such as their ratings. Those with a single
+    member are left in, as they share two with nobody.
+    """
+    content = F.struct(*sets.drop("id").columns).alias("member")
+    summaries = materialize(summarise_sets(sets.select("id", content)).where("n > 1"))
+    last = top_k(summaries, _SAME_SET, ["id"], k + 1).where(F.col("place") > k)
+    last = materialize(last.select(*_SAME_SET, F.col("id").alias("stand_in")))
+    if last.isEmpty():
+        return make_lists(sets)
+
+    later = materialize(summaries.join(last, _SAME_SET).where("id > stand_in"))
+    lists = materialize(make_lists(materialize(sets.join(later, "id", "left_anti"))))
+    borrowed = later.select("id", "stand_in").join(
+        lists.withColumnRenamed("id", "stand_in"), "stand_in"
+    )
+    return lists.union(borrowed.select(lists.columns))

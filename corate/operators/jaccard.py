@@ -11,7 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numeric import jaccard, pairs_among
-from corate.operators.copies import copy_groups, expand_copies, leaders, self_pairs, summarise_sets
+from corate.operators.copies import (
+    copy_groups,
+    count_copies,
+    expand_copies,
+    leaders,
+    self_pairs,
+    summarise_sets,
+    top_lists_among_copies,
+)
 from corate.operators.overlap import (
     IDS,
     both_ways,
@@ -23,7 +31,7 @@ from corate.operators.overlap import (
     unrated,
     with_sides,
 )
-from corate.plans.parallel import in_parallel, materialize_all
+from corate.plans.parallel import in_parallel
 from corate.plans.ranking import top_k, with_group_position
 from corate.plans.reports import report_rows, sum_if
 from corate.plans.scratch import materialize
@@ -109,18 +117,19 @@ def verify_leaders(
     """The candidate pairs of leaders that really are similar, scored, and the self pairs."""
     sizes_fit = F.least("n_a", "n_b") / F.greatest("n_a", "n_b") >= threshold
     overlaps = co_ratings_of(materialize(candidates.where(sizes_fit).distinct()), unrated(sets))
-    identical = self_pairs(groups, "n").withColumn("n_common", F.col("n_a"))
-    scored = _score(overlaps).union(_score(identical))
+    scored = _score(overlaps).union(_identical(groups))
     return scored.where((F.col("jaccard") >= threshold) & (F.col("n_common") >= min_common))
 
 
 def top_similar(sets: DataFrame, k: int) -> DataFrame:
     """``id, neighbour_id, jaccard, place``: each set's ``k`` most similar overlapping sets."""
-    sizes = set_sizes(sets)
-    shared = _score(with_sides(co_ratings(unrated(sets), min_common=2), sizes))
-    contenders = _contenders(materialize(sets.join(sizes, "id")), shared, k)
-    scores = contenders.groupBy("id", "neighbour_id").agg(F.max("jaccard").alias("jaccard"))
-    return top_k(scores, ["id"], [F.desc("jaccard"), "neighbour_id"], k)
+
+    def make_lists(rows: DataFrame) -> DataFrame:
+        contenders = _contenders(*_sized_and_shared(rows, set_sizes(rows)), k)
+        scores = contenders.groupBy("id", "neighbour_id").agg(F.max("jaccard").alias("jaccard"))
+        return top_k(scores, ["id"], [F.desc("jaccard"), "neighbour_id"], k)
+
+    return top_lists_among_copies(sets.select("id", "member"), k, make_lists)
 
 
 def threshold_profile(sets: DataFrame, percents: Sequence[int]) -> DataFrame:
@@ -129,19 +138,20 @@ def threshold_profile(sets: DataFrame, percents: Sequence[int]) -> DataFrame:
     Most pairs share a single member, and those are counted without being listed: every meeting
     in a member is counted as such a pair, and the pairs that share more are then corrected.
     """
-    sizes = set_sizes(sets)
-    sized, shared = materialize_all(
-        sets.join(sizes, "id"), _score(with_sides(co_ratings(unrated(sets), min_common=2), sizes))
-    )
-    largest = 100 // min((percent for percent in percents if percent > 0), default=100)
+    groups = copy_groups(summarise_sets(sets))
+    distinct_sets = materialize(sets.join(leaders(groups), "id", "left_semi"))
+    sized, shared = _sized_and_shared(distinct_sets, groups.drop("group_id"))
+    shared = materialize(count_copies(shared.union(_identical(groups)), groups))
     best = _contenders(sized, shared, 1).groupBy("id").agg(F.max("jaccard").alias("jaccard"))
-    zero, one = F.lit(0), F.lit(1)
+
+    largest = 100 // min((percent for percent in percents if percent > 0), default=100)
+    zero = F.lit(0)
     tally = (
         _meetings_by_size(sized, largest)
         .select(_if_one_common().alias("jaccard"), "n_pairs", zero.alias("n_sets"))
-        .union(shared.select(_if_one_common(), -F.col("n_common"), zero))
-        .union(shared.select("jaccard", one, zero))
-        .union(best.select("jaccard", zero, one))
+        .union(shared.select(_if_one_common(), F.expr("-n_common * n_pairs"), zero))
+        .union(shared.select("jaccard", "n_pairs", zero))
+        .union(best.join(groups, "id").select("jaccard", zero, "group_size"))
     )
     return report_rows(
         tally,
@@ -161,6 +171,19 @@ def _score(overlaps: DataFrame) -> DataFrame:
     return overlaps.select(*IDS, "n_a", "n_b", "n_common", score.alias("jaccard"))
 
 
+def _identical(groups: DataFrame) -> DataFrame:
+    return _score(self_pairs(groups, "n").withColumn("n_common", F.col("n_a")))
+
+
+def _sized_and_shared(sets: DataFrame, sizes: DataFrame) -> list[DataFrame]:
+    """The sets' rows with their ``sizes``, and the scored pairs that share two or more members."""
+    return in_parallel(
+        sets.sparkSession,
+        lambda: materialize(sets.join(sizes, "id")),
+        lambda: materialize(_score(with_sides(co_ratings(unrated(sets), min_common=2), sizes))),
+    )
+
+
 def _if_one_common() -> Column:
     return jaccard(F.lit(1), F.col("n_a"), F.col("n_b"))
 
@@ -186,7 +209,7 @@ def _meetings_by_size(sized: DataFrame, largest: int) -> DataFrame:
     """``n_a, n_b, n_pairs`` per member. All sizes above ``largest`` form one class."""
     classes = (
         sized.groupBy("member", F.least("n", F.lit(largest + 1)).alias("n"))
-        .count()
+        .agg(F.sum("group_size").alias("count"))
         .groupBy("member")
         .agg(F.collect_list(F.struct("n", "count")).alias("classes"))
     )

@@ -18,11 +18,16 @@ def pearson_weights(ratings: DataFrame, by: str, anchors: DataFrame | None = Non
     are left out. ``anchors``, any table with the column ``by``, limits the result to their pairs.
     """
     ids = None if anchors is None else anchors.select(F.col(by).alias("id"))
-    return _weigh(co_ratings(as_sets(ratings, by, "rating"), min_common=2, anchors=ids))
+    return weigh_sets(as_sets(ratings, by, "rating"), ids)
+
+
+def weigh_sets(sets: DataFrame, anchors: DataFrame | None = None) -> DataFrame:
+    """``pearson_weights`` for ratings in the form ``id, member, rating``."""
+    return _weigh(co_ratings(sets, min_common=2, anchors=anchors))
 
 
 def pearson_weights_of(pairs: DataFrame, ratings: DataFrame, by: str) -> DataFrame:
-    """The same for the given ``id_a, id_b, n_a, n_b`` only, keeping the two sizes."""
+    """``pearson_weights`` for the given ``id_a, id_b, n_a, n_b`` only, keeping the two sizes."""
     return _weigh(co_ratings_of(pairs, as_sets(ratings, by, "rating")))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corate.jobs.stored_pairs import predict_from_stored_pairs, store_similar_pairs
 from corate.operators import recommend
 from corate.operators.baselines import predict_from_offsets, predict_pooled_mean
 from corate.operators.cleaning import PAIR
@@ -16,7 +17,7 @@ from corate.operators.neighbours import (
 )
 from corate.operators.overlap import as_sets, co_ratings, name_ids
 from corate.operators.pearson import pearson_weights
-from corate.operators.predictors import predict_item_cf, predict_item_cf_from_pairs, predict_user_cf
+from corate.operators.predictors import predict_item_cf, predict_user_cf
 from corate.plans.scratch import materialize, output_folder
 from corate.queries.inputs import clean_ratings, listed_holdout
 from corate.sources.tables import save_table
@@ -66,9 +67,9 @@ def item_cf_from_stored_pairs(
 ) -> DataFrame:
     """Store the exact similar pairs of training, then answer all requests from the stored pairs."""
     holdout = listed_holdout(spark, data_dir)
-    pairs = similar_sets(as_sets(holdout.train, "movie_id"))
-    stored = save_table(pairs, f"{output_folder(spark, output)}/similar_pairs")
-    return predict_item_cf_from_pairs(holdout.train, holdout.requests, stored)
+    path = f"{output_folder(spark, output)}/similar_pairs"
+    store_similar_pairs(holdout.train, path)
+    return predict_from_stored_pairs(holdout.train, holdout.requests, path)
 
 
 def user_cf_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

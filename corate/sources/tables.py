@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from corate.sources.filesystem import write_output
 
@@ -29,11 +30,16 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The same table as a stream of its files, including those that are added later."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(SCHEMAS[name])
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips one dated over a week back."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier run's, and return the stored table."""
     write_output(rows, path, "parquet")

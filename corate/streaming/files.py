@@ -10,6 +10,7 @@ from corate.plans.reports import sum_if
 from corate.plans.scratch import materialize
 from corate.sources import csv_files
 from corate.sources.store import Store, Table
+from corate.sources.tables import file_stream
 from corate.streaming.runner import start_stream
 
 ACCEPTED_LINES = Table("ratings", "user_id bigint, movie_id bigint, rating double")
@@ -39,6 +40,6 @@ def start_file_ingest(
         store.append(REJECTED_LINES, csv_files.rejected_lines(parsed))
         store.append(LEDGER, ledger)
 
-    reader = store.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    lines = csv_files.locate_lines(reader.text(folder, recursiveFileLookup=True))
+    text = file_stream(store.spark, files_per_batch).text(folder, recursiveFileLookup=True)
+    lines = csv_files.locate_lines(text)
     return start_stream(lines, store, apply_batch, interval, prepare=csv_files.stamp_lines)

@@ -92,6 +92,9 @@ def awkward_ratings() -> list[tuple]:
         (*pair, rng.choice(_STARS), at(hours=rng.randint(-3000, -1))) for pair in pairs + island
     ]
     rows += [(50, movie, 3.3, at(days=-5)) for movie in (1, 2, 3, 5, 8, 13, BLOCKBUSTER)]
+    for copy in range(400, 434):
+        for own, stars in ((2, 1.0), (3, 4.0), (4, 3.5)):
+            rows += [(copy, own, stars, at(days=-9)), (own, copy, stars, at(days=-9))]
     rows += [(*row[:2], rng.choice(_STARS), row[3]) for row in rng.sample(rows, 15)]
     rows += rng.sample(rows, 15)
     rows += [

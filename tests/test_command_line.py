@@ -1,6 +1,7 @@
 """The whole jobs, run from the command line on real CSV files."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -127,8 +128,9 @@ def test_a_query_by_name(spark, run, small_dir, tmp_path):
     assert report["n_rows"] == spark.read.parquet(f"{tmp_path}/train", f"{tmp_path}/truth").count()
 
 
-def test_ingest_takes_each_file_once(run, tmp_path):
+def test_ingest_takes_each_file_once_however_old_it_is(run, tmp_path):
     (tmp_path / "in").mkdir()
-    for count in (1, 2):
-        write_csv(tmp_path / f"in/{count}.csv", "header", [(1, 2, 3.0)])
+    for count, modified in enumerate((1_700_000_000, 1_000_000_000), start=1):
+        path = write_csv(tmp_path / f"in/{count}.csv", "header", [(1, 2, 3.0)])
+        os.utime(path, (modified, modified))
         assert run("ingest", tmp_path / "in", tmp_path / "store") == [{"n_rows": count}]
