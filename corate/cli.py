@@ -40,7 +40,7 @@ _ARGUMENT_HELP = {
     "folder": "the folder in which rating CSV files land",
     "night": "a label for this run, such as the date; repeat it to resume",
     "events": "Parquet files: the rating history on the first night, then the day's feed",
-    "test_pairs": "Parquet files of the pairs to judge the model on",
+    "test_pairs": "Parquet files of the pairs to score the model on",
 }
 
 # Job parameters that are put together from one option per field.

@@ -1,4 +1,4 @@
-"""Splitting ratings into a part to learn from and a part to be judged on."""
+"""Splitting ratings into a part to learn from and a part to be scored on."""
 
 from __future__ import annotations
 

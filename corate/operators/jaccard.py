@@ -72,7 +72,9 @@ def similar_leaders(
 def prefix_candidates(
     sets: DataFrame, among: DataFrame, threshold: float, min_common: int = 1
 ) -> DataFrame:
-    """``id_a, id_b, n_a, n_b``, with repeats: all similar pairs ``among`` some ``id, n``, and more.
+    """``id_a, id_b, n_a, n_b`` for the pairs that could be similar; a pair may be repeated.
+
+    ``among`` lists the sets to search as ``id, n``. No similar pair of them is missed.
 
     This is the prefix and position filter of Xiao et al., "Efficient similarity joins for near
     duplicate detection" (2008). With members ordered from rare to frequent, two similar sets

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from corate.operators.profiles import other_id
 from corate.plans.scratch import materialize
-from corate.plans.tiling import tile_rows, tiled_join
+from corate.plans.tiling import Load, measure_join, tiled_join
 
 IDS = ["id_a", "id_b"]
 
-# A hub is a member of more sets than fit this many tile sides. Only the most frequent ones count,
-# which bounds what each row carries; the sets of any other member simply meet in tiles.
-_HUB_TILES = 2
+# A hub is a crowded member that causes at least this share of the work of all lighter members.
+# Their number bounds what each row carries; the sets of any other member simply meet in tiles.
+HUB_SHARE = 0.1
 MAX_HUBS = 64
 
 
@@ -93,13 +93,15 @@ def co_ratings(sets: DataFrame, min_common: int = 1, anchors: DataFrame | None =
     frequent hub. A qualifying pair still meets in its rarest common member, and the one common
     member that it can have missed is added from the hub ratings that both sides carry.
     """
-    hubs = _find_hubs(sets) if min_common > 1 else []
     rows = _mark_anchors(sets.select("id", "member", "rating"), anchors)
+    load = measure_join(rows.where("is_anchor"), rows, "member")
+    hubs = _pick_hubs(load) if min_common > 1 else []
     if hubs:
         rows = _leave_top_hub(rows, hubs)
+        load = measure_join(rows.where("is_anchor"), rows, "member")
 
     left = side(rows.where("is_anchor").drop("is_anchor"), "a", "member")
-    met = tiled_join(left, side(rows, "b", "member"), "member", spread=("id_a", "id_b"))
+    met = tiled_join(left, side(rows, "b", "member"), "member", ("id_a", "id_b"), load)
     # Two anchors meet twice, once from each side.
     met = met.where((F.col("id_a") < F.col("id_b")) | ~F.col("is_anchor_b")).drop("is_anchor_b")
     sums = _sum_with_hub(met) if hubs else _sum_ratings(met)
@@ -120,7 +122,7 @@ def co_ratings_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def unrated(sets: DataFrame) -> DataFrame:
-    """Sets for the two functions above when only ``n_common`` matters. Spark prunes the sums."""
+    """Sets for ``co_ratings`` when only ``n_common`` matters. Spark prunes the unused sums."""
     return sets.select("id", "member", F.lit(0.0).alias("rating"))
 
 
@@ -142,11 +144,16 @@ def _sum_ratings(met: DataFrame, *per_pair: str) -> DataFrame:
     )
 
 
-def _find_hubs(sets: DataFrame) -> list[int]:
-    """The members that are in a crowd of sets, most frequent first."""
-    crowd = _HUB_TILES * tile_rows(sets.sparkSession)
-    crowded = sets.groupBy("member").count().where(F.col("count") > crowd)
-    return [row.member for row in crowded.orderBy(F.desc("count"), "member").take(MAX_HUBS)]
+def _pick_hubs(load: Load) -> list[int]:
+    """The heaviest members, down to the last one that stands out from all lighter ones."""
+    heaviest = load.crowded.slice(0, MAX_HUBS)
+    work = heaviest["work"].to_pylist()
+    stands_out = (
+        count
+        for count, own in enumerate(work, start=1)
+        if own >= HUB_SHARE * (load.work - sum(work[:count]))
+    )
+    return heaviest["key"].to_pylist()[: max(stands_out, default=0)]
 
 
 def _mark_anchors(rows: DataFrame, anchors: DataFrame | None) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,17 @@ MAX_TASKS = 200_000
 _SLICES = ["left_slice", "right_slice"]
 
 
+class Load(NamedTuple):
+    """The rows that a join reads and writes, and its keys that exceed ``size`` by ``size`` rows.
+
+    ``crowded`` has ``key, work, left_slices, right_slices``, heaviest first.
+    """
+
+    size: int
+    work: float
+    crowded: pa.Table
+
+
 class Tiles(NamedTuple):
     """Two tables that pair up a bounded number of rows per value of ``keys``."""
 
@@ -38,58 +50,57 @@ def tile_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str, spread: tuple[str, str]) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: str, spread: tuple[str, str], load: Load | None = None
+) -> DataFrame:
     """The inner join on ``on``, with its output spread evenly over tasks. See ``cut_tiles``."""
-    tiles = cut_tiles(left, right, on, spread, tile_rows(left.sparkSession))
+    tiles = cut_tiles(left, right, on, spread, load or measure_join(left, right, on))
     return tiles.left.join(tiles.right.hint("merge"), tiles.keys).drop(*_SLICES)
 
 
+def measure_join(left: DataFrame, right: DataFrame, on: str, size: int | None = None) -> Load:
+    """Count both sides by the column ``on``, which is all that is read of them."""
+    size = size or tile_rows(left.sparkSession)
+    # The keys that fit one tile are summed up in a single row with a null key.
+    heaviest = left.sparkSession.sql(
+        f"""
+        SELECT if(work > {size**2}, key, NULL) AS key, sum(work) AS work,
+               greatest(1, ceil(max(n_left) / {size})) AS left_slices,
+               greatest(1, ceil(max(n_right) / {size})) AS right_slices
+        FROM (
+            SELECT key, sum(is_left) AS n_left, sum(1 - is_left) AS n_right,
+                   (sum(is_left) + 1D) * (sum(1 - is_left) + 1D) AS work
+            FROM {{keys}} GROUP BY key
+        )
+        GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT {MAX_CROWDED_KEYS}
+        """,
+        keys=left.selectExpr(f"{on} AS key", "1 AS is_left").union(right.selectExpr(on, "0")),
+    ).toArrow()
+    return Load(size, sum(heaviest["work"].to_pylist()), heaviest.drop_null())
+
+
 def cut_tiles(
-    left: DataFrame, right: DataFrame, on: str, spread: tuple[str, str], size: int
+    left: DataFrame, right: DataFrame, on: str, spread: tuple[str, str], load: Load
 ) -> Tiles:
-    """Prepare a join or cogroup on the column ``on``, in tiles of about ``size`` by ``size`` rows.
+    """Prepare a join or cogroup on the column ``on`` for its measured load.
 
     ``spread`` names a column of each side that varies within a key. Slices follow from its hash
     rather than from chance, so a retried task sends its rows to the same tiles.
     """
-    crowded, work = _measure(left, right, on, size)
-    keys = [on]
-    if work <= size**2:
+    spark, keys = left.sparkSession, [on]
+    if load.work <= load.size**2:
         return Tiles(left, right, keys)
-    if crowded is not None:
+    if load.crowded.num_rows:
+        crowded = spark.createDataFrame(load.crowded).withColumnRenamed("key", on).drop("work")
         left = _slice(left, crowded, on, spread[0], own="left", other="right")
         right = _slice(right, crowded, on, spread[1], own="right", other="left")
         keys += _SLICES
-    cores = left.sparkSession.sparkContext.defaultParallelism
-    per_task = TILES_PER_TASK * max(size, DEFAULT_TILE_ROWS) ** 2
-    tasks = min(cores * math.ceil(work / per_task / cores), MAX_TASKS)
+    cores = spark.sparkContext.defaultParallelism
+    per_task = TILES_PER_TASK * max(load.size, DEFAULT_TILE_ROWS) ** 2
+    tasks = min(cores * math.ceil(load.work / per_task / cores), MAX_TASKS)
     return Tiles(left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys)
 
 
-def _measure(
-    left: DataFrame, right: DataFrame, on: str, size: int
-) -> tuple[DataFrame | None, float]:
-    """The slice counts of the crowded keys, if any, and the rows the join reads and writes."""
-    # The keys that fit one tile are summed up in a single row with a null key.
-    heaviest = left.sparkSession.sql(
-        f"""
-        SELECT if(work > {size**2}, {on}, NULL) AS {on}, sum(work) AS work,
-               greatest(1, ceil(max(n_left) / {size})) AS left_slices,
-               greatest(1, ceil(max(n_right) / {size})) AS right_slices
-        FROM (
-            SELECT {on}, sum(is_left) AS n_left, sum(1 - is_left) AS n_right,
-                   (sum(is_left) + 1D) * (sum(1 - is_left) + 1D) AS work
-            FROM {{keys}} GROUP BY {on}
-        )
-        GROUP BY 1 ORDER BY 2 DESC LIMIT {MAX_CROWDED_KEYS}
-        """,
-        keys=left.selectExpr(on, "1 AS is_left").union(right.selectExpr(on, "0")),
-    ).toArrow()
-    work = sum(heaviest["work"].to_pylist())
-    crowded = heaviest.drop_columns("work").drop_null()
-    return (left.sparkSession.createDataFrame(crowded) if crowded.num_rows else None), work
-
-
 def _slice(
     rows: DataFrame, crowded: DataFrame, on: str, spread: str, own: str, other: str
 ) -> DataFrame:

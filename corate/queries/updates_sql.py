@@ -79,14 +79,14 @@ SELECT 'movie', movie_id, count(*), avg(rating) FROM latest WHERE state = 'new'
 
 DAILY_MOVIE_ACTIVITY = f"""
 WITH {_EVENTS},
-judged AS (
+timed AS (
     SELECT *, received_at > rated_at + INTERVAL 24 HOUR AS is_late
     FROM feed WHERE rated_at IS NOT NULL
 )
 SELECT movie_id, timezone('UTC', rated_at)::DATE AS rating_day,
        count(*) FILTER (NOT is_late) AS n_ratings, avg(rating) FILTER (NOT is_late) AS mean_rating,
        count(*) FILTER (is_late) AS n_late
-FROM judged GROUP BY 1, 2
+FROM timed GROUP BY 1, 2
 """
 
 SCORED_REQUESTS = f"SELECT user_id, movie_id, prediction FROM ({ITEM_CF_PREDICTIONS})"

@@ -75,7 +75,7 @@ def start_daily_activity(
 ) -> StreamingQuery:
     """Count and average each movie's ratings per UTC day, setting late events aside.
 
-    An event is late by its own two timestamps. A watermark would instead judge it by the other
+    An event is late by its own two timestamps. A watermark would instead measure it by the other
     events, so that a clock running ahead, or the cut between batches, would change the figures.
     """
     delay = F.unix_micros("received_at") - F.unix_micros("rated_at")

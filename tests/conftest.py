@@ -23,8 +23,10 @@ def spark(tmp_path_factory):
         "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            "-XX:+UseParallelGC -XX:MetaspaceSize=1g -XX:ReservedCodeCacheSize=512m"
         ),
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("corate tests", "local[*]", conf)
     yield session
