@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import json
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
@@ -49,14 +49,27 @@ _SETTINGS = {"lsh": MinHash, "settings": AlsSettings}
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand."""
-    options = _parser().parse_args(argv)
-    result = options.job(build_session(f"corate {options.command}"), **_arguments(options))
+    job, arguments = parse_command(argv)
+    result = job(build_session(f"corate {job.__name__}"), **arguments)
     is_reported = isinstance(result, from_csv.JobResult)
     report = result.report if is_reported else result.agg(F.count("*").alias("n_rows"))
     for row in report.collect():
         print(json.dumps(row.asDict()))
 
 
+def parse_command(argv: Sequence[str] | None) -> tuple[Callable, dict[str, object]]:
+    """The job to run, and its parameters after the session, from the options of the same name."""
+    options = _parser().parse_args(argv)
+
+    def value(name: str) -> object:
+        if settings := _SETTINGS.get(name):
+            return settings(**{field.name: value(field.name) for field in fields(settings)})
+        return getattr(options, name)
+
+    _, *names = inspect.signature(options.job).parameters
+    return options.job, {name: value(name) for name in names}
+
+
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
     """Run a ready-made query and write its rows to the subfolder result."""
     query = QUERIES[name]
@@ -102,13 +115,11 @@ def _parser() -> ArgumentParser:
     ):
         search.add_argument("--threshold", type=float, default=THRESHOLD, help="least Jaccard")
         _add_settings(search, MinHash)
-    for name, job, default in (
-        ("user-cf", from_csv.run_user_cf, None),
-        ("item-cf", from_csv.run_item_cf, NEIGHBOURS),
-    ):
-        add(name, job, *holdout).add_argument(
-            "-k", type=int, default=default, help=f"neighbours per request ({default or 'all'})"
-        )
+    user_cf = add("user-cf", from_csv.run_user_cf, *holdout)
+    user_cf.add_argument("-k", type=int, help="neighbours per request, by default all")
+    item_cf = add("item-cf", from_csv.run_item_cf, "ratings", "requests")
+    item_cf.add_argument("output", nargs="?", help="by default a new folder in the shared folder")
+    item_cf.add_argument("-k", type=int, default=NEIGHBOURS, help="neighbours per request")
     _add_settings(add("als", from_csv.run_als, *holdout), AlsSettings)
     add("compare", from_csv.run_comparison, *holdout)
     add("blend", from_csv.run_blend, *holdout)
@@ -135,15 +146,3 @@ def _add_settings(command: ArgumentParser, settings: type) -> None:
         command.add_argument(
             option, type=type(field.default), default=field.default, help="default %(default)s"
         )
-
-
-def _arguments(options: Namespace) -> dict[str, object]:
-    """The job's parameters after the session, taken from the options of the same name."""
-
-    def value(name: str) -> object:
-        if settings := _SETTINGS.get(name):
-            return settings(**{field.name: value(field.name) for field in fields(settings)})
-        return getattr(options, name)
-
-    _, *names = inspect.signature(options.job).parameters
-    return {name: value(name) for name in names}

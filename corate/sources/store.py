@@ -4,16 +4,19 @@ Every write goes to a new folder, and a small numbered JSON file then lists the
 up each table. A job that stops before that file exists has changed nothing. An upsert writes only
 the changed rows, so its cost follows the batch rather than the table.
 
-A store has one writer at a time. Superseded folders are kept, so running readers stay valid.
+A store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import copy
 import json
+import math
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,11 +49,18 @@ class Table(NamedTuple):
 
 
 class Store:
-    """The tables under one folder, at their latest committed version."""
+    """The tables under one folder, at their latest committed version.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Superseded folders stay for running readers. A long-lived writer, such as a stream, removes
+    those that it wrote itself once they have been out of use for ``retention``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, retention: timedelta = timedelta(days=1)):
         self.spark = spark
         self.path = path
+        self._retention = retention
+        # When each folder that this object wrote may be removed.
+        self._expiry: dict[str, float] = {}
         names = SharedPath(spark, f"{path}/commits").names()
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self.version = max(versions, default=0)
@@ -82,6 +92,8 @@ class Store:
             raise
         finally:
             self._is_writing = False
+        if self._state != before:
+            self._remove_expired()
 
     def has(self, table: Table) -> bool:
         """Whether the table has ever been written."""
@@ -159,7 +171,17 @@ class Store:
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}")
+        self._expiry[folder] = math.inf
         return folder
 
+    def _remove_expired(self) -> None:
+        tables, now = self._state["tables"].values(), time.monotonic()
+        in_use = {folder for entry in tables for folder in entry["main"] + entry["changes"]}
+        for folder in self._expiry.keys() - in_use:
+            self._expiry[folder] = min(self._expiry[folder], now + self._retention.total_seconds())
+            if self._expiry[folder] <= now:
+                SharedPath(self.spark, f"{self.path}/{folder}").delete()
+                del self._expiry[folder]
+
     def _commit_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/commits/{version:08d}.json")

@@ -53,10 +53,11 @@ def start_stream(
 def distinct_events(feed: DataFrame) -> DataFrame:
     """The usable events of a feed, each once.
 
-    A copy can arrive at any later time, so there is no watermark and the seen ids are never
-    forgotten. They are spread evenly over the state store.
+    Seen events are remembered for good, so that any order of arrival gives the same result. Where
+    the feed is known to be roughly in order, give it a watermark on ``received_at`` to bound that
+    state: a copy has its original's time of receipt, so it is dropped however late it comes.
     """
-    return feed.where(is_usable()).dropDuplicates(["event_id"])
+    return feed.where(is_usable()).dropDuplicates(["event_id", "received_at"])
 
 
 @contextmanager

@@ -6,7 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from corate.cli import main
+from corate import AlsSettings, MinHash
+from corate.cli import main, parse_command
 from corate.queries import neighbourhood_sql, similarity_sql, updates_sql
 from corate.queries.inputs_sql import HOLDOUT
 from tests.awkward_data import awkward_ratings, awkward_requests
@@ -61,6 +62,24 @@ def assert_report_describes(report, predictions, truth):
     assert report["error_counts"] == [sum(min(int(e), 4) == n for e in errors) for n in range(5)]
 
 
+@pytest.mark.parametrize(
+    "line, job, values",
+    [
+        ("similar-movies r o --bands 30", "run_similar_movies", ["r", "o", 0.5, MinHash(bands=30)]),
+        ("item-cf r t", "run_item_cf", ["r", "t", None, 20]),
+        ("als r t o --reg 0.3", "run_als", ["r", "t", "o", AlsSettings(reg=0.3)]),
+        ("blend r t o", "run_blend", ["r", "t", "o"]),
+        ("validate r t o", "validate_files", ["r", "t", "o"]),
+        ("load-ratings r o --strict", "load_ratings", ["r", "o", True]),
+        ("load-requests t o", "load_requests", ["t", "o", False]),
+        ("nightly s monday e t", "run_nightly", ["s", "monday", "e", "t"]),
+    ],
+)
+def test_options_reach_their_job(line, job, values):
+    chosen, arguments = parse_command(line.split())
+    assert (chosen.__name__, list(arguments.values())) == (job, values)
+
+
 def test_similar_movies(run, inputs, awkward_dir, tmp_path):
     (report,) = run("similar-movies", inputs[0], tmp_path / "out", "--family", "cyclic")
     expected = run_sql(similarity_sql.SIMILAR_MOVIES_CYCLIC_HASH, awkward_dir)

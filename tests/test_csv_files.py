@@ -1,7 +1,11 @@
 import gzip
+import math
+from contextlib import suppress
+from itertools import product
 
 import pytest
 
+from corate.functions.csv_fields import parse_id, parse_rating
 from corate.jobs.ingest import load_ratings, load_requests, validate_files
 from corate.sources.csv_files import RejectedLinesError, read_numbered_lines, read_ratings
 from tests.support import assert_same_rows, settings
@@ -91,3 +95,28 @@ def test_validation_gives_the_place_of_each_bad_line(spark, dirty_file, tmp_path
         if name == "ratings" or reason != "bad_rating"
     ]
     assert_same_rows(rejected, expected)
+
+
+def test_fields_parse_as_a_plain_reading_of_the_rules_says(spark):
+    # Deliberately corrupted fields: every short mix of these pieces.
+    pieces = ["", " ", '"', "+", "-", "0" * 25, "7", str(2**63), ".", "e", "\t", "\u2028"]
+    fields = sorted({"".join(parts) for parts in product(pieces, repeat=4)})
+
+    def fits_64_bits(number):
+        return -(2**63) <= number < 2**63
+
+    def read(field, convert, is_in_range):
+        text = field.strip(" ")
+        text = text[1:-1] if text[:1] == text[-1:] == '"' else text
+        with suppress(ValueError):
+            if text == text.strip() and is_in_range(convert(text)):
+                return convert(text)
+        return None
+
+    expected = [
+        (field, read(field, int, fits_64_bits), read(field, float, math.isfinite))
+        for field in fields
+    ]
+    rows = spark.createDataFrame(fields, "string")
+    parsed = rows.withColumns({"id": parse_id(rows.value), "rating": parse_rating(rows.value)})
+    assert_same_rows(parsed, expected)

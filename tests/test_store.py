@@ -1,4 +1,5 @@
 import random
+from datetime import timedelta
 
 import pytest
 
@@ -81,3 +82,13 @@ def test_appends_are_folded_into_few_folders(spark, rows, tmp_path, monkeypatch)
 def test_a_write_outside_a_transaction_is_refused(spark, rows, tmp_path):
     with pytest.raises(RuntimeError, match="transaction"):
         Store(spark, str(tmp_path)).append(LOG, rows((1, "lost")))
+
+
+def test_a_writer_removes_only_its_own_superseded_folders(spark, rows, tmp_path):
+    for values in (["earlier run"], ["superseded", "current"]):
+        store = Store(spark, str(tmp_path), retention=timedelta(0))
+        for value in values:
+            with store.transaction():
+                store.replace(VALUES, rows((1, value)))
+    on_disk = spark.read.parquet(f"{tmp_path}/{VALUES.name}/*")
+    assert_same_rows(on_disk, [(1, "earlier run"), (1, "current")])

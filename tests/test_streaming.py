@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from corate.sources.store import Store
 from corate.sources.tables import read_table, stream_table
 from corate.streaming import files, learning, ratings, serving
 from tests.awkward_data import awkward_feed, awkward_requests, write_table
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, at, run_sql, tuples
 
 
 @pytest.fixture
@@ -89,6 +90,21 @@ def test_daily_activity_and_its_late_events(run_with_stops, feed, awkward_dir):
     assert store.read(ratings.LATE_EVENTS).count() == sum(expected["n_late"].to_pylist()) > 0
 
 
+def test_a_watermark_bounds_the_state_and_still_drops_a_late_copy(spark, tmp_path):
+    def event(day):
+        return (day, 1, 2, 3.0, at(days=day), at(days=day))
+
+    store, folder = Store(spark, f"{tmp_path}/store"), tmp_path / "rating_feed.parquet"
+    folder.mkdir()
+    for part, events in enumerate([[event(0), event(5)], [event(0), event(10)]]):
+        write_table(folder / f"{part}.parquet", "rating_feed", events)
+        feed = stream_table(spark, str(tmp_path), "rating_feed")
+        stream = ratings.start_daily_activity(store, feed.withWatermark("received_at", "1 day"))
+        stream.awaitTermination()
+    assert [row.n_ratings for row in store.read(ratings.DAILY_ACTIVITY).collect()] == [1, 1, 1]
+    assert stream.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
 def test_error_monitor(run_with_stops, history, feed, awkward_dir):
     store = run_with_stops(serving.start_error_monitor, highest_ratings(history), feed)
     expected = run_sql(updates_sql.DAILY_ERRORS, awkward_dir)
@@ -131,6 +147,22 @@ def test_factor_updates_fit_the_feed_better_than_the_first_model(
     assert error_after < 0.6 * error_before
 
 
+def test_online_updates_refit_only_the_vectors_that_the_feed_touches(spark, history, awkward_dir):
+    vectors = updates.stream_online_factor_updates(spark, awkward_dir)
+    adjusted = {row[:2]: row[3] for row in tuples(vectors)}
+    merged = tuples(run_sql(updates_sql.MERGED_RATINGS, awkward_dir))
+    changed = [row for row in merged if row[4] != "kept"]
+    touched = {("user", row[0]) for row in changed} | {("movie", row[1]) for row in changed}
+    for *key, _, features in tuples(fit_als(latest_ratings(history)).vectors):
+        if tuple(key) not in touched:
+            assert adjusted[tuple(key)] == pytest.approx(features, abs=1e-3)
+    for movie in {key for kind, key in touched & adjusted.keys() if kind == "movie"}:
+        known = [row for row in merged if row[1] == movie and ("user", row[0]) in adjusted]
+        x = np.array([adjusted["user", row[0]] for row in known])
+        best = np.linalg.solve(x.T @ x + 0.1 * len(x) * np.eye(5), x.T @ [row[2] for row in known])
+        assert adjusted["movie", movie] == pytest.approx(best)
+
+
 def test_files_are_ingested_once_each(run_with_stops, tmp_path):
     # Made up for the test, with deliberately corrupted lines.
     texts = {"a.csv": "h\n1,2,3.5\nh\n\n1,2,3.5\n", "b.csv": "1,1,1\nh\n4,5,1\n", "c.csv": "h\n"}
