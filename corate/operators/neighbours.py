@@ -28,7 +28,8 @@ _FEW_REQUESTS = 0.02
 
 def needed_weights(train: DataFrame, requests: DataFrame, by: str) -> DataFrame:
     """``pearson_weights`` that cover the requests; if these are few, no more than that."""
-    are_few = requests.count() < _FEW_REQUESTS * train.count()
+    n_requests, n_ratings = in_parallel(train.sparkSession, requests.count, train.count)
+    are_few = n_requests < _FEW_REQUESTS * n_ratings
     return pearson_weights(train, by, anchors=requests if are_few else None)
 
 

@@ -61,15 +61,15 @@ def tiled_join(
 def measure_join(left: DataFrame, right: DataFrame, on: str, size: int | None = None) -> Load:
     """Count both sides by the column ``on``, which is all that is read of them."""
     size = size or tile_rows(left.sparkSession)
-    # The keys that fit one tile are summed up in a single row with a null key.
+    # The keys that fit one tile are summed up in a single row with a null key. Where one side of a
+    # key is short, the other side's slices grow so that a tile still holds size * size pairs.
     heaviest = left.sparkSession.sql(
         f"""
-        SELECT if(work > {size**2}, key, NULL) AS key, sum(work) AS work,
-               greatest(1, ceil(max(n_left) / {size})) AS left_slices,
-               greatest(1, ceil(max(n_right) / {size})) AS right_slices
+        SELECT if(n_left * n_right > {size**2}, key, NULL) AS key, sum(n_left * n_right) AS work,
+               ceil(max(n_left * least(n_right, {size})) / {size**2}) AS left_slices,
+               ceil(max(n_right * least(n_left, {size})) / {size**2}) AS right_slices
         FROM (
-            SELECT key, sum(is_left) AS n_left, sum(1 - is_left) AS n_right,
-                   (sum(is_left) + 1D) * (sum(1 - is_left) + 1D) AS work
+            SELECT key, sum(is_left) + 1D AS n_left, sum(1 - is_left) + 1D AS n_right
             FROM {{keys}} GROUP BY key
         )
         GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT {MAX_CROWDED_KEYS}
