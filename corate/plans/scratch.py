@@ -10,18 +10,28 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corate.session import SQL_DEFAULTS, default_settings
 from corate.sources.filesystem import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A stored table is never computed again, so the shuffle files behind it can go at once.
+_WRITE_SETTINGS = {
+    **SQL_DEFAULTS,
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[tuple[str, str], str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _lock = threading.RLock()
 
 
@@ -46,15 +56,37 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """A new path that lasts until the enclosing ``scratch_scope`` or the application ends."""
-    return f"{_scope.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{_scope.get() or application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table."""
-    spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession))
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        SharedPath(table.sparkSession, _table_folders.pop(table)).delete()
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """``materialize`` the next state of a loop, and ``discard`` the state it was computed from."""
+    stored = materialize(rows)
+    discard(table)
+    return stored
+
+
+def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result and remove all other tables that it stored on the way."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        path = scratch_path(rows.sparkSession)
+        with scratch_scope(rows.sparkSession):
+            return _store(operator(rows, *args, **kwargs), path)
+
+    return run
 
 
 @contextmanager
@@ -69,7 +101,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         SharedPath(spark, folder).delete()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """A folder of this application's own, which is removed when the application ends."""
     with _lock:
         root = shared_folder(spark)
         key = (spark.sparkContext.applicationId, root)
@@ -78,3 +111,12 @@ def _application_folder(spark: SparkSession) -> str:
             SharedPath(spark, folder).delete_on_exit()
             _application_folders[key] = folder
         return _application_folders[key]
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    with default_settings(spark, _WRITE_SETTINGS):
+        rows.write.parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_folders[table] = path
+    return table

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +28,9 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+_borrowers: Counter[tuple[str, str]] = Counter()
+_lock = threading.Lock()
+
 
 def build_session(
     name: str = "corate", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -36,3 +42,28 @@ def build_session(
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of the block, give those settings a value that the session has left unset.
+
+    Blocks of several threads may overlap; the last one to end unsets them again.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _lock:
+        borrowed = [
+            key for key in defaults if _borrowers[session, key] or spark.conf.get(key, None) is None
+        ]
+        for key in borrowed:
+            _borrowers[session, key] += 1
+            spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        with _lock:
+            for key in borrowed:
+                _borrowers[session, key] -= 1
+                if not _borrowers[session, key]:
+                    del _borrowers[session, key]
+                    spark.conf.unset(key)

@@ -38,11 +38,14 @@ class SharedPath:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        self.publish(text.encode())
+
+    def publish(self, content: bytes) -> None:
         """Create the file so that readers see all of it or nothing; fail if it is already there."""
         draft = SharedPath(self._spark, f"{self.location}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft._path, self._path):
@@ -57,7 +60,7 @@ class SharedPath:
         self._fs.deleteOnExit(self._path)
 
 
-def write_output(rows: DataFrame, path: str, file_format: str, **options: bool) -> None:
+def write_output(rows: DataFrame, path: str, file_format: str, **options: bool | str) -> None:
     """Write in place of what an earlier run left at ``path``, but never of any other data.
 
     The first run claims the path with an empty file beside it before it writes. So a stopped run

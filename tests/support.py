@@ -37,10 +37,10 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-def run_sql(statement: str, data_dir: str):
+def run_sql(statement: str, data_dir: str, tables=tuple(SCHEMAS)):
     """A DuckDB statement's result over a data folder, as an Arrow table."""
     with duckdb.connect() as db:
-        for name in SCHEMAS:
+        for name in tables:
             db.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         return db.sql(statement).to_arrow_table()
 
