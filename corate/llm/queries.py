@@ -3,22 +3,17 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corate.llm.arrays import list_parts
 from corate.llm.bpe import decode_ids, encode_texts
 from corate.llm.html_text import extract_main_text, fit_block_labeller
 from corate.llm.language import fit_language_model, identify_languages
 from corate.llm.mixing import with_copy_counts
 from corate.llm.quality_rules import BASE_MEASURES, apply_quality_rules, order_rules
 from corate.llm.quality_votes import fit_quality_model, score_quality
-from corate.llm.range_coder import checksum
 from corate.llm.repeats import remove_repeats
 from corate.llm.simhash import near_duplicate_groups
-from corate.llm.tasks import with_results
 from corate.llm.token_files import read_token_files, write_token_files
 from corate.llm.top_scores import top_inner_products
 from corate.plans.scratch import scratch_path
@@ -63,16 +58,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and read back each document's place, length and checksum."""
-
-    def checksums(lists: pa.Array) -> list[list[int]]:
-        ids, offsets = list_parts(lists)
-        return [[checksum(own) for own in np.split(ids, offsets[1:-1])]]
-
     folder = scratch_path(spark)
     write_token_files(read_corpus_table(spark, data_dir), folder, END_ID)
-    stored = with_results(read_token_files(spark, folder), "ids_crc32 bigint", checksums, "ids")
-    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
-    return stored.select("doc_id", "start", n_tokens, "ids_crc32")
+    return read_token_files(spark, folder, with_ids=False)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ A token folder holds two Parquet tables, so that any file system Spark writes to
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from corate.llm.arrays import as_bytes, as_lists, offsets_of
 from corate.llm.columns import utf8
-from corate.llm.range_coder import decode_block, encode_block
+from corate.llm.range_coder import checksum, decode_block, encode_block
 from corate.llm.tasks import map_batches, sizes_of, slice_bounds
 from corate.llm.tokenizer import Codec, share_codec
 from corate.plans.lookup import lookup
@@ -28,6 +30,7 @@ BLOCK_IDS = 2**22
 
 _BLOCKS = "shard int, offset bigint, doc_ids array<bigint>, lengths array<bigint>, payload binary"
 _SHARDS = "shard int, shard_start bigint"
+_INDEX = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 # Payloads are large and compressed already. Small row groups let readers split a shard's file.
 _FILE_OPTIONS = {
     "compression": "none",
@@ -71,16 +74,18 @@ def write_token_files(
     write_output(totals.select("shard", before.alias("shard_start")), f"{folder}/shards", "parquet")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id, start, ids`` for each document, where ``start`` counts the ids before it.
+def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
+    """``doc_id, start, n_tokens, ids_crc32, ids`` for each document, from its decoded block.
 
-    A block that fails a checksum fails the job.
+    ``start`` counts the ids before it. A block that fails a checksum fails the job. To verify a
+    folder, turn off ``with_ids``: all is decoded just the same, but not handed to Spark.
     """
     shards = spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
     blocks = lookup(_blocks(spark, folder), shards, "shard", "offset")
     start = F.col("shard_start") + F.col("offset")
     located = blocks.select(start.alias("start"), "doc_ids", "lengths", "payload")
-    return map_batches(located, "doc_id bigint, start bigint, ids array<int>", _read_blocks)
+    schema = f"{_INDEX}, ids array<int>" if with_ids else _INDEX
+    return map_batches(located, schema, partial(_read_blocks, with_ids=with_ids))
 
 
 def _blocks(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,12 +120,13 @@ def _fill_blocks(
         yield doc_ids, [len(ids) for ids in parts], np.concatenate(parts)
 
 
-def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _read_blocks(batches: Iterator[pa.RecordBatch], with_ids: bool) -> Iterator[tuple]:
     for batch in batches:
         for start, doc_ids, lengths, payload in zip(*batch.columns):
             ids, lengths = decode_block(payload.as_py()), lengths.values.to_numpy()
             offsets = offsets_of(lengths)
             for first, last in slice_bounds(lengths):
                 own = offsets[first : last + 1]
-                lists = as_lists(ids[own[0] : own[-1]], own - own[0])
-                yield doc_ids.values[first:last], start.as_py() + own[:-1], lists
+                sums = [checksum(ids[begin:end]) for begin, end in pairwise(own.tolist())]
+                index = doc_ids.values[first:last], start.as_py() + own[:-1], np.diff(own), sums
+                yield (*index, as_lists(ids[own[0] : own[-1]], own - own[0])) if with_ids else index

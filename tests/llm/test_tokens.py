@@ -129,7 +129,7 @@ def test_odd_rows_in_many_shards_and_blocks(spark, tmp_path, many_partitions):
     assert blocks.count() > blocks.select("shard").distinct().count() > 3
 
     stored = sorted(tuples(read_token_files(spark, str(tmp_path))), key=lambda row: row[1])
-    doc_ids, starts, lists = zip(*stored)
+    doc_ids, starts, *_, lists = zip(*stored)
     assert list(doc_ids) == sorted(doc_ids, key=lambda doc_id: (doc_id is None, doc_id))
     assert list(starts) == list(accumulate(map(len, lists[:-1]), initial=0))
     assert_same_rows(zip(doc_ids, lists), [(i, [*library_ids(text), 70_000]) for i, text in rows])
