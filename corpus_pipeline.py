@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corate.llm.bpe import decode_ids, encode_texts
+from corate.llm.bpe import encode_texts
 from corate.llm.columns import WORD
 from corate.llm.language import UNDETERMINED, fit_language_model, identify_languages
 from corate.llm.mixing import mix_sources
@@ -63,8 +63,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``ids``, their number and their ``decoded`` text; a null text has no ids."""
-    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text")).drop("text")
-    return decode_ids(encoded).withColumn("n_tokens", F.size("ids").cast("bigint"))
+    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text"), decode=True)
+    return encoded.drop("text").withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 STAGES = [
