@@ -40,12 +40,16 @@ class Piece(NamedTuple):
 
 
 def encode_texts(
-    docs: DataFrame, tokenizer_path: str | None = None, leaf_bytes: int = LEAF_BYTES
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    leaf_bytes: int = LEAF_BYTES,
+    decode: bool = False,
 ) -> DataFrame:
     """Add ``ids``, the whole ``text`` as the tokenizer encodes it without adding special tokens.
 
     A null text has no ids. ``leaf_bytes`` is the most that one task encodes in one piece; it never
-    changes a result.
+    changes a result. ``decode`` also does what ``decode_ids`` does, without the second Python
+    process per task that calling it next would take.
     """
     codec = share_codec(docs.sparkSession, tokenizer_path)
     rows = docs.drop("ids")
@@ -59,13 +63,14 @@ def encode_texts(
     restored = (F.col(str(place)).alias(name) for place, name in enumerate(rows.columns))
     long = long.select("text_no", F.struct(*restored).alias("row"))
     joined = long.join(_encode_by_tree(long, codec, leaf_bytes).hint("merge"), "text_no")
-    return _with_ids(rows.where(~is_long), utf8("text"), codec).union(joined.select("row.*", "ids"))
+    long = joined.select("row.*", "ids")
+    short = _with_ids(rows.where(~is_long), utf8("text"), codec, decode)
+    return short.union(_with_decoded(long, codec) if decode else long)
 
 
 def decode_ids(rows: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Add ``decoded``, the text of ``ids`` with special tokens left in; empty for null."""
-    codec = share_codec(rows.sparkSession, tokenizer_path)
-    return with_results(rows, "decoded string", lambda ids: [codec().decode(ids)], "ids")
+    return _with_decoded(rows, share_codec(rows.sparkSession, tokenizer_path))
 
 
 def halve(text: str, leaf_bytes: int) -> list[bytes]:
@@ -116,11 +121,18 @@ def _shared_start(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.append(a[:length] != b[:length], True).argmax())
 
 
-def _with_ids(rows: DataFrame, data: Column | str, codec: Callable[[], Codec]) -> DataFrame:
+def _with_ids(
+    rows: DataFrame, data: Column | str, codec: Callable[[], Codec], decode: bool = False
+) -> DataFrame:
     def step(texts: pa.Array) -> list[pa.Array]:
-        return [as_lists(*codec().encode(as_bytes(texts)))]
+        ids = as_lists(*codec().encode(as_bytes(texts)))
+        return [ids, codec().decode(ids)] if decode else [ids]
+
+    return with_results(rows, "ids array<int>" + ", decoded string" * decode, step, data)
 
-    return with_results(rows, "ids array<int>", step, data)
+
+def _with_decoded(rows: DataFrame, codec: Callable[[], Codec]) -> DataFrame:
+    return with_results(rows, "decoded string", lambda ids: [codec().decode(ids)], "ids")
 
 
 def _encode_by_tree(long: DataFrame, codec: Callable[[], Codec], leaf_bytes: int) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corate.llm.bpe import decode_ids, encode_texts
+from corate.llm.bpe import encode_texts
 from corate.llm.html_text import extract_main_text, fit_block_labeller
 from corate.llm.language import fit_language_model, identify_languages
 from corate.llm.mixing import with_copy_counts
@@ -80,8 +80,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with hashes of its ids and of their decoded text."""
-    encoded = encode_texts(read_corpus_table(spark, data_dir).select("doc_id", "text"))
-    return decode_ids(encoded).select(
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    return encode_texts(docs, decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
