@@ -27,6 +27,9 @@ from corate.sources.filesystem import SharedPath
 SLICE_SIZE = 2**20
 _LEAST_ROW_SIZE = 2**11
 
+# Spark's default of 64 MB a batch is held several times over, by the JVM and by Python.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
+
 _shipped_to: set[str] = set()
 _lock = threading.Lock()
 
@@ -39,7 +42,7 @@ def with_results(
     ``step`` maps Arrow arrays of the ``inputs`` to one sequence per result column. The first input,
     binary or a list, decides how many rows it gets at a time.
     """
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     results = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(results)
 
@@ -47,6 +50,7 @@ def with_results(
         for batch in batches:
             for start, end in slice_bounds(sizes_of(batch.field(0)) + _LEAST_ROW_SIZE):
                 yield _as_batch(step(*batch[start:end].flatten()), arrow_schema).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     computed = F.arrow_udf(compute, results)(F.struct(*inputs))
     # Unlike a projection, a generator is not copied into later filters and so runs only once.
@@ -63,11 +67,12 @@ def map_batches(
     rows: DataFrame, schema: str, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]]
 ) -> DataFrame:
     """``mapInArrow`` for a step that yields plain columns in the order of ``schema``."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_as_batch(columns, arrow_schema) for columns in step(batches))
+        yield from (_as_batch(columns, arrow_schema) for columns in step(batches))
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(compute, schema)
 
@@ -107,7 +112,14 @@ def slice_bounds(sizes: np.ndarray, limit: int = SLICE_SIZE) -> Iterator[tuple[i
     return pairwise([*starts.tolist(), len(sizes)])
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Ship this package, and ask for small Arrow batches unless the session has set their size."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, through the shared folder, once."""
     context, package = spark.sparkContext, __name__.partition(".")[0]
     with _lock:

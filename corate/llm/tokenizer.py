@@ -28,8 +28,8 @@ from corate.llm.arrays import (
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
-# The memory of words has 2^21 slots, each with a word of up to 15 bytes and up to 8 ids.
-_SLOT_BITS, _WORD_BYTES, _WORD_IDS = 21, 15, 8
+# The memory of words has 2^20 slots, each with a word of up to 15 bytes and up to 8 ids.
+_SLOT_BITS, _WORD_BYTES, _WORD_IDS = 20, 15, 8
 # Tells the byte-level tokenizers that ignore case and white space from all others.
 _PROBE = "It's  a\tTEST,\n\nisn't it!! Naïve ÉTÉ größer voilà 12.5% -- zqxj-q, (The) end... "
 # Byte-level vocabularies spell the bytes that are not printable as the characters from U+0100 on.
