@@ -95,7 +95,7 @@ def co_ratings(sets: DataFrame, min_common: int = 1, anchors: DataFrame | None =
     """
     rows = _mark_anchors(sets.select("id", "member", "rating"), anchors)
     load = measure_join(rows.where("is_anchor"), rows, "member")
-    hubs = _pick_hubs(load) if min_common > 1 else []
+    hubs = pick_hubs(load) if min_common > 1 else []
     if hubs:
         rows = _leave_top_hub(rows, hubs)
         load = measure_join(rows.where("is_anchor"), rows, "member")
@@ -126,13 +126,28 @@ def unrated(sets: DataFrame) -> DataFrame:
     return sets.select("id", "member", F.lit(0.0).alias("rating"))
 
 
-def _terms(a: Column, b: Column) -> dict[str, Column]:
+def pick_hubs(load: Load, share: float = HUB_SHARE) -> list[int]:
+    """The heaviest members, down to the last one with this share of all lighter ones' work."""
+    if not load.n_crowded:
+        return []
+    heaviest = load.crowded.orderBy(F.desc("work"), "key").take(MAX_HUBS)
+    work = [member.work for member in heaviest]
+    stands_out = (
+        count
+        for count, own in enumerate(work, start=1)
+        if own >= share * (load.work - sum(work[:count]))
+    )
+    return [member.key for member in heaviest[: max(stands_out, default=0)]]
+
+
+def rating_terms(a: Column, b: Column) -> dict[str, Column]:
+    """What a common member with the ratings ``a`` and ``b`` adds to each of the five sums."""
     return {"sum_a": a, "sum_b": b, "sum_aa": a * a, "sum_bb": b * b, "sum_ab": a * b}
 
 
 def _sum_ratings(met: DataFrame, *per_pair: str) -> DataFrame:
     """Sum one row per pair and common member. ``per_pair`` columns are the same within a pair."""
-    terms = _terms(F.col("rating_a"), F.col("rating_b"))
+    terms = rating_terms(F.col("rating_a"), F.col("rating_b"))
     return (
         in_id_order(met)
         .groupBy(IDS)
@@ -144,18 +159,6 @@ def _sum_ratings(met: DataFrame, *per_pair: str) -> DataFrame:
     )
 
 
-def _pick_hubs(load: Load) -> list[int]:
-    """The heaviest members, down to the last one that stands out from all lighter ones."""
-    heaviest = load.crowded.slice(0, MAX_HUBS)
-    work = heaviest["work"].to_pylist()
-    stands_out = (
-        count
-        for count, own in enumerate(work, start=1)
-        if own >= HUB_SHARE * (load.work - sum(work[:count]))
-    )
-    return heaviest["key"].to_pylist()[: max(stands_out, default=0)]
-
-
 def _mark_anchors(rows: DataFrame, anchors: DataFrame | None) -> DataFrame:
     """Add ``is_anchor``. Without anchors, every set is one."""
     if anchors is None:
@@ -185,7 +188,7 @@ def _sum_with_hub(met: DataFrame) -> DataFrame:
     missed = (F.try_element_at(f"hub_ratings_{s}", rank).alias(f"missed_{s}") for s in "ab")
     sums = _sum_ratings(met.select(*IDS, "rating_a", "rating_b", *missed), "missed_a", "missed_b")
     is_common = F.col("missed_a").isNotNull() & F.col("missed_b").isNotNull()
-    terms = {"n_common": F.lit(1), **_terms(F.col("missed_a"), F.col("missed_b"))}
+    terms = {"n_common": F.lit(1), **rating_terms(F.col("missed_a"), F.col("missed_b"))}
     completed = (
         (F.col(name) + F.when(is_common, term).otherwise(0)).alias(name)
         for name, term in terms.items()

@@ -45,6 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="corate-")
+        SharedPath(spark, folder).delete_on_exit()
         spark.conf.set(SHARED_FOLDER_SETTING, folder)
         return folder
 
@@ -82,20 +83,22 @@ def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
 
     @wraps(operator)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
-        path = scratch_path(rows.sparkSession)
-        with scratch_scope(rows.sparkSession):
-            return _store(operator(rows, *args, **kwargs), path)
+        with scratch_scope(rows.sparkSession) as keep:
+            return keep(operator(rows, *args, **kwargs))
 
     return run
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate tables made inside the block when it ends."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the intermediate tables made inside the block when it ends.
+
+    The block is given a ``materialize`` for the tables that should outlast it.
+    """
     folder = scratch_path(spark)
     token = _scope.set(folder)
     try:
-        yield
+        yield lambda rows: _store(rows, f"{folder}-{uuid.uuid4().hex}")
     finally:
         _scope.reset(token)
         SharedPath(spark, folder).delete()

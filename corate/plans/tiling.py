@@ -11,17 +11,15 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corate.plans.lookup import lookup
+from corate.plans.scratch import materialize
+
 TILE_ROWS_SETTING = "spark.corate.tileRows"
 DEFAULT_TILE_ROWS = 512
-
-# Bounds the broadcast list of crowded keys. A key outside it has under 1/50,000 of the work.
-MAX_CROWDED_KEYS = 50_000
 TILES_PER_TASK = 4
-MAX_TASKS = 200_000
 
 _SLICES = ["left_slice", "right_slice"]
 
@@ -29,12 +27,13 @@ _SLICES = ["left_slice", "right_slice"]
 class Load(NamedTuple):
     """The rows that a join reads and writes, and its keys that exceed ``size`` by ``size`` rows.
 
-    ``crowded`` has ``key, work, left_slices, right_slices``, heaviest first.
+    ``crowded`` is a stored table of ``key, work, left_slices, right_slices`` with all those keys.
     """
 
     size: int
     work: float
-    crowded: pa.Table
+    crowded: DataFrame
+    n_crowded: int
 
 
 class Tiles(NamedTuple):
@@ -63,7 +62,7 @@ def measure_join(left: DataFrame, right: DataFrame, on: str, size: int | None =
     size = size or tile_rows(left.sparkSession)
     # The keys that fit one tile are summed up in a single row with a null key. Where one side of a
     # key is short, the other side's slices grow so that a tile still holds size * size pairs.
-    heaviest = left.sparkSession.sql(
+    keys = left.sparkSession.sql(
         f"""
         SELECT if(n_left * n_right > {size**2}, key, NULL) AS key, sum(n_left * n_right) AS work,
                ceil(max(n_left * least(n_right, {size})) / {size**2}) AS left_slices,
@@ -72,11 +71,13 @@ def measure_join(left: DataFrame, right: DataFrame, on: str, size: int | None =
             SELECT key, sum(is_left) + 1D AS n_left, sum(1 - is_left) + 1D AS n_right
             FROM {{keys}} GROUP BY key
         )
-        GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT {MAX_CROWDED_KEYS}
+        GROUP BY 1
         """,
         keys=left.selectExpr(f"{on} AS key", "1 AS is_left").union(right.selectExpr(on, "0")),
-    ).toArrow()
-    return Load(size, sum(heaviest["work"].to_pylist()), heaviest.drop_null())
+    )
+    keys = materialize(keys)
+    work, n_crowded = keys.agg(F.sum("work"), F.count("key")).first()
+    return Load(size, work or 0.0, keys.dropna(subset="key"), n_crowded)
 
 
 def cut_tiles(
@@ -90,14 +91,14 @@ def cut_tiles(
     spark, keys = left.sparkSession, [on]
     if load.work <= load.size**2:
         return Tiles(left, right, keys)
-    if load.crowded.num_rows:
-        crowded = spark.createDataFrame(load.crowded).withColumnRenamed("key", on).drop("work")
+    if load.n_crowded:
+        crowded = load.crowded.withColumnRenamed("key", on).drop("work")
         left = _slice(left, crowded, on, spread[0], own="left", other="right")
         right = _slice(right, crowded, on, spread[1], own="right", other="left")
         keys += _SLICES
     cores = spark.sparkContext.defaultParallelism
     per_task = TILES_PER_TASK * max(load.size, DEFAULT_TILE_ROWS) ** 2
-    tasks = min(cores * math.ceil(load.work / per_task / cores), MAX_TASKS)
+    tasks = cores * math.ceil(load.work / per_task / cores)
     return Tiles(left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys)
 
 
@@ -109,11 +110,11 @@ def _slice(
     A crowded key's rows may all lie in one file, so they are dealt out before they are repeated.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    dealt = rows.join(F.broadcast(crowded), on).repartition(cores, spread)
+    dealt = lookup(rows, crowded, on, spread).repartition(cores, spread)
     repeated = dealt.selectExpr(
         *rows.columns,
         f"pmod(xxhash64({spread}), {own}_slices) AS {own}_slice",
         f"explode(sequence(0, {other}_slices - 1)) AS {other}_slice",
     )
-    whole = rows.join(F.broadcast(crowded), on, "left_anti")
+    whole = lookup(rows, crowded, on, spread, "left_anti")
     return repeated.union(whole.selectExpr(*rows.columns, "0", "0"))

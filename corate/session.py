@@ -12,8 +12,6 @@ from pyspark.sql import SparkSession
 # Fixed when the session starts.
 START_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Spark's ALS leaves checkpoints in the shared folder otherwise.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job has dozens of stages, and streams and loops repeat theirs: keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation doubles the time to build a plan.
