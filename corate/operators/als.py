@@ -1,15 +1,19 @@
-"""Matrix factorisation by alternating least squares, for any 64-bit ids."""
+"""Matrix factorisation by alternating least squares, for any 64-bit ids.
+
+The normal equations are plain sums, so a blockbuster's are added up across tasks, and only one
+small system per id reaches Python. The start follows from the seed and the ids alone, so the same
+ratings give the same vectors at any size and on any cluster.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.hashing import uniform_draw
@@ -18,20 +22,14 @@ from corate.functions.vectors import dot, dot_of_any_rank
 from corate.operators.baselines import cold_start_or, mean_of, overall_mean, with_means
 from corate.operators.cleaning import PAIR
 from corate.operators.profiles import KINDS, degrees, of_kind, rating_means
+from corate.plans.lookup import lookup
 from corate.plans.parallel import in_parallel
-from corate.plans.ranking import with_position
-from corate.plans.scratch import materialize, shared_folder
+from corate.plans.scratch import materialize, scratch_scope, supersede
+from corate.plans.tiling import tile_rows
 
 VECTOR_SCHEMA = "kind string, id bigint, n_ratings bigint, features array<double>"
 
-# Spark's ALS numbers users and movies with 32 bits and holds all ratings of one of them in one
-# task. Data beyond either limit is fitted with grouped aggregations instead.
-MAX_IDS = 2**31
-MAX_RATINGS_PER_ID = 20_000_000
-
-# The seeded start depends on the blocks, so their number follows the data and not the cluster.
-RATINGS_PER_BLOCK = 2_000_000
-MIN_BLOCKS = 8
+_OTHER_KIND = dict(zip(KINDS, reversed(KINDS)))
 
 
 @dataclass(frozen=True)
@@ -71,21 +69,25 @@ def fit_als(train: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorMo
 
 
 def fit_als_models(train: DataFrame, variants: Sequence[AlsSettings]) -> list[FactorModel]:
-    """``fit_als`` for several settings side by side, preparing the ratings once."""
-    index = with_position(degrees(train), ["kind", "id"])
-    n_ids, most_ratings, n_ratings = index.selectExpr("count(*)", "max(n)", "sum(n) / 2").first()
-    if not n_ids:
-        nobody = train.sparkSession.createDataFrame([], VECTOR_SCHEMA)
-        return [FactorModel(nobody, settings) for settings in variants]
-    if n_ids <= MAX_IDS and most_ratings <= MAX_RATINGS_PER_ID:
-        numbered = train
-        for kind in KINDS:
-            numbered = numbered.join(of_kind(index, kind, **{kind: "position"}), f"{kind}_id")
-        blocks = max(MIN_BLOCKS, math.ceil(n_ratings / RATINGS_PER_BLOCK))
-        fit = partial(_fit_in_blocks, materialize(numbered.select(*KINDS, "rating")), index, blocks)
-    else:
-        fit = partial(_fit_by_aggregation, train, index)
-    return in_parallel(train.sparkSession, *(partial(fit, settings) for settings in variants))
+    """``fit_als`` for several settings side by side, laying the ratings out once.
+
+    Settings that differ only in their iterations are taken from one run on its way.
+    """
+    spark, runs = train.sparkSession, {}
+    for settings in sorted(variants, key=lambda settings: settings.iterations):
+        runs[replace(settings, iterations=1)] = settings
+    models = {}
+    with scratch_scope(spark) as keep:
+        counts = materialize(degrees(train).withColumnRenamed("n", "n_ratings"))
+        with _laid_out(train, counts) as ratings:
+
+            def run(longest: AlsSettings) -> None:
+                for model in _alternate(ratings, counts, longest):
+                    if model.settings in variants:
+                        models[model.settings] = replace(model, vectors=keep(model.vectors))
+
+            in_parallel(spark, *(partial(run, longest) for longest in runs.values()))
+    return [models[settings] for settings in variants]
 
 
 def score_models(pairs: DataFrame, models: Sequence[FactorModel]) -> DataFrame:
@@ -123,33 +125,11 @@ def predict_als_with_fallback(
 def solve_vectors(ratings: DataFrame, model: FactorModel, kind: str) -> DataFrame:
     """The best vectors of one ``kind`` for the ratings, with the model's other kind held fixed.
 
-    Ratings whose other end the model lacks are ignored. The normal equations are plain sums, so a
-    blockbuster's are added up across tasks, and only one small system per id reaches Python.
+    Ratings whose other end the model lacks are ignored.
     """
-    other = KINDS[1 - KINDS.index(kind)]
-    rank, x, n = model.settings.rank, F.col("vector"), F.count("*")
-    upper_triangle = (
-        F.sum(x[i] * x[j]) + (model.settings.reg * n if i == j else 0)
-        for i in range(rank)
-        for j in range(i, rank)
-    )
-    right_side = (F.sum(x[i] * F.col("rating")) for i in range(rank))
-    equations = (
-        ratings.join(model.of(other).toDF(f"{other}_id", "vector"), f"{other}_id")
-        .groupBy(F.col(f"{kind}_id").alias("id"))
-        .agg(
-            n.alias("n_ratings"),
-            F.array(*upper_triangle).alias("upper_triangle"),
-            F.array(*right_side).alias("right_side"),
-        )
-    )
-
-    @F.arrow_udf("array<double>")
-    def solve(upper_triangles: pa.Array, right_sides: pa.Array) -> pa.Array:
-        return solve_symmetric(upper_triangles, right_sides)
-
-    features = solve("upper_triangle", "right_side").alias("features")
-    return equations.select(F.lit(kind).alias("kind"), "id", "n_ratings", features)
+    other = _OTHER_KIND[kind]
+    fixed = model.of(other).toDF(f"{other}_id", "vector")
+    return _solve(lookup(ratings, fixed, f"{other}_id", f"{kind}_id"), kind, model.settings)
 
 
 def _with_vectors(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -159,34 +139,73 @@ def _with_vectors(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     return pairs
 
 
-def _fit_in_blocks(
-    numbered: DataFrame, index: DataFrame, blocks: int, settings: AlsSettings
-) -> FactorModel:
-    spark = numbered.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    fitted = ALS(
-        userCol="user",
-        itemCol="movie",
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.reg,
-        seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    ).fit(numbered)
-    factors = fitted.userFactors.union(fitted.itemFactors).toDF("position", "features")
-    vectors = index.join(factors, "position").select(
-        "kind", "id", F.col("n").alias("n_ratings"), F.col("features").cast("array<double>")
-    )
-    return FactorModel(materialize(vectors), settings)
+@contextmanager
+def _laid_out(train: DataFrame, counts: DataFrame) -> Iterator[dict[str, DataFrame]]:
+    """The ratings partitioned by each kind and ``slice``, so that a step moves only vectors to them.
+
+    A crowded id's ratings are dealt into slices. What a lost executor held is read again.
+    """
+    layouts = {}
+    try:
+        for kind in KINDS:
+            by, other = f"{kind}_id", f"{_OTHER_KIND[kind]}_id"
+            crowded = of_kind(counts, kind, n_ratings="n_ratings").where(_n_slices(counts) > 1)
+            rows = lookup(train.select(*PAIR, "rating"), materialize(crowded), by, other, "left")
+            own_slice = F.coalesce(F.pmod(F.xxhash64(other), _n_slices(counts)), F.lit(0))
+            sliced = rows.select(*PAIR, "rating", own_slice.alias("slice"))
+            layouts[kind] = sliced.repartition(by, "slice").persist()
+        yield layouts
+    finally:
+        for layout in layouts.values():
+            layout.unpersist()
+
+
+def _n_slices(rows: DataFrame) -> Column:
+    return F.ceil(F.col("n_ratings") / tile_rows(rows.sparkSession) ** 2)
 
 
-def _fit_by_aggregation(train: DataFrame, index: DataFrame, settings: AlsSettings) -> FactorModel:
+def _alternate(
+    ratings: Mapping[str, DataFrame], counts: DataFrame, settings: AlsSettings
+) -> Iterator[FactorModel]:
+    """The model after each iteration, which can be read until the next is asked for."""
+
+    def refit(kind: str, fixed: DataFrame) -> DataFrame:
+        other = _OTHER_KIND[kind]
+        slices = F.explode(F.sequence(F.lit(0), _n_slices(fixed) - 1))
+        vectors = fixed.select("id", slices, "features").toDF(f"{other}_id", "slice", "vector")
+        return _solve(ratings[other].join(vectors, [f"{other}_id", "slice"]), kind, settings)
+
     # The first component starts out carrying the general level of the ratings.
     noise = (uniform_draw(settings.seed, F.lit(i), "id") - 0.5 for i in range(1, settings.rank))
-    users = index.withColumn("features", F.array(F.lit(1.0), *noise))
-    for _ in range(settings.iterations):
-        movies = materialize(solve_vectors(train, FactorModel(users, settings), "movie"))
-        users = materialize(solve_vectors(train, FactorModel(movies, settings), "user"))
-    return FactorModel(users.union(movies), settings)
+    users = counts.where(F.col("kind") == "user").withColumn("features", F.array(F.lit(1.0), *noise))
+    for done in range(1, settings.iterations + 1):
+        if done == 1:
+            movies = materialize(refit("movie", users))
+            users = materialize(refit("user", movies))
+        else:
+            movies = supersede(movies, refit("movie", users))
+            users = supersede(users, refit("user", movies))
+        yield FactorModel(users.union(movies), replace(settings, iterations=done))
+
+
+def _solve(rated: DataFrame, kind: str, settings: AlsSettings) -> DataFrame:
+    """The vectors of one ``kind`` from ratings that carry the ``vector`` of their other end."""
+    places = range(settings.rank)
+    upper_triangle = (
+        f"sum(vector[{i}] * vector[{j}])" + f" + {settings.reg}D * count(*)" * (i == j)
+        for i in places
+        for j in places[i:]
+    )
+    right_side = (f"sum(vector[{i}] * rating)" for i in places)
+    equations = rated.groupBy(F.col(f"{kind}_id").alias("id")).agg(
+        F.count("*").alias("n_ratings"),
+        F.expr(f"array({', '.join(upper_triangle)}) AS upper_triangle"),
+        F.expr(f"array({', '.join(right_side)}) AS right_side"),
+    )
+
+    @F.arrow_udf("array<double>")
+    def solve(upper_triangles: pa.Array, right_sides: pa.Array) -> pa.Array:
+        return solve_symmetric(upper_triangles, right_sides)
+
+    features = solve("upper_triangle", "right_side").alias("features")
+    return equations.select(F.lit(kind).alias("kind"), "id", "n_ratings", features)

@@ -10,11 +10,12 @@ from corate.operators import als
 from corate.operators.baselines import mean_of
 from corate.operators.cleaning import latest_ratings
 from corate.operators.metrics import rmse
+from corate.plans.tiling import TILE_ROWS_SETTING
 from corate.queries import factors
 from corate.queries.inputs import clean_ratings, listed_holdout
 from corate.sources.store import Store
 from corate.sources.tables import read_table
-from tests.support import PAIRS, RATINGS, assert_same_rows, grouped, tuples
+from tests.support import PAIRS, RATINGS, assert_same_rows, grouped, settings, tuples
 
 
 def vectors_by_kind(vectors):
@@ -40,9 +41,15 @@ def test_reloaded_vectors_keep_wide_ids_and_solve_their_equations(spark, awkward
     assert_users_are_least_squares_fits(users, movies, train)
 
 
-@pytest.mark.parametrize("limit", [als.MAX_RATINGS_PER_ID, 100], ids=["blocks", "aggregation"])
-def test_both_ways_to_fit_beat_the_user_mean(spark, medium_dir, monkeypatch, limit):
-    monkeypatch.setattr(als, "MAX_RATINGS_PER_ID", limit)
+def test_vectors_depend_on_neither_partitions_nor_slices_nor_longer_runs(spark, awkward_dir):
+    train, short = listed_holdout(spark, awkward_dir).train, als.AlsSettings(iterations=2)
+    with settings(spark, {TILE_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        _, sliced = als.fit_als_models(train.repartition(5), [als.AlsSettings(iterations=3), short])
+    models = (sliced, als.fit_als(train, short))
+    assert_same_rows(*(model.vectors.select("kind", "id", F.posexplode("features")) for model in models))
+
+
+def test_the_fit_beats_the_user_mean(spark, medium_dir):
     holdout = listed_holdout(spark, medium_dir)
     model, warm = als.fit_als(holdout.train), warm_truth(holdout)
     scored = als.predict_als(model, holdout.truth).join(warm, ["user_id", "movie_id"], "left")
