@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from corate.functions.numeric import jaccard
 from corate.operators.cleaning import PAIR
-from corate.operators.overlap import intersect_lists
+from corate.operators.cohorts import dominant_hubs, split_by_hubs, weigh_cohorts
+from corate.operators.overlap import as_sets, intersect_lists
 from corate.operators.pearson import neighbour_lists, pearson_weights, pearson_weights_of
 from corate.operators.profiles import other_id
+from corate.plans.lookup import lookup
 from corate.plans.parallel import in_parallel, materialize_all
-from corate.plans.ranking import top_k
+from corate.plans.ranking import top_k, with_group_position
 from corate.plans.scratch import materialize
+from corate.plans.tiling import tiled_join
 
 NEIGHBOURS = 20
 
@@ -33,18 +36,18 @@ def needed_weights(train: DataFrame, requests: DataFrame, by: str) -> DataFrame:
     return pearson_weights(train, by, anchors=requests if are_few else None)
 
 
-def user_neighbours(train: DataFrame, requests: DataFrame) -> DataFrame:
-    """All the movie's raters; ``neighbour_mean`` is their mean over the movies they share."""
-    weights = needed_weights(train, requests, "user_id")
-    lists = materialize(neighbour_lists(weights, "user_id", neighbour_mean="mean_b"))
-    return rated_neighbours(train, requests, lists, "user_id")
+def user_neighbours(train: DataFrame, requests: DataFrame, k: int | None = None) -> DataFrame:
+    """The movie's raters; ``neighbour_mean`` is their mean over the movies they share.
+
+    With ``k``, those who cannot be among the ``k`` nearest may be missing. Without it, raters of
+    equal weight and mean may come as one row: no id, their summed weight and their mean rating.
+    """
+    return _neighbours(train, requests, "user_id", k, neighbour_mean="mean_b")
 
 
-def movie_neighbours(train: DataFrame, requests: DataFrame) -> DataFrame:
-    """All the user's movies."""
-    weights = needed_weights(train, requests, "movie_id")
-    lists = materialize(neighbour_lists(weights, "movie_id"))
-    return rated_neighbours(train, requests, lists, "movie_id")
+def movie_neighbours(train: DataFrame, requests: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+    """The user's movies; those that cannot be among the ``k`` nearest may be missing."""
+    return _neighbours(train, requests, "movie_id", k)
 
 
 def similar_neighbours(train: DataFrame, requests: DataFrame, similar: DataFrame) -> DataFrame:
@@ -95,3 +98,64 @@ def rated_neighbours(train: DataFrame, requests: DataFrame, lists: DataFrame, by
         lambda: intersect_lists(few_ratings, ratings, lists, (other, by), "neighbour_id"),
     )
     return via_weights.unionByName(via_ratings)
+
+
+def _neighbours(
+    train: DataFrame, requests: DataFrame, by: str, k: int | None, **extras: str
+) -> DataFrame:
+    """Weigh pair by pair, unless several hubs would make that all pairs."""
+    sets = as_sets(train, by, "rating")
+    hubs = dominant_hubs(sets)
+    if len(hubs) < 2:
+        lists = neighbour_lists(needed_weights(train, requests, by), by, **extras)
+        return rated_neighbours(train, requests, materialize(lists), by)
+
+    cohorts, weights = split_by_hubs(sets, hubs, requests.select(F.col(by).alias("id")))
+    lists = neighbour_lists(weights, by, "n_common > 1", cohort_b="cohort_b", **extras)
+    # As its own acquaintance of weight 0, a set is kept out of the cohort that it meets.
+    oneself = cohorts.selectExpr(f"id AS {by}", "id AS neighbour_id", "cohort AS cohort_b")
+    lists = lists.unionByName(oneself.withColumn("weight", F.lit(0.0)), allowMissingColumns=True)
+    acquainted = materialize(rated_neighbours(train, requests, materialize(lists), by))
+    strangers = _strangers(train, requests, cohorts, acquainted, by, k)
+    strangers = strangers.withColumns({name: F.col(source) for name, source in extras.items()})
+    columns = [*PAIR, "neighbour_id", "weight", "neighbour_rating", *extras]
+    return acquainted.where("weight <> 0").select(columns).union(strangers.select(columns))
+
+
+def _strangers(
+    train: DataFrame,
+    requests: DataFrame,
+    cohorts: DataFrame,
+    acquainted: DataFrame,
+    by: str,
+    k: int | None,
+) -> DataFrame:
+    """The neighbours that share only hubs: a row per cohort, or each cohort's ``k`` least ids."""
+    other, place = other_id(by), [other_id(by), "cohort_b"]
+    rated = lookup(train.select(*PAIR, "rating"), cohorts.toDF(by, "cohort_b"), by, other)
+    rated = rated.withColumnsRenamed({by: "neighbour_id", "rating": "neighbour_rating"})
+    rated = materialize(rated.where("size(array_compact(cohort_b.ratings)) > 1"))
+    count, total = F.count("*"), F.sum("neighbour_rating")
+    asking, groups = materialize_all(
+        lookup(requests.select(PAIR), cohorts.toDF(by, "cohort_a"), by, other),
+        rated.groupBy(place).agg(count.alias("n"), total.alias("total")),
+    )
+    known = acquainted.groupBy(by, *place).agg(count.alias("n_known"), total.alias("total_known"))
+    met = (
+        weigh_cohorts(tiled_join(asking, groups, other, spread=(by, "cohort_b")))
+        .join(known, [by, *place], "left")
+        .fillna(0, ["n_known", "total_known"])
+        .where("n > n_known")
+    )
+    if k is None:
+        merged = {
+            "neighbour_id": F.lit(None).cast("bigint"),
+            "weight": F.expr("weight * (n - n_known)"),
+            "neighbour_rating": F.expr("(total - total_known) / (n - n_known)"),
+        }
+        return met.withColumns(merged)
+    return (
+        met.withColumn("position", F.expr(f"explode(sequence(0, least(n, {k} + n_known) - 1))"))
+        .join(with_group_position(rated, place, ["neighbour_id"]), [*place, "position"])
+        .join(acquainted, [*PAIR, "neighbour_id"], "left_anti")
+    )

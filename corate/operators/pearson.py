@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numeric import pearson
-from corate.operators.overlap import as_sets, both_ways, co_ratings, co_ratings_of
+from corate.operators.overlap import as_sets, both_ways, co_ratings, co_ratings_of, with_sides
+from corate.plans.lookup import lookup
+from corate.plans.scratch import materialize
 
 _SUMS = ("sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
 
+# Beyond this, the squares of ratings start to drown the differences between them.
+_FAR_RATING = 1000.0
+
 
 def pearson_weights(ratings: DataFrame, by: str, anchors: DataFrame | None = None) -> DataFrame:
     """``id_a, id_b, n_common, mean_a, mean_b, weight`` for the users or movies named by ``by``.
@@ -23,12 +31,12 @@ def pearson_weights(ratings: DataFrame, by: str, anchors: DataFrame | None = Non
 
 def weigh_sets(sets: DataFrame, anchors: DataFrame | None = None) -> DataFrame:
     """``pearson_weights`` for ratings in the form ``id, member, rating``."""
-    return _weigh(co_ratings(sets, min_common=2, anchors=anchors))
+    return _weigh_centred(sets, partial(co_ratings, min_common=2, anchors=anchors))
 
 
 def pearson_weights_of(pairs: DataFrame, ratings: DataFrame, by: str) -> DataFrame:
     """``pearson_weights`` for the given ``id_a, id_b, n_a, n_b`` only, keeping the two sizes."""
-    return _weigh(co_ratings_of(pairs, as_sets(ratings, by, "rating")))
+    return _weigh_centred(as_sets(ratings, by, "rating"), partial(co_ratings_of, pairs))
 
 
 def neighbour_lists(
@@ -46,7 +54,23 @@ def neighbour_lists(
     )
 
 
-def _weigh(sums: DataFrame) -> DataFrame:
+def centre_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Shift each set whose ratings are all far from 0 by the nearest one; that changes no weight.
+
+    Also returns every set's shift as ``id, origin``, or None if no rating is far from 0.
+    """
+    rating = F.col("rating")
+    if sets.where(~rating.between(-_FAR_RATING, _FAR_RATING)).isEmpty():
+        return sets, None
+    nearest = F.min_by(rating, F.struct(F.abs(rating), rating))
+    origin = F.when(F.abs(nearest) > _FAR_RATING, nearest).otherwise(0.0)
+    origins = materialize(sets.groupBy("id").agg(origin.alias("origin")))
+    shifted = lookup(sets, origins, "id", "member").withColumn("rating", rating - F.col("origin"))
+    return materialize(shifted.select(sets.columns)), origins
+
+
+def weigh_sums(sums: DataFrame) -> DataFrame:
+    """Turn the five sums of ``co_ratings`` into ``mean_a, mean_b, weight``."""
     n = F.col("n_common")
     derived = {
         "mean_a": F.col("sum_a") / n,
@@ -54,3 +78,12 @@ def _weigh(sums: DataFrame) -> DataFrame:
         "weight": pearson(n, *map(F.col, _SUMS)),
     }
     return sums.withColumns(derived).drop(*_SUMS)
+
+
+def _weigh_centred(sets: DataFrame, sum_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    centred, origins = centre_sets(sets)
+    weights = weigh_sums(sum_up(centred))
+    if origins is None:
+        return weights
+    means = {f"mean_{s}": F.col(f"mean_{s}") + F.col(f"origin_{s}") for s in "ab"}
+    return with_sides(weights, origins).withColumns(means).select(weights.columns)

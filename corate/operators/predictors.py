@@ -39,7 +39,7 @@ def predict_user_cf(
 
     All raters count, negative weights included, unless ``k`` keeps only the most similar.
     """
-    neighbours, means = _beside_means(train, lambda: user_neighbours(train, requests))
+    neighbours, means = _beside_means(train, lambda: user_neighbours(train, requests, k))
     if k is not None:
         neighbours = top_k_neighbours(neighbours, k)
     deviation = F.col("neighbour_rating") - F.col("neighbour_mean")
@@ -57,7 +57,7 @@ def predict_item_cf(
     train: DataFrame, requests: DataFrame, k: int = NEIGHBOURS, bounds: Bounds = STARS
 ) -> DataFrame:
     """The user's ratings of the ``k`` movies that weigh most towards the movie, averaged."""
-    neighbours, means = _beside_means(train, lambda: movie_neighbours(train, requests))
+    neighbours, means = _beside_means(train, lambda: movie_neighbours(train, requests, k))
     return predict_from_movies(top_k_neighbours(neighbours, k), requests, means, bounds)
 
 
