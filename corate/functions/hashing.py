@@ -35,6 +35,12 @@ def band_values(signature: Column | str, band: Column, width: int) -> Column:
     return F.slice(signature, band * width + 1, width)
 
 
+def numbered_bands(signature: Column | str, bands: int, width: int) -> Column:
+    """Each band's values, followed by its number."""
+    numbers = F.sequence(F.lit(0).cast("long"), F.lit(bands - 1))
+    return F.transform(numbers, lambda n: F.array_append(band_values(signature, n, width), n))
+
+
 def band_keys(signature: Column | str, bands: int, width: int) -> Column:
     """One 64-bit hash of each band's number and values, which is cheap to shuffle and compare."""
     numbers = F.sequence(F.lit(0), F.lit(bands - 1))

@@ -31,20 +31,24 @@ def summarise_sets(sets: DataFrame, *extras: Column) -> DataFrame:
     )
 
 
-def copy_groups(summaries: DataFrame) -> DataFrame:
-    """The summaries plus ``group_id``, the smallest id with the same set, and ``group_size``."""
-    summaries = materialize(summaries)
-    groups = (
-        summaries.groupBy(_SAME_SET)
-        .agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
-        .where(F.col("group_size") > 1)
-    )
-    joined = summaries.join(materialize(groups), _SAME_SET, "left").drop("fingerprint")
-    alone = {
-        "group_id": F.coalesce("group_id", "id"),
-        "group_size": F.coalesce("group_size", F.lit(1)),
-    }
-    return materialize(joined.withColumns(alone))
+def copy_groups(summaries: DataFrame, sets: DataFrame) -> DataFrame:
+    """The summaries plus ``group_id``, the smallest id with the same set, and ``group_size``.
+
+    A fingerprint only nominates copies. Each is checked against its leader member by member, and
+    those that fail are grouped again among themselves.
+    """
+    while True:
+        groups = _by_fingerprint(materialize(summaries))
+        copies = groups.where(F.col("id") != F.col("group_id")).select("id", "group_id")
+        led = sets.join(leaders(groups).where(F.col("group_size") > 1), "id", "left_semi")
+        held = led.selectExpr("id AS group_id", "member")
+        unmatched = sets.join(copies, "id").join(held, ["group_id", "member"], "left_anti")
+        strays = materialize(unmatched.selectExpr("id", "array(group_id) AS refusal").distinct())
+        if strays.isEmpty():
+            return groups.drop("fingerprint")
+        marked = groups.join(strays, "id", "left")
+        regrouped = marked.withColumn("fingerprint", F.coalesce("refusal", "fingerprint"))
+        summaries = regrouped.select(summaries.columns)
 
 
 def leaders(groups: DataFrame) -> DataFrame:
@@ -90,16 +94,30 @@ def top_lists_among_copies(
     Sets are copies here if they agree in all columns, such as their ratings. Those with a single
     member are left in, as they share two with nobody.
     """
-    content = F.struct(*sets.drop("id").columns).alias("member")
-    summaries = materialize(summarise_sets(sets.select("id", content)).where("n > 1"))
-    last = top_k(summaries, _SAME_SET, ["id"], k + 1).where(F.col("place") > k)
-    last = materialize(last.select(*_SAME_SET, F.col("id").alias("stand_in")))
+    contents = sets.select("id", F.struct(*sets.drop("id").columns).alias("member"))
+    groups = copy_groups(summarise_sets(contents).where("n > 1"), contents)
+    groups = groups.where(F.col("group_size") > k).select("id", "group_id")
+    last = top_k(groups, ["group_id"], ["id"], k + 1).where(F.col("place") > k)
+    last = materialize(last.select("group_id", F.col("id").alias("stand_in")))
     if last.isEmpty():
         return make_lists(sets)
 
-    later = materialize(summaries.join(last, _SAME_SET).where("id > stand_in"))
+    later = materialize(groups.join(last, "group_id").where("id > stand_in"))
     lists = materialize(make_lists(materialize(sets.join(later, "id", "left_anti"))))
     borrowed = later.select("id", "stand_in").join(
         lists.withColumnRenamed("id", "stand_in"), "stand_in"
     )
     return lists.union(borrowed.select(lists.columns))
+
+
+def _by_fingerprint(summaries: DataFrame) -> DataFrame:
+    groups = (
+        summaries.groupBy(_SAME_SET)
+        .agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
+        .where(F.col("group_size") > 1)
+    )
+    alone = {
+        "group_id": F.coalesce("group_id", "id"),
+        "group_size": F.coalesce("group_size", F.lit(1)),
+    }
+    return materialize(summaries.join(materialize(groups), _SAME_SET, "left").withColumns(alone))

@@ -9,7 +9,7 @@ from corate.operators.copies import copy_groups, summarise_sets
 from corate.operators.jaccard import THRESHOLD, similar_leaders
 from corate.operators.overlap import IDS, both_ways, in_id_order, with_sides
 from corate.operators.profiles import KINDS, degrees, of_kind
-from corate.plans.scratch import materialize
+from corate.plans.scratch import materialize, stores_result, supersede
 
 # Keeping one order for several passes lets a hub hand its label on to all its neighbours.
 _PASSES_PER_ORDER = 3
@@ -27,18 +27,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not merges or not edges.isEmpty():
         merges.append(_first_around(edges, seed=len(merges) // _PASSES_PER_ORDER))
         merged = with_sides(edges, merges[-1]).select("label_a", "label_b").toDF(*IDS)
-        edges = materialize(in_id_order(merged.where(F.col("id_a") != F.col("id_b"))).distinct())
+        edges = supersede(edges, in_id_order(merged.where("id_a <> id_b")).distinct())
 
     labels = merges.pop()
     for earlier in reversed(merges):
         joined = earlier.join(labels.toDF("label", "final"), "label", "left")
-        labels = materialize(joined.select("id", F.coalesce("final", "label").alias("label")))
+        labels = supersede(labels, joined.select("id", F.coalesce("final", "label").alias("label")))
     return labels
 
 
 def similar_groups(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``id, group_id, group_size``: the families that chains of similar pairs form."""
-    copies = copy_groups(summarise_sets(sets))
+    copies = copy_groups(summarise_sets(sets), sets)
     labels = connected_components(similar_leaders(sets, copies, threshold))
     members = copies.join(labels.toDF("group_id", "label"), "group_id").select("id", "label")
     families = members.groupBy("label").agg(
@@ -75,15 +75,24 @@ def rating_components(pairs: DataFrame) -> DataFrame:
     )
 
 
+@stores_result
 def dense_core(ratings: DataFrame, min_ratings: int = 5) -> DataFrame:
     """The largest part of the ratings in which every user and movie has ``min_ratings``.
 
     Users and movies that fall short are peeled off until none is left. A pass aggregates only the
-    ratings of those just peeled and rewrites only the counts, never the ratings.
+    ratings of those just peeled and rewrites the counts. The ratings are rewritten whenever a
+    third of them has gone, so later passes scan little more than the survivors.
     """
     counts = materialize(degrees(ratings))
     falls_short = F.col("n") < min_ratings
-    while not counts.where(falls_short).isEmpty():
+    stored_ends = None
+    while True:
+        n_short, live_ends = counts.agg(F.count_if(falls_short), F.sum("n")).first()
+        if not n_short:
+            return _among(ratings, counts)
+        stored_ends = stored_ends or live_ends
+        if 3 * live_ends <= 2 * stored_ends:
+            ratings, stored_ends = materialize(_among(ratings, counts)), live_ends
         of_users, of_movies = (
             ratings.join(of_kind(counts.where(falls_short), kind), f"{kind}_id", "left_semi")
             for kind in KINDS
@@ -91,11 +100,11 @@ def dense_core(ratings: DataFrame, min_ratings: int = 5) -> DataFrame:
         # A rating is in both parts only if both of its ends go, and then neither count matters.
         losses = degrees(of_users.unionByName(of_movies)).withColumnRenamed("n", "lost")
         remaining = F.col("n") - F.coalesce("lost", F.lit(0))
-        counts = materialize(
-            counts.where(~falls_short)
-            .join(losses, ["kind", "id"], "left")
-            .select("kind", "id", remaining.alias("n"))
-        )
+        survivors = counts.where(~falls_short).join(losses, ["kind", "id"], "left")
+        counts = supersede(counts, survivors.select("kind", "id", remaining.alias("n")))
+
+
+def _among(ratings: DataFrame, counts: DataFrame) -> DataFrame:
     core = ratings
     for kind in KINDS:
         core = core.join(of_kind(counts, kind), f"{kind}_id", "left_semi")

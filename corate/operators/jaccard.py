@@ -57,7 +57,7 @@ def jaccard_scores(
 
 def similar_sets(sets: DataFrame, threshold: float = THRESHOLD, min_common: int = 1) -> DataFrame:
     """Every scored pair at or above ``threshold`` that shares ``min_common`` members."""
-    groups = copy_groups(summarise_sets(sets).where(F.col("n") >= min_common))
+    groups = copy_groups(summarise_sets(sets).where(F.col("n") >= min_common), sets)
     return expand_copies(similar_leaders(sets, groups, threshold, min_common), groups)
 
 
@@ -140,7 +140,7 @@ def threshold_profile(sets: DataFrame, percents: Sequence[int]) -> DataFrame:
     Most pairs share a single member, and those are counted without being listed: every meeting
     in a member is counted as such a pair, and the pairs that share more are then corrected.
     """
-    groups = copy_groups(summarise_sets(sets))
+    groups = copy_groups(summarise_sets(sets), sets)
     distinct_sets = materialize(sets.join(leaders(groups), "id", "left_semi"))
     sized, shared = _sized_and_shared(distinct_sets, groups.drop("group_id"))
     shared = materialize(count_copies(shared.union(_identical(groups)), groups))
