@@ -5,6 +5,7 @@ building blocks, the jobs and the streams.
 """
 
 from corate.operators.als import AlsSettings, FactorModel, fit_als, predict_als
+from corate.operators.baselines import split_cold_items
 from corate.operators.cleaning import distinct_pairs, highest_ratings, latest_ratings
 from corate.operators.holdout import Holdout, attach_truth, draw_holdout, split_holdout
 from corate.operators.lsh import MinHash, similar_items
@@ -42,6 +43,7 @@ __all__ = [
     "recommend_item_cf",
     "recommend_user_cf",
     "similar_items",
+    "split_cold_items",
     "split_holdout",
     "write_predictions",
     "write_similar_pairs",

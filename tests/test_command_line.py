@@ -8,6 +8,9 @@ import pytest
 
 from corate import AlsSettings, MinHash
 from corate.cli import main, parse_command
+from corate.jobs import from_csv
+from corate.operators.blend import PARTS
+from corate.plans.scratch import scratch_path, scratch_scope
 from corate.queries import neighbourhood_sql, similarity_sql, updates_sql
 from corate.queries.inputs_sql import HOLDOUT
 from tests.awkward_data import awkward_ratings, awkward_requests
@@ -153,3 +156,14 @@ def test_ingest_takes_each_file_once_however_old_it_is(run, tmp_path):
         path = write_csv(tmp_path / f"in/{count}.csv", "header", [(1, 2, 3.0)])
         os.utime(path, (modified, modified))
         assert run("ingest", tmp_path / "in", tmp_path / "store") == [{"n_rows": count}]
+
+
+def test_the_written_coefficients_give_the_blend_and_only_its_rows_stay(spark, inputs, tmp_path):
+    with scratch_scope(spark):
+        rows = from_csv.run_blend(spark, *map(str, inputs), str(tmp_path / "out")).rows.collect()
+        assert len(list(Path(scratch_path(spark)).parent.iterdir())) == 1
+    (report,) = spark.read.json(str(tmp_path / "out" / "report")).collect()
+    assert report.n == len(rows) > 0
+    for row in rows:
+        parts = sum(report[f"{name}_coefficient"] * row[name] for name in PARTS)
+        assert row.prediction == pytest.approx(min(5, max(1, report.constant_coefficient + parts)))
