@@ -19,12 +19,13 @@ from contextlib import contextmanager
 from datetime import timedelta
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corate.plans.ranking import top_k
 from corate.plans.scratch import scratch_scope
+from corate.session import SQL_DEFAULTS, default_settings
 from corate.sources.filesystem import SharedPath
 
 # Small folders are folded into one, this many at a time, so that reads stay quick.
@@ -33,15 +34,22 @@ FOLD_FOLDERS = 8
 # Changes are merged into a table's main rows once they take up this share of its bytes.
 REWRITE_SHARE = 0.25
 
+# A laid-out table is sorted into this many hash buckets, which also bounds a read's filter.
+BUCKETS = 8192
+
 _CHANGE_COLUMNS = "is_deleted boolean, write_no int"
 
 
 class Table(NamedTuple):
-    """A stored table. One with a key takes upserts; one without takes appends."""
+    """A stored table. One with a key takes upserts; one without takes appends.
+
+    ``layout`` is a column, part of the key if there is one, by which small batches look rows up.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    layout: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -99,16 +107,30 @@ class Store:
         """Whether the table has ever been written."""
         return table.name in self._state["tables"]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows as of now. Later writes do not alter the returned DataFrame."""
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows as of now. Later writes do not alter the returned DataFrame.
+
+        With ``near``, only the buckets in which its values of the layout column fall are read.
+        Parquet's statistics then skip the rest of the table.
+        """
+        wanted = "true" if near is None else _bucket_filter(table, near)
         folders = self._state["tables"].get(table.name, {})
-        main = self._scan(folders.get("main", []), table.schema)
+        main = self._scan(folders.get("main", []), table.schema, wanted)
         if not folders.get("changes"):
             return main
-        changes = self._latest_changes(table, folders["changes"])
+        changes = self._latest_changes(table, folders["changes"], wanted)
         untouched = main.join(changes, list(table.key), "left_anti").select(main.columns)
         return untouched.union(changes.where(~F.col("is_deleted")).select(main.columns))
 
+    def superseded_folders(self) -> list[str]:
+        """The table folders that this version does not use, also those left by earlier runs."""
+        return [
+            f"{self.path}/{table}/{name}"
+            for table, entry in self._state["tables"].items()
+            for name in sorted(SharedPath(self.spark, f"{self.path}/{table}").names())
+            if f"{table}/{name}" not in entry["main"] + entry["changes"]
+        ]
+
     def clear(self, table: Table) -> None:
         """Make the table empty."""
         self._edit(table).update(main=[], changes=[], writes=0)
@@ -153,8 +175,8 @@ class Store:
         empty = {"main": [], "changes": [], "writes": 0}
         return self._state["tables"].setdefault(table.name, empty)
 
-    def _latest_changes(self, table: Table, folders: list[str]) -> DataFrame:
-        changes = self._scan(folders, f"{table.schema}, {_CHANGE_COLUMNS}")
+    def _latest_changes(self, table: Table, folders: list[str], wanted: str = "true") -> DataFrame:
+        changes = self._scan(folders, f"{table.schema}, {_CHANGE_COLUMNS}", wanted)
         if len(folders) == 1:
             return changes
         return top_k(changes, table.key, [F.desc("write_no")], 1).drop("place")
@@ -162,15 +184,21 @@ class Store:
     def _bytes(self, folders: list[str]) -> int:
         return sum(SharedPath(self.spark, f"{self.path}/{name}").size() for name in folders)
 
-    def _scan(self, folders: list[str], schema: str) -> DataFrame:
+    def _scan(self, folders: list[str], schema: str, wanted: str = "true") -> DataFrame:
         if not folders:
             # The limit tells the optimizer that there is nothing to read or join.
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        paths = (f"{self.path}/{name}" for name in folders)
+        rows = self.spark.read.schema(f"{schema}, bucket int").parquet(*paths)
+        return rows.where(wanted).drop("bucket")
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        if table.layout:
+            bucketed = rows.withColumn("bucket", _bucket(table))
+            rows = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        with default_settings(self.spark, SQL_DEFAULTS):
+            rows.write.parquet(f"{self.path}/{folder}")
         self._expiry[folder] = math.inf
         return folder
 
@@ -185,3 +213,15 @@ class Store:
 
     def _commit_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/commits/{version:08d}.json")
+
+
+def _bucket(table: Table) -> Column:
+    return F.pmod(F.xxhash64(F.col(table.layout).cast("bigint")), F.lit(BUCKETS)).cast("int")
+
+
+def _bucket_filter(table: Table, near: DataFrame) -> str:
+    """The SQL condition for the batch's buckets, and for rows written before there was a layout."""
+    (buckets,) = near.agg(F.collect_set(_bucket(table))).first()
+    if len(buckets) > BUCKETS / 4:
+        return "true"
+    return f"bucket IS NULL OR bucket IN ({', '.join(map(str, [-1, *buckets]))})"

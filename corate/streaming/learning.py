@@ -18,7 +18,10 @@ from corate.sources.store import Store, Table
 from corate.streaming.runner import start_stream
 
 SIGNATURES = Table(
-    "signatures", "id bigint, n bigint, fingerprint array<bigint>, signature array<bigint>", ("id",)
+    "signatures",
+    "id bigint, n bigint, fingerprint array<bigint>, signature array<bigint>",
+    ("id",),
+    layout="id",
 )
 
 
@@ -41,7 +44,7 @@ def start_similar_movies(
         raise ValueError(f"The store was built with other settings: {store.notes['search']}.")
 
     def search(sets: DataFrame) -> DataFrame:
-        signatures = rows_for(store.read(SIGNATURES), sets, SIGNATURES.key)
+        signatures = rows_for(store.read(SIGNATURES, near=sets), sets, SIGNATURES.key)
         return lsh_similar_sets(sets, threshold, lsh, signatures=signatures)
 
     if not store.has(SIGNATURES):
@@ -55,7 +58,7 @@ def start_similar_movies(
     def apply_batch(events: DataFrame) -> None:
         added = refresh.update_audiences(store, events)
         new_raters = as_sets(added, "movie_id")
-        stored = rows_for(store.read(SIGNATURES), new_raters, SIGNATURES.key)
+        stored = rows_for(store.read(SIGNATURES, near=new_raters), new_raters, SIGNATURES.key)
         store.upsert(SIGNATURES, merge_signatures(stored, minhash_signatures(new_raters, lsh)))
         refresh.update_similar(store, added, search)
 
@@ -76,7 +79,6 @@ def start_factor_updates(
             save_model(store, fit_als(store.read(refresh.RATINGS), settings))
 
     def apply_batch(events: DataFrame) -> None:
-        changes = refresh.update_ratings(store, events)
-        adjust_vectors(store, store.read(refresh.RATINGS), changes)
+        adjust_vectors(store, refresh.update_ratings(store, events))
 
     return start_stream(feed, store, apply_batch, interval)

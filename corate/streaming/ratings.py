@@ -11,23 +11,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from corate.functions.dates import utc_day
 from corate.jobs.refresh import RATINGS, build_ratings, update_ratings
-from corate.operators.changes import add_to_totals
-from corate.operators.cleaning import latest_ratings
-from corate.operators.profiles import by_kind, rating_means
+from corate.operators.changes import add_to_totals, rows_for
+from corate.operators.cleaning import PAIR, latest_ratings
+from corate.operators.profiles import by_kind
 from corate.plans.reports import sum_if
+from corate.plans.scratch import materialize
 from corate.sources.store import Store, Table
 from corate.sources.tables import SCHEMAS
 from corate.streaming.runner import distinct_events, start_stream
 
 CURRENT_RATINGS = Table("current_ratings", f"{RATINGS.schema}, n_events bigint", RATINGS.key)
 MEANS = Table(
-    "means", "kind string, id bigint, n bigint, total double, mean double", ("kind", "id")
+    "means", "kind string, id bigint, n bigint, total double, mean double", ("kind", "id"), "id"
+)
+# Ratings are summed as decimals, apart by ``magnitude``, their nearest power of a million. So taking
+# one out again leaves no trace of it, however large it was.
+_TERM, _TOTAL = "decimal(28, 19)", "decimal(37, 19)"
+EXACT_TOTALS = Table(
+    "exact_totals",
+    f"kind string, id bigint, magnitude int, n bigint, total {_TOTAL}",
+    ("kind", "id", "magnitude"),
+    layout="id",
 )
 DAILY_ACTIVITY = Table(
     "daily_activity",
     "movie_id bigint, rating_day date, n_ratings bigint, rating_total double, "
     "mean_rating double, n_late bigint",
     ("movie_id", "rating_day"),
+    layout="movie_id",
 )
 LATE_EVENTS = Table("late_events", SCHEMAS["rating_feed"])
 
@@ -47,22 +58,23 @@ def start_rating_means(
 
     A changed rating replaces the old one in the totals and is counted once.
     """
-    if not store.has(MEANS):
+    if not store.has(EXACT_TOTALS):
         with store.transaction():
-            build_ratings(store, history)
-            store.replace(MEANS, rating_means(store.read(RATINGS)))
+            if not store.has(RATINGS):
+                build_ratings(store, history)
+            added = store.read(RATINGS).withColumn("sign", F.lit(1))
+            store.replace(EXACT_TOTALS, _exact_totals(added))
+            store.replace(MEANS, _means(store.read(EXACT_TOTALS)))
 
     def apply_batch(events: DataFrame) -> None:
-        increments = (
-            by_kind(update_ratings(store, events), "rating", "old_rating")
-            .groupBy(*MEANS.key)
-            .agg(
-                F.count_if(F.isnull("old_rating")).alias("n"),
-                F.sum(F.col("rating") - F.coalesce("old_rating", F.lit(0.0))).alias("total"),
-            )
-        )
-        totals = add_to_totals(store.read(MEANS), increments, MEANS.key)
-        store.upsert(MEANS, totals.withColumn("mean", F.col("total") / F.col("n")))
+        signed = "stack(2, 1, rating, -1, old_rating) AS (sign, rating)"
+        moves = update_ratings(store, events).selectExpr(*PAIR, signed).dropna()
+        increments = materialize(_exact_totals(moves))
+        stored = store.read(EXACT_TOTALS, near=increments)
+        totals = add_to_totals(stored, increments, EXACT_TOTALS.key)
+        store.upsert(EXACT_TOTALS, totals.withColumn("total", F.col("total").cast(_TOTAL)))
+        touched = rows_for(store.read(EXACT_TOTALS, near=increments), increments, MEANS.key)
+        store.upsert(MEANS, _means(touched))
 
     return start_stream(feed, store, apply_batch, interval)
 
@@ -87,10 +99,30 @@ def start_daily_activity(
             sum_if(~is_late, "rating").alias("rating_total"),
             F.count_if(is_late).alias("n_late"),
         )
-        totals = add_to_totals(store.read(DAILY_ACTIVITY), increments, DAILY_ACTIVITY.key)
+        stored = store.read(DAILY_ACTIVITY, near=events)
+        totals = add_to_totals(stored, increments, DAILY_ACTIVITY.key)
         mean = F.try_divide("rating_total", "n_ratings")
         store.upsert(DAILY_ACTIVITY, totals.withColumn("mean_rating", mean))
         store.append(LATE_EVENTS, events.where(is_late))
 
     dated_events = distinct_events(feed.dropna(subset="rated_at"))
     return start_stream(dated_events, store, apply_batch, interval)
+
+
+def _exact_totals(moves: DataFrame) -> DataFrame:
+    """What ratings that come (``sign`` 1) and go (-1) add to ``EXACT_TOTALS``."""
+    magnitude = F.round(F.log10(F.abs("rating")) / 6).cast("int")
+    rows = by_kind(moves, "sign", "rating").withColumn(
+        "magnitude", F.greatest(F.coalesce(magnitude, F.lit(0)), F.lit(-50))
+    )
+    term = (F.col("sign") * F.col("rating") / F.pow(1e6, "magnitude")).cast(_TERM)
+    return rows.groupBy(*EXACT_TOTALS.key).agg(
+        F.sum("sign").alias("n"), F.sum(term).cast(_TOTAL).alias("total")
+    )
+
+
+def _means(exact_totals: DataFrame) -> DataFrame:
+    total = F.sum(F.col("total").cast("double") * F.pow(1e6, "magnitude"))
+    return exact_totals.groupBy(*MEANS.key).agg(
+        F.sum("n").alias("n"), total.alias("total"), (total / F.sum("n")).alias("mean")
+    )

@@ -23,8 +23,10 @@ from corate.sources.store import Store, Table
 from corate.streaming.ratings import MEANS
 from corate.streaming.runner import distinct_events, start_stream
 
-TRAINING = Table("training", "user_id bigint, movie_id bigint, rating double")
-NEIGHBOUR_LISTS = Table("neighbour_lists", "movie_id bigint, neighbour_id bigint, weight double")
+TRAINING = Table("training", "user_id bigint, movie_id bigint, rating double", layout="user_id")
+NEIGHBOUR_LISTS = Table(
+    "neighbour_lists", "movie_id bigint, neighbour_id bigint, weight double", layout="movie_id"
+)
 PREDICTIONS = Table(
     "predictions", "user_id bigint, movie_id bigint, prediction double, source string"
 )
@@ -56,8 +58,8 @@ def start_request_scoring(
     def apply_batch(batch: DataFrame) -> None:
         ratings, lists, means = in_parallel(
             store.spark,
-            lambda: materialize(rows_for(store.read(TRAINING), batch, ["user_id"])),
-            lambda: materialize(rows_for(store.read(NEIGHBOUR_LISTS), batch, ["movie_id"])),
+            lambda: _look_up(store, TRAINING, batch),
+            lambda: _look_up(store, NEIGHBOUR_LISTS, batch),
             lambda: _means_for(store, batch),
         )
         neighbours = top_k_neighbours(rated_neighbours(ratings, batch, lists, "movie_id"), k)
@@ -79,8 +81,9 @@ def start_error_monitor(
 
     def apply_batch(events: DataFrame) -> None:
         prediction = clamp(pooled_mean())
+        unseen = new_rows(store.read(TRAINING, near=events), events, PAIR)
         increments = (
-            with_means(new_rows(store.read(TRAINING), events, PAIR), _means_for(store, events))
+            with_means(unseen, _means_for(store, events))
             .groupBy(utc_day("received_at").alias("received_day"))
             .agg(
                 F.count_if(~is_warm()).alias("n_cold"),
@@ -102,4 +105,8 @@ def _freeze(store: Store, train: DataFrame) -> None:
 
 
 def _means_for(store: Store, pairs: DataFrame) -> DataFrame:
-    return materialize(rows_for(store.read(MEANS), by_kind(pairs), MEANS.key))
+    return _look_up(store, MEANS, by_kind(pairs))
+
+
+def _look_up(store: Store, table: Table, batch: DataFrame) -> DataFrame:
+    return materialize(rows_for(store.read(table, near=batch), batch, table.key or [table.layout]))

@@ -92,3 +92,20 @@ def test_a_writer_removes_only_its_own_superseded_folders(spark, rows, tmp_path)
                 store.replace(VALUES, rows((1, value)))
     on_disk = spark.read.parquet(f"{tmp_path}/{VALUES.name}/*")
     assert_same_rows(on_disk, [(1, "earlier run"), (1, "current")])
+    (left_over,) = store.superseded_folders()
+    assert_same_rows(spark.read.parquet(left_over), [(1, "earlier run")])
+
+
+def test_a_small_batch_reads_little_of_a_laid_out_table(spark, rows, tmp_path):
+    table, store = VALUES._replace(layout="id"), Store(spark, str(tmp_path))
+    batch = rows((7, "new"), (123_456, "new"))
+    with store.transaction():
+        store.replace(table, spark.range(1_000_000).selectExpr("id", "'old' AS value"))
+    near = store.read(table, near=batch)
+    assert {7, 123_456} <= {row.id for row in near.collect()}
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
+
+    with store.transaction():
+        store.upsert(table, rows((7, "new")), deleted=rows((123_456, None)))
+    assert_same_rows(store.read(table, near=batch).join(batch, "id", "left_semi"), [(7, "new")])

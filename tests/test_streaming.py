@@ -1,5 +1,6 @@
 """Each stream gives its batch result across several micro-batches and two kinds of stop."""
 
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -145,6 +146,19 @@ def test_factor_updates_fit_the_feed_better_than_the_first_model(
     ).first()
     assert n_after > n_before
     assert error_after < 0.6 * error_before
+    placed = {row[:2]: row[2] for row in tuples(load_model(store).vectors)}
+    links = [{("user", user), ("movie", movie)} for user, movie, *_ in tuples(current)]
+    assert placed == Counter(end for link in links if link & placed.keys() for end in link)
+
+
+def test_a_corrected_absurd_rating_leaves_no_trace_in_the_means(spark, in_three_files, tmp_path):
+    first = [(1, movie, stars, at()) for movie, stars in enumerate((1e17, 3.0, 3.5))]
+    history = spark.createDataFrame([*first, (2, 9, 0.0, at())], refresh.RATINGS.schema)
+    events = [(n, 1, 0, stars, at(days=n), at()) for n, stars in enumerate((-1e308, 1e-320, 4.0), 1)]
+    store = Store(spark, str(tmp_path / "means"))
+    ratings.start_rating_means(store, history, in_three_files("rating_feed", events)).awaitTermination()
+    means = store.read(ratings.MEANS).where("kind = 'user'").select("id", "n", "mean")
+    assert_same_rows(means, [(1, 3, 3.5), (2, 1, 0.0)], tolerance=0)
 
 
 def test_online_updates_refit_only_the_vectors_that_the_feed_touches(spark, history, awkward_dir):
