@@ -141,7 +141,7 @@ def _with_vectors(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
 
 @contextmanager
 def _laid_out(train: DataFrame, counts: DataFrame) -> Iterator[dict[str, DataFrame]]:
-    """The ratings partitioned by each kind and ``slice``, so that a step moves only vectors to them.
+    """The ratings partitioned by each kind and ``slice``, so that steps bring vectors to them.
 
     A crowded id's ratings are dealt into slices. What a lost executor held is read again.
     """
@@ -177,7 +177,7 @@ def _alternate(
 
     # The first component starts out carrying the general level of the ratings.
     noise = (uniform_draw(settings.seed, F.lit(i), "id") - 0.5 for i in range(1, settings.rank))
-    users = counts.where(F.col("kind") == "user").withColumn("features", F.array(F.lit(1.0), *noise))
+    users = counts.where("kind = 'user'").withColumn("features", F.array(F.lit(1.0), *noise))
     for done in range(1, settings.iterations + 1):
         if done == 1:
             movies = materialize(refit("movie", users))

@@ -24,8 +24,8 @@ CURRENT_RATINGS = Table("current_ratings", f"{RATINGS.schema}, n_events bigint",
 MEANS = Table(
     "means", "kind string, id bigint, n bigint, total double, mean double", ("kind", "id"), "id"
 )
-# Ratings are summed as decimals, apart by ``magnitude``, their nearest power of a million. So taking
-# one out again leaves no trace of it, however large it was.
+# Ratings are summed as decimals, apart by ``magnitude``, their nearest power of a million. So
+# taking one out again leaves no trace of it, however large it was.
 _TERM, _TOTAL = "decimal(28, 19)", "decimal(37, 19)"
 EXACT_TOTALS = Table(
     "exact_totals",

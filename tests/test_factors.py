@@ -45,8 +45,8 @@ def test_vectors_depend_on_neither_partitions_nor_slices_nor_longer_runs(spark,
     train, short = listed_holdout(spark, awkward_dir).train, als.AlsSettings(iterations=2)
     with settings(spark, {TILE_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         _, sliced = als.fit_als_models(train.repartition(5), [als.AlsSettings(iterations=3), short])
-    models = (sliced, als.fit_als(train, short))
-    assert_same_rows(*(model.vectors.select("kind", "id", F.posexplode("features")) for model in models))
+    whole, components = als.fit_als(train, short), ["kind", "id", F.posexplode("features")]
+    assert_same_rows(sliced.vectors.select(components), whole.vectors.select(components))
 
 
 def test_the_fit_beats_the_user_mean(spark, medium_dir):

@@ -154,9 +154,10 @@ def test_factor_updates_fit_the_feed_better_than_the_first_model(
 def test_a_corrected_absurd_rating_leaves_no_trace_in_the_means(spark, in_three_files, tmp_path):
     first = [(1, movie, stars, at()) for movie, stars in enumerate((1e17, 3.0, 3.5))]
     history = spark.createDataFrame([*first, (2, 9, 0.0, at())], refresh.RATINGS.schema)
-    events = [(n, 1, 0, stars, at(days=n), at()) for n, stars in enumerate((-1e308, 1e-320, 4.0), 1)]
+    corrections = enumerate((-1e308, 1e-320, 4.0), 1)
+    feed = in_three_files("rating_feed", [(n, 1, 0, r, at(days=n), at()) for n, r in corrections])
     store = Store(spark, str(tmp_path / "means"))
-    ratings.start_rating_means(store, history, in_three_files("rating_feed", events)).awaitTermination()
+    ratings.start_rating_means(store, history, feed).awaitTermination()
     means = store.read(ratings.MEANS).where("kind = 'user'").select("id", "n", "mean")
     assert_same_rows(means, [(1, 3, 3.5), (2, 1, 0.0)], tolerance=0)
 
