@@ -41,10 +41,10 @@ class Layout:
         top = self._some(0.6, self._notice, self._header, self._menu, self._advert)
         below = self._some(0.4, self._sidebar, self._signup, self._advert, self._menu)
         middle = self._some(0.15, self._menu, self._advert, self._notice) + self._story()
-        comments = self._some(0.6, self._comments)
+        below += self._some(0.6, self._comments)
         if self._chance(0.5):
-            middle, below, comments = self._box("content", middle + below + comments, "main"), "", ""
-        columns = [middle + below + comments, self._some(0.6, self._sidebar)]
+            middle, below = self._box("content", middle + below, "main"), ""
+        columns = [middle + below, self._some(0.6, self._sidebar)]
         self._random.shuffle(columns)
         body = "".join(columns)
         if self._chance(0.12):
@@ -85,10 +85,12 @@ class Layout:
             case "quote":
                 return self._kept(self._random.choice(["blockquote", "pre"]), self._prose(80))
             case "table":
-                rows = ("".join(self._kept("td", self._phrase(1, 4)) for _ in "ab") for _ in several)
-                return f"<table>{''.join(f'<tr>{row}</tr>' for row in rows)}</table>"
+                return f"<table>{''.join(self._table_row() for _ in several)}</table>"
         return self._kept(self._paragraph_tag, self._prose(self._random.choice([8, 60, 150, 400])))
 
+    def _table_row(self) -> str:
+        return f"<tr>{''.join(self._kept('td', self._phrase(1, 4)) for _ in range(2))}</tr>"
+
     def _interruption(self) -> str:
         """Furniture inside the article. Without markup to tell it by, it has to be links."""
         if self._style == "bare":

@@ -1,8 +1,8 @@
 """The main text of web pages, chosen block by block by a recurrent labeller.
 
 A bidirectional LSTM reads a page's leaf blocks, each as a vector of its tag path, its place in the
-tree and its hashed words, so every decision can draw on the whole page (Leonhardt, Anand and Khosla,
-"Boilerplate removal using a neural sequence labeling model", 2020).
+tree and its hashed words, so every decision can draw on the whole page (Leonhardt, Anand and
+Khosla, "Boilerplate removal using a neural sequence labeling model", 2020).
 """
 
 from __future__ import annotations

@@ -2,9 +2,10 @@
 
 The corpus has no single suffix array. Its texts are cut into ``segments`` whose keys bring equal
 windows together, and each key's segments, a shard, get an array of their own. A key that the corpus
-has at one place only cannot be part of a repeat, so its text is never sent anywhere. Equal texts and
+has at one place only cannot be part of a repeat, so its segment is never sent. Equal texts and
 equal segments count as one string with several copies. A shard that is still crowded, such as the
-edge of a passage that many documents quote, is cut again by narrower anchors, down to single windows.
+edge of a passage that many documents quote, is cut again by narrower anchors, down to single
+windows.
 """
 
 from __future__ import annotations

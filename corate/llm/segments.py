@@ -1,9 +1,9 @@
 """Cutting a text so that equal windows, wherever they stand, get the same shuffle key.
 
 A window's anchor is the place of the least hash among its first ``width`` bytes, and its key is a
-hash of as many bytes from the anchor as every such window holds. Both depend on the window's content
-alone. Consecutive windows with one key form a segment, about ``width / 2`` of them (Li et al.,
-"Memory efficient minimum substring partitioning", 2013).
+hash of as many bytes from the anchor as every such window holds. Both depend on the window's
+content alone. Consecutive windows with one key form a segment, about ``width / 2`` of them (Li et
+al., "Memory efficient minimum substring partitioning", 2013).
 """
 
 from __future__ import annotations

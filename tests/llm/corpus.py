@@ -24,7 +24,7 @@ ODD_ROWS = [
     (9002, ""),
     (9003, " \t\n\x0b\x0c\r "),
     (9004, "12 34 !!"),
-    (9005, "Ünï\x00cödé ΑΣ 漢字 🙂 é no\xa0break line"),
+    (9005, "Ünï\x00cödé ΑΣ 漢字 🙂 e\u0301 no\xa0break\u2028line"),
     (9006, prose(30_000, seed=1)),
     (9007, prose(90, seed=2)),
     (9007, prose(90, seed=2)),

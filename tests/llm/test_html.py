@@ -88,7 +88,7 @@ def test_odd_pages(spark, model):
         ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- <p>c -->x", ["x"]),
         ("<div hidden>a<p>b</div><i style='display: none'>c</i><p title='>'>d", ["d"]),
         ("<div>a<p><b>b<p>c</b>d</span></div>e</p>f", ["a", "b", "cd", "e", "f"]),
-        ("﻿1 < 2 <![odd]> <svg/>3", ["1 < 2 3"]),
+        ("\ufeff1 < 2 <![odd]> <svg/>3", ["1 < 2 3"]),
     ],
 )
 def test_leaf_blocks(page, texts):

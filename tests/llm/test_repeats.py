@@ -38,10 +38,10 @@ def assert_exact(cut, rows, size):
 
 
 def test_the_sample_corpus_against_brute_force(spark, medium_dir):
-    expected = []
-    for doc_id, spans, kept in brute_force(sample_rows(medium_dir, "documents", "doc_id", "text"), 400):
-        gone = sum(end - start for start, end in spans)
-        expected.append((doc_id, len(kept) + gone, gone, len(spans), hashlib.sha256(kept).hexdigest()))
+    rows, expected = sample_rows(medium_dir, "documents", "doc_id", "text"), []
+    for doc_id, spans, kept in brute_force(rows, 400):
+        gone, name = sum(end - start for start, end in spans), hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, len(kept) + gone, gone, len(spans), name))
     assert any(0 < gone < size for _, size, gone, *_ in expected)
     assert_same_rows(repeat_removal(spark, medium_dir), expected)
 
@@ -54,13 +54,14 @@ def test_odd_rows_and_the_exact_least_length(spark):
     docs = with_clashes(spark.createDataFrame(rows, DOCS), "spans", "Kept", "hits")
     cut = remove_repeats(docs)
     assert_exact(cut, rows, 400)
-    assert tuples(cut.where("doc_id = 9001").select("text", "hits", "n_removed")) == [(None, "extra", 0)]
+    without_text = cut.where("doc_id = 9001").select("text", "hits", "n_removed")
+    assert tuples(without_text) == [(None, "extra", 0)]
 
 
 def test_a_passage_that_crowds_its_shards(spark, many_partitions):
     quote, nearly = prose(30, 1), prose(30, 2, "ab")[:59]
     rows = [(n, f"{prose(9, n)} {quote} {prose(9, -n)}") for n in range(100, 140)]
-    rows += [(n, f"{prose(9, n)}{chr(n)}{nearly}{chr(n)}{prose(9, n + 500)}") for n in range(33, 70)]
+    rows += [(n, chr(n).join([prose(9, n), nearly, prose(9, n + 500)])) for n in range(33, 70)]
     assert_exact(remove_repeats(spark.createDataFrame(rows, DOCS), 60, shard_segments=3), rows, 60)
 
 
@@ -81,7 +82,8 @@ def test_groups_list_all_occurrences(spark):
     assert max(map(len, groups.values())) == 6
     for (name, content), places in groups.items():
         assert name == hashlib.sha256(content).hexdigest()
-        assert sorted(places) == [(n, text.find(content)) for n, text in texts.items() if content in text]
+        expected = [(n, text.find(content)) for n, text in texts.items() if content in text]
+        assert sorted(places) == expected
 
 
 def test_an_empty_table_and_a_senseless_length(spark):
@@ -99,13 +101,18 @@ def test_the_stack_scan_finds_exactly_the_maximal_repeats(copied):
             padded = [(number, copy), *string, (number, copy)]
             for start in range(len(string)):
                 for end in range(start + 3, len(string) + 1):
-                    contexts[string[start:end]].append((padded[start], padded[end + 1], (number, start)))
-    sides = {content: list(map(set, zip(*seen))) for content, seen in contexts.items()}
-    expected = [(len(c), sorted(places)) for c, (*ends, places) in sides.items() if min(map(len, ends)) > 1]
+                    context = padded[start], padded[end + 1], (number, start)
+                    contexts[string[start:end]].append(context)
+    expected = []
+    for content, seen in contexts.items():
+        lefts, rights, places = map(set, zip(*seen))
+        if len(lefts) > 1 and len(rights) > 1:
+            expected.append((len(content), sorted(places)))
 
     suffixes = build_suffix_array(strings, np.zeros(len(strings)), np.array([*copied.values()]), 3)
     places = list(zip(suffixes.string.tolist(), suffixes.start.tolist()))
-    found = [(n, sorted(set(places[first:last]))) for n, first, last in maximal_repeats(suffixes, 3)]
+    repeats = maximal_repeats(suffixes, 3)
+    found = [(length, sorted(set(places[first:last]))) for length, first, last in repeats]
     assert sorted(found) == sorted(expected)
 
 

@@ -27,7 +27,7 @@ from tests.support import assert_same_rows, tuples
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 TRICKY = [
-    *"aeZ.,!-'1 \n\xa0\x00\x1fÉßàíµªİΣ漢🙂̖̣́각",
+    *"aeZ.,!-'1 \n\xa0\x00\x1fÉßàíµªİΣ漢🙂\u0301\u0316\u0323\u1100\u1161\u11a8",
     *("'s", "'re", "the", "<|endoftext|>", "<|ENDOFTEXT|>", "internationalisation"),
 ]
 RUNS = st.tuples(st.sampled_from(TRICKY), st.sampled_from([1, 1, 1, 1, 2, 5, 40, 300]))

@@ -14,14 +14,14 @@ VECTORS = "vec_id long, embedding array<double>"
 def brute_force(queries, candidates, k):
     def usable(rows):
         for vec_id, vector in rows:
-            if None not in (vec_id, vector) and all(x is not None and math.isfinite(x) for x in vector):
+            if None not in (vec_id, vector, *(vector or ())) and all(map(math.isfinite, vector)):
                 yield vec_id, [math.floor(256 * x) for x in vector]
 
     def score(a, b):
         return max(-(2**63), min(2**63 - 1, sum(x * y for x, y in zip(a, b))))
 
     for query_id, query in usable(queries):
-        scores = [(-score(query, v), vec_id) for vec_id, v in usable(candidates) if vec_id != query_id]
+        scores = [(-score(query, v), other) for other, v in usable(candidates) if other != query_id]
         for rank, (negated, vec_id) in enumerate(sorted(scores)[:k], 1):
             yield query_id, rank, vec_id, -negated
 
