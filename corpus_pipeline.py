@@ -24,7 +24,7 @@ PASSAGE_BYTES = 200
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or lie between languages; fill in a null ``lang``."""
+    """Drop texts that are null, have no letter or lie between languages; fill a null ``lang``."""
     rows = docs.select(F.struct("*").alias("doc"), "text")
     accepted = identify_languages(rows, fit_language_model(docs)).where(~F.col("rejected"))
     lang = F.coalesce("doc.lang", F.nullif("lang_pred", F.lit(UNDETERMINED)))
