@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import platform
 import threading
 import uuid
 import zipfile
@@ -50,7 +52,7 @@ def with_results(
         for batch in batches:
             for start, end in slice_bounds(sizes_of(batch.field(0)) + _LEAST_ROW_SIZE):
                 yield _as_batch(step(*batch[start:end].flatten()), arrow_schema).to_struct_array()
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     computed = F.arrow_udf(compute, results)(F.struct(*inputs))
     # Unlike a projection, a generator is not copied into later filters and so runs only once.
@@ -72,7 +74,7 @@ def map_batches(
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (_as_batch(columns, arrow_schema) for columns in step(batches))
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(compute, schema)
 
@@ -146,3 +148,10 @@ def _as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
         for column, kind in zip(columns, schema.types, strict=True)
     ]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+
+def _release_memory() -> None:
+    """Hand freed pages back when a task ends, as its worker lives on beside the executor's heap."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
