@@ -75,10 +75,11 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     Null ids come last. Rows with the same id are told apart by their content, so reruns agree.
     """
     classes = _classes(_fingerprints(docs, settings), settings)
-    leaders = classes.where("leads").select(F.col("leader").alias("identity"))
-    rows = docs.select(F.struct("*").alias("row"), _identity().alias("identity"))
+    # As structs, the two sides would differ in nullability, and the texts be shuffled twice.
+    leaders = classes.where("leads").select(F.col("leader").cast("string").alias("identity"))
+    rows = docs.select(F.struct("*").alias("row"), _identity().cast("string").alias("identity"))
     unrepeated = one_of_each(rows, "identity", F.col("row").dropFields("text").cast("string"))
-    return unrepeated.join(leaders, "identity", "left_semi").select("row.*")
+    return unrepeated.join(leaders, "identity").select("row.*")
 
 
 def _identity() -> Column:
