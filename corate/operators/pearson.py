@@ -13,7 +13,7 @@ from corate.operators.overlap import as_sets, both_ways, co_ratings, co_ratings_
 from corate.plans.lookup import lookup
 from corate.plans.scratch import materialize
 
-_SUMS = ("sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
+SUMS = ("sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
 
 # Beyond this, the squares of ratings start to drown the differences between them.
 _FAR_RATING = 1000.0
@@ -75,9 +75,9 @@ def weigh_sums(sums: DataFrame) -> DataFrame:
     derived = {
         "mean_a": F.col("sum_a") / n,
         "mean_b": F.col("sum_b") / n,
-        "weight": pearson(n, *map(F.col, _SUMS)),
+        "weight": pearson(n, *map(F.col, SUMS)),
     }
-    return sums.withColumns(derived).drop(*_SUMS)
+    return sums.withColumns(derived).drop(*SUMS)
 
 
 def _weigh_centred(sets: DataFrame, sum_up: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -43,13 +43,13 @@ _CHANGE_COLUMNS = "is_deleted boolean, write_no int"
 class Table(NamedTuple):
     """A stored table. One with a key takes upserts; one without takes appends.
 
-    ``layout`` is a column, part of the key if there is one, by which small batches look rows up.
+    ``layout`` names id columns, part of any key, by which small batches look rows up.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
-    layout: str | None = None
+    layout: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -110,7 +110,7 @@ class Store:
     def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
         """The table's rows as of now. Later writes do not alter the returned DataFrame.
 
-        With ``near``, only the buckets in which its values of the layout column fall are read.
+        With ``near``, only the buckets in which its values of the layout columns fall are read.
         Parquet's statistics then skip the rest of the table.
         """
         wanted = "true" if near is None else _bucket_filter(table, near)
@@ -216,7 +216,8 @@ class Store:
 
 
 def _bucket(table: Table) -> Column:
-    return F.pmod(F.xxhash64(F.col(table.layout).cast("bigint")), F.lit(BUCKETS)).cast("int")
+    ids = (F.col(name).cast("bigint") for name in table.layout)
+    return F.pmod(F.xxhash64(*ids), F.lit(BUCKETS)).cast("int")
 
 
 def _bucket_filter(table: Table, near: DataFrame) -> str:

@@ -21,7 +21,7 @@ SIGNATURES = Table(
     "signatures",
     "id bigint, n bigint, fingerprint array<bigint>, signature array<bigint>",
     ("id",),
-    layout="id",
+    layout=("id",),
 )
 
 

@@ -22,7 +22,10 @@ from corate.streaming.runner import distinct_events, start_stream
 
 CURRENT_RATINGS = Table("current_ratings", f"{RATINGS.schema}, n_events bigint", RATINGS.key)
 MEANS = Table(
-    "means", "kind string, id bigint, n bigint, total double, mean double", ("kind", "id"), "id"
+    "means",
+    "kind string, id bigint, n bigint, total double, mean double",
+    ("kind", "id"),
+    layout=("id",),
 )
 # Ratings are summed as decimals, apart by ``magnitude``, their nearest power of a million. So
 # taking one out again leaves no trace of it, however large it was.
@@ -31,14 +34,14 @@ EXACT_TOTALS = Table(
     "exact_totals",
     f"kind string, id bigint, magnitude int, n bigint, total {_TOTAL}",
     ("kind", "id", "magnitude"),
-    layout="id",
+    layout=("id",),
 )
 DAILY_ACTIVITY = Table(
     "daily_activity",
     "movie_id bigint, rating_day date, n_ratings bigint, rating_total double, "
     "mean_rating double, n_late bigint",
     ("movie_id", "rating_day"),
-    layout="movie_id",
+    layout=("movie_id",),
 )
 LATE_EVENTS = Table("late_events", SCHEMAS["rating_feed"])
 

@@ -23,9 +23,9 @@ from corate.sources.store import Store, Table
 from corate.streaming.ratings import MEANS
 from corate.streaming.runner import distinct_events, start_stream
 
-TRAINING = Table("training", "user_id bigint, movie_id bigint, rating double", layout="user_id")
+TRAINING = Table("training", "user_id bigint, movie_id bigint, rating double", layout=("user_id",))
 NEIGHBOUR_LISTS = Table(
-    "neighbour_lists", "movie_id bigint, neighbour_id bigint, weight double", layout="movie_id"
+    "neighbour_lists", "movie_id bigint, neighbour_id bigint, weight double", layout=("movie_id",)
 )
 PREDICTIONS = Table(
     "predictions", "user_id bigint, movie_id bigint, prediction double, source string"
@@ -109,4 +109,4 @@ def _means_for(store: Store, pairs: DataFrame) -> DataFrame:
 
 
 def _look_up(store: Store, table: Table, batch: DataFrame) -> DataFrame:
-    return materialize(rows_for(store.read(table, near=batch), batch, table.key or [table.layout]))
+    return materialize(rows_for(store.read(table, near=batch), batch, table.key or table.layout))

@@ -97,7 +97,7 @@ def test_a_writer_removes_only_its_own_superseded_folders(spark, rows, tmp_path)
 
 
 def test_a_small_batch_reads_little_of_a_laid_out_table(spark, rows, tmp_path):
-    table, store = VALUES._replace(layout="id"), Store(spark, str(tmp_path))
+    table, store = VALUES._replace(layout=("id",)), Store(spark, str(tmp_path))
     batch = rows((7, "new"), (123_456, "new"))
     with store.transaction():
         store.replace(table, spark.range(1_000_000).selectExpr("id", "'old' AS value"))
