@@ -10,10 +10,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.operators.overlap import co_ratings, pick_hubs, rating_terms, with_sides
+from corate.functions.numeric import jaccard
+from corate.operators.overlap import (
+    IDS,
+    both_ways,
+    co_ratings,
+    pick_hubs,
+    rating_terms,
+    side,
+    with_sides,
+)
 from corate.operators.pearson import centre_sets, weigh_sums
+from corate.plans.parallel import materialize_all
+from corate.plans.ranking import with_group_position
 from corate.plans.scratch import materialize
-from corate.plans.tiling import measure_join
+from corate.plans.tiling import measure_join, tiled_join
+
+# Only such a cohort has a weight with any other.
+HAS_TWO_HUBS = "size(array_compact(cohort.ratings)) > 1"
 
 _SHARED_HUBS = """
 filter(zip_with(cohort_a.ratings, cohort_b.ratings, (a, b) -> named_struct('a', a, 'b', b)),
@@ -27,17 +41,19 @@ def dominant_hubs(sets: DataFrame) -> list[int]:
 
 
 def split_by_hubs(
-    sets: DataFrame, hubs: list[int], anchors: DataFrame
+    sets: DataFrame, hubs: list[int], anchors: DataFrame | None = None, by_size: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Every set's ``id, cohort``, and the weights of the ``anchors``' acquaintances.
 
-    The weights have ``cohort_a, cohort_b``, and include those that are 0.
+    The weights have ``cohort_a, cohort_b``, and include those that are 0. With ``by_size``, the
+    sets of a cohort are equally large too, so that every weight comes with its ``jaccard``.
     """
     sets, origins = centre_sets(sets)
     of_hubs = F.array(*(F.max(F.when(F.col("member") == hub, F.col("rating"))) for hub in hubs))
-    rows = sets.groupBy("id").agg(of_hubs.alias("ratings"))
+    size = F.count("*") if by_size else F.lit(None).cast("bigint")
+    rows = sets.groupBy("id").agg(of_hubs.alias("ratings"), size.alias("n"))
     rows = rows.withColumn("origin", F.lit(0.0)) if origins is None else rows.join(origins, "id")
-    cohorts = materialize(rows.select("id", F.struct("ratings", "origin").alias("cohort")))
+    cohorts = materialize(rows.select("id", F.struct("ratings", "origin", "n").alias("cohort")))
 
     elsewhere = co_ratings(sets.where(~F.col("member").isin(hubs)), anchors=anchors)
     whole = {name: F.col(name) + term for name, term in _hub_sums().items()}
@@ -50,6 +66,49 @@ def weigh_cohorts(pairs: DataFrame) -> DataFrame:
     return _weigh(materialize(sums)).where(F.col("weight") != 0)
 
 
+def closest_candidates(sets: DataFrame, hubs: list[int], count: int) -> DataFrame:
+    """``id_a, id_b, weight, mean_b``, among them each set's ``count`` largest positive weights.
+
+    A cohort ranks all sets as if they were strangers, ties to the smaller id. Each of its sets
+    reads that ranking deep enough to have ``count`` left after itself and its acquaintances.
+    """
+    cohorts, weights = split_by_hubs(sets, hubs)
+    columns, members = [*IDS, "weight", "mean_b"], cohorts.where(HAS_TWO_HUBS)
+    acquainted = materialize(both_ways(weights, "n_common > 1").select(columns))
+    depth = (count + 1 + F.coalesce("count", F.lit(0))).alias("depth")
+    readers = side(members, "a").join(acquainted.groupBy("id_a").count(), "id_a", "left")
+    readers = materialize(readers.select("id_a", "cohort_a", depth))
+    depths = readers.groupBy("cohort_a").agg(F.max("depth").alias("depth"))
+    strangers = (
+        readers.withColumn("position", F.expr("explode(sequence(0, depth - 1))"))
+        .join(_rankings(depths, members), ["cohort_a", "position"])
+        .where(F.col("id_a") != F.col("id_b"))
+        .join(acquainted, IDS, "left_anti")
+    )
+    return acquainted.where("weight > 0").union(materialize(strangers.select(columns)))
+
+
+def _rankings(depths: DataFrame, members: DataFrame) -> DataFrame:
+    """For each ``cohort_a``, the ``position`` of the members by weight, right to its ``depth``."""
+
+    def by_hub(rows: DataFrame, cohort: str) -> DataFrame:
+        rated = rows.select("*", F.posexplode(f"{cohort}.ratings").alias("hub", "rating"))
+        return rated.dropna(subset="rating").drop("rating")
+
+    numbered = with_group_position(side(members, "b"), ["cohort_b"], ["id_b"])
+    sizes = side(members, "b").groupBy("cohort_b").count()
+    sides = materialize_all(by_hub(depths, "cohort_a"), by_hub(sizes, "cohort_b"))
+    pairs = tiled_join(*sides, "hub", spread=("cohort_a", "cohort_b")).drop("hub").distinct()
+    candidates = materialize(
+        weigh_cohorts(pairs)
+        .where("weight > 0")
+        .withColumn("position", F.expr("explode(sequence(0, least(depth, count) - 1))"))
+        .join(numbered, ["cohort_b", "position"])
+        .select("cohort_a", "id_b", "weight", "mean_b")
+    )
+    return with_group_position(candidates, ["cohort_a"], [F.desc("weight"), "id_b"])
+
+
 def _hub_sums() -> dict[str, Column]:
     shared = F.expr(_SHARED_HUBS)
 
@@ -62,4 +121,5 @@ def _hub_sums() -> dict[str, Column]:
 
 def _weigh(sums: DataFrame) -> DataFrame:
     means = {f"mean_{s}": F.col(f"mean_{s}") + F.col(f"cohort_{s}.origin") for s in "ab"}
-    return weigh_sums(sums).withColumns(means)
+    score = jaccard(F.col("n_common"), F.col("cohort_a.n"), F.col("cohort_b.n"))
+    return weigh_sums(sums).withColumns({**means, "jaccard": score})

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from corate.functions.numeric import jaccard
 from corate.operators.cleaning import PAIR
-from corate.operators.cohorts import dominant_hubs, split_by_hubs, weigh_cohorts
-from corate.operators.overlap import as_sets, intersect_lists
+from corate.operators.cohorts import HAS_TWO_HUBS, dominant_hubs, split_by_hubs, weigh_cohorts
+from corate.operators.overlap import as_sets, intersect_lists, set_sizes, with_sides
 from corate.operators.pearson import neighbour_lists, pearson_weights, pearson_weights_of
 from corate.operators.profiles import other_id
 from corate.plans.lookup import lookup
@@ -59,6 +59,21 @@ def similar_neighbours(train: DataFrame, requests: DataFrame, similar: DataFrame
     return rated_neighbours(train, requests, materialize(lists_with_jaccard(weights)), "movie_id")
 
 
+def overlapping_neighbours(train: DataFrame, requests: DataFrame, threshold: float) -> DataFrame:
+    """All the user's movies whose exact ``jaccard`` with the movie reaches the threshold.
+
+    Movies of equal weight and score may come as one row, as the raters in ``user_neighbours`` do.
+    """
+    sets, is_close = as_sets(train, "movie_id"), F.col("jaccard") >= threshold
+    hubs = dominant_hubs(sets)
+    if len(hubs) > 1:
+        found = _by_cohort(train, requests, "movie_id", hubs, None, jaccard="jaccard")
+        return found.where(is_close)
+    weights = with_sides(needed_weights(train, requests, "movie_id"), set_sizes(sets))
+    lists = materialize(lists_with_jaccard(weights).where(is_close))
+    return rated_neighbours(train, requests, lists, "movie_id")
+
+
 def lists_with_jaccard(weights: DataFrame) -> DataFrame:
     """Movie ``neighbour_lists`` with a ``jaccard`` column, from weights that have ``n_a, n_b``."""
     scored = weights.withColumn("jaccard", jaccard(F.col("n_common"), F.col("n_a"), F.col("n_b")))
@@ -104,13 +119,19 @@ def _neighbours(
     train: DataFrame, requests: DataFrame, by: str, k: int | None, **extras: str
 ) -> DataFrame:
     """Weigh pair by pair, unless several hubs would make that all pairs."""
-    sets = as_sets(train, by, "rating")
-    hubs = dominant_hubs(sets)
-    if len(hubs) < 2:
-        lists = neighbour_lists(needed_weights(train, requests, by), by, **extras)
-        return rated_neighbours(train, requests, materialize(lists), by)
+    hubs = dominant_hubs(as_sets(train, by))
+    if len(hubs) > 1:
+        return _by_cohort(train, requests, by, hubs, k, **extras)
+    lists = neighbour_lists(needed_weights(train, requests, by), by, **extras)
+    return rated_neighbours(train, requests, materialize(lists), by)
 
-    cohorts, weights = split_by_hubs(sets, hubs, requests.select(F.col(by).alias("id")))
+
+def _by_cohort(
+    train: DataFrame, requests: DataFrame, by: str, hubs: list[int], k: int | None, **extras: str
+) -> DataFrame:
+    """Weigh acquaintances pair by pair, and strangers once per cohort."""
+    sets, anchors = as_sets(train, by, "rating"), requests.select(F.col(by).alias("id"))
+    cohorts, weights = split_by_hubs(sets, hubs, anchors, by_size="jaccard" in extras.values())
     lists = neighbour_lists(weights, by, "n_common > 1", cohort_b="cohort_b", **extras)
     # As its own acquaintance of weight 0, a set is kept out of the cohort that it meets.
     oneself = cohorts.selectExpr(f"id AS {by}", "id AS neighbour_id", "cohort AS cohort_b")
@@ -132,9 +153,10 @@ def _strangers(
 ) -> DataFrame:
     """The neighbours that share only hubs: a row per cohort, or each cohort's ``k`` least ids."""
     other, place = other_id(by), [other_id(by), "cohort_b"]
+    cohorts = cohorts.where(HAS_TWO_HUBS)
     rated = lookup(train.select(*PAIR, "rating"), cohorts.toDF(by, "cohort_b"), by, other)
-    rated = rated.withColumnsRenamed({by: "neighbour_id", "rating": "neighbour_rating"})
-    rated = materialize(rated.where("size(array_compact(cohort_b.ratings)) > 1"))
+    names = {by: "neighbour_id", "rating": "neighbour_rating"}
+    rated = materialize(rated.withColumnsRenamed(names))
     count, total = F.count("*"), F.sum("neighbour_rating")
     asking, groups = materialize_all(
         lookup(requests.select(PAIR), cohorts.toDF(by, "cohort_a"), by, other),

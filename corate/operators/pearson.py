@@ -46,7 +46,12 @@ def neighbour_lists(
 
     ``extras`` maps further output columns to columns of ``weights``, side b being the neighbour.
     """
-    return both_ways(weights, condition).select(
+    return one_way_lists(both_ways(weights, condition), by, **extras)
+
+
+def one_way_lists(weights: DataFrame, by: str, **extras: str) -> DataFrame:
+    """``neighbour_lists`` of all the weights, seen from side a only."""
+    return weights.select(
         F.col("id_a").alias(by),
         F.col("id_b").alias("neighbour_id"),
         "weight",

@@ -11,10 +11,12 @@ from corate.functions.numeric import clamp
 from corate.operators.baselines import is_warm, pooled_mean, with_means
 from corate.operators.changes import add_to_totals, new_rows, rows_for
 from corate.operators.cleaning import PAIR, distinct_pairs
+from corate.operators.cohorts import dominant_hubs
 from corate.operators.metrics import error_histogram, squared_error
 from corate.operators.neighbours import NEIGHBOURS, rated_neighbours, top_k_neighbours
+from corate.operators.overlap import as_sets
 from corate.operators.pearson import neighbour_lists, pearson_weights
-from corate.operators.predictors import predict_from_movies
+from corate.operators.predictors import predict_from_movies, predict_item_cf
 from corate.operators.profiles import by_kind, rating_means
 from corate.plans.parallel import in_parallel
 from corate.plans.reports import sum_if
@@ -48,14 +50,19 @@ def start_request_scoring(
     """Answer each distinct request once by item-based filtering.
 
     The first run stores ``train`` with its means and weights; a batch then only looks them up.
+    If several prolific users give nearly all pairs a weight, none is stored, and each batch weighs
+    what it needs by cohorts. The answers are the same.
     """
     if not store.has(TRAINING):
         with store.transaction():
             _freeze(store, train)
-            weights = pearson_weights(store.read(TRAINING), "movie_id")
-            store.replace(NEIGHBOUR_LISTS, neighbour_lists(weights, "movie_id"))
+            if len(dominant_hubs(as_sets(store.read(TRAINING), "movie_id"))) < 2:
+                weights = pearson_weights(store.read(TRAINING), "movie_id")
+                store.replace(NEIGHBOUR_LISTS, neighbour_lists(weights, "movie_id"))
 
-    def apply_batch(batch: DataFrame) -> None:
+    def answer(batch: DataFrame) -> DataFrame:
+        if not store.has(NEIGHBOUR_LISTS):
+            return predict_item_cf(store.read(TRAINING), batch, k)
         ratings, lists, means = in_parallel(
             store.spark,
             lambda: _look_up(store, TRAINING, batch),
@@ -63,7 +70,10 @@ def start_request_scoring(
             lambda: _means_for(store, batch),
         )
         neighbours = top_k_neighbours(rated_neighbours(ratings, batch, lists, "movie_id"), k)
-        store.append(PREDICTIONS, predict_from_movies(neighbours, batch, means))
+        return predict_from_movies(neighbours, batch, means)
+
+    def apply_batch(batch: DataFrame) -> None:
+        store.append(PREDICTIONS, answer(batch))
 
     return start_stream(distinct_pairs(requests), store, apply_batch, interval)
 
