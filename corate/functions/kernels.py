@@ -10,12 +10,15 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Room for the rounding error of a dot product when deciding what can be skipped.
 SCORE_SLACK = 1e-12
+# How many entries of normal equations are held at once, whatever the rank.
+EQUATION_CELLS = 2**22
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -26,13 +29,44 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def solve_symmetric(upper_triangles: pa.Array, right_sides: pa.Array) -> pa.Array:
     """Solve one small symmetric linear system per row."""
-    right = as_matrix(right_sides)
-    count, size = right.shape
-    rows, columns = np.triu_indices(size)
-    systems = np.empty((count, size, size))
-    systems[:, rows, columns] = systems[:, columns, rows] = as_matrix(upper_triangles)
-    solutions = np.linalg.solve(systems, right[..., None])
-    return pa.ListArray.from_arrays(np.arange(count + 1) * size, solutions.ravel())
+    return _as_lists(_solutions(as_matrix(upper_triangles), as_matrix(right_sides)))
+
+
+def fit_block(ratings: pa.Table, fixed: pa.Table, reg: float) -> pa.Table:
+    """Fit each ``id`` to its ratings, given the ``fixed`` vector of every ``other_id``.
+
+    An id gets ``features``, or its share of the equations if it ``is_sliced``, and as ``readers``
+    the distinct ``other_block`` of its ratings. Sums run in id order, so blocks never change them.
+    """
+    ratings = ratings.sort_by([("id", "ascending"), ("other_id", "ascending")])
+    ids, starts, counts = np.unique(ratings["id"].to_numpy(), return_index=True, return_counts=True)
+    sliced, stars = ratings["is_sliced"].to_numpy()[starts], ratings["rating"].to_numpy()
+    components = np.ascontiguousarray(as_matrix(fixed["features"]).T)
+    sources = pc.index_in(ratings["other_id"], fixed["id"]).to_numpy()
+
+    parts, at_once = [], max(1, EQUATION_CELLS // len(components) ** 2)
+    for first in range(0, len(ids), at_once):
+        some = slice(first, first + at_once)
+        rows = slice(starts[first], starts[first] + counts[some].sum())
+        vectors, shared = components.take(sources[rows], axis=1), sliced[some]
+        left, right = _normal_equations(vectors, stars[rows], counts[some], reg)
+        parts.append((_solutions(left[~shared], right[~shared]), left[shared], right[shared]))
+    features, upper_triangles, right_sides = map(np.concatenate, zip(*parts))
+
+    owners = np.repeat(np.arange(len(ids)), counts)
+    routes = np.sort(owners << 32 | ratings["other_block"].to_numpy())
+    routes = routes[np.diff(routes, prepend=-1) > 0]
+    offsets = np.searchsorted(routes >> 32, np.arange(len(ids) + 1))
+    return pa.table(
+        {
+            "id": ids,
+            "n_ratings": counts,
+            "readers": pa.ListArray.from_arrays(offsets, routes.astype(np.int32)),
+            "features": _as_lists(features, ~sliced),
+            "upper_triangle": _as_lists(upper_triangles, sliced),
+            "right_side": _as_lists(right_sides, sliced),
+        }
+    )
 
 
 def best_in_tile(queries: pa.Table, targets: pa.Table) -> pa.Table:
@@ -91,5 +125,31 @@ def cells_near(
     return pa.ListArray.from_arrays(starts, cell[order])
 
 
+def _normal_equations(
+    components: np.ndarray, stars: np.ndarray, counts: np.ndarray, reg: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The upper triangle and the right side for each run of ``counts`` consecutive ratings."""
+    starts = np.cumsum(counts) - counts
+    left = [np.add.reduceat(components[i:] * row, starts, 1) for i, row in enumerate(components)]
+    for from_diagonal in left:
+        from_diagonal[0] += reg * counts
+    return np.concatenate(left).T, np.add.reduceat(components * stars, starts, 1).T
+
+
+def _solutions(upper_triangles: np.ndarray, right_sides: np.ndarray) -> np.ndarray:
+    count, size = right_sides.shape
+    rows, columns = np.triu_indices(size)
+    systems = np.empty((count, size, size))
+    systems[:, rows, columns] = systems[:, columns, rows] = upper_triangles
+    return np.linalg.solve(systems, right_sides[..., None])[..., 0]
+
+
+def _as_lists(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.Array:
+    """The rows as lists, with nulls between them wherever ``present`` is false."""
+    present = np.ones(len(matrix), bool) if present is None else present
+    offsets = np.append(0, np.cumsum(present)) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=pa.array(~present))
+
+
 def _scored(ids: np.ndarray, target_ids: np.ndarray, scores: np.ndarray) -> pa.Table:
     return pa.table({"id": ids, "target_id": target_ids, "score": scores})

@@ -1,35 +1,39 @@
 """Matrix factorisation by alternating least squares, for any 64-bit ids.
 
-The normal equations are plain sums, so a blockbuster's are added up across tasks, and only one
-small system per id reaches Python. The start follows from the seed and the ids alone, so the same
-ratings give the same vectors at any size and on any cluster.
+Each block of ratings forms and solves the normal equations of its own ids. They are plain sums, so
+a blockbuster's are added up across blocks. The start follows from the seed and the ids alone, so
+the same ratings give the same vectors at any size and on any cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from corate.functions.hashing import uniform_draw
-from corate.functions.kernels import solve_symmetric
+from corate.functions.kernels import fit_block, solve_symmetric
 from corate.functions.vectors import dot, dot_of_any_rank
 from corate.operators.baselines import cold_start_or, mean_of, overall_mean, with_means
 from corate.operators.cleaning import PAIR
-from corate.operators.profiles import KINDS, degrees, of_kind, rating_means
+from corate.operators.profiles import KINDS, of_kind, rating_means
+from corate.operators.rating_blocks import OTHER_KIND, RatingBlocks, rating_blocks
 from corate.plans.lookup import lookup
 from corate.plans.parallel import in_parallel
 from corate.plans.scratch import materialize, scratch_scope, supersede
-from corate.plans.tiling import tile_rows
 
 VECTOR_SCHEMA = "kind string, id bigint, n_ratings bigint, features array<double>"
 
-_OTHER_KIND = dict(zip(KINDS, reversed(KINDS)))
+_BLOCK_FITS = (
+    "id bigint, n_ratings bigint, readers array<int>, features array<double>, "
+    "upper_triangle array<double>, right_side array<double>"
+)
+# Vectors are stored this often, which bounds the shuffle files kept and the work lost in a failure.
+_ITERATIONS_PER_PLAN = 2
 
 
 @dataclass(frozen=True)
@@ -73,20 +77,17 @@ def fit_als_models(train: DataFrame, variants: Sequence[AlsSettings]) -> list[Fa
 
     Settings that differ only in their iterations are taken from one run on its way.
     """
-    spark, runs = train.sparkSession, {}
-    for settings in sorted(variants, key=lambda settings: settings.iterations):
-        runs[replace(settings, iterations=1)] = settings
-    models = {}
-    with scratch_scope(spark) as keep:
-        counts = materialize(degrees(train).withColumnRenamed("n", "n_ratings"))
-        with _laid_out(train, counts) as ratings:
-
-            def run(longest: AlsSettings) -> None:
-                for model in _alternate(ratings, counts, longest):
-                    if model.settings in variants:
-                        models[model.settings] = replace(model, vectors=keep(model.vectors))
-
-            in_parallel(spark, *(partial(run, longest) for longest in runs.values()))
+    spark, runs, models = train.sparkSession, {}, {}
+    for settings in variants:
+        runs.setdefault(replace(settings, iterations=1), set()).add(settings.iterations)
+    rank = max((settings.rank for settings in variants), default=1)
+    with scratch_scope(spark) as keep, rating_blocks(train, rank) as sides:
+
+        def run(settings: AlsSettings) -> None:
+            for model in _alternate(sides, settings, runs[settings]):
+                models[model.settings] = replace(model, vectors=keep(model.vectors))
+
+        in_parallel(spark, *(partial(run, settings) for settings in runs))
     return [models[settings] for settings in variants]
 
 
@@ -127,9 +128,17 @@ def solve_vectors(ratings: DataFrame, model: FactorModel, kind: str) -> DataFram
 
     Ratings whose other end the model lacks are ignored.
     """
-    other = _OTHER_KIND[kind]
+    other, places = OTHER_KIND[kind], range(model.settings.rank)
     fixed = model.of(other).toDF(f"{other}_id", "vector")
-    return _solve(lookup(ratings, fixed, f"{other}_id", f"{kind}_id"), kind, model.settings)
+    rated = lookup(ratings, fixed, f"{other}_id", f"{kind}_id")
+    upper_triangle = (
+        f"sum(vector[{i}] * vector[{j}])" + f" + {model.settings.reg}D * count(*)" * (i == j)
+        for i in places
+        for j in places[i:]
+    )
+    right_side = (f"sum(vector[{i}] * rating)" for i in places)
+    by_id = rated.groupBy(F.col(f"{kind}_id").alias("id"))
+    return _as_vectors(_solve(by_id, "count(*)", upper_triangle, right_side), kind)
 
 
 def _with_vectors(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -139,66 +148,51 @@ def _with_vectors(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     return pairs
 
 
-@contextmanager
-def _laid_out(train: DataFrame, counts: DataFrame) -> Iterator[dict[str, DataFrame]]:
-    """The ratings partitioned by each kind and ``slice``, so that steps bring vectors to them.
-
-    A crowded id's ratings are dealt into slices. What a lost executor held is read again.
-    """
-    layouts = {}
-    try:
-        for kind in KINDS:
-            by, other = f"{kind}_id", f"{_OTHER_KIND[kind]}_id"
-            crowded = of_kind(counts, kind, n_ratings="n_ratings").where(_n_slices(counts) > 1)
-            rows = lookup(train.select(*PAIR, "rating"), materialize(crowded), by, other, "left")
-            own_slice = F.coalesce(F.pmod(F.xxhash64(other), _n_slices(counts)), F.lit(0))
-            sliced = rows.select(*PAIR, "rating", own_slice.alias("slice"))
-            layouts[kind] = sliced.repartition(by, "slice").persist()
-        yield layouts
-    finally:
-        for layout in layouts.values():
-            layout.unpersist()
-
-
-def _n_slices(rows: DataFrame) -> Column:
-    return F.ceil(F.col("n_ratings") / tile_rows(rows.sparkSession) ** 2)
-
-
 def _alternate(
-    ratings: Mapping[str, DataFrame], counts: DataFrame, settings: AlsSettings
+    sides: Mapping[str, RatingBlocks], settings: AlsSettings, stops: Collection[int]
 ) -> Iterator[FactorModel]:
-    """The model after each iteration, which can be read until the next is asked for."""
-
-    def refit(kind: str, fixed: DataFrame) -> DataFrame:
-        other = _OTHER_KIND[kind]
-        slices = F.explode(F.sequence(F.lit(0), _n_slices(fixed) - 1))
-        vectors = fixed.select("id", slices, "features").toDF(f"{other}_id", "slice", "vector")
-        return _solve(ratings[other].join(vectors, [f"{other}_id", "slice"]), kind, settings)
-
+    """The model after each number of iterations in ``stops``, readable until the next is due."""
     # The first component starts out carrying the general level of the ratings.
     noise = (uniform_draw(settings.seed, F.lit(i), "id") - 0.5 for i in range(1, settings.rank))
-    users = counts.where("kind = 'user'").withColumn("features", F.array(F.lit(1.0), *noise))
-    for done in range(1, settings.iterations + 1):
-        if done == 1:
-            movies = materialize(refit("movie", users))
-            users = materialize(refit("user", movies))
-        else:
-            movies = supersede(movies, refit("movie", users))
-            users = supersede(users, refit("user", movies))
-        yield FactorModel(users.union(movies), replace(settings, iterations=done))
-
-
-def _solve(rated: DataFrame, kind: str, settings: AlsSettings) -> DataFrame:
-    """The vectors of one ``kind`` from ratings that carry the ``vector`` of their other end."""
-    places = range(settings.rank)
-    upper_triangle = (
-        f"sum(vector[{i}] * vector[{j}])" + f" + {settings.reg}D * count(*)" * (i == j)
-        for i in places
-        for j in places[i:]
-    )
-    right_side = (f"sum(vector[{i}] * rating)" for i in places)
-    equations = rated.groupBy(F.col(f"{kind}_id").alias("id")).agg(
-        F.count("*").alias("n_ratings"),
+    raters = sides["movie"].ratings.selectExpr("block", "other_id AS id").distinct()
+    sent, stored = raters.withColumn("features", F.array(F.lit(1.0), *noise)), {}
+    for done in range(1, max(stops) + 1):
+        vectors = []
+        for kind in reversed(KINDS):
+            side = sides[kind]
+            fits = _fit_blocks(side, sent, settings.reg)
+            cuts_lineage = kind == "user" and done % _ITERATIONS_PER_PLAN == 0
+            if side.has_slices or cuts_lineage or done in stops:
+                fits = supersede(stored[kind], fits) if kind in stored else materialize(fits)
+                stored[kind] = fits
+            solved, routed = _unite_slices(fits, settings.rank) if side.has_slices else (fits, fits)
+            sent = routed.selectExpr("explode(readers) AS block", "id", "features")
+            if done in stops:
+                vectors.append(_as_vectors(solved, kind))
+        if vectors:
+            yield FactorModel(DataFrame.union(*vectors), replace(settings, iterations=done))
+
+
+def _fit_blocks(side: RatingBlocks, fixed: DataFrame, reg: float) -> DataFrame:
+    return side.meet(fixed, lambda ratings, vectors: fit_block(ratings, vectors, reg), _BLOCK_FITS)
+
+
+def _unite_slices(fits: DataFrame, rank: int) -> tuple[DataFrame, DataFrame]:
+    """Add up and solve the sliced ids' equations: every id once, and once per list of readers."""
+    whole, slices = fits.where("features IS NOT NULL"), fits.where("features IS NULL")
+    upper_triangle = (f"sum(upper_triangle[{i}])" for i in range(rank * (rank + 1) // 2))
+    right_side = (f"sum(right_side[{i}])" for i in range(rank))
+    united = materialize(_solve(slices.groupBy("id"), "sum(n_ratings)", upper_triangle, right_side))
+    routed = lookup(slices.select("id", "readers"), united, "id", "readers")
+    return tuple(whole.select(part.columns).union(part) for part in (united, routed))
+
+
+def _solve(
+    by_id: GroupedData, count: str, upper_triangle: Iterable[str], right_side: Iterable[str]
+) -> DataFrame:
+    """``id, n_ratings, features`` from the SQL aggregates that form each id's normal equations."""
+    equations = by_id.agg(
+        F.expr(f"{count} AS n_ratings"),
         F.expr(f"array({', '.join(upper_triangle)}) AS upper_triangle"),
         F.expr(f"array({', '.join(right_side)}) AS right_side"),
     )
@@ -208,4 +202,8 @@ def _solve(rated: DataFrame, kind: str, settings: AlsSettings) -> DataFrame:
         return solve_symmetric(upper_triangles, right_sides)
 
     features = solve("upper_triangle", "right_side").alias("features")
-    return equations.select(F.lit(kind).alias("kind"), "id", "n_ratings", features)
+    return equations.select("id", "n_ratings", features)
+
+
+def _as_vectors(solved: DataFrame, kind: str) -> DataFrame:
+    return solved.select(F.lit(kind).alias("kind"), "id", "n_ratings", "features")

@@ -1,15 +1,18 @@
 """The factor model: its defining equations, its stored form and its held-out accuracy."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corate.evaluation.predictors import warm_truth
+from corate.functions import kernels
 from corate.jobs.models import load_model
 from corate.operators import als
 from corate.operators.baselines import mean_of
 from corate.operators.cleaning import latest_ratings
 from corate.operators.metrics import rmse
+from corate.operators.rating_blocks import rating_blocks
 from corate.plans.tiling import TILE_ROWS_SETTING
 from corate.queries import factors
 from corate.queries.inputs import clean_ratings, listed_holdout
@@ -49,6 +52,48 @@ def test_vectors_depend_on_neither_partitions_nor_slices_nor_longer_runs(spark,
     assert_same_rows(sliced.vectors.select(components), whole.vectors.select(components))
 
 
+@pytest.mark.parametrize("cells", [1, 40, kernels.EQUATION_CELLS])
+def test_a_block_solves_whole_ids_and_hands_on_the_equations_of_sliced_ones(monkeypatch, cells):
+    monkeypatch.setattr(kernels, "EQUATION_CELLS", cells)
+    random = np.random.default_rng(1)
+    ids, others = random.integers(-5, 6, 90), random.integers(0, 20, 90)
+    stars, vectors = random.integers(1, 11, 90) / 2, random.normal(size=(20, 3))
+    ratings = {"id": ids, "is_sliced": ids % 4 == 1, "other_id": others, "rating": stars}
+    ratings["other_block"] = (others % 7).astype(np.int32)
+    arrived = random.permutation(40) % 20
+    fixed = pa.table({"id": arrived, "features": vectors[arrived].tolist()})
+
+    fits = kernels.fit_block(pa.table(ratings), fixed, 0.1).to_pylist()
+    assert [fit["id"] for fit in fits] == sorted(set(ids))
+    for fit in fits:
+        own = ids == fit["id"]
+        x = vectors[others[own]]
+        left, right = x.T @ x + 0.1 * own.sum() * np.eye(3), x.T @ stars[own]
+        assert (fit["n_ratings"], fit["readers"]) == (own.sum(), sorted(set(others[own] % 7)))
+        if fit["id"] % 4 == 1:
+            assert fit["features"] is None and fit["right_side"] == pytest.approx(right)
+            assert fit["upper_triangle"] == pytest.approx(left[np.triu_indices(3)])
+        else:
+            assert fit["features"] == pytest.approx(np.linalg.solve(left, right))
+
+
+def test_a_blockbuster_is_spread_over_blocks_and_a_step_shuffles_only_vectors(spark, small_tiles):
+    train = spark.range(6000).selectExpr(
+        "id div 3 AS user_id", "if(id % 3 = 0, -1, id % 1000) AS movie_id", "3D AS rating"
+    )
+    with rating_blocks(train, rank=5) as sides:
+        movies = sides["movie"]
+        sizes = [row["count"] for row in movies.ratings.groupBy("block").count().collect()]
+        assert movies.has_slices and not sides["user"].has_slices
+        assert sum(sizes) == 6000 and max(sizes) < 300
+
+        vectors = spark.range(9).selectExpr("int(id) AS block")
+        step = movies.meet(vectors, lambda _, arrived: arrived, "block int")
+        cogroup = step._jdf.queryExecution().executedPlan().initialPlan()
+        assert "Exchange" not in cogroup.left().toString().partition("InMemoryTableScan")[0]
+        assert cogroup.right().toString().count("Exchange") == 1
+
+
 def test_the_fit_beats_the_user_mean(spark, medium_dir):
     holdout = listed_holdout(spark, medium_dir)
     model, warm = als.fit_als(holdout.train), warm_truth(holdout)
