@@ -24,7 +24,7 @@ from corate.operators.pearson import centre_sets, weigh_sums
 from corate.plans.parallel import materialize_all
 from corate.plans.ranking import with_group_position
 from corate.plans.scratch import materialize
-from corate.plans.tiling import measure_join, tiled_join
+from corate.plans.tiling import Load, tiled_join
 
 # Only such a cohort has a weight with any other.
 HAS_TWO_HUBS = "size(array_compact(cohort.ratings)) > 1"
@@ -35,9 +35,9 @@ filter(zip_with(cohort_a.ratings, cohort_b.ratings, (a, b) -> named_struct('a',
 """
 
 
-def dominant_hubs(sets: DataFrame) -> list[int]:
-    """The members that each bring more pairs together than all lighter ones do."""
-    return pick_hubs(measure_join(sets, sets, "member"), share=1.0)
+def dominant_hubs(load: Load) -> list[int]:
+    """The members that each cause more of a ``meeting_load`` than all lighter ones do."""
+    return pick_hubs(load, share=1.0)
 
 
 def split_by_hubs(

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from corate.functions.numeric import jaccard
 from corate.operators.cleaning import PAIR
 from corate.operators.cohorts import HAS_TWO_HUBS, dominant_hubs, split_by_hubs, weigh_cohorts
-from corate.operators.overlap import as_sets, intersect_lists, set_sizes, with_sides
+from corate.operators.overlap import as_sets, intersect_lists, meeting_load, set_sizes, with_sides
 from corate.operators.pearson import neighbour_lists, pearson_weights, pearson_weights_of
 from corate.operators.profiles import other_id
 from corate.plans.lookup import lookup
 from corate.plans.parallel import in_parallel, materialize_all
 from corate.plans.ranking import top_k, with_group_position
 from corate.plans.scratch import materialize
-from corate.plans.tiling import tiled_join
+from corate.plans.tiling import Load, tiled_join
 
 NEIGHBOURS = 20
 
@@ -29,11 +29,11 @@ NEIGHBOURS = 20
 _FEW_REQUESTS = 0.02
 
 
-def needed_weights(train: DataFrame, requests: DataFrame, by: str) -> DataFrame:
+def needed_weights(train: DataFrame, requests: DataFrame, by: str, load: Load) -> DataFrame:
     """``pearson_weights`` that cover the requests; if these are few, no more than that."""
     n_requests, n_ratings = in_parallel(train.sparkSession, requests.count, train.count)
     are_few = n_requests < _FEW_REQUESTS * n_ratings
-    return pearson_weights(train, by, anchors=requests if are_few else None)
+    return pearson_weights(train, by, anchors=requests if are_few else None, load=load)
 
 
 def user_neighbours(train: DataFrame, requests: DataFrame, k: int | None = None) -> DataFrame:
@@ -65,11 +65,12 @@ def overlapping_neighbours(train: DataFrame, requests: DataFrame, threshold: flo
     Movies of equal weight and score may come as one row, as the raters in ``user_neighbours`` do.
     """
     sets, is_close = as_sets(train, "movie_id"), F.col("jaccard") >= threshold
-    hubs = dominant_hubs(sets)
+    load = meeting_load(sets)
+    hubs = dominant_hubs(load)
     if len(hubs) > 1:
         found = _by_cohort(train, requests, "movie_id", hubs, None, jaccard="jaccard")
         return found.where(is_close)
-    weights = with_sides(needed_weights(train, requests, "movie_id"), set_sizes(sets))
+    weights = with_sides(needed_weights(train, requests, "movie_id", load), set_sizes(sets))
     lists = materialize(lists_with_jaccard(weights).where(is_close))
     return rated_neighbours(train, requests, lists, "movie_id")
 
@@ -119,10 +120,11 @@ def _neighbours(
     train: DataFrame, requests: DataFrame, by: str, k: int | None, **extras: str
 ) -> DataFrame:
     """Weigh pair by pair, unless several hubs would make that all pairs."""
-    hubs = dominant_hubs(as_sets(train, by))
+    load = meeting_load(as_sets(train, by))
+    hubs = dominant_hubs(load)
     if len(hubs) > 1:
         return _by_cohort(train, requests, by, hubs, k, **extras)
-    lists = neighbour_lists(needed_weights(train, requests, by), by, **extras)
+    lists = neighbour_lists(needed_weights(train, requests, by, load), by, **extras)
     return rated_neighbours(train, requests, materialize(lists), by)
 
 

@@ -82,11 +82,18 @@ def intersect_lists(
     return steps.join(probed, [probe_key, entry])
 
 
-def co_ratings(sets: DataFrame, min_common: int = 1, anchors: DataFrame | None = None) -> DataFrame:
+def meeting_load(sets: DataFrame) -> Load:
+    """What it takes for all sets to meet in their members."""
+    return measure_join(sets, sets, "member")
+
+
+def co_ratings(
+    sets: DataFrame, min_common: int = 1, anchors: DataFrame | None = None, load: Load | None = None
+) -> DataFrame:
     """``id_a, id_b, n_common`` and five rating sums for all pairs sharing ``min_common`` members.
 
     ``sets`` has a ``rating`` column. With ``anchors``, a table of ``id``, only pairs that involve
-    one of them are computed.
+    one of them are computed. Without them, a known ``meeting_load`` saves a scan.
 
     Pairs are found by meeting in a member, and a blockbuster makes nearly all users meet. When
     two common members are required, each set therefore stays out of the meeting in its most
@@ -94,7 +101,8 @@ def co_ratings(sets: DataFrame, min_common: int = 1, anchors: DataFrame | None =
     member that it can have missed is added from the hub ratings that both sides carry.
     """
     rows = _mark_anchors(sets.select("id", "member", "rating"), anchors)
-    load = measure_join(rows.where("is_anchor"), rows, "member")
+    if load is None or anchors is not None:
+        load = measure_join(rows.where("is_anchor"), rows, "member")
     hubs = pick_hubs(load) if min_common > 1 else []
     if hubs:
         rows = _leave_top_hub(rows, hubs)

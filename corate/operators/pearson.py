@@ -12,6 +12,7 @@ from corate.functions.numeric import pearson
 from corate.operators.overlap import as_sets, both_ways, co_ratings, co_ratings_of, with_sides
 from corate.plans.lookup import lookup
 from corate.plans.scratch import materialize
+from corate.plans.tiling import Load
 
 SUMS = ("sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
 
@@ -19,19 +20,24 @@ SUMS = ("sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
 _FAR_RATING = 1000.0
 
 
-def pearson_weights(ratings: DataFrame, by: str, anchors: DataFrame | None = None) -> DataFrame:
+def pearson_weights(
+    ratings: DataFrame, by: str, anchors: DataFrame | None = None, load: Load | None = None
+) -> DataFrame:
     """``id_a, id_b, n_common, mean_a, mean_b, weight`` for the users or movies named by ``by``.
 
     Both means cover the shared ratings only. Pairs that share fewer than two ratings weigh 0 and
     are left out. ``anchors``, any table with the column ``by``, limits the result to their pairs.
+    ``load`` is the ``meeting_load`` of the ratings, if the caller has measured it.
     """
     ids = None if anchors is None else anchors.select(F.col(by).alias("id"))
-    return weigh_sets(as_sets(ratings, by, "rating"), ids)
+    return weigh_sets(as_sets(ratings, by, "rating"), ids, load)
 
 
-def weigh_sets(sets: DataFrame, anchors: DataFrame | None = None) -> DataFrame:
+def weigh_sets(
+    sets: DataFrame, anchors: DataFrame | None = None, load: Load | None = None
+) -> DataFrame:
     """``pearson_weights`` for ratings in the form ``id, member, rating``."""
-    return _weigh_centred(sets, partial(co_ratings, min_common=2, anchors=anchors))
+    return _weigh_centred(sets, partial(co_ratings, min_common=2, anchors=anchors, load=load))
 
 
 def pearson_weights_of(pairs: DataFrame, ratings: DataFrame, by: str) -> DataFrame:

@@ -14,7 +14,7 @@ from corate.operators.cleaning import PAIR, distinct_pairs
 from corate.operators.cohorts import dominant_hubs
 from corate.operators.metrics import error_histogram, squared_error
 from corate.operators.neighbours import NEIGHBOURS, rated_neighbours, top_k_neighbours
-from corate.operators.overlap import as_sets
+from corate.operators.overlap import as_sets, meeting_load
 from corate.operators.pearson import neighbour_lists, pearson_weights
 from corate.operators.predictors import predict_from_movies, predict_item_cf
 from corate.operators.profiles import by_kind, rating_means
@@ -56,8 +56,9 @@ def start_request_scoring(
     if not store.has(TRAINING):
         with store.transaction():
             _freeze(store, train)
-            if len(dominant_hubs(as_sets(store.read(TRAINING), "movie_id"))) < 2:
-                weights = pearson_weights(store.read(TRAINING), "movie_id")
+            load = meeting_load(as_sets(store.read(TRAINING), "movie_id"))
+            if len(dominant_hubs(load)) < 2:
+                weights = pearson_weights(store.read(TRAINING), "movie_id", load=load)
                 store.replace(NEIGHBOUR_LISTS, neighbour_lists(weights, "movie_id"))
 
     def answer(batch: DataFrame) -> DataFrame:
