@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from corate.llm.arrays import as_bytes, as_lists, offsets_of, run_starts
 from corate.llm.columns import digest, one_of_each, utf8
+from corate.llm.repeat_extension import extend_repeats
 from corate.llm.segments import cut_segments
 from corate.llm.suffix_array import Repeat, SuffixArray, build_suffix_array, maximal_repeats
 from corate.llm.tasks import map_groups, sizes_of, slice_bounds, with_results
@@ -80,17 +81,27 @@ def remove_repeats(
     return done.select(row.alias("row")).select("row.*")
 
 
+@stores_result
 def repeat_groups(
     docs: DataFrame, min_bytes: int = MIN_BYTES, shard_segments: int = SHARD_SEGMENTS
 ) -> DataFrame:
     """``repeat_id, length, doc_id, start``: every occurrence of the repeats behind a removal.
 
-    ``repeat_id`` is the SHA-256 of the repeated bytes. A repeat is maximal within its shard, so a
-    passage that spans several segments comes as a chain of overlapping repeats.
+    ``repeat_id`` is the SHA-256 of the repeated bytes. Each repeat is maximal in the corpus: no
+    byte extends all its occurrences. Together they cover just what ``remove_repeats`` cuts. A long
+    repeat is left out if more frequent ones hold each of its segments, and in text that repeats
+    itself within ``min_bytes``, overlapping occurrences may be missing. Repeated rows are each
+    listed; null and short texts have no rows, and other columns are ignored.
     """
     search = _first_search(min_bytes, shard_segments, _all_occurrences)
-    rows = _with_hits(docs.select("doc_id", "text"), search).select("row.doc_id", F.inline("hits"))
-    return rows.select("repeat_id", "length", "doc_id", "start")
+    rows = docs.select("doc_id", digest(utf8("text")).alias("digest"), utf8("text").alias("data"))
+    texts = rows.where(F.length("data") >= min_bytes).drop("doc_id")
+    found = _find_hits(texts.withColumns({"salt": F.lit(0), "copies": F.lit(1)}), search)
+    repeating = materialize(one_of_each(texts, "digest").join(found.select("digest"), "digest"))
+    whole = extend_repeats(found.select("digest", F.inline("hits")), repeating, min_bytes)
+    listed = lookup(rows.drop("data"), whole, "digest", "doc_id")
+    occurrences = listed.select("doc_id", F.inline("repeats"))
+    return occurrences.select("repeat_id", "length", "doc_id", "start")
 
 
 def _first_search(min_bytes: int, shard_segments: int, report: _Report) -> _Search:

@@ -72,23 +72,53 @@ def test_split_characters_leave_the_text_but_not_the_bytes_and_spared_runs_stay(
     assert_same_rows(cut.select("text", "kept"), expected)
 
 
-def test_groups_list_all_occurrences(spark):
-    quote = prose(40, 1, "abcdef")
-    texts = {n: f"{prose(20, n + 9)}{n}{quote[: 300 - 30 * n]}{n}".encode() for n in range(6)}
-    docs = spark.createDataFrame([(n, text.decode()) for n, text in texts.items()], DOCS)
-    groups = defaultdict(list)
-    for name, length, doc_id, start in tuples(repeat_groups(docs, 50)):
-        groups[name, texts[doc_id][start : start + length]].append((doc_id, start))
-    assert max(map(len, groups.values())) == 6
-    for (name, content), places in groups.items():
-        assert name == hashlib.sha256(content).hexdigest()
-        expected = [(n, text.find(content)) for n, text in texts.items() if content in text]
-        assert sorted(places) == expected
+def checked_groups(docs, rows, size, **options):
+    """The places of each repeated string, once seen to be maximal and to cover what is cut."""
+    texts, groups = {n: (text or "").encode() for n, text in rows}, defaultdict(list)
+    covered = {n: bytearray(len(text)) for n, text in texts.items()}
+    for name, length, n, start in tuples(repeat_groups(docs, size, **options)):
+        content = texts[n][start : start + length]
+        assert len(content) == length >= size and name == hashlib.sha256(content).hexdigest()
+        groups[content].append((n, start))
+        covered[n][start : start + length] = b"x" * length
+    for content, places in groups.items():
+        lefts = {texts[n][:start][-1:] for n, start in places}
+        rights = {texts[n][start + len(content) :][:1] for n, start in places}
+        assert len(places) > 1 and all(len(side) > 1 or b"" in side for side in (lefts, rights))
+    for n, spans, _ in brute_force(rows, size):
+        assert [run.span() for run in re.finditer(b"x+", covered[n])] == spans
+    return {content: Counter(places) for content, places in groups.items()}
+
+
+def test_groups_are_maximal_and_list_all_occurrences(spark, many_partitions):
+    quote = prose(60, 1, "abcdef")
+    rows = [(n, f"{prose(20, n + 9)}{n}{quote[: 300 - 30 * n]}{n}") for n in range(6)]
+    groups = checked_groups(spark.createDataFrame(rows, DOCS), rows, 50)
+    assert sorted(map(len, groups.values())) == [2, 3, 4, 5, 6]
+    for content, places in groups.items():
+        found = ((n, text.encode().find(content)) for n, text in rows)
+        assert places == Counter(place for place in found if place[1] >= 0)
+
+
+def test_a_long_passage_is_one_group_also_around_a_part_quoted_elsewhere(spark):
+    passage, copied = prose(400, 1, "abcdef"), prose(200, 2)
+    rows = [(1, f"<{passage}>"), (2, f"[[{passage}]]"), (3, f"({passage[200:1500]})")]
+    rows += [(4, f"-{passage[1400:]}-"), (5, copied), (5, copied), (None, copied)]
+    rows += [(6, None), (7, ""), (8, "again, " * 30)]
+    docs = with_clashes(spark.createDataFrame(rows, DOCS), "start", "repeats", "copies")
+    groups = checked_groups(docs, rows, 50)
+    assert {content: places for content, places in groups.items() if b"," not in content} == {
+        passage.encode(): {(1, 1): 1, (2, 2): 1},
+        passage[200:1500].encode(): {(1, 201): 1, (2, 202): 1, (3, 1): 1},
+        passage[1400:].encode(): {(1, 1401): 1, (2, 1402): 1, (4, 1): 1},
+        passage[1400:1500].encode(): {(1, 1401): 1, (2, 1402): 1, (3, 1201): 1, (4, 1): 1},
+        copied.encode(): {(5, 0): 2, (None, 0): 1},
+    }
 
 
 def test_an_empty_table_and_a_senseless_length(spark):
     docs = spark.createDataFrame([], DOCS)
-    assert remove_repeats(docs).count() == 0
+    assert remove_repeats(docs).count() == repeat_groups(docs).count() == 0
     with pytest.raises(ValueError):
         remove_repeats(docs, 0)
 
