@@ -168,6 +168,20 @@ def threshold_profile(sets: DataFrame, percents: Sequence[int]) -> DataFrame:
     )
 
 
+def may_draw_closer(rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The ``id``, once or more, of each set whose score with another may have risen far enough.
+
+    ``rows`` has ``id, member, is_new`` for all sets of the members that joined one, and the set's
+    size ``n``. Two such sets share a member that is new to one of them, and neither is over
+    ``1 / threshold`` times the other. Overlapping size classes tell that without forming pairs.
+    """
+    size_class = F.floor(F.log(1.01 / threshold, "n")) if threshold > 0 else F.lit(0)
+    classed = rows.withColumn("size_class", F.explode(F.array(size_class, size_class + 1)))
+    meeting = ["member", "size_class"]
+    met = classed.groupBy(meeting).agg(F.expr("count(*) > 1 AND any(is_new) AS has_met"))
+    return classed.join(materialize(met.where("has_met")), meeting, "left_semi").select("id")
+
+
 def _score(overlaps: DataFrame) -> DataFrame:
     score = jaccard(F.col("n_common"), F.col("n_a"), F.col("n_b"))
     return overlaps.select(*IDS, "n_a", "n_b", "n_common", score.alias("jaccard"))

@@ -43,16 +43,16 @@ def start_similar_movies(
     if store.notes.get("search", settings) != settings:
         raise ValueError(f"The store was built with other settings: {store.notes['search']}.")
 
-    def search(sets: DataFrame) -> DataFrame:
+    def search(sets: DataFrame, least: float) -> DataFrame:
         signatures = rows_for(store.read(SIGNATURES, near=sets), sets, SIGNATURES.key)
-        return lsh_similar_sets(sets, threshold, lsh, signatures=signatures)
+        return lsh_similar_sets(sets, least, lsh, signatures=signatures)
 
     if not store.has(SIGNATURES):
         with store.transaction():
             refresh.build_audiences(store, history)
             audiences = as_sets(store.read(refresh.AUDIENCES), "movie_id")
             store.replace(SIGNATURES, minhash_signatures(audiences, lsh))
-            refresh.build_similar(store, search)
+            refresh.build_similar(store, search, threshold)
             store.notes["search"] = settings
 
     def apply_batch(events: DataFrame) -> None:
@@ -60,7 +60,7 @@ def start_similar_movies(
         new_raters = as_sets(added, "movie_id")
         stored = rows_for(store.read(SIGNATURES, near=new_raters), new_raters, SIGNATURES.key)
         store.upsert(SIGNATURES, merge_signatures(stored, minhash_signatures(new_raters, lsh)))
-        refresh.update_similar(store, added, search)
+        refresh.update_similar(store, added, search, threshold)
 
     return start_stream(feed, store, apply_batch, interval)
 
