@@ -9,17 +9,22 @@ from corate.llm.bpe import decode_ids, encode_texts
 from corate.llm.html_text import extract_main_text, fit_block_labeller
 from corate.llm.language import fit_language_model, identify_languages
 from corate.llm.mixing import MixSettings, mix_sources, with_copy_counts
+from corate.llm.packing import pack_documents
+from corate.llm.prefix_trie import PrefixTrie, build_prefix_trie
 from corate.llm.quality_rules import apply_quality_rules, order_rules
 from corate.llm.quality_votes import fit_quality_model, score_quality
 from corate.llm.repeats import remove_repeats, repeat_groups
 from corate.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_groups
+from corate.llm.structure_repair import repair_conversations
 from corate.llm.token_files import read_token_files, write_token_files
 from corate.llm.top_scores import top_inner_products
 
 __all__ = [
     "MixSettings",
+    "PrefixTrie",
     "SimHash",
     "apply_quality_rules",
+    "build_prefix_trie",
     "decode_ids",
     "drop_near_duplicates",
     "encode_texts",
@@ -31,8 +36,10 @@ __all__ = [
     "mix_sources",
     "near_duplicate_groups",
     "order_rules",
+    "pack_documents",
     "read_token_files",
     "remove_repeats",
+    "repair_conversations",
     "repeat_groups",
     "score_quality",
     "top_inner_products",

@@ -87,6 +87,11 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def run_borders(values: np.ndarray) -> np.ndarray:
+    """Where the runs of equal values begin, and where the last one ends."""
+    return np.append(np.flatnonzero(run_starts(values)), len(values))
+
+
 def count_terms(owners: np.ndarray, terms: np.ndarray, n_rows: int, n_terms: int) -> np.ndarray:
     """The matrix of how often each row holds each term."""
     cells = owners * n_terms + terms.astype(np.int64)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from corate.plans.ranking import top_k
 
 WORD = r"[^\x20\x09-\x0D]+"
-
-_DIGEST_BYTES = 16
+WHITE_SPACE = " \t\n\v\f\r"
+DIGEST_BYTES = 16
 
 
 def utf8(name: str) -> Column:
@@ -24,7 +24,7 @@ def word_count(name: str) -> Column:
 
 def digest(data: Column | str) -> Column:
     """The first half of the SHA-256, which stands for the bytes in joins."""
-    return F.substring(F.unhex(F.sha2(data, 256)), 1, _DIGEST_BYTES)
+    return F.substring(F.unhex(F.sha2(data, 256)), 1, DIGEST_BYTES)
 
 
 def one_of_each(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:

@@ -3,22 +3,28 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corate.llm.arrays import as_lists, list_parts
 from corate.llm.bpe import encode_texts
 from corate.llm.html_text import extract_main_text, fit_block_labeller
 from corate.llm.language import fit_language_model, identify_languages
 from corate.llm.mixing import with_copy_counts
+from corate.llm.packing import pack_documents
 from corate.llm.quality_rules import BASE_MEASURES, apply_quality_rules, order_rules
 from corate.llm.quality_votes import fit_quality_model, score_quality
+from corate.llm.range_coder import checksum
 from corate.llm.repeats import remove_repeats
 from corate.llm.simhash import near_duplicate_groups
+from corate.llm.tasks import with_results
 from corate.llm.token_files import read_token_files, write_token_files
 from corate.llm.top_scores import top_inner_products
 from corate.plans.scratch import scratch_path
 
 END_ID = 1
+PACKED_END_ID = 2
 QUERY_ID_STEP = 50
 QUALITY_THRESHOLD = 0.3
 
@@ -108,6 +114,23 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *BASE_MEASURES, "kept")
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the corpus into sequences, and give each piece's place and the checksum of its ids."""
+    sequences = pack_documents(read_corpus_table(spark, data_dir), PACKED_END_ID)
+    summed = with_results(sequences, "ids_crc32 array<bigint>", _piece_checksums, "ids", "pieces")
+    pieces = summed.select("sequence_id", F.inline(F.arrays_zip("pieces", "ids_crc32")))
+    columns = "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    return pieces.select("*", "pieces.*").select(*columns)
+
+
+def _piece_checksums(sequences: pa.Array, pieces: pa.Array) -> list[pa.Array]:
+    (ids, offsets), listed = list_parts(sequences), pieces.flatten()
+    starts = offsets[pieces.value_parent_indices()] + listed.field("offset").to_numpy()
+    spans = zip(starts.tolist(), listed.field("length").to_pylist())
+    sums = pa.array([checksum(ids[start : start + length]) for start, length in spans])
+    return [as_lists(sums, pieces.offsets.to_numpy() - pieces.offsets[0].as_py())]
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of the id as text leaves this remainder; a null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
