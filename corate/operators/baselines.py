@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from corate.functions.numeric import STARS, Bounds, clamp
 from corate.operators.cleaning import PAIR
-from corate.operators.profiles import KINDS, of_kind, other_id, rating_means
+from corate.operators.profiles import KINDS, of_kind, other_id, rating_means, with_both_ends
+from corate.plans.lookup import lookup
 from corate.plans.scratch import materialize
 
 
@@ -16,10 +17,10 @@ def with_means(requests: DataFrame, means: DataFrame) -> DataFrame:
 
     The counts are 0 for an unknown user or movie. The expressions below read these columns.
     """
-    for kind in KINDS:
-        history = of_kind(means, kind, **{f"n_{kind}": "n", f"total_{kind}": "total"})
-        requests = requests.join(history, f"{kind}_id", "left")
-    return requests.fillna(0, [f"n_{kind}" for kind in KINDS])
+    histories = (
+        of_kind(means, kind, **{f"n_{kind}": "n", f"total_{kind}": "total"}) for kind in KINDS
+    )
+    return with_both_ends(requests, *histories).fillna(0, [f"n_{kind}" for kind in KINDS])
 
 
 def mean_of(kind: str) -> Column:
@@ -53,8 +54,8 @@ def split_cold_items(requests: DataFrame, train: DataFrame) -> tuple[DataFrame,
     """The requests whose movie occurs in training, and those whose movie does not."""
     movies = materialize(train.select("movie_id").distinct())
     return (
-        requests.join(movies, "movie_id", "left_semi").select(requests.columns),
-        requests.join(movies, "movie_id", "left_anti").select(requests.columns),
+        lookup(requests, movies, "movie_id", "user_id", "left_semi").select(requests.columns),
+        lookup(requests, movies, "movie_id", "user_id", "left_anti").select(requests.columns),
     )
 
 
@@ -95,7 +96,8 @@ def predict_from_offsets(
     def refit(by: str, other_offsets: DataFrame | None) -> DataFrame:
         rows, residual = train, F.col("rating") - mean
         if other_offsets is not None:
-            rows, residual = train.join(other_offsets, other_id(by)), residual - F.col("offset")
+            rows = lookup(train, other_offsets, other_id(by), by)
+            residual -= F.col("offset")
         offset = F.sum(residual) / (F.count("*") + damping)
         return materialize(rows.groupBy(by).agg(offset.alias("offset")))
 
@@ -104,10 +106,7 @@ def predict_from_offsets(
         movies = refit("movie_id", users)
         users = refit("user_id", movies)
 
-    rows = (
-        requests.join(users.withColumnRenamed("offset", "user_offset"), "user_id", "left")
-        .join(movies.withColumnRenamed("offset", "movie_offset"), "movie_id", "left")
-        .fillna(0.0, ["user_offset", "movie_offset"])
-    )
+    offsets = users.toDF("user_id", "user_offset"), movies.toDF("movie_id", "movie_offset")
+    rows = with_both_ends(requests, *offsets).fillna(0.0, ["user_offset", "movie_offset"])
     prediction = clamp(mean + F.col("user_offset") + F.col("movie_offset"), bounds)
     return rows.select(*PAIR, prediction.alias("prediction"), F.lit("offsets").alias("source"))

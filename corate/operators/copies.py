@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.numeric import pairs_among
 from corate.operators.overlap import in_id_order, with_sides
+from corate.plans.lookup import lookup
 from corate.plans.ranking import top_k
 from corate.plans.scratch import materialize
 from corate.plans.tiling import tile_rows, tiled_join
@@ -42,7 +43,8 @@ def copy_groups(summaries: DataFrame, sets: DataFrame) -> DataFrame:
         copies = groups.where(F.col("id") != F.col("group_id")).select("id", "group_id")
         led = sets.join(leaders(groups).where(F.col("group_size") > 1), "id", "left_semi")
         held = led.selectExpr("id AS group_id", "member")
-        unmatched = sets.join(copies, "id").join(held, ["group_id", "member"], "left_anti")
+        copied = lookup(sets, copies, "id", "member")
+        unmatched = lookup(copied, held, ["group_id", "member"], "id", "left_anti")
         strays = materialize(unmatched.selectExpr("id", "array(group_id) AS refusal").distinct())
         if strays.isEmpty():
             return groups.drop("fingerprint")
@@ -120,4 +122,5 @@ def _by_fingerprint(summaries: DataFrame) -> DataFrame:
         "group_id": F.coalesce("group_id", "id"),
         "group_size": F.coalesce("group_size", F.lit(1)),
     }
-    return materialize(summaries.join(materialize(groups), _SAME_SET, "left").withColumns(alone))
+    grouped = lookup(summaries, materialize(groups), _SAME_SET, "id", "left")
+    return materialize(grouped.withColumns(alone))

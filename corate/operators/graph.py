@@ -9,6 +9,7 @@ from corate.operators.copies import copy_groups, summarise_sets
 from corate.operators.jaccard import THRESHOLD, similar_leaders
 from corate.operators.overlap import IDS, both_ways, in_id_order, with_sides
 from corate.operators.profiles import KINDS, degrees, of_kind
+from corate.plans.lookup import lookup
 from corate.plans.scratch import materialize, stores_result, supersede
 
 # Keeping one order for several passes lets a hub hand its label on to all its neighbours.
@@ -31,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        joined = earlier.join(labels.toDF("label", "final"), "label", "left")
+        joined = lookup(earlier, labels.toDF("label", "final"), "label", "id", "left")
         labels = supersede(labels, joined.select("id", F.coalesce("final", "label").alias("label")))
     return labels
 
@@ -44,7 +45,7 @@ def similar_groups(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     families = members.groupBy("label").agg(
         F.min("id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return members.join(materialize(families), "label").drop("label")
+    return lookup(members, materialize(families), "label", "id").drop("label")
 
 
 def rating_components(pairs: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ from corate.operators.overlap import (
     unrated,
     with_sides,
 )
+from corate.plans.lookup import lookup
 from corate.plans.parallel import in_parallel
 from corate.plans.ranking import top_k, with_group_position
 from corate.plans.reports import report_rows, sum_if
@@ -90,8 +91,8 @@ def prefix_candidates(
         lambda: materialize(rows.groupBy("member").count()),
         lambda: among.agg(F.max("n")).first()[0] or 0,
     )
-    rare_first = ["count", "member"]
-    ranked = with_group_position(rows.join(frequencies, "member"), ["id"], rare_first, largest)
+    counted, rare_first = lookup(rows, frequencies, "member", "id"), ["count", "member"]
+    ranked = with_group_position(counted, ["id"], rare_first, largest)
     n, remaining = F.col("n"), F.col("remaining")
     prefixes = materialize(
         ranked.where(F.col("count") > 1)

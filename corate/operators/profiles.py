@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from corate.functions.dates import utc_month
 from corate.functions.numeric import pairs_among, size_class
 from corate.operators.cleaning import PAIR, has_ids
+from corate.plans.lookup import lookup
 from corate.plans.ranking import with_group_position
 from corate.plans.reports import report_rows, sum_if
 
@@ -38,6 +39,12 @@ def of_kind(table: DataFrame, kind: str, **columns: str) -> DataFrame:
     return table.where(F.col("kind") == kind).select(F.col("id").alias(f"{kind}_id"), *picked)
 
 
+def with_both_ends(pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add the columns of a table of users and of one of movies; null for an id that they lack."""
+    rows = lookup(pairs, users, "user_id", "movie_id", "left")
+    return lookup(rows, movies, "movie_id", "user_id", "left", source=pairs)
+
+
 def degrees(pairs: DataFrame) -> DataFrame:
     """``kind, id, n``: the number of rows of every user and movie."""
     return by_kind(pairs).groupBy("kind", "id").agg(F.count("*").alias("n"))

@@ -7,19 +7,26 @@ from pyspark.sql import functions as F
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str, spread: Column | str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | list[str],
+    spread: Column | str,
+    how: str = "inner",
+    source: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` with ``table``, which has one row for each value of the column ``on``.
+    """Join ``rows`` with ``table``, which has one row for each value of the columns ``on``.
 
     A table within the session's broadcast limit is broadcast. Otherwise the rows are salted by
     ``spread``, which should vary within a key, and each entry of the table is repeated for the
-    salts that its key has. That reads ``on`` and ``spread`` twice, but needs no session setting.
+    salts that its key has. That needs no session setting, but reads ``on`` and ``spread`` again:
+    from ``source``, if the rows come from a table that is cheaper to read than they are.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), on, how)
-    salted = rows.withColumn("lookup_salt", salt(rows.sparkSession, spread))
-    entries = salted.select(on, "lookup_salt").distinct().join(table, on)
-    return salted.join(entries, [on, "lookup_salt"], how).drop("lookup_salt")
+    keys = [on] if isinstance(on, str) else on
+    drawn = salt(rows.sparkSession, spread).alias("lookup_salt")
+    entries = (rows if source is None else source).select(*keys, drawn).distinct().join(table, keys)
+    return rows.select("*", drawn).join(entries, [*keys, "lookup_salt"], how).drop("lookup_salt")
 
 
 def salt(spark: SparkSession, spread: Column | str) -> Column:
