@@ -7,15 +7,28 @@ rated the movie. Neighbours of weight 0 change no prediction and are left out.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numeric import jaccard
 from corate.operators.cleaning import PAIR
 from corate.operators.cohorts import HAS_TWO_HUBS, dominant_hubs, split_by_hubs, weigh_cohorts
-from corate.operators.overlap import as_sets, intersect_lists, meeting_load, set_sizes, with_sides
+from corate.operators.overlap import (
+    IDS,
+    as_sets,
+    in_id_order,
+    intersect_lists,
+    meeting_load,
+    pick_hubs,
+    set_sizes,
+    with_sides,
+)
 from corate.operators.pearson import neighbour_lists, pearson_weights, pearson_weights_of
 from corate.operators.profiles import other_id
+from corate.operators.routing import route_requests, sweeping_all_pays
 from corate.plans.lookup import lookup
 from corate.plans.parallel import in_parallel, materialize_all
 from corate.plans.ranking import top_k, with_group_position
@@ -24,17 +37,6 @@ from corate.plans.tiling import Load, tiled_join
 
 NEIGHBOURS = 20
 
-# From this many requests per rating on, they name nearly all of the busy users and movies, and
-# picking those out costs more than it saves.
-_FEW_REQUESTS = 0.02
-
-
-def needed_weights(train: DataFrame, requests: DataFrame, by: str, load: Load) -> DataFrame:
-    """``pearson_weights`` that cover the requests; if these are few, no more than that."""
-    n_requests, n_ratings = in_parallel(train.sparkSession, requests.count, train.count)
-    are_few = n_requests < _FEW_REQUESTS * n_ratings
-    return pearson_weights(train, by, anchors=requests if are_few else None, load=load)
-
 
 def user_neighbours(train: DataFrame, requests: DataFrame, k: int | None = None) -> DataFrame:
     """The movie's raters; ``neighbour_mean`` is their mean over the movies they share.
@@ -42,12 +44,12 @@ def user_neighbours(train: DataFrame, requests: DataFrame, k: int | None = None)
     With ``k``, those who cannot be among the ``k`` nearest may be missing. Without it, raters of
     equal weight and mean may come as one row: no id, their summed weight and their mean rating.
     """
-    return _neighbours(train, requests, "user_id", k, neighbour_mean="mean_b")
+    return _Search(train, "user_id", {"neighbour_mean": "mean_b"}).neighbours(requests, k)
 
 
 def movie_neighbours(train: DataFrame, requests: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The user's movies; those that cannot be among the ``k`` nearest may be missing."""
-    return _neighbours(train, requests, "movie_id", k)
+    return _Search(train, "movie_id", {}).neighbours(requests, k)
 
 
 def similar_neighbours(train: DataFrame, requests: DataFrame, similar: DataFrame) -> DataFrame:
@@ -56,7 +58,8 @@ def similar_neighbours(train: DataFrame, requests: DataFrame, similar: DataFrame
     ``similar`` holds scored pairs over the training raters. Only they are weighed.
     """
     weights = pearson_weights_of(similar.where(F.col("n_common") > 1), train, "movie_id")
-    return rated_neighbours(train, requests, materialize(lists_with_jaccard(weights)), "movie_id")
+    lists = neighbour_lists(_with_jaccard(weights), "movie_id", jaccard="jaccard")
+    return rated_neighbours(train, requests, materialize(lists), "movie_id")
 
 
 def overlapping_neighbours(train: DataFrame, requests: DataFrame, threshold: float) -> DataFrame:
@@ -64,21 +67,8 @@ def overlapping_neighbours(train: DataFrame, requests: DataFrame, threshold: flo
 
     Movies of equal weight and score may come as one row, as the raters in ``user_neighbours`` do.
     """
-    sets, is_close = as_sets(train, "movie_id"), F.col("jaccard") >= threshold
-    load = meeting_load(sets)
-    hubs = dominant_hubs(load)
-    if len(hubs) > 1:
-        found = _by_cohort(train, requests, "movie_id", hubs, None, jaccard="jaccard")
-        return found.where(is_close)
-    weights = with_sides(needed_weights(train, requests, "movie_id", load), set_sizes(sets))
-    lists = materialize(lists_with_jaccard(weights).where(is_close))
-    return rated_neighbours(train, requests, lists, "movie_id")
-
-
-def lists_with_jaccard(weights: DataFrame) -> DataFrame:
-    """Movie ``neighbour_lists`` with a ``jaccard`` column, from weights that have ``n_a, n_b``."""
-    scored = weights.withColumn("jaccard", jaccard(F.col("n_common"), F.col("n_a"), F.col("n_b")))
-    return neighbour_lists(scored, "movie_id", jaccard="jaccard")
+    search = _Search(train, "movie_id", {"jaccard": "jaccard"}, f"jaccard >= {float(threshold)}D")
+    return search.neighbours(requests, None)
 
 
 def top_k_neighbours(neighbours: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -93,10 +83,7 @@ def rated_neighbours(train: DataFrame, requests: DataFrame, lists: DataFrame, by
     huge, for a blockbuster or for a user who rates everything, so each request walks whichever
     is shorter and looks its entries up in the other.
     """
-    other = other_id(by)
-    ratings = train.select(
-        other, F.col(by).alias("neighbour_id"), F.col("rating").alias("neighbour_rating")
-    )
+    other, ratings = other_id(by), _neighbour_ratings(train, by)
     n_weights, n_ratings = materialize_all(
         lists.groupBy(by).agg(F.count("*").alias("n_weights")),
         ratings.groupBy(other).agg(F.count("*").alias("n_ratings")),
@@ -116,33 +103,83 @@ def rated_neighbours(train: DataFrame, requests: DataFrame, lists: DataFrame, by
     return via_weights.unionByName(via_ratings)
 
 
-def _neighbours(
-    train: DataFrame, requests: DataFrame, by: str, k: int | None, **extras: str
-) -> DataFrame:
-    """Weigh pair by pair, unless several hubs would make that all pairs."""
-    load = meeting_load(as_sets(train, by))
-    hubs = dominant_hubs(load)
-    if len(hubs) > 1:
-        return _by_cohort(train, requests, by, hubs, k, **extras)
-    lists = neighbour_lists(needed_weights(train, requests, by, load), by, **extras)
-    return rated_neighbours(train, requests, materialize(lists), by)
+@dataclass(frozen=True)
+class _Search:
+    """The ways to find neighbours among the sets of ``by``.
 
+    ``extras`` maps further result columns to columns of the weights, and a weight must meet the SQL
+    ``condition``.
+    """
 
-def _by_cohort(
-    train: DataFrame, requests: DataFrame, by: str, hubs: list[int], k: int | None, **extras: str
-) -> DataFrame:
-    """Weigh acquaintances pair by pair, and strangers once per cohort."""
-    sets, anchors = as_sets(train, by, "rating"), requests.select(F.col(by).alias("id"))
-    cohorts, weights = split_by_hubs(sets, hubs, anchors, by_size="jaccard" in extras.values())
-    lists = neighbour_lists(weights, by, "n_common > 1", cohort_b="cohort_b", **extras)
-    # As its own acquaintance of weight 0, a set is kept out of the cohort that it meets.
-    oneself = cohorts.selectExpr(f"id AS {by}", "id AS neighbour_id", "cohort AS cohort_b")
-    lists = lists.unionByName(oneself.withColumn("weight", F.lit(0.0)), allowMissingColumns=True)
-    acquainted = materialize(rated_neighbours(train, requests, materialize(lists), by))
-    strangers = _strangers(train, requests, cohorts, acquainted, by, k)
-    strangers = strangers.withColumns({name: F.col(source) for name, source in extras.items()})
-    columns = [*PAIR, "neighbour_id", "weight", "neighbour_rating", *extras]
-    return acquainted.where("weight <> 0").select(columns).union(strangers.select(columns))
+    train: DataFrame
+    by: str
+    extras: dict[str, str]
+    condition: str = "true"
+
+    def neighbours(self, requests: DataFrame, k: int | None) -> DataFrame:
+        """Answer each request the cheaper way; see ``routing``."""
+        load = meeting_load(as_sets(self.train, self.by, "rating"))
+        hubs = dominant_hubs(load)
+        if len(hubs) > 1:
+            sweep_all = sweep_anchors = partial(self._by_cohort, hubs=hubs, k=k)
+        else:
+            hubs = pick_hubs(load)[:1]
+            sweep_all = partial(self._swept, load=load, only_anchors=False)
+            sweep_anchors = partial(self._swept, load=load, only_anchors=True)
+        if sweeping_all_pays(self.train, requests, self.by, hubs):
+            return sweep_all(requests)
+
+        paired, swept, sizes = route_requests(self.train, requests, self.by, hubs)
+        if swept is None:
+            return self._paired(requests.limit(0) if paired is None else paired, sizes)
+        ways = [partial(sweep_anchors, swept)]
+        if paired is not None:
+            ways.append(partial(self._paired, paired, sizes))
+        return reduce(DataFrame.unionByName, in_parallel(self.train.sparkSession, *ways))
+
+    def _paired(self, requests: DataFrame, sizes: DataFrame) -> DataFrame:
+        """Form the pairs from the requests' own lists, and weigh each distinct pair once."""
+        ends, ratings = [self.by, "neighbour_id"], _neighbour_ratings(self.train, self.by)
+        listed = tiled_join(requests.select(PAIR), ratings, other_id(self.by), tuple(ends))
+        listed = materialize(listed.where(F.col(self.by) != F.col("neighbour_id")))
+        pairs = in_id_order(listed.select(ends).toDF(*IDS)).distinct()
+        sized = materialize(with_sides(pairs, sizes.where("n > 1")))
+        return listed.join(self._lists(pearson_weights_of(sized, self.train, self.by)), ends)
+
+    def _swept(self, requests: DataFrame, load: Load, only_anchors: bool) -> DataFrame:
+        """Weigh all pairs that overlap, or all those of the requests' anchors."""
+        weights = pearson_weights(self.train, self.by, requests if only_anchors else None, load)
+        if "jaccard" in self.extras:
+            weights = with_sides(weights, set_sizes(as_sets(self.train, self.by)))
+        return rated_neighbours(self.train, requests, materialize(self._lists(weights)), self.by)
+
+    def _by_cohort(self, requests: DataFrame, hubs: list[int], k: int | None) -> DataFrame:
+        """Sweep under several hubs: weigh acquaintances singly, and strangers once per cohort."""
+        train, by, extras = self.train, self.by, self.extras
+        sets, anchors = as_sets(train, by, "rating"), requests.select(F.col(by).alias("id"))
+        cohorts, weights = split_by_hubs(sets, hubs, anchors, by_size="jaccard" in extras)
+        lists = neighbour_lists(weights, by, "n_common > 1", cohort_b="cohort_b", **extras)
+        # As its own acquaintance of weight 0, a set is kept out of the cohort that it meets.
+        own = f"id AS {by}", "id AS neighbour_id", "0D AS weight", "cohort AS cohort_b"
+        lists = lists.unionByName(cohorts.selectExpr(*own), allowMissingColumns=True)
+        acquainted = materialize(rated_neighbours(train, requests, materialize(lists), by))
+        strangers = _strangers(train, requests, cohorts, acquainted, by, k)
+        strangers = strangers.withColumns({name: F.col(source) for name, source in extras.items()})
+        columns = [*PAIR, "neighbour_id", "weight", "neighbour_rating", *extras]
+        found = acquainted.where("weight <> 0").select(columns).union(strangers.select(columns))
+        return found.where(self.condition)
+
+    def _lists(self, weights: DataFrame) -> DataFrame:
+        scored = _with_jaccard(weights) if "jaccard" in self.extras else weights
+        return neighbour_lists(scored, self.by, f"weight <> 0 AND {self.condition}", **self.extras)
+
+
+def _with_jaccard(weights: DataFrame) -> DataFrame:
+    return weights.withColumn("jaccard", jaccard(F.col("n_common"), F.col("n_a"), F.col("n_b")))
+
+
+def _neighbour_ratings(train: DataFrame, by: str) -> DataFrame:
+    return train.selectExpr(other_id(by), f"{by} AS neighbour_id", "rating AS neighbour_rating")
 
 
 def _strangers(

@@ -10,15 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.profiles import other_id
+from corate.plans.lookup import is_small, lookup
 from corate.plans.scratch import materialize
 from corate.plans.tiling import Load, measure_join, tiled_join
 
 IDS = ["id_a", "id_b"]
 
 # A hub is a crowded member that causes at least this share of the work of all lighter members.
-# Their number bounds what each row carries; the sets of any other member simply meet in tiles.
+# Only a load's heaviest keys can be hubs, which bounds what each row carries; the sets of any other
+# member simply meet in tiles.
 HUB_SHARE = 0.1
-MAX_HUBS = 64
+
+# Beyond this, the squares of ratings start to drown the differences between them.
+FAR_RATING = 1000.0
+IS_FAR = f"rating NOT BETWEEN -{FAR_RATING}D AND {FAR_RATING}D"
 
 
 def as_sets(pairs: DataFrame, by: str, *keep: str) -> DataFrame:
@@ -65,7 +70,9 @@ def set_sizes(sets: DataFrame) -> DataFrame:
 
 def with_sides(pairs: DataFrame, table: DataFrame) -> DataFrame:
     """Add the columns of a table keyed by ``id`` for both sides of each pair."""
-    joined = pairs.join(side(table, "a"), "id_a").join(side(table, "b"), "id_b")
+    pairs = pairs if is_small(table) else materialize(pairs)
+    joined = lookup(pairs, side(table, "a"), "id_a", "id_b")
+    joined = lookup(joined, side(table, "b"), "id_b", "id_a", source=pairs)
     return joined.select(*IDS, *(name for name in joined.columns if name not in IDS))
 
 
@@ -83,8 +90,8 @@ def intersect_lists(
 
 
 def meeting_load(sets: DataFrame) -> Load:
-    """What it takes for all sets to meet in their members."""
-    return measure_join(sets, sets, "member")
+    """What it takes for all sets to meet in their members; flagged if a rating is far from 0."""
+    return measure_join(sets, sets, "member", flag=IS_FAR)
 
 
 def co_ratings(
@@ -136,16 +143,13 @@ def unrated(sets: DataFrame) -> DataFrame:
 
 def pick_hubs(load: Load, share: float = HUB_SHARE) -> list[int]:
     """The heaviest members, down to the last one with this share of all lighter ones' work."""
-    if not load.n_crowded:
-        return []
-    heaviest = load.crowded.orderBy(F.desc("work"), "key").take(MAX_HUBS)
-    work = [member.work for member in heaviest]
+    work = [member.work for member in load.heaviest]
     stands_out = (
         count
         for count, own in enumerate(work, start=1)
         if own >= share * (load.work - sum(work[:count]))
     )
-    return [member.key for member in heaviest[: max(stands_out, default=0)]]
+    return [member.key for member in load.heaviest[: max(stands_out, default=0)]]
 
 
 def rating_terms(a: Column, b: Column) -> dict[str, Column]:

@@ -9,16 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numeric import pearson
-from corate.operators.overlap import as_sets, both_ways, co_ratings, co_ratings_of, with_sides
+from corate.operators.overlap import (
+    FAR_RATING,
+    IS_FAR,
+    as_sets,
+    both_ways,
+    co_ratings,
+    co_ratings_of,
+    meeting_load,
+    with_sides,
+)
 from corate.plans.lookup import lookup
 from corate.plans.scratch import materialize
 from corate.plans.tiling import Load
 
 SUMS = ("sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
 
-# Beyond this, the squares of ratings start to drown the differences between them.
-_FAR_RATING = 1000.0
-
 
 def pearson_weights(
     ratings: DataFrame, by: str, anchors: DataFrame | None = None, load: Load | None = None
@@ -37,7 +43,8 @@ def weigh_sets(
     sets: DataFrame, anchors: DataFrame | None = None, load: Load | None = None
 ) -> DataFrame:
     """``pearson_weights`` for ratings in the form ``id, member, rating``."""
-    return _weigh_centred(sets, partial(co_ratings, min_common=2, anchors=anchors, load=load))
+    load = load or meeting_load(sets)
+    return _weigh_centred(sets, partial(co_ratings, min_common=2, anchors=anchors, load=load), load)
 
 
 def pearson_weights_of(pairs: DataFrame, ratings: DataFrame, by: str) -> DataFrame:
@@ -65,16 +72,17 @@ def one_way_lists(weights: DataFrame, by: str, **extras: str) -> DataFrame:
     )
 
 
-def centre_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def centre_sets(sets: DataFrame, load: Load | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Shift each set whose ratings are all far from 0 by the nearest one; that changes no weight.
 
-    Also returns every set's shift as ``id, origin``, or None if no rating is far from 0.
+    Also returns every set's shift as ``id, origin``, or None if no rating is far from 0. The sets'
+    ``meeting_load`` knows that already, and saves a scan.
     """
-    rating = F.col("rating")
-    if sets.where(~rating.between(-_FAR_RATING, _FAR_RATING)).isEmpty():
+    if not load.is_flagged if load else sets.where(IS_FAR).isEmpty():
         return sets, None
+    rating = F.col("rating")
     nearest = F.min_by(rating, F.struct(F.abs(rating), rating))
-    origin = F.when(F.abs(nearest) > _FAR_RATING, nearest).otherwise(0.0)
+    origin = F.when(F.abs(nearest) > FAR_RATING, nearest).otherwise(0.0)
     origins = materialize(sets.groupBy("id").agg(origin.alias("origin")))
     shifted = lookup(sets, origins, "id", "member").withColumn("rating", rating - F.col("origin"))
     return materialize(shifted.select(sets.columns)), origins
@@ -91,8 +99,10 @@ def weigh_sums(sums: DataFrame) -> DataFrame:
     return sums.withColumns(derived).drop(*SUMS)
 
 
-def _weigh_centred(sets: DataFrame, sum_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    centred, origins = centre_sets(sets)
+def _weigh_centred(
+    sets: DataFrame, sum_up: Callable[[DataFrame], DataFrame], load: Load | None = None
+) -> DataFrame:
+    centred, origins = centre_sets(sets, load)
     weights = weigh_sums(sum_up(centred))
     if origins is None:
         return weights

@@ -11,15 +11,17 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from corate.plans.lookup import lookup
+from corate.plans.parallel import in_parallel
 from corate.plans.scratch import materialize
 
 TILE_ROWS_SETTING = "spark.corate.tileRows"
 DEFAULT_TILE_ROWS = 512
 TILES_PER_TASK = 4
+HEAVIEST_KEYS = 64
 
 _SLICES = ["left_slice", "right_slice"]
 
@@ -27,13 +29,16 @@ _SLICES = ["left_slice", "right_slice"]
 class Load(NamedTuple):
     """The rows that a join reads and writes, and its keys that exceed ``size`` by ``size`` rows.
 
-    ``crowded`` is a stored table of ``key, work, left_slices, right_slices`` with all those keys.
+    ``crowded`` is a stored table of ``key, work, left_slices, right_slices`` with all those keys,
+    and ``heaviest`` its first rows by falling work. ``is_flagged`` says if any left row was.
     """
 
     size: int
     work: float
     crowded: DataFrame
     n_crowded: int
+    heaviest: list[Row]
+    is_flagged: bool
 
 
 class Tiles(NamedTuple):
@@ -57,8 +62,11 @@ def tiled_join(
     return tiles.left.join(tiles.right.hint("merge"), tiles.keys).drop(*_SLICES)
 
 
-def measure_join(left: DataFrame, right: DataFrame, on: str, size: int | None = None) -> Load:
-    """Count both sides by the column ``on``, which is all that is read of them."""
+def measure_join(
+    left: DataFrame, right: DataFrame, on: str, size: int | None = None, flag: str = "false"
+) -> Load:
+    """Count both sides by the column ``on``, looking out for left rows with the SQL ``flag``."""
+    marked = left.selectExpr(f"{on} AS key", "1 AS is_left", f"{flag} AS flag")
     size = size or tile_rows(left.sparkSession)
     # The keys that fit one tile are summed up in a single row with a null key. Where one side of a
     # key is short, the other side's slices grow so that a tile still holds size * size pairs.
@@ -66,18 +74,25 @@ def measure_join(left: DataFrame, right: DataFrame, on: str, size: int | None =
         f"""
         SELECT if(n_left * n_right > {size**2}, key, NULL) AS key, sum(n_left * n_right) AS work,
                ceil(max(n_left * least(n_right, {size})) / {size**2}) AS left_slices,
-               ceil(max(n_right * least(n_left, {size})) / {size**2}) AS right_slices
+               ceil(max(n_right * least(n_left, {size})) / {size**2}) AS right_slices,
+               bool_or(flag) AS flag
         FROM (
-            SELECT key, sum(is_left) + 1D AS n_left, sum(1 - is_left) + 1D AS n_right
+            SELECT key, sum(is_left) + 1D AS n_left, sum(1 - is_left) + 1D AS n_right,
+                   bool_or(flag) AS flag
             FROM {{keys}} GROUP BY key
         )
         GROUP BY 1
         """,
-        keys=left.selectExpr(f"{on} AS key", "1 AS is_left").union(right.selectExpr(on, "0")),
+        keys=marked.union(right.selectExpr(on, "0", "false")),
     )
     keys = materialize(keys)
-    work, n_crowded = keys.agg(F.sum("work"), F.count("key")).first()
-    return Load(size, work or 0.0, keys.dropna(subset="key"), n_crowded)
+    crowded = keys.dropna(subset="key").drop("flag")
+    (work, n_crowded, is_flagged), heaviest = in_parallel(
+        left.sparkSession,
+        keys.agg(F.sum("work"), F.count("key"), F.bool_or("flag")).first,
+        crowded.orderBy(F.desc("work"), "key").limit(HEAVIEST_KEYS).collect,
+    )
+    return Load(size, work or 0.0, crowded, n_crowded, heaviest, bool(is_flagged))
 
 
 def cut_tiles(

@@ -11,12 +11,9 @@ from corate.functions.numeric import clamp
 from corate.operators.baselines import is_warm, pooled_mean, with_means
 from corate.operators.changes import add_to_totals, new_rows, rows_for
 from corate.operators.cleaning import PAIR, distinct_pairs
-from corate.operators.cohorts import dominant_hubs
 from corate.operators.metrics import error_histogram, squared_error
-from corate.operators.neighbours import NEIGHBOURS, rated_neighbours, top_k_neighbours
-from corate.operators.overlap import as_sets, meeting_load
-from corate.operators.pearson import neighbour_lists, pearson_weights
-from corate.operators.predictors import predict_from_movies, predict_item_cf
+from corate.operators.neighbours import NEIGHBOURS, movie_neighbours, top_k_neighbours
+from corate.operators.predictors import predict_from_movies
 from corate.operators.profiles import by_kind, rating_means
 from corate.plans.parallel import in_parallel
 from corate.plans.reports import sum_if
@@ -26,9 +23,7 @@ from corate.streaming.ratings import MEANS
 from corate.streaming.runner import distinct_events, start_stream
 
 TRAINING = Table("training", "user_id bigint, movie_id bigint, rating double", layout=("user_id",))
-NEIGHBOUR_LISTS = Table(
-    "neighbour_lists", "movie_id bigint, neighbour_id bigint, weight double", layout=("movie_id",)
-)
+TRAINING_BY_MOVIE = Table("training_by_movie", TRAINING.schema, layout=("movie_id",))
 PREDICTIONS = Table(
     "predictions", "user_id bigint, movie_id bigint, prediction double, source string"
 )
@@ -49,32 +44,26 @@ def start_request_scoring(
 ) -> StreamingQuery:
     """Answer each distinct request once by item-based filtering.
 
-    The first run stores ``train`` with its means and weights; a batch then only looks them up.
-    If several prolific users give nearly all pairs a weight, none is stored, and each batch weighs
-    what it needs by cohorts. The answers are the same.
+    The first run stores ``train`` by user and by movie, with its means, but no weights: there can
+    be as many of those as pairs of movies. A batch reads the ratings of the movies that it asks for
+    or that its users rated, and weighs only what its requests need.
     """
-    if not store.has(TRAINING):
+    if not store.has(TRAINING_BY_MOVIE):
         with store.transaction():
-            _freeze(store, train)
-            load = meeting_load(as_sets(store.read(TRAINING), "movie_id"))
-            if len(dominant_hubs(load)) < 2:
-                weights = pearson_weights(store.read(TRAINING), "movie_id", load=load)
-                store.replace(NEIGHBOUR_LISTS, neighbour_lists(weights, "movie_id"))
-
-    def answer(batch: DataFrame) -> DataFrame:
-        if not store.has(NEIGHBOUR_LISTS):
-            return predict_item_cf(store.read(TRAINING), batch, k)
-        ratings, lists, means = in_parallel(
-            store.spark,
-            lambda: _look_up(store, TRAINING, batch),
-            lambda: _look_up(store, NEIGHBOUR_LISTS, batch),
-            lambda: _means_for(store, batch),
-        )
-        neighbours = top_k_neighbours(rated_neighbours(ratings, batch, lists, "movie_id"), k)
-        return predict_from_movies(neighbours, batch, means)
+            if not store.has(TRAINING):
+                _freeze(store, train)
+            store.replace(TRAINING_BY_MOVIE, store.read(TRAINING))
+
+    def find_neighbours(batch: DataFrame) -> DataFrame:
+        movies = _look_up(store, TRAINING, batch).select("movie_id").union(batch.select("movie_id"))
+        audiences = _look_up(store, TRAINING_BY_MOVIE, movies)
+        return top_k_neighbours(movie_neighbours(audiences, batch, k), k)
 
     def apply_batch(batch: DataFrame) -> None:
-        store.append(PREDICTIONS, answer(batch))
+        neighbours, means = in_parallel(
+            store.spark, lambda: find_neighbours(batch), lambda: _means_for(store, batch)
+        )
+        store.append(PREDICTIONS, predict_from_movies(neighbours, batch, means))
 
     return start_stream(distinct_pairs(requests), store, apply_batch, interval)
 

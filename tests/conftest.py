@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from corate.plans.tiling import TILE_ROWS_SETTING
+from corate.plans import tiling
 from corate.session import build_session
 from tests.awkward_data import write_awkward_tables
 from tests.support import settings
@@ -58,5 +58,18 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def small_tiles(spark):
     """Makes a handful of rows count as a crowd, so that the paths for hot keys are taken."""
-    with settings(spark, {TILE_ROWS_SETTING: "5"}):
+    with settings(spark, {tiling.TILE_ROWS_SETTING: "5"}):
         yield
+
+
+@pytest.fixture
+def joined_rows(monkeypatch):
+    """Collects the number of rows that each tiled join reads and writes."""
+    cut_tiles, sizes = tiling.cut_tiles, []
+
+    def record(left, right, on, spread, load):
+        sizes.append(load.work)
+        return cut_tiles(left, right, on, spread, load)
+
+    monkeypatch.setattr(tiling, "cut_tiles", record)
+    return sizes

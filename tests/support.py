@@ -45,6 +45,14 @@ def run_sql(statement: str, data_dir: str, tables=tuple(SCHEMAS)):
         return db.sql(statement).to_arrow_table()
 
 
+def run_sql_on(statement: str, **tables):
+    """The same over Arrow tables."""
+    with duckdb.connect() as db:
+        for name, table in tables.items():
+            db.register(name, table)
+        return db.sql(statement).to_arrow_table()
+
+
 def tuples(rows) -> list[tuple]:
     """The rows of a DataFrame, an Arrow table or an iterable."""
     if isinstance(rows, DataFrame):
