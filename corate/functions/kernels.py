@@ -19,6 +19,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SCORE_SLACK = 1e-12
 # How many entries of normal equations are held at once, whatever the rank.
 EQUATION_CELLS = 2**22
+# How many rows are given their resampling weights at once.
+_RESAMPLED_ROWS = 256
+
+# The arrays of a packed block of ratings, which travel as bytes, with their types.
+PACKED_ARRAYS = {
+    "ids": "<i8",
+    "counts": "<i8",
+    "sliced": "?",
+    "sources": "<i4",
+    "stars": "<f8",
+    "readers": "<i4",
+    "reader_offsets": "<i4",
+}
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -32,17 +45,37 @@ def solve_symmetric(upper_triangles: pa.Array, right_sides: pa.Array) -> pa.Arra
     return _as_lists(_solutions(as_matrix(upper_triangles), as_matrix(right_sides)))
 
 
-def fit_block(ratings: pa.Table, fixed: pa.Table, reg: float) -> pa.Table:
-    """Fit each ``id`` to its ratings, given the ``fixed`` vector of every ``other_id``.
+def pack_block(ratings: pa.Table) -> pa.Table:
+    """A block's ratings as one row, with all that the steps of a fit have in common worked out.
 
-    An id gets ``features``, or its share of the equations if it ``is_sliced``, and as ``readers``
-    the distinct ``other_block`` of its ratings. Sums run in id order, so blocks never change them.
+    The ratings are in the order of their ids, so that blocks never change a sum. ``sources`` gives
+    each one's place in ``other_ids``, and ``readers`` each id's distinct ``other_block``.
     """
     ratings = ratings.sort_by([("id", "ascending"), ("other_id", "ascending")])
     ids, starts, counts = np.unique(ratings["id"].to_numpy(), return_index=True, return_counts=True)
     sliced, stars = ratings["is_sliced"].to_numpy()[starts], ratings["rating"].to_numpy()
-    components = np.ascontiguousarray(as_matrix(fixed["features"]).T)
-    sources = pc.index_in(ratings["other_id"], fixed["id"]).to_numpy()
+    others, sources = np.unique(ratings["other_id"].to_numpy(), return_inverse=True)
+    owners = np.repeat(np.arange(len(ids)), counts)
+    routes = np.sort(owners << 32 | ratings["other_block"].to_numpy())
+    routes = routes[np.diff(routes, prepend=-1) > 0]
+    offsets = np.searchsorted(routes >> 32, np.arange(len(ids) + 1))
+
+    arrays = zip(PACKED_ARRAYS.items(), (ids, counts, sliced, sources, stars, routes, offsets))
+    packed = {name: [array.astype(kind).tobytes()] for (name, kind), array in arrays}
+    head = {"block": ratings["block"][:1], "n_ratings": [len(stars)], "other_ids": [others]}
+    return pa.table(head | packed)
+
+
+def fit_block(block: pa.Table, fixed: pa.Table, reg: float) -> pa.Table:
+    """Fit each ``id`` of a packed block to its ratings, given the ``fixed`` vector of every other.
+
+    An id gets its ``readers``, and ``features`` or, if it is sliced, its share of the equations.
+    """
+    ids, counts, sliced, sources, stars, readers, offsets = (
+        np.frombuffer(block[name][0].as_buffer(), kind) for name, kind in PACKED_ARRAYS.items()
+    )
+    arrived = pc.index_in(block["other_ids"][0].values, fixed["id"]).to_numpy()
+    components, starts = as_matrix(fixed["features"])[arrived].T.copy(), np.cumsum(counts) - counts
 
     parts, at_once = [], max(1, EQUATION_CELLS // len(components) ** 2)
     for first in range(0, len(ids), at_once):
@@ -52,16 +85,11 @@ def fit_block(ratings: pa.Table, fixed: pa.Table, reg: float) -> pa.Table:
         left, right = _normal_equations(vectors, stars[rows], counts[some], reg)
         parts.append((_solutions(left[~shared], right[~shared]), left[shared], right[shared]))
     features, upper_triangles, right_sides = map(np.concatenate, zip(*parts))
-
-    owners = np.repeat(np.arange(len(ids)), counts)
-    routes = np.sort(owners << 32 | ratings["other_block"].to_numpy())
-    routes = routes[np.diff(routes, prepend=-1) > 0]
-    offsets = np.searchsorted(routes >> 32, np.arange(len(ids) + 1))
     return pa.table(
         {
             "id": ids,
             "n_ratings": counts,
-            "readers": pa.ListArray.from_arrays(offsets, routes.astype(np.int32)),
+            "readers": pa.ListArray.from_arrays(offsets, readers),
             "features": _as_lists(features, ~sliced),
             "upper_triangle": _as_lists(upper_triangles, sliced),
             "right_side": _as_lists(right_sides, sliced),
@@ -69,6 +97,18 @@ def fit_block(ratings: pa.Table, fixed: pa.Table, reg: float) -> pa.Table:
     )
 
 
+def resample_sums(rows: pa.Table, resamples: int, seed: int) -> pa.Table:
+    """The total of ``sums`` in each resample, which takes every row a Poisson number of times.
+
+    The draws follow from the seed, the ``block`` and the order of the ids, so a retry repeats them.
+    """
+    random = np.random.default_rng([seed, rows["block"][0].as_py()])
+    sums = as_matrix(rows.sort_by("id")["sums"])
+    parts = np.split(sums, range(_RESAMPLED_ROWS, len(sums), _RESAMPLED_ROWS))
+    totals = sum(random.poisson(1, (resamples, len(part))) @ part for part in parts)
+    return pa.table({"resample": np.arange(resamples), "sums": _as_lists(totals)})
+
+
 def best_in_tile(queries: pa.Table, targets: pa.Table) -> pa.Table:
     """For each query, its ``wanted`` highest dot products with the targets that reach ``floor``."""
     if not queries.num_rows or not targets.num_rows:

@@ -20,7 +20,7 @@ from corate.functions.kernels import fit_block, solve_symmetric
 from corate.functions.vectors import dot, dot_of_any_rank
 from corate.operators.baselines import cold_start_or, mean_of, overall_mean, with_means
 from corate.operators.cleaning import PAIR
-from corate.operators.profiles import KINDS, of_kind, rating_means
+from corate.operators.profiles import KINDS, of_kind, rating_means, with_both_ends
 from corate.operators.rating_blocks import OTHER_KIND, RatingBlocks, rating_blocks
 from corate.plans.lookup import lookup
 from corate.plans.parallel import in_parallel
@@ -142,10 +142,8 @@ def solve_vectors(ratings: DataFrame, model: FactorModel, kind: str) -> DataFram
 
 
 def _with_vectors(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    for kind in KINDS:
-        own = of_kind(vectors, kind, **{f"{kind}_vector": "features"})
-        pairs = pairs.join(own, f"{kind}_id", "left")
-    return pairs
+    ends = (of_kind(vectors, kind, **{f"{kind}_vector": "features"}) for kind in KINDS)
+    return with_both_ends(pairs, *ends)
 
 
 def _alternate(
@@ -154,7 +152,7 @@ def _alternate(
     """The model after each number of iterations in ``stops``, readable until the next is due."""
     # The first component starts out carrying the general level of the ratings.
     noise = (uniform_draw(settings.seed, F.lit(i), "id") - 0.5 for i in range(1, settings.rank))
-    raters = sides["movie"].ratings.selectExpr("block", "other_id AS id").distinct()
+    raters = sides["movie"].packed.selectExpr("block", "explode(other_ids) AS id")
     sent, stored = raters.withColumn("features", F.array(F.lit(1.0), *noise)), {}
     for done in range(1, max(stops) + 1):
         vectors = []
@@ -174,7 +172,7 @@ def _alternate(
 
 
 def _fit_blocks(side: RatingBlocks, fixed: DataFrame, reg: float) -> DataFrame:
-    return side.meet(fixed, lambda ratings, vectors: fit_block(ratings, vectors, reg), _BLOCK_FITS)
+    return side.meet(fixed, lambda block, vectors: fit_block(block, vectors, reg), _BLOCK_FITS)
 
 
 def _unite_slices(fits: DataFrame, rank: int) -> tuple[DataFrame, DataFrame]:

@@ -1,7 +1,7 @@
 """The ratings in bounded blocks, once by user and once by movie, for fitting factor models.
 
-The blocks stay where they are. A step sends each of them the vectors that its ratings refer to, so
-it shuffles at most one vector per rating, and a popular id's only once per block.
+A block is packed into one row once, and stays where it is. A step sends it the vectors that its
+ratings refer to, so it shuffles at most one vector per rating, and a popular id's once per block.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corate.functions.kernels import PACKED_ARRAYS, pack_block
 from corate.operators.cleaning import PAIR
 from corate.operators.profiles import KINDS, degrees, of_kind
 from corate.plans.lookup import lookup
@@ -26,27 +27,30 @@ OTHER_KIND = dict(zip(KINDS, reversed(KINDS)))
 # The vectors of a block's ratings have as many components as this many tiles have cells: 64 MB.
 _TILES_PER_BLOCK = 32
 
+_PACKED = "block int, n_ratings bigint, other_ids array<bigint>, " + ", ".join(
+    f"{name} binary" for name in PACKED_ARRAYS
+)
+
 
 @dataclass(frozen=True)
 class RatingBlocks:
-    """``ratings`` has ``block, id, is_sliced, other_id, other_block, rating``.
+    """``packed`` has the row that ``pack_block`` makes of each block.
 
     All ratings of an id share a block, unless it is so crowded that they are dealt into slices.
-    ``other_block`` is the same rating's block on the other side.
     """
 
-    ratings: DataFrame
+    packed: DataFrame
     n_tasks: int
     has_slices: bool
 
     def meet(
         self, vectors: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
-        """Apply ``step`` to each block's ratings and the rows of ``vectors`` for that ``block``."""
-        # A plan of several steps holds the ratings several times, so each gets columns of its own.
-        ratings = self.ratings.toDF(*self.ratings.columns).groupBy("block")
+        """Apply ``step`` to each packed block and the rows of ``vectors`` for that ``block``."""
+        # A plan of several steps holds the blocks several times, so each gets columns of its own.
+        blocks = self.packed.toDF(*self.packed.columns).groupBy("block")
         arrived = vectors.repartitionById(self.n_tasks, "block").groupBy("block")
-        return ratings.cogroup(arrived).applyInArrow(step, schema)
+        return blocks.cogroup(arrived).applyInArrow(step, schema)
 
 
 @contextmanager
@@ -84,7 +88,7 @@ def rating_blocks(train: DataFrame, rank: int) -> Iterator[dict[str, RatingBlock
         yield sides
     finally:
         for side in sides.values():
-            side.ratings.unpersist()
+            side.packed.unpersist()
 
 
 def _laid_out(placed: DataFrame, kind: str, n_tasks: int) -> DataFrame:
@@ -97,4 +101,6 @@ def _laid_out(placed: DataFrame, kind: str, n_tasks: int) -> DataFrame:
         f"{other}_block AS other_block",
         "double(rating) AS rating",
     )
-    return ratings.repartitionById(n_tasks, "block").sortWithinPartitions("block", "id", "other_id")
+    gathered = ratings.repartitionById(n_tasks, "block").groupBy("block")
+    packed = gathered.applyInArrow(lambda block: pack_block(block), _PACKED)
+    return packed.repartitionById(n_tasks, "block").sortWithinPartitions("block")

@@ -63,7 +63,8 @@ def test_a_block_solves_whole_ids_and_hands_on_the_equations_of_sliced_ones(monk
     arrived = random.permutation(40) % 20
     fixed = pa.table({"id": arrived, "features": vectors[arrived].tolist()})
 
-    fits = kernels.fit_block(pa.table(ratings), fixed, 0.1).to_pylist()
+    block = kernels.pack_block(pa.table({"block": [0] * 90, **ratings}))
+    fits = kernels.fit_block(block, fixed, 0.1).to_pylist()
     assert [fit["id"] for fit in fits] == sorted(set(ids))
     for fit in fits:
         own = ids == fit["id"]
@@ -83,7 +84,7 @@ def test_a_blockbuster_is_spread_over_blocks_and_a_step_shuffles_only_vectors(sp
     )
     with rating_blocks(train, rank=5) as sides:
         movies = sides["movie"]
-        sizes = [row["count"] for row in movies.ratings.groupBy("block").count().collect()]
+        sizes = [row.n_ratings for row in movies.packed.collect()]
         assert movies.has_slices and not sides["user"].has_slices
         assert sum(sizes) == 6000 and max(sizes) < 300
 
