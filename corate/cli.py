@@ -11,6 +11,7 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corate.evaluation.significance import RESAMPLES
 from corate.jobs import from_csv, ingest
 from corate.jobs.nightly import DECISIONS, NightlyRefresh
 from corate.operators.als import AlsSettings
@@ -122,6 +123,9 @@ def _parser() -> ArgumentParser:
     item_cf.add_argument("-k", type=int, default=NEIGHBOURS, help="neighbours per request")
     _add_settings(add("als", from_csv.run_als, *holdout), AlsSettings)
     add("compare", from_csv.run_comparison, *holdout)
+    add("significance", from_csv.run_significance, *holdout).add_argument(
+        "--resamples", type=int, default=RESAMPLES, help="default %(default)s"
+    )
     add("blend", from_csv.run_blend, *holdout)
     add("validate", ingest.validate_files, *holdout)
     for load in (

@@ -16,6 +16,11 @@ def dot_of_any_rank(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
 
 
+def squared_distance(a: str, b: str, rank: int) -> str:
+    """The SQL for the squared Euclidean distance between two SQL arrays."""
+    return " + ".join(f"({a}[{i}] - {b}[{i}]) * ({a}[{i}] - {b}[{i}])" for i in range(rank))
+
+
 def length(vector: str, rank: int) -> Column:
     """The Euclidean length."""
     return F.sqrt(dot(vector, vector, rank))

@@ -2,6 +2,7 @@
 
 import json
 import os
+from itertools import combinations
 from pathlib import Path
 
 import pytest
@@ -145,6 +146,18 @@ def test_the_comparison_has_both_scopes(run, inputs, truth, tmp_path):
     }
 
 
+def test_the_significance_report_describes_the_written_predictions(spark, run, inputs, tmp_path):
+    report = run("significance", *inputs, tmp_path / "out", "--resamples", 500)
+    rows = spark.read.parquet(f"{tmp_path}/out/predictions").collect()
+    methods = ("als", "item_cf", "item_cf_lsh", "user_cf")
+    rmse = {name: root_mean_square(row[name] - row.rating for row in rows) for name in methods}
+    assert [(line["method_a"], line["method_b"]) for line in report] == [*combinations(methods, 2)]
+    for line in report:
+        assert (line["n"], line["n_users"]) == (len(rows), len({row.user_id for row in rows}))
+        assert line["gap"] == pytest.approx(rmse[line["method_a"]] - rmse[line["method_b"]])
+        assert line["gap_low"] <= line["gap"] <= line["gap_high"]
+
+
 def test_a_query_by_name(spark, run, small_dir, tmp_path):
     (report,) = run("query", "holdout_split", small_dir, tmp_path)
     assert report["n_rows"] == spark.read.parquet(f"{tmp_path}/train", f"{tmp_path}/truth").count()
