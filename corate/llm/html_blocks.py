@@ -47,6 +47,7 @@ _TAG_GROUPS = {
     "nav": "menu nav",
     "paragraph": "p",
     "quote": "blockquote pre",
+    "section": "section",
     "small": "address small time",
     "title": "h1",
 }
@@ -64,10 +65,14 @@ HINT_WORDS = {
 }
 _FURNITURE_TAGS = ("aside", "footer", "form", "header", "nav")
 
+# An id often just spells out a heading, as in "related-work". So its hints are marks of their own,
+# which the labeller learns to trust less than those of a class or a role.
+HINTS = [*HINT_WORDS, *(f"{name}_id" for name in HINT_WORDS)]
+
 # A path is a set of these marks. The last two say what the innermost telling element suggests.
 MARKS = {
     name: 1 << bit
-    for bit, name in enumerate([*_TAG_GROUPS, *HINT_WORDS, "near_content", "near_furniture"])
+    for bit, name in enumerate([*_TAG_GROUPS, *HINTS, "near_content", "near_furniture"])
 }
 _TAG_MARKS = {tag: MARKS[name] for name, tags in _TAG_GROUPS.items() for tag in tags.split()}
 _WORD_MARKS = {word: MARKS[name] for name, words in HINT_WORDS.items() for word in words.split()}
@@ -145,7 +150,7 @@ class _BlockReader(HTMLParser):
         marks, hidden = _TAG_MARKS.get(tag, 0), tag in _UNSEEN_TAGS
         for name, value in attrs if tag not in ("html", "body") else ():
             if name in ("class", "id", "role") and value:
-                marks |= _hints(value)
+                marks |= _hints(value) << (len(HINT_WORDS) if name == "id" else 0)
             hidden |= name == "hidden" or (name == "style" and _hides(value))
         if marks & (FURNITURE | _CONTENT):
             path &= ~_NEAREST

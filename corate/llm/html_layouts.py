@@ -2,7 +2,8 @@
 
 Crawled pages carry no labels, and only some say in their markup where the article is. These pages
 put a crawl's own words into the usual parts of a site, marked with HTML5 elements, with telling
-class names or not at all, so that the labeller learns to go by context where markup is silent.
+class names or ids, or not at all. Parts of the article get misleading names. So the labeller learns
+to go by context where markup is silent or wrong.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ _PHRASES = {
     "sidebar": ("Related articles", "Most read", "Read more", "You may also like"),
     "signup": ("Subscribe to our newsletter", "Share", "Sign up", "Search", "Email"),
 }
-_STYLES = ("elements", "names", "bare")
+_STYLES = ("elements", "elements", "names", "names", "ids", "bare", "bare")
+# Comments are the furniture that looks most like an article, so their words mislead most often.
+_MISLEADING_WORDS = " ".join([*HINT_WORDS.values(), *[HINT_WORDS["comments"]] * 3]).split()
 
 
 class Layout:
@@ -33,6 +36,9 @@ class Layout:
     def __init__(self, words: Sequence[str], seed: int):
         self._words, self._random = words, random.Random(seed)
         self._style = self._random.choice(_STYLES)
+        # Ids prove nothing, so without elements or classes, furniture has to look like what it is.
+        self._is_marked = self._style in ("elements", "names")
+        self._anchor_share = self._random.choice([0, 0.2, 0.7])
         self._paragraph_tag = "div" if self._chance(0.2) else "p"
         self.article: set[str] = set()
         self.html = self._page()
@@ -58,10 +64,13 @@ class Layout:
 
     def _story(self) -> str:
         title = self._kept("h1" if self._chance(0.85) else "h2", self._phrase(1, 12))
-        byline = self._some(0.25 * (self._style != "bare"), self._byline)
+        byline = self._some(0.25 * self._is_marked, self._byline)
         if self._chance(0.15):
             title, byline = self._box("frame", title + byline, "header", "entry-header"), ""
         parts = [self._story_part() for _ in range(self._random.choice([1, 2, 3, 5, 8, 12, 20]))]
+        for _ in range(self._random.choice([0, 0, 0, 1, 1, 3])):
+            place = self._random.choice([len(parts), self._random.randint(0, len(parts))])
+            parts.insert(place, self._section())
         for _ in range(self._random.choice([0, 0, 1, 2])):
             parts.insert(self._random.randint(1, len(parts)), self._interruption())
         if self._chance(0.2):
@@ -70,8 +79,23 @@ class Layout:
             parts = [f"<{tag}>{run}</{tag}>" for run in runs]
         body = self._box("content", "".join(parts)) if self._chance(0.3) else "".join(parts)
         story = title * self._chance(0.9) + byline + body + self._some(0.1, self._comments)
+        if self._style == "elements" and self._chance(0.1):
+            return f'<article class="post tag-{self._misleading_name()}">{story}</article>'
         return self._box("content", story, "article") if self._chance(0.93) else story
 
+    def _section(self) -> str:
+        """A part of the article that is named after its heading, whatever that says."""
+        tag = "section" if self._chance(0.75) else "div"
+        is_headed = tag == "div" or self._chance(0.75)
+        heading = self._kept("h2", self._phrase(1, 5)) if is_headed else ""
+        opening = self._kept("p", self._prose(self._random.choice([30, 60, 150])))
+        rest = "".join(self._story_part() for _ in range(self._random.choice([0, 0, 1, 3])))
+        return f'<{tag} id="{self._misleading_name()}">{heading}{opening}{rest}</{tag}>'
+
+    def _misleading_name(self) -> str:
+        n_words = self._random.choice([0, 1, 1, 1, 2])
+        return "-".join(self._random.choices(_MISLEADING_WORDS, k=n_words))
+
     def _story_part(self) -> str:
         kind = self._random.choices(["text", "heading", "list", "quote", "table"], [30, 3, 2, 2, 1])
         several = range(self._random.randint(2, 5))
@@ -93,8 +117,8 @@ class Layout:
 
     def _interruption(self) -> str:
         """Furniture inside the article. Without markup to tell it by, it has to be links."""
-        if self._style == "bare":
-            return self._menu()
+        if not self._is_marked:
+            return self._advert() if self._style == "ids" and self._chance(0.6) else self._menu()
         makers = [self._advert, self._advert, self._sidebar, self._signup, self._notice, self._menu]
         return self._random.choice([*makers, self._footer])()
 
@@ -136,14 +160,14 @@ class Layout:
         links, about = self._links("sidebar", 9), self._blurb("sidebar", 70)
         teasers = "".join(teaser() for _ in range(self._random.randint(2, 4)))
         inner = self._random.choice([links, teasers, about + links, links + about])
-        alone = self._style != "bare" and self._chance(0.2)
+        alone = self._is_marked and self._chance(0.2)
         return self._box("sidebar", heading + (about if alone else inner), "aside")
 
     def _comments(self) -> str:
         signed = self._style == "bare" or self._chance(0.7)
         linked, replies, inline = self._chance(0.4), self._chance(0.5), self._chance(0.2)
         tag, element = self._paragraph_tag, self._random.choice(["div", "div", "li", "article"])
-        name = "" if self._style == "bare" else self._random.choice(["", "text", "comment-body"])
+        name = self._random.choice(["", "text", "comment-body"]) * self._is_marked
 
         def comment() -> str:
             author = self._link("comments") if linked else f"<b>{self._label('comments', 4)}</b>"
@@ -154,6 +178,9 @@ class Layout:
 
         heading = f"<h3>{self._label('comments', 3)}</h3>" * self._chance(0.7)
         thread = "".join(comment() for _ in range(self._random.randint(1, 7)))
+        if self._is_marked and self._chance(0.3):
+            box = self._random.choice(["section", "div"])
+            return f'<{box} id="comments">{heading}{thread}</{box}>'
         return self._box("comments", heading + thread)
 
     def _box(self, role: str, inner: str, element: str | None = None, name: str = "") -> str:
@@ -162,14 +189,19 @@ class Layout:
         name = name or self._random.choice(HINT_WORDS[role].split())
         if self._style == "elements" and element and self._chance(0.9):
             return f'<{element} class="{name * self._chance(0.3)}">{inner}</{element}>'
-        return f'<div class="{name}">{inner}</div>'
+        if self._style == "ids":
+            return f'<div id="{name}">{inner}</div>'
+        tag = "section" if self._chance(0.15) else "div"
+        return f'<{tag} class="{name}" id="{name * self._chance(0.2)}">{inner}</{tag}>'
 
     def _kept(self, tag: str, text: str) -> str:
         self.article.add(text)
         words = html.escape(text).split()
         if len(words) > 5 and self._chance(0.25):
-            words[1:4] = [f"<a>{' '.join(words[1:4])}</a>"]
-        return f"<{tag}>{' '.join(words)}</{tag}>"
+            linked = slice(1, -1 if tag == "p" and self._chance(0.3) else 4)
+            words[linked] = [f"<a>{' '.join(words[linked])}</a>"]
+        name = self._misleading_name() * (tag != "div" and self._chance(self._anchor_share))
+        return f"""<{tag} id="{name}">{" ".join(words)}</{tag}>"""
 
     def _links(self, role: str, most_words: int) -> str:
         links = [self._link(role, most_words) for _ in range(self._random.randint(2, 6))]

@@ -7,6 +7,8 @@ Khosla, "Boilerplate removal using a neural sequence labeling model", 2020).
 
 from __future__ import annotations
 
+import random
+import zlib
 from collections.abc import Sequence
 from itertools import chain, compress, islice
 
@@ -18,17 +20,20 @@ from pyspark.sql import functions as F
 from corate.functions.hashing import uniform_draw
 from corate.llm.arrays import as_bytes, count_terms, owners_of, root_shares, split_words
 from corate.llm.columns import utf8
-from corate.llm.html_blocks import FURNITURE, MARKS, Block, leaf_blocks
+from corate.llm.html_blocks import FURNITURE, HINTS, MARKS, Block, leaf_blocks
 from corate.llm.html_layouts import Layout
 from corate.llm.lstm import BiLstm
 from corate.llm.tasks import with_results
 from corate.llm.training import Adam, drawn_rows, minibatches
 
-MAX_EXAMPLE_BYTES = 2**18
-
 _N_SETTINGS, _WORD_BUCKETS = 12, 32
-_CELLS, _BATCH_PAGES, _UPDATES = 24, 32, 300
-_WORD_DROPOUT = 0.5
+_CELLS, _BATCH_PAGES, _UPDATES = 24, 32, 600
+# In training, a block loses its words, and a page each kind of hint, this often.
+_WORD_DROPOUT, _HINT_DROPOUT = 0.5, 0.05
+_HINT_COLUMNS = [list(MARKS).index(name) for name in HINTS]
+# The filler words that a sampled page lends to the layouts.
+_WORDS_PER_PAGE, _LONGEST_WORD = 200, 100
+_EXAMPLE = "features binary, labels array<float>, words array<string>"
 _SENTENCE_ENDS = tuple(".!?…\"”。")
 # Fills the layouts when the sample has no words of its own.
 _PLACEHOLDER_WORDS = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do tempor".split()
@@ -36,40 +41,53 @@ _SURE_FURNITURE = MARKS["nav"] | MARKS["aside"] | MARKS["footer"]
 
 
 def fit_block_labeller(
-    pages: DataFrame, max_examples: int = 200, n_layouts: int = 1000, seed: int = 42
+    pages: DataFrame,
+    max_examples: int = 200,
+    n_layouts: int = 1500,
+    seed: int = 42,
+    max_blocks: int = 200,
 ) -> BiLstm:
     """Train on at most ``max_examples`` pages and on ``n_layouts`` layouts made of their words.
 
-    A sampled page teaches only the blocks that its own markup leaves no doubt about. Pages above
-    ``MAX_EXAMPLE_BYTES`` are not sampled, so what is collected is bounded.
+    A page of any size can be drawn. It is read whole on an executor, and teaches the blocks that
+    its own markup leaves no doubt about. A random run of at most ``max_blocks`` around one of those
+    is collected, as vectors of a fixed size.
     """
-    draw = uniform_draw(seed, "html") * pages.count() / max_examples
-    small = pages.where(F.octet_length("html") <= MAX_EXAMPLE_BYTES)
-    drawn = drawn_rows(small.select(utf8("html").alias("data"), draw.alias("draw")))
-    sample = [_blocks_of(row.data) for row in drawn.orderBy("draw").limit(max_examples).collect()]
-    examples = [(blocks, _labels_from_markup(blocks)) for blocks in sample]
 
-    words = [word for block in chain(*sample) for word in block.text.split(maxsplit=8)[:8]]
+    def step(column: pa.Array) -> tuple:
+        return tuple(zip(*(_example_of(page, max_blocks) for page in as_bytes(column))))
+
+    draw = uniform_draw(seed, "html") * pages.count() / max_examples
+    drawn = drawn_rows(pages.select(utf8("html").alias("data"), draw.alias("draw")))
+    sample = with_results(drawn, _EXAMPLE, step, "data").drop("data")
+    examples, words = [], list(_PLACEHOLDER_WORDS)
+    for row in sample.orderBy("draw").limit(max_examples).collect():
+        words += row.words
+        if row.labels:
+            features = np.frombuffer(row.features, np.float32).reshape(len(row.labels), -1)
+            examples.append((features, row.labels))
     for number in range(n_layouts):
-        layout = Layout(words + _PLACEHOLDER_WORDS, seed * n_layouts + number)
+        layout = Layout(words, seed * n_layouts + number)
         blocks = leaf_blocks(layout.html)
-        examples.append((blocks, [block.text in layout.article for block in blocks]))
+        labels = [block.text in layout.article for block in blocks]
+        examples.append((block_features([blocks]), labels))
     return train_block_labeller(examples, seed)
 
 
 def train_block_labeller(
-    examples: Sequence[tuple[list[Block], Sequence[float]]], seed: int = 42
+    examples: Sequence[tuple[np.ndarray, Sequence[float]]], seed: int = 42
 ) -> BiLstm:
-    """Train on pages whose ``leaf_blocks`` are labelled 1 (main text), 0 or NaN (not known)."""
-    lengths = np.array([len(blocks) for blocks, _ in examples])
-    labels = [np.array(own, np.float32) for _, own in examples]
-    features = [block_features([blocks]) for blocks, _ in examples]
+    """Train on each page's ``block_features``, labelled 1 (main text), 0 or NaN (not known)."""
+    features, labels = zip(*((vectors, np.array(own, np.float32)) for vectors, own in examples))
+    lengths = np.array([len(own) for own in labels])
     model = BiLstm.random(features[0].shape[1], _CELLS, seed)
     optimiser = Adam(model.parameters, rate=0.03, updates=_UPDATES)
-    random = np.random.default_rng(seed)
+    chance = np.random.default_rng(seed).random
     for rows in minibatches(len(examples), _BATCH_PAGES, _UPDATES, seed):
         batch, truth = (np.concatenate([each[row] for row in rows]) for each in (features, labels))
-        batch[random.random(len(batch)) < _WORD_DROPOUT, -_WORD_BUCKETS:] = 0
+        batch[chance(len(batch)) < _WORD_DROPOUT, -_WORD_BUCKETS:] = 0
+        has_hint = chance((len(rows), len(HINTS))) >= _HINT_DROPOUT
+        batch[:, _HINT_COLUMNS] *= has_hint[owners_of(lengths[rows])]
         optimiser.step(model.gradients(batch, lengths[rows], truth))
     return model
 
@@ -78,7 +96,8 @@ def extract_main_text(pages: DataFrame, model: BiLstm) -> DataFrame:
     """Add ``text``: the blocks of the whole ``html`` that the model keeps, parted by blank lines.
 
     Scripts, styles, the title and hidden elements are never text. A page that is null, empty or
-    all furniture gives an empty text. Broken markup is read as far as it goes.
+    all furniture gives an empty text, and an empty table no rows. Broken markup is read as far as
+    it goes.
     """
 
     def step(column: pa.Array) -> list[list[str]]:
@@ -141,6 +160,18 @@ def _blocks_of(page: bytes) -> list[Block]:
     return leaf_blocks(page.decode(errors="replace"))
 
 
+def _example_of(page: bytes, max_blocks: int) -> tuple[bytes, list[float], list[str]]:
+    """The features and labels of a run of the page's blocks, and words from all over it."""
+    blocks, draw = _blocks_of(page), random.Random(zlib.crc32(page))
+    labels, words = _labels_from_markup(blocks), " ".join(block.text for block in blocks).split()
+    words = [word[:_LONGEST_WORD] for word in draw.sample(words, min(len(words), _WORDS_PER_PAGE))]
+    if not (known := np.flatnonzero(np.isfinite(labels)).tolist()):
+        return b"", [], words
+    first = max(0, min(draw.choice(known) - max_blocks // 2, len(blocks) - max_blocks))
+    run = slice(first, first + max_blocks)
+    return block_features([blocks])[run].tobytes(), labels[run], words
+
+
 def _labels_from_markup(blocks: list[Block]) -> list[float]:
     """1 for the plain children of the article that holds the headline, 0 under furniture tags."""
     headline = next((block for block in blocks if block.path & MARKS["title"]), None)

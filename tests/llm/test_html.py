@@ -39,6 +39,17 @@ SITES = {
     "article only": STORY,
 }
 
+# Parts of an article whose names or links suggest furniture, with the texts of their blocks.
+HEADING, ASIDE = "Further thoughts", prose(50, 7) + "."
+MISLEADING = {
+    **{
+        name: (f'<section id="{name}"><h2>{HEADING}</h2><p>{ASIDE}</p></section>', [HEADING, ASIDE])
+        for name in ("methods", "discussion", "related-work", "binary-search", "cookie-dough")
+    },
+    "social-history": (f'<h2 id="social-history">{HEADING}</h2><p>{ASIDE}</p>', [HEADING, ASIDE]),
+    "long link": (f'<p>See <a href="/paper">{ASIDE[:-1]}</a>.</p>', [f"See {ASIDE}"]),
+}
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -61,6 +72,28 @@ def test_sites_that_the_labeller_never_saw(spark, model, site):
     assert found.first().text.split("\n\n") == [TITLE, *BODY]
 
 
+@pytest.mark.parametrize("part", MISLEADING)
+def test_misleading_parts_of_an_article_stay_while_comments_and_sidebars_go(spark, model, part):
+    markup, texts = MISLEADING[part]
+    page = SITES["elements"].replace("<aside>", '<div id="sidebar">').replace("</aside>", "</div>")
+    pages = [(1, page.replace(f"<p>{BODY[1]}", f"{markup}<p>{BODY[1]}"))]
+    pages += [(2, SITES["elements"].replace("</article>", f"{markup}</article>", 1))]
+    found = extract_main_text(spark.createDataFrame(pages, PAGES), model).collect()
+    assert [row.text.split("\n\n") for row in found] == [
+        [TITLE, BODY[0], *texts, *BODY[1:]],
+        [TITLE, *BODY, *texts],
+    ]
+
+
+def test_a_very_large_page_can_teach_the_labeller_all_by_itself(spark):
+    paragraphs = [prose(60, n) + "." for n in range(1000)]
+    body = "".join(f"<p>{text}</p><aside><p>{CHATTER}</p></aside>" for text in paragraphs)
+    pages = spark.createDataFrame([(1, f"<article><h1>{TITLE}</h1>{body}</article>")], PAGES)
+    assert len(body) > 2**19
+    taught = fit_block_labeller(pages, n_layouts=0, max_blocks=20)
+    assert extract_main_text(pages, taught).first().text.endswith("\n\n".join(paragraphs))
+
+
 def test_accuracy_on_held_out_layouts(model):
     layouts = [Layout(prose(500, 1).split(), seed=-n) for n in range(1, 200)]
     pages = [leaf_blocks(layout.html) for layout in layouts]
