@@ -1,9 +1,10 @@
 """Exact top-k inner products by distributed histogram selection.
 
-Blocks of queries meet blocks of candidates in tiles. A pass scores every tile and adds up, for each
-query, a histogram of the range in which its k-th score is known to lie; the bin that holds it is
-the next pass's range. Once bins are single values, a last pass keeps the scores from there up. No
-score is stored or sorted on the way, and a tile sends on at most k rows for a query.
+The candidates are stored once and never shuffled. The queries are broadcast to them in batches of a
+bounded size. A pass scores a batch against all candidates, tile by tile, and adds up for each query
+a histogram of the range in which its k-th score is known to lie; the bin that holds it is the next
+pass's range. Once bins are single values, a last pass keeps the scores from there up. No score is
+stored or sorted on the way, and a task sends on at most k rows for a query.
 """
 
 from __future__ import annotations
@@ -11,24 +12,43 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.llm.arrays import list_parts, places_in
 from corate.llm.tasks import map_batches
 from corate.plans.parallel import materialize_all
-from corate.plans.ranking import top_k
-from corate.plans.scratch import materialize, stores_result, supersede
+from corate.plans.ranking import top_k, with_position
+from corate.plans.scratch import scratch_path, stores_result
+
+BATCH_BYTES = 2**25
 
 _BIN_BITS = 10
 _BINS = 2**_BIN_BITS
-_QUERIES_PER_BLOCK = 256
+_QUERIES_PER_TILE = 256
 _LONG = np.iinfo(np.int64)
 # Doubles hold every integer below 2^53; half of that leaves room for the error of a bound.
 _EXACT_IN_DOUBLES = 2.0**52
+_RESULT = "query_id bigint, rank int, vec_id bigint, score bigint"
+
+
+class _Batch(NamedTuple):
+    ids: np.ndarray
+    vectors: np.ndarray
+    block_rows: int
+
+
+class _Ranges(NamedTuple):
+    """A query seeks the ``wanted``-th highest score among the ``2 ** bits`` values from ``low``."""
+
+    low: np.ndarray
+    bits: np.ndarray
+    wanted: np.ndarray
 
 
 @stores_result
@@ -38,38 +58,40 @@ def top_inner_products(
     k: int = 5,
     scale: float = 256,
     block_rows: int = 4096,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` best candidates, ties to the lower id.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A component x counts
     as ``floor(scale * x)``, and a shorter vector as padded with zeros. Scores stop at the limits of
     64 bits. A query never meets its own id. Rows with a null id, a null vector or a component that
-    is null or not finite take no part. Repeated rows are queries and candidates each time.
+    is null or not finite take no part. Repeated rows are queries and candidates each time, and if
+    either table is empty, so is the result.
+
+    ``batch_bytes`` bounds a batch of queries with its histograms, and ``block_rows`` the candidates
+    of a tile. Neither changes a result.
     """
+    spark, folder = queries.sparkSession, scratch_path(queries.sparkSession)
     queries, candidates = materialize_all(_quantised(queries, scale), _quantised(candidates, scale))
-    n_candidates, longest = candidates.agg(F.count("*"), F.max("length")).first()
-    n_blocks = max(1, math.ceil(n_candidates / block_rows))
-    n_query_blocks = max(1, math.ceil(queries.count() / min(_QUERIES_PER_BLOCK, block_rows)))
-    blocks = materialize(_packed(candidates.drop("length"), n_blocks, "candidates"))
-
-    def tiles(ranges: DataFrame) -> DataFrame:
-        every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1)))
-        asked = _packed(ranges, n_query_blocks, "queries").withColumn("block", every_block)
-        # A task per block: the bytes of a tile say little about the work in it.
-        asked, offered = (side.repartition(n_blocks, "block") for side in (asked, blocks))
-        return asked.join(offered.hint("merge"), "block").drop("block")
-
-    ranges = materialize(_widest_ranges(queries, longest or 0.0, k))
-    counted = "row_no bigint, bin int, n bigint"
-    while not (wide := ranges.where(F.col("bits") > 0)).isEmpty():
-        histograms = map_batches(tiles(wide), counted, _top_bins)
-        settled = ranges.where(F.col("bits") == 0)
-        ranges = supersede(ranges, _narrowed(wide, histograms).unionByName(settled))
-
-    found = "row_no bigint, query_id bigint, vec_id bigint, score bigint"
-    best = map_batches(tiles(ranges), found, partial(_scores_from_threshold, k=k))
-    ranked = top_k(best, ["row_no"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    (longest,) = candidates.agg(F.max("length")).first()
+    n_queries, width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
+    if longest is None or not n_queries:
+        return spark.createDataFrame([], _RESULT)
+
+    # What is shuffled grows with the tasks, so their number follows the cluster and not the data.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    offered = candidates.coalesce(max(partitions, spark.sparkContext.defaultParallelism))
+    numbered, size = with_position(queries, ["row_no"]), max(1, batch_bytes // 8 // (width + _BINS))
+    for first in range(0, n_queries, size):
+        asked = numbered.where(F.col("position").between(first, first + size - 1)).toArrow()
+        ids, vectors = asked["vec_id"].to_numpy(), _matrix(asked["vector"].combine_chunks())
+        batch = spark.sparkContext.broadcast(_Batch(ids, vectors, block_rows))
+        ranges = _widest_ranges(asked["length"].to_numpy(), longest, k)
+        while ranges.bits.any():
+            ranges = _narrowed(offered, batch, ranges)
+        _best_from(offered, batch, ranges.low, k).write.parquet(folder, mode="append")
+        batch.destroy()
+    return spark.read.schema(_RESULT).parquet(folder)
 
 
 def _quantised(rows: DataFrame, scale: float) -> DataFrame:
@@ -85,82 +107,82 @@ def _quantised(rows: DataFrame, scale: float) -> DataFrame:
     return rows.withColumns({"length": length, "row_no": F.monotonically_increasing_id()})
 
 
-def _packed(rows: DataFrame, n_blocks: int, name: str) -> DataFrame:
-    """The rows in even blocks. Their numbers are unique, so equal rows do not crowd one."""
-    block = F.pmod(F.xxhash64("row_no"), F.lit(n_blocks)).alias("block")
-    return rows.groupBy(block).agg(F.collect_list(F.struct("*")).alias(name))
-
-
-def _widest_ranges(queries: DataFrame, longest: float, k: int) -> DataFrame:
-    """Start each query on a range that holds all its scores, by the Cauchy-Schwarz inequality.
-
-    The score sought is the ``wanted``-th highest of the ``2 ** bits`` values from ``low``.
-    """
-    bound = F.least(F.col("length") * longest * (1 + 1e-9) + 2, F.lit(2.0**63))
-    bits = F.least(F.ceil(F.log2(bound)) + 1, F.lit(64)).cast("int")
-    sized = queries.select("row_no", "vec_id", "vector", bits.alias("bits"))
-    return sized.withColumns(
-        {"low": F.expr("shiftleft(-1L, bits - 1)"), "wanted": F.lit(k).cast("bigint")}
-    )
+def _widest_ranges(lengths: np.ndarray, longest: float, k: int) -> _Ranges:
+    """Start each query on a range that holds all its scores, by the Cauchy-Schwarz inequality."""
+    with np.errstate(all="ignore"):
+        bound = np.fmin(lengths * longest * (1 + 1e-9) + 2, 2.0**63)
+    bits = np.ceil(np.log2(bound)).astype(np.int64) + 1
+    return _Ranges(-1 << bits - 1, bits, np.full(len(bits), k))
 
 
-def _narrowed(ranges: DataFrame, histograms: DataFrame) -> DataFrame:
+def _narrowed(candidates: DataFrame, batch: Broadcast, ranges: _Ranges) -> _Ranges:
     """Move each range to the bin of the wanted score, or of the last score if there are fewer."""
-    from_top = Window.partitionBy("row_no").orderBy(F.desc("bin"))
-    bins = histograms.groupBy("row_no", "bin").agg(F.sum("n").alias("n"))
+    counted = "query int, wanted bigint, bin int, n bigint"
+    histograms = map_batches(candidates, counted, partial(_top_bins, batch, ranges))
+    from_top = Window.partitionBy("query").orderBy(F.desc("bin"))
     chosen = (
-        bins.withColumn("above", F.sum("n").over(from_top) - F.col("n"))
-        .join(ranges.select("row_no", "wanted"), "row_no")
+        histograms.groupBy("query", "wanted", "bin")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("above", F.sum("n").over(from_top) - F.col("n"))
         .where(F.col("above") < F.col("wanted"))
-        .groupBy("row_no")
-        .agg(F.min("bin").alias("bin"), F.max("above").alias("above"))
-    )
-    finer = f"greatest(bits - {_BIN_BITS}, 0)"
-    return ranges.join(chosen, "row_no").selectExpr(
-        "row_no",
-        "vec_id",
-        "vector",
-        f"{finer} AS bits",
-        f"shiftleft(shiftright(low, {finer}) + bin, {finer}) AS low",
-        "wanted - above AS wanted",
+        .groupBy("query")
+        .agg(F.min("bin"), F.max("above"))
     )
+    bins, above = np.zeros((2, len(ranges.low)), np.int64)
+    for query, *choice in chosen.collect():
+        bins[query], above[query] = choice
+    finer = np.maximum(ranges.bits - _BIN_BITS, 0)
+    return _Ranges((ranges.low >> finer) + bins << finer, finer, ranges.wanted - above)
+
+
+def _best_from(candidates: DataFrame, batch: Broadcast, least: np.ndarray, k: int) -> DataFrame:
+    """Rank the scores that reach each query's k-th."""
+    found = "query int, query_id bigint, vec_id bigint, score bigint"
+    best = map_batches(candidates, found, partial(_scores_from_threshold, batch, least, k))
+    ranked = top_k(best, ["query"], [F.desc("score"), "vec_id"], k)
+    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
-def _top_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Each tile's histograms, without the bins that the tile alone has ``wanted`` scores above."""
-    for queries, _, scores, allowed in _scored_tiles(batches):
-        row_no, bits, low, wanted = _fields(queries, "row_no", "bits", "low", "wanted")
-        shift = np.maximum(bits - _BIN_BITS, 0).astype(np.int64)
-        scores >>= shift[:, None]
-        scores -= (low >> shift)[:, None]
-        n_bins = (1 << (bits - shift)).view(np.uint64)
-        inside = allowed & (scores.view(np.uint64) < n_bins[:, None])
-        scores += np.arange(len(row_no))[:, None] * _BINS
-        counts = np.bincount(scores[inside], minlength=len(row_no) * _BINS).reshape(-1, _BINS)
-        above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
-        rows, bins = np.nonzero((counts > 0) & (above < wanted[:, None]))
-        yield row_no[rows], bins, counts[rows, bins]
-
-
-def _scores_from_threshold(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[tuple]:
-    """Each tile's scores above the k-th, and of those equal to it the ``k`` with the least ids."""
-    for queries, ids, scores, allowed in _scored_tiles(batches):
-        row_no, query_ids, threshold = _fields(queries, "row_no", "vec_id", "low")
-        rows, columns = np.nonzero(allowed & (scores >= threshold[:, None]))
-        keep = scores[rows, columns] > threshold[rows]
-        keep[~keep] = places_in(np.bincount(rows[~keep])) < k
-        rows, columns = rows[keep], columns[keep]
-        yield row_no[rows], query_ids[rows], ids[columns], scores[rows, columns]
-
-
-def _scored_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Per tile: the queries, the candidates' ids in order, all scores, and which of them count."""
-    for batch in batches:
-        for asked, offered in zip(batch["queries"], batch["candidates"]):
-            queries, candidates = asked.values, offered.values.sort(by="vec_id")
-            ids = candidates.field("vec_id").to_numpy()
-            scores = _exact_products(_matrix(queries), _matrix(candidates))
-            yield queries, ids, scores, queries.field("vec_id").to_numpy()[:, None] != ids
+def _top_bins(batch: Broadcast, ranges: _Ranges, rows: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """A task's histograms, without the bins that the task alone has ``wanted`` scores above."""
+    shift = np.maximum(ranges.bits - _BIN_BITS, 0)[:, None]
+    lowest, n_bins = ranges.low[:, None] >> shift, 1 << ranges.bits[:, None] - shift
+    counts = np.zeros((len(shift), _BINS), np.int64)
+    for some, _, scores, allowed in _scored_tiles(batch.value, rows):
+        scores >>= shift[some]
+        scores -= lowest[some]
+        inside = allowed & (scores.view(np.uint64) < n_bins[some].view(np.uint64))
+        scores += np.arange(len(scores))[:, None] * _BINS
+        counts[some] += np.bincount(scores[inside], minlength=counts[some].size).reshape(-1, _BINS)
+    from_top = counts[:, ::-1].cumsum(axis=1)[:, ::-1]
+    queries, bins = np.nonzero((counts > 0) & (from_top - counts < ranges.wanted[:, None]))
+    yield queries, ranges.wanted[queries], bins, counts[queries, bins]
+
+
+def _scores_from_threshold(
+    batch: Broadcast, threshold: np.ndarray, k: int, rows: Iterator[pa.RecordBatch]
+) -> Iterator[tuple]:
+    """A task's scores from the k-th up: at most ``k`` for a query, ties to the lower id."""
+    kept: dict[int, np.ndarray] = {}
+    for some, ids, scores, allowed in _scored_tiles(batch.value, rows):
+        places, columns = np.nonzero(allowed & (scores >= threshold[some, None]))
+        found = np.stack([some.start + places, ids[columns], scores[places, columns]])
+        found = np.hstack([kept.get(some.start, found[:, :0]), found])
+        found = found[:, np.lexsort((found[1], ~found[2], found[0]))]
+        kept[some.start] = found[:, places_in(np.bincount(found[0] - some.start)) < k]
+    for queries, ids, scores in kept.values():
+        yield queries, batch.value.ids[queries], ids, scores
+
+
+def _scored_tiles(batch: _Batch, rows: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Per tile: its slice of the batch, the candidates' ids, all scores, and which ones count."""
+    size = batch.block_rows
+    for block in (part[n : n + size] for part in rows for n in range(0, len(part), size)):
+        ids, vectors = block["vec_id"].to_numpy(), _matrix(block["vector"])
+        for first in range(0, len(batch.ids), _QUERIES_PER_TILE):
+            some = slice(first, first + _QUERIES_PER_TILE)
+            scores = _exact_products(batch.vectors[some], vectors)
+            yield some, ids, scores, batch.ids[some, None] != ids
 
 
 def _exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -179,13 +201,9 @@ def _exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return scores
 
 
-def _matrix(rows: pa.StructArray) -> np.ndarray:
-    values, offsets = list_parts(rows.field("vector"))
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    values, offsets = list_parts(vectors)
     lengths = np.diff(offsets)
     matrix = np.zeros((len(lengths), lengths.max()))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return matrix
-
-
-def _fields(rows: pa.StructArray, *names: str) -> list[np.ndarray]:
-    return [rows.field(name).to_numpy() for name in names]

@@ -2,10 +2,10 @@ import math
 
 import numpy as np
 
-from corate.llm import top_inner_products
+from corate.llm import top_inner_products, top_scores
 from corate.llm.queries import nearest_embeddings
 from corate.llm.queries_sql import NEAREST_EMBEDDINGS
-from tests.llm.corpus import with_clashes
+from tests.llm.corpus import sample_rows, with_clashes
 from tests.support import assert_same_rows, run_sql
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -26,16 +26,44 @@ def brute_force(queries, candidates, k):
             yield query_id, rank, vec_id, -negated
 
 
-def assert_exact(spark, queries, candidates, k, block_rows=4096):
+def assert_exact(spark, queries, candidates, k, **options):
     tables = (spark.createDataFrame(rows, VECTORS) for rows in (queries, candidates))
     tables = (with_clashes(rows, "vector", "score", "row_no") for rows in tables)
-    found = top_inner_products(*tables, k, block_rows=block_rows)
+    found = top_inner_products(*tables, k, **options)
     assert_same_rows(found, brute_force(queries, candidates, k))
 
 
-def test_the_sample_embeddings_against_sql(spark, medium_dir):
+def test_the_sample_embeddings_against_sql_and_brute_force(spark, medium_dir):
     expected = run_sql(NEAREST_EMBEDDINGS, medium_dir, tables=["embeddings"])
-    assert_same_rows(nearest_embeddings(spark, medium_dir), expected)
+    found = nearest_embeddings(spark, medium_dir).collect()
+    assert_same_rows(found, expected)
+    rows = sample_rows(medium_dir, "embeddings", "vec_id", "embedding")
+    assert_same_rows(found, brute_force([row for row in rows if row[0] % 50 == 0], rows, 5))
+
+
+def test_shuffles_grow_linearly_and_broadcasts_not_at_all(spark, monkeypatch):
+    map_batches, broadcast = top_scores.map_batches, spark.sparkContext.broadcast
+    shuffled, batches = [], []
+
+    def record_pass(candidates, schema, step):
+        assert "Exchange" not in candidates._jdf.queryExecution().executedPlan().toString()
+        sent = map_batches(candidates, schema, step)
+        shuffled[-1] += sent.toArrow().nbytes
+        return sent
+
+    def record_batch(batch):
+        batches.append(len(batch.ids))
+        return broadcast(batch)
+
+    monkeypatch.setattr(top_scores, "map_batches", record_pass)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", record_batch)
+    for n_rows in (1000, 4000):
+        embedding = "transform(sequence(1, 8), n -> hash(id, n) / 1e10) AS embedding"
+        vectors = spark.range(n_rows).selectExpr("id AS vec_id", embedding)
+        shuffled.append(0)
+        queries = vectors.where("vec_id % 50 = 0")
+        top_inner_products(queries, vectors, block_rows=16, batch_bytes=335_000)
+    assert batches == [20, 40, 40] and 3 < shuffled[1] / shuffled[0] < 5
 
 
 def test_ties_and_odd_vectors_over_many_tiles(spark):
@@ -43,7 +71,7 @@ def test_ties_and_odd_vectors_over_many_tiles(spark):
     rows = [(n, [0.4] * 4 if n % 3 == 0 else vector) for n, vector in enumerate(vectors.tolist())]
     odd = [None, [], [0.0] * 4, [1.0, None], [math.nan] * 4, [-math.inf] * 4, [0.3], [0.1] * 6]
     rows += [*enumerate(odd, 200), (None, [9.0] * 4), rows[7], rows[7]]
-    assert_exact(spark, rows[:20] + rows[-11:], rows, k=5, block_rows=16)
+    assert_exact(spark, rows[:20] + rows[-11:], rows, k=5, block_rows=16, batch_bytes=140_000)
 
 
 def test_huge_components_and_fewer_candidates_than_asked_for(spark):
