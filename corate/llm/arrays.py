@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +11,9 @@ import pyarrow as pa
 # 2^64 divided by the golden ratio, the usual multiplier for multiplicative hashing.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+# Working arrays are a few dozen times the size of their text, so a longer one is taken in pieces.
+PIECE_BYTES = 2**20
+
 # Entry n keeps the first n bytes of a little-endian 64-bit number.
 FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
@@ -92,6 +95,23 @@ def run_borders(values: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_starts(values)), len(values))
 
 
+def shared_start(a: np.ndarray, b: np.ndarray) -> int:
+    """The number of equal items that two arrays begin with."""
+    length = min(len(a), len(b))
+    return int(np.append(a[:length] != b[:length], True).argmax())
+
+
+def count_in_pieces(
+    count: Callable[[Sequence[bytes]], np.ndarray], texts: Sequence[bytes]
+) -> np.ndarray:
+    """``count``, a row for each text, in bounded memory: a long text's row is summed by pieces."""
+    counts = count([text[:PIECE_BYTES] for text in texts])
+    for row, text in zip(counts, texts):
+        for start in range(PIECE_BYTES, len(text), PIECE_BYTES):
+            row += count([text[start : start + PIECE_BYTES]])[0]
+    return counts
+
+
 def count_terms(owners: np.ndarray, terms: np.ndarray, n_rows: int, n_terms: int) -> np.ndarray:
     """The matrix of how often each row holds each term."""
     cells = owners * n_terms + terms.astype(np.int64)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.llm.arrays import as_bytes, as_lists, list_parts
+from corate.llm.arrays import as_bytes, as_lists, list_parts, shared_start
 from corate.llm.columns import utf8
 from corate.llm.tasks import map_groups, with_results
 from corate.llm.tokenizer import Codec, share_codec
@@ -47,9 +47,9 @@ def encode_texts(
 ) -> DataFrame:
     """Add ``ids``, the whole ``text`` as the tokenizer encodes it without adding special tokens.
 
-    A null text has no ids. ``leaf_bytes`` is the most that one task encodes in one piece; it never
-    changes a result. ``decode`` also does what ``decode_ids`` does, without the second Python
-    process per task that calling it next would take.
+    A null or empty text has no ids, and an empty table no rows. ``leaf_bytes`` is the most that one
+    task encodes in one piece; it never changes a result. ``decode`` also does what ``decode_ids``
+    does, without the second Python process per task that calling it next would take.
     """
     codec = share_codec(docs.sparkSession, tokenizer_path)
     rows = docs.drop("ids")
@@ -104,11 +104,11 @@ def _join(left: Piece, right: Piece, codec: Codec) -> Piece:
         tail, head = left.text[-width:].encode(), right.text[:width].encode()
         ids, offsets = codec.encode([tail, head, tail + head])
         before, after, window = np.split(ids, offsets[1:-1])
-        same_start = _shared_start(before, window)
-        same_end = _shared_start(after[::-1], window[same_start:][::-1])
+        same_start = shared_start(before, window)
+        same_end = shared_start(after[::-1], window[same_start:][::-1])
         lost_left, lost_right = len(before) - same_start, len(after) - same_end
-        left_agrees = _shared_start(before[::-1], left.ids[::-1]) >= lost_left + _AGREED_IDS
-        right_agrees = _shared_start(after, right.ids) >= lost_right + _AGREED_IDS
+        left_agrees = shared_start(before[::-1], left.ids[::-1]) >= lost_left + _AGREED_IDS
+        right_agrees = shared_start(after, right.ids) >= lost_right + _AGREED_IDS
         if (left_agrees or width >= len(left.text)) and (right_agrees or width >= len(right.text)):
             seam = window[same_start : len(window) - same_end]
             parts = left.ids[: len(left.ids) - lost_left], seam, right.ids[lost_right:]
@@ -116,11 +116,6 @@ def _join(left: Piece, right: Piece, codec: Codec) -> Piece:
         width *= 2
 
 
-def _shared_start(a: np.ndarray, b: np.ndarray) -> int:
-    length = min(len(a), len(b))
-    return int(np.append(a[:length] != b[:length], True).argmax())
-
-
 def _with_ids(
     rows: DataFrame, data: Column | str, codec: Callable[[], Codec], decode: bool = False
 ) -> DataFrame:

@@ -20,13 +20,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.hashing import uniform_draw
-from corate.llm.arrays import as_bytes, count_terms, owners_of, root_shares
+from corate.llm.arrays import (
+    PIECE_BYTES,
+    as_bytes,
+    count_in_pieces,
+    count_terms,
+    owners_of,
+    root_shares,
+)
 from corate.llm.columns import utf8
 from corate.llm.tasks import with_results
 from corate.llm.training import Adam, minibatches, sample_term_counts, sigmoid
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1000
 
 _RESULTS = "lang_pred string, score double, ambiguous boolean, rejected boolean"
 _LETTER = regex.compile(r"\p{L}")
@@ -62,30 +68,34 @@ class LanguageModel:
         return odds / odds.sum(axis=1, keepdims=True)
 
 
-def fit_language_model(docs: DataFrame, max_examples: int = 3000, seed: int = 42) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, max_examples: int = 3000, seed: int = 42, max_languages: int = 1500
+) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a letter in their ``text``.
 
     The classifiers are fitted on at most ``max_examples`` distinct texts, shared equally among the
     languages. Each counts once whole and once as a few of its words, which teaches short texts.
+    If ``lang`` has more values than ``max_languages`` or ``max_examples``, those with the most
+    texts are learned, ties by name; a text in another gets the nearest language that was.
     """
     labelled = docs.select("lang", "text").where(
         F.col("lang").isNotNull() & F.col("text").rlike(_LETTER.pattern)
     )
     labelled = labelled.withColumn("draw", uniform_draw(seed, "lang", "text"))
-    sizes = labelled.groupBy("lang").agg(F.count_distinct("draw")).limit(MAX_LANGUAGES + 1)
-    sizes = dict(sizes.collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has over {MAX_LANGUAGES} values.")
+    sizes = labelled.groupBy("lang").agg(F.count_distinct("draw").alias("n"), F.min("draw"))
+    sizes = sorted(sizes.orderBy(F.desc("n"), "lang").take(min(max_languages, max_examples)))
+    languages = [row.lang for row in sizes]
     if len(sizes) < 2:
         no_bits = np.zeros((len(sizes), 0))
-        return LanguageModel(list(sizes), no_bits, np.zeros((2**_BUCKET_BITS, 0)), no_bits)
+        return LanguageModel(languages, no_bits, np.zeros((2**_BUCKET_BITS, 0)), no_bits)
 
-    languages = sorted(sizes)
-    number = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
-    surplus = F.lit([sizes[language] * len(sizes) / max_examples for language in languages])
-    drawn = labelled.select(
-        "text", number.alias("label"), (F.col("draw") * surplus[number]).alias("draw")
+    shares = docs.sparkSession.createDataFrame(
+        [(*row, label) for label, row in enumerate(sizes)], ["lang", "n", "least", "label"]
     )
+    # Each language's least draw moves ahead of all others, so none goes without an example.
+    scaled = F.col("draw") * F.col("n") * len(sizes) / max_examples
+    draw = F.when(F.col("draw") == F.col("least"), F.col("draw") - 1).otherwise(scaled)
+    drawn = labelled.join(F.broadcast(shares), "lang").select("text", "label", draw.alias("draw"))
     labels, counts = sample_term_counts(drawn, _whole_and_excerpt_counts, max_examples)
     return _fit(languages, np.repeat(labels, 2), counts.reshape(2 * len(labels), -1), seed)
 
@@ -96,7 +106,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     Only the whole ``text`` is read. A prediction is ambiguous if its score leads the next by less
     than ``min_lead``; a tie goes to the first language by name. A text that is null or has no
     letter gets ``und`` and 0. Both kinds are rejected. A model that saw no language says ``und``
-    to all texts, and rejects only those without a letter.
+    to all texts, and rejects only those without a letter. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -116,6 +126,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 
 def ngram_counts(texts: Sequence[bytes]) -> np.ndarray:
     """Hashed counts of one to three bytes, with ASCII non-letters read as one space."""
+    return count_in_pieces(_count_ngrams, texts)
+
+
+def _count_ngrams(texts: Sequence[bytes]) -> np.ndarray:
     # Zeros keep the texts apart, so that no n-gram depends on a neighbour.
     gap = bytes(_LONGEST_NGRAM - 1)
     folded = [b" ".join([gap, *text.translate(_FOLD).split(), b""]) for text in texts]
@@ -144,8 +158,9 @@ def design_codewords(n_languages: int, seed: int) -> np.ndarray:
 def _whole_and_excerpt_counts(texts: Sequence[bytes]) -> np.ndarray:
     excerpts = []
     for text in texts:
-        words = text.split()
         start, length = divmod(zlib.crc32(text), _EXCERPT_WORDS)
+        piece = start % len(text) // PIECE_BYTES * PIECE_BYTES
+        words = text[piece : piece + PIECE_BYTES].split() or [b""]
         excerpts.append(b" ".join(words[start % len(words) :][: length + 1]))
     return np.hstack([ngram_counts(texts), ngram_counts(excerpts)])
 

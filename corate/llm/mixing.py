@@ -60,6 +60,7 @@ def with_copy_counts(docs: DataFrame, settings: MixSettings = MixSettings()) ->
     ``copies`` is the rate rounded down or up, so that a source misses its target by at most half a
     document. A null source is a source of its own. A text without words, or null, gets no copy.
     Rows equal in ``doc_id``, ``source`` and ``text`` are rounded together, as one larger document.
+    Long texts count whole, and an empty table gives no rows.
     """
     sizing = [
         F.struct("source").alias("key"),

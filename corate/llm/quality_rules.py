@@ -197,7 +197,9 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Add the named ``measures`` of ``Text``, ``kept``, and ``failed_rule``, the first that failed.
 
-    A null text counts as empty, with all measures 0.
+    A null text counts as empty, with all measures 0, and an empty table gives no rows. ``kept`` is
+    the same for any order of the rules. ``failed_rule`` is not, and since ``order_rules`` goes by
+    timings, it can differ between runs; for stable names, pass the rules in a fixed order.
     """
 
     def judge(data: bytes) -> tuple:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from corate.functions.hashing import uniform_draw
 from corate.llm.arrays import (
     as_bytes,
+    count_in_pieces,
     count_terms,
     owners_of,
     root_shares,
@@ -130,6 +131,10 @@ def score_quality(docs: DataFrame, model: QualityModel, k: int = 15) -> DataFram
 
 def term_counts(texts: Sequence[bytes]) -> np.ndarray:
     """What the texts say, how they look, and how soon they repeat a pair of words."""
+    return count_in_pieces(_count_families, texts)
+
+
+def _count_families(texts: Sequence[bytes]) -> np.ndarray:
     words = split_words(texts)
     owners, hashes = owners_of(np.diff(words.bounds)), words.hashes()
 

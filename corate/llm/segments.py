@@ -13,7 +13,15 @@ from typing import NamedTuple
 import numpy as np
 import xxhash
 
-from corate.llm.arrays import FIRST_BYTES, GOLDEN, eight_bytes, owners_of, places_in, run_starts
+from corate.llm.arrays import (
+    FIRST_BYTES,
+    GOLDEN,
+    PIECE_BYTES,
+    eight_bytes,
+    owners_of,
+    places_in,
+    run_starts,
+)
 
 _PLACE_BITS = np.uint64(2**32 - 1)
 
@@ -29,6 +37,14 @@ class Segments(NamedTuple):
 
 def cut_segments(text: bytes, window: int, width: int) -> Segments:
     """The segments of a text of at least ``window`` bytes; none has over ``width`` windows."""
+    pieces = [
+        _cut_piece(text[start : start + PIECE_BYTES + window - 1], start, window, width)
+        for start in range(0, len(text) - window + 1, PIECE_BYTES)
+    ]
+    return pieces[0] if len(pieces) == 1 else Segments(*map(np.concatenate, zip(*pieces)))
+
+
+def _cut_piece(text: bytes, offset: int, window: int, width: int) -> Segments:
     n_windows, core = len(text) - window + 1, window - width + 1
     grams = eight_bytes(text)[: n_windows + width - 1] & FIRST_BYTES[min(core, 8)]
     least = grams * GOLDEN & ~_PLACE_BITS | np.arange(len(grams), dtype=np.uint64)
@@ -41,7 +57,7 @@ def cut_segments(text: bytes, window: int, width: int) -> Segments:
     anchors = (least[firsts] & _PLACE_BITS).tolist()
     keys = np.array([xxhash.xxh3_64_intdigest(text[a : a + core]) for a in anchors], np.uint64)
     runs = np.append(np.flatnonzero(run_starts(keys)), len(keys))
-    borders = np.append(firsts, n_windows)[runs]
+    borders = offset + np.append(firsts, n_windows)[runs]
     pieces = (borders[1:] - borders[:-1] + width - 1) // width
     run = owners_of(pieces)
     starts = borders[run] + width * places_in(pieces)

@@ -60,7 +60,8 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     """``doc_id, fingerprint, component_id`` for each row; other columns are left out.
 
     ``component_id`` is the least ``doc_id`` that chains of links reach, and null only if all of
-    those are null. Null and empty texts have the fingerprint 0 and link like any other.
+    those are null. Null and empty texts have the fingerprint 0 and link like any other. Long texts
+    count whole, and an empty table gives no rows.
     """
     prints = _fingerprints(docs, settings)
     classes = _classes(prints, settings).select("fingerprint", "leader.doc_id")
@@ -73,6 +74,7 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     """Keep exactly one row of each group, with all its columns: that of the least ``doc_id``.
 
     Null ids come last. Rows with the same id are told apart by their content, so reruns agree.
+    An empty table stays empty.
     """
     classes = _classes(_fingerprints(docs, settings), settings)
     # As structs, the two sides would differ in nullability, and the texts be shuffled twice.

@@ -51,7 +51,7 @@ def write_token_files(
 
     A null text is only the end id. Null ids come last, rows with one id are ordered by a hash of
     their text, and repeated rows are all written. A block ends with the document that brings it to
-    ``block_ids``.
+    ``block_ids``. An empty table gives a folder that reads as empty.
     """
     codec = share_codec(docs.sparkSession, tokenizer_path)
 

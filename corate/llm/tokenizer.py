@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Sequence
 from functools import cached_property, lru_cache
 from itertools import chain, compress
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 from corate.llm.arrays import (
     FIRST_BYTES,
     GOLDEN,
+    PIECE_BYTES,
     Words,
     as_lists,
     eight_bytes,
@@ -35,6 +37,8 @@ _PROBE = "It's  a\tTEST,\n\nisn't it!! Naïve ÉTÉ größer voilà 12.5% -- zqx
 # Byte-level vocabularies spell the bytes that are not printable as the characters from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _SPELLING = {code: 0x100 + place for place, code in enumerate(_UNPRINTABLE)}
+# A piece of a long text goes on to the end of the word in which it is full.
+_PIECE = re.compile(rb"(?s).{1,%d}\S*" % PIECE_BYTES)
 
 
 class Codec:
@@ -58,6 +62,13 @@ class Codec:
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 texts end to end, and the offsets at which the texts part."""
+        if not self._by_word or max(map(len, texts), default=0) <= PIECE_BYTES:
+            return self._encode_at_once(texts)
+        pieces = (_PIECE.findall(text) or [b""] for text in texts)
+        lists = [np.concatenate([self._encode_at_once([one])[0] for one in own]) for own in pieces]
+        return np.concatenate(lists), offsets_of([len(ids) for ids in lists])
+
+    def _encode_at_once(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         plain = [self._by_word and not self._holds_special(text) for text in texts]
         ids, offsets = self._encode_from_memory(list(compress(texts, plain)))
         if all(plain):

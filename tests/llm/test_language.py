@@ -1,4 +1,7 @@
+import math
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -38,6 +41,44 @@ def test_many_languages_and_the_whole_text(spark, model):
     assert all(row.lang_pred == row.lang and not row.rejected for row in found)
 
 
+def chances_by_hand(model, text):
+    """Count the n-grams one by one, and sum each codeword's weighted loss bit by bit."""
+    words = re.findall(rb"[a-z\x80-\xff]+", text.encode().lower())
+    data = b" ".join([b"\0\0", *words, b"\0\0"])
+    ngrams = (data[start : start + n] for start in range(len(data) - 2) for n in (1, 2, 3))
+    codes = (int.from_bytes(b"\1" + ngram, "big") for ngram in ngrams)
+    counts = Counter(code * 0x9E3779B1 % 2**32 >> 20 for code in codes)
+    margins = sum(model.weights[key] * math.sqrt(n / counts.total()) for key, n in counts.items())
+    odds = [
+        math.exp(-sum(t * math.log1p(math.exp(-b * m)) for t, b, m in zip(trust, bits, margins)))
+        for trust, bits in zip(model.trust, model.codewords)
+    ]
+    return {language: odd / sum(odds) for language, odd in zip(model.languages, odds)}
+
+
+def test_predictions_and_scores_against_brute_force(spark, model):
+    letters = "".join(ALPHABETS.values())
+    rows = [(n, prose(1 + n % 7, n, letters[n : n + 12]).title() + ", 1.") for n in range(40)]
+    for row in identify_languages(spark.createDataFrame(rows, DOCS), model).collect():
+        chances = chances_by_hand(model, row.text)
+        *_, second, best = sorted(chances.values())
+        assert (chances[row.lang_pred], row.score) == pytest.approx((best, best), abs=1e-3)
+        assert row.ambiguous == (best - second < 0.2)
+
+
+def test_a_thousand_and_one_languages_are_all_learned_unless_fewer_are_asked_for(spark):
+    def text(language, seed):
+        return prose(12, seed, "".join(chr(0x4E00 + 5 * language + n) for n in range(5)))
+
+    rows = [(text(n, seed), f"l{n:04}") for n in range(1001) for seed in range(1 + (n > 997))]
+    docs = spark.createDataFrame(rows, LABELLED)
+    assert fit_language_model(docs, max_languages=4).languages == "l0000 l0998 l0999 l1000".split()
+    wide = fit_language_model(docs)
+    unseen = spark.createDataFrame([(text(n, 9), f"l{n:04}") for n in range(1001)], LABELLED)
+    assert len(wide.languages) == 1001
+    assert identify_languages(unseen, wide).where("lang_pred = lang").count() > 950
+
+
 def test_odd_rows(spark, model):
     docs = with_clashes(spark.createDataFrame(ODD_ROWS, DOCS), "Score", "lang_pred")
     rows = identify_languages(docs, model).collect()

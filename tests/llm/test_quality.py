@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from corate.llm import apply_quality_rules, fit_quality_model, order_rules, score_quality
+from corate.llm.arrays import split_words
 from corate.llm.quality_rules import BASE_MEASURES, DEFAULT_RULES, Rule, Text, cheapest_order
 from corate.llm.quality_votes import SHARPNESS, QualityModel, term_counts
 from corate.llm.queries import quality_rule_verdicts, quality_scores
@@ -45,6 +46,8 @@ def test_rules_on_the_sample_corpus_drop_the_junk_and_keep_the_rest(spark, mediu
     texts = sample_rows(medium_dir, "documents", "doc_id", "text")
     assert_same_rows([row[:-1] for row in rows], [(i, *plain_measures(text)) for i, text in texts])
     assert not any(row.kept and row.base_failed for row in rows)
+    failures = {i: [rule.fails(Text(text.encode())) for rule in DEFAULT_RULES] for i, text in texts}
+    assert all(row.kept != any(failures[row.doc_id]) for row in rows)
     quality = dict(sample_rows(medium_dir, "labels", "doc_id", "quality"))
     judged = [row for row in rows if not row.base_failed]
     assert np.mean([row.kept for row in judged if quality.get(row.doc_id) == 1]) > 0.98
@@ -104,6 +107,41 @@ def test_votes_against_brute_force():
         assert score == pytest.approx(expected)
 
 
+def terms_by_hand(text: bytes) -> list[np.ndarray]:
+    """The three families of terms, counted one by one."""
+    kinds = rb"[a-z\x80-\xff]", b"[A-Z]", b"[0-9]", b"[ \t]", b"[\n\r]", b"[.,;:'\"()-]", b"[!?]"
+    padded = b"\n\n" + text + b"\n\n"
+    kind_of = {byte: n for n, kind in enumerate(kinds) for (byte,) in re.findall(kind, padded)}
+    seen = [kind_of.get(byte, 7) for byte in padded]
+    shapes = [64 * a + 8 * b + c for a, b, c in zip(seen, seen[1:], seen[2:])]
+    words, last_seen, echoes = text.split(), {}, [0]
+    for place, pair in enumerate(zip(words, words[1:])):
+        echoes.append((place - last_seen.get(pair, place)).bit_length())
+        last_seen[pair] = place
+    buckets = [int(split_words([word]).hashes()[0]) % 512 for word in words]
+    families = (buckets, 512), (shapes, 512), (echoes, 16)
+    return [np.bincount(terms, minlength=size) for terms, size in families]
+
+
+def test_scores_from_the_texts_on_against_brute_force(spark):
+    texts = [f"{junk[: 20 * n]} {prose(3 + n, n)}" for n, junk in enumerate([*JUNK.values()] * 4)]
+    docs, labels = spark.createDataFrame(list(enumerate(texts)), DOCS), np.arange(30) % 3 // 2
+    marks = spark.createDataFrame(list(enumerate(labels.tolist())), LABELS)
+    model = fit_quality_model(docs, marks, rank=8)
+
+    def unit(vector):
+        return vector / np.linalg.norm(vector)
+
+    terms = [terms_by_hand(text.encode()) for text in texts]
+    rarities = [1 + np.log(31 / (1 + np.count_nonzero(own, axis=0))) for own in zip(*terms[:30])]
+    rows = np.array([np.hstack([unit(n**0.5 * r) for n, r in zip(own, rarities)]) for own in terms])
+    vectors = np.array([unit(row) for row in rows @ np.linalg.svd(rows[:30])[2][:8].T])
+    weights = np.maximum(vectors @ vectors[:30].T, 0) ** SHARPNESS
+    scores = [score for (score,) in tuples(score_quality(docs, model, k=30).select("score"))]
+    assert scores == pytest.approx(weights @ labels / weights.sum(axis=1), abs=0.01)
+    assert np.ptp(scores) > 0.2
+
+
 def test_votes_on_odd_rows_and_labels(spark):
     rows = [(n, prose(60, n).replace(" ", " " if n % 2 else "### ")) for n in range(40)]
     marks = [(n, n % 2) for n in range(30)] + [(0, 0), (1, None), (2, 7), (None, 1), (9001, 1)]
