@@ -13,7 +13,7 @@ from corate.llm.packing import pack_documents
 from corate.llm.prefix_trie import PrefixTrie, build_prefix_trie
 from corate.llm.quality_rules import apply_quality_rules, order_rules
 from corate.llm.quality_votes import fit_quality_model, score_quality
-from corate.llm.repeats import remove_repeats, repeat_groups
+from corate.llm.repeats import cut_passages, remove_repeats, repeat_groups
 from corate.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_groups
 from corate.llm.structure_repair import repair_conversations
 from corate.llm.token_files import read_token_files, write_token_files
@@ -25,6 +25,7 @@ __all__ = [
     "SimHash",
     "apply_quality_rules",
     "build_prefix_trie",
+    "cut_passages",
     "decode_ids",
     "drop_near_duplicates",
     "encode_texts",

@@ -16,12 +16,12 @@ from corate.llm.packing import pack_documents
 from corate.llm.quality_rules import BASE_MEASURES, apply_quality_rules, order_rules
 from corate.llm.quality_votes import fit_quality_model, score_quality
 from corate.llm.range_coder import checksum
-from corate.llm.repeats import remove_repeats
+from corate.llm.repeats import cut_passages, remove_repeats, repeat_groups
 from corate.llm.simhash import near_duplicate_groups
 from corate.llm.tasks import with_results
 from corate.llm.token_files import read_token_files, write_token_files
 from corate.llm.top_scores import top_inner_products
-from corate.plans.scratch import scratch_path
+from corate.plans.scratch import materialize, output_folder
 
 END_ID = 1
 PACKED_END_ID = 2
@@ -62,9 +62,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
-def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_file_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the corpus as token files, and read back each document's place, length and checksum."""
-    folder = scratch_path(spark)
+    folder = output_folder(spark, output)
     write_token_files(read_corpus_table(spark, data_dir), folder, END_ID)
     return read_token_files(spark, folder, with_ids=False)
 
@@ -96,15 +96,28 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes or more, and a hash of the rest."""
-    cut = remove_repeats(read_corpus_table(spark, data_dir).select("doc_id", "text"))
-    return cut.select(
-        "doc_id",
+    """How much of each document lies in repeats of 400 bytes or more, and a hash of the rest.
+
+    The removed ``spans`` follow, and the cleaned ``text``. Fifty words are often under 400 bytes,
+    so passages of over fifty words that still repeat in the rest are cut from that text as well, at
+    every occurrence. ``n_cut`` counts the bytes of both cuts.
+    """
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    measures = F.struct(
         (F.length("kept") + F.col("n_removed")).alias("n_bytes"),
         "n_removed",
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "spans",
     )
+    rest = materialize(remove_repeats(docs).select("doc_id", measures.alias("long"), "text"))
+    n_cut = (F.col("long.n_removed") + F.col("n_removed")).alias("n_cut")
+    return cut_passages(rest, keep_first=False).select("doc_id", "long.*", "text", n_cut)
+
+
+def repeat_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occurrence of every maximal repeat of 400 bytes or more: who shares what with whom."""
+    return repeat_groups(read_corpus_table(spark, data_dir))
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

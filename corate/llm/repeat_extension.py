@@ -1,107 +1,151 @@
-"""Growing the repeats that shards found into repeats that are maximal in the whole corpus.
+"""Growing the repeats that shards found into all those that are maximal in the whole corpus.
 
-A shard sees only a segment of each text, so a long passage comes from the shards as a chain of
-overlapping pieces. Pieces whose occurrences lie in the same pattern are united, and each is then
-extended for as long as all its occurrences agree. What many strings begin with is what their least
-and their greatest begin with, so that takes two aggregates, however often a passage is quoted.
+A shard sees only a segment of each text, so it knows where maximal repeats can begin, but not where
+they end. The suffixes at these places are sorted further, a stretch of bytes at a time. Those that
+agree so far form a node of the interval tree. A pass fetches each one's next bytes, its tail, and
+scans each node's distinct tails like any suffix array. Where occurrences part, a repeat ends; those
+that share a whole tail go on as a node of their own, while more than one byte precedes them.
+
+Equal tails are summed before the scan, and a node with too many distinct ones takes a shorter step.
+So no task gathers a passage's occurrences, however often it is quoted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import hashlib
+from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corate.llm.arrays import owners_of, run_starts, shared_start
+from corate.llm.columns import DIGEST_BYTES, digest
+from corate.llm.suffix_array import SuffixArray, maximal_repeats
+from corate.llm.tasks import SLICE_SIZE, map_batches, map_groups
 from corate.plans.lookup import lookup
-from corate.plans.scratch import materialize, stores_result, supersede
+from corate.plans.scratch import materialize, scratch_scope, stores_result
 
-# Each pass looks this many times as far as the one before it.
-_WIDENING = 8
-# The hashes of a pattern's places are summed in these parts of 60 bits, given as hex digits.
-_PART_STARTS, _PART_DIGITS = (1, 16, 31), 15
+# Each step is this many times as long as the one before it, up to a limit.
+_WIDENING, _LONGEST_STEP = 8, 2**20
+_NODE_BYTES = 2**25
+
+_PLACE = ["start", "node", "done", "step"]
+_TAILS = (
+    "digest binary, copies bigint, start bigint, node binary, step bigint, left int, tail binary"
+)
+_SCANNED = "branch binary, head binary, repeats array<struct<repeat_id: string, length: bigint>>"
 
 
 @stores_result
-def extend_repeats(pieces: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
-    """``digest, repeats``: each text's ``repeat_id, length, start`` for the pieces grown in full.
+def extend_repeats(texts: DataFrame, window: int, node_tails: int) -> DataFrame:
+    """``digest, start, repeats``: the ``repeat_id, length`` of what begins there, in some rows.
 
-    ``pieces`` has ``repeat_id, length, digest, start`` for every occurrence, and ``texts`` has the
-    ``data`` of each ``digest`` once. The first pass looks ``reach`` bytes to either side.
+    ``texts`` has each ``digest`` once, with its ``data``, its ``copies`` and the list ``start`` of
+    its places. A ``window`` of bytes that is listed anywhere must be listed wherever it occurs.
+    ``node_tails`` bounds the distinct tails that are scanned together.
     """
-    places = pieces.selectExpr("repeat_id AS piece", "digest", "start AS place", "length")
-    spans = materialize(_united(_first_spans(places)))
-    while not (growing := spans.where("is_open")).isEmpty():
-        grown = _grown(_located(places, growing, texts), reach)
-        spans = supersede(spans, _united(grown.unionByName(spans.where("NOT is_open"))))
-        reach *= _WIDENING
-
-    repeat = F.struct(
-        F.expr("sha2(substring(data, place + 1, end - start), 256) AS repeat_id"),
-        F.expr("end - start AS length"),
-        F.expr("place AS start"),
-    )
-    found = _located(places, spans, texts).select("digest", repeat.alias("repeat"))
-    return found.groupBy("digest").agg(F.collect_set("repeat").alias("repeats"))
-
-
-def _first_spans(places: DataFrame) -> DataFrame:
-    """A row per piece: the ``start, end`` of its first occurrence, and a hash of its ``pattern``.
-
-    The pattern is where the occurrences lie as seen from the first, which starts at ``origin``.
+    first = "binary(NULL) AS node", "0L AS done", f"{2 * window}L AS step"
+    places = texts.selectExpr("digest", "explode(start) AS start", *first)
+    heads, found = texts.selectExpr("digest AS node", "data AS head").limit(0), []
+    while not found or not places.isEmpty():
+        with scratch_scope(texts.sparkSession) as keep:
+            tails = _uncrowded(materialize(_tails(places, texts, window)), node_tails)
+            tails = tails.withColumn("branch", digest(F.concat("node", "tail")))
+            scanned = keep(_scan_nodes(tails, heads))
+            verdicts = scanned.selectExpr("branch", "bigint(length(head)) AS done", "repeats")
+            steps = tails.select("branch", "digest", "start", "step")
+            found.append(keep(lookup(steps, verdicts, "branch", F.struct("digest", "start"))))
+        heads = scanned.selectExpr("branch AS node", "head").dropna()
+        longer = F.least(F.col("step") * _WIDENING, F.lit(_LONGEST_STEP))
+        places = found[-1].dropna().withColumns({"node": F.col("branch"), "step": longer})
+    rows = reduce(DataFrame.union, found)
+    return rows.where(F.size("repeats") > 0).select("digest", "start", "repeats")
+
+
+def _tails(places: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """Each place with the byte to its ``left``, -1 if none, and ``step`` bytes after those done."""
+
+    def fetch(text: dict) -> Iterator[tuple]:
+        data = text["data"]
+        for start, node, done, step in map(itemgetter(*_PLACE), text["places"]):
+            node = node or hashlib.sha256(data[start : start + window]).digest()[:DIGEST_BYTES]
+            left, tail = data[start - 1] if start else -1, data[start + done : start + done + step]
+            yield text["digest"], text["copies"], start, node, step, left, tail
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            longest = batch["places"].flatten().field("step").to_numpy().max()
+            rows = (row for text in batch.to_pylist() for row in fetch(text))
+            while some := list(islice(rows, 1 + SLICE_SIZE // longest)):
+                yield tuple(zip(*some))
+
+    listed = places.groupBy("digest").agg(F.collect_list(F.struct(*_PLACE)).alias("places"))
+    return map_batches(texts.drop("start").join(listed, "digest"), _TAILS, step)
+
+
+def _uncrowded(tails: DataFrame, node_tails: int) -> DataFrame:
+    """Halve a crowded node's step as often as it takes. One byte has only so many values."""
+
+    def fitting(rows: DataFrame) -> DataFrame:
+        n = F.count_distinct(F.xxhash64(shortened))
+        fits = (F.col("step") == 1) | (n <= node_tails) & (n * F.col("step") <= _NODE_BYTES)
+        return rows.groupBy("node", "step").agg(fits.alias("fits"))
+
+    shortened, spread = F.expr("substring(tail, 1, step)"), F.struct("digest", "start")
+    crowds = materialize(fitting(tails).where("NOT fits").select("node"))
+    if crowds.isEmpty():
+        return tails
+    halvings = F.expr("explode(transform(sequence(1, length(bin(step)) - 1), n -> step >> n))")
+    trials = fitting(lookup(tails, crowds, "node", spread).withColumn("step", halvings))
+    steps = materialize(trials.where("fits").groupBy("node").agg(F.max("step").alias("shorter")))
+    rows = lookup(tails, steps, "node", spread, "left").withColumn("step", F.nvl("shorter", "step"))
+    return rows.withColumn("tail", shortened)
+
+
+def _scan_nodes(tails: DataFrame, heads: DataFrame) -> DataFrame:
+    """Per ``branch``, a node's distinct tail: the repeats that end in it, and its ``head`` if open.
+
+    A node's head is the bytes that it has matched so far.
     """
-    firsts = places.groupBy("piece").agg(F.expr("min(struct(digest, place)).place AS origin"))
-    seen = lookup(places, materialize(firsts), "piece", "digest")
-    hashed = seen.withColumn("hash", F.expr("sha2(concat(hex(digest), place - origin), 256)"))
-    sums = (
-        F.sum(F.conv(F.substring("hash", start, _PART_DIGITS), 16, 10).cast("decimal(28, 0)"))
-        for start in _PART_STARTS
-    )
-    patterns = hashed.groupBy("piece", "origin", "length").agg(F.array(*sums).alias("pattern"))
-    extent = "origin AS start", "origin + length AS end", "true AS is_open"
-    return patterns.selectExpr("piece", "pattern", "origin", *extent)
-
-
-def _united(spans: DataFrame) -> DataFrame:
-    """Unite the spans of a pattern that overlap or touch. They all lie in one text."""
-    in_order = Window.partitionBy("pattern").orderBy("start", "origin", "piece")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("is_apart", F.col("start") > reached)
-    return (
-        marked.withColumn("run", F.count_if("is_apart").over(in_order))
-        .groupBy("pattern", "run")
-        .agg(
-            F.min(F.struct("piece", "origin")).alias("kept"),
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.max("is_open").alias("is_open"),
-        )
-        .select("kept.*", "pattern", "start", "end", "is_open")
-    )
-
 
-def _located(places: DataFrame, spans: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each span once per occurrence, with the ``place`` where that starts in the text ``data``."""
-    found = lookup(places, spans, "piece", "digest")
-    return found.withColumn("place", F.expr("place - origin + start")).join(texts, "digest")
+    def step(batch: pa.RecordBatch) -> Iterator[tuple]:
+        rows = batch.sort_by([("node", "ascending"), ("tail", "ascending")]).to_pylist()
+        nodes = (_scan_node(list(own)) for _, own in groupby(rows, itemgetter("node")))
+        if scanned := [row for node in nodes for row in node]:
+            yield tuple(zip(*scanned))
 
-
-def _grown(located: DataFrame, reach: int) -> DataFrame:
-    """Extend each span by up to ``reach`` bytes a side; it stays open if it took all of them."""
-    room = f"least(place, {reach})"
-    before = f"reverse(hex(substring(data, place - {room} + 1, {room})))"
-    after = f"hex(substring(data, place + end - start + 1, {reach}))"
-    span = ["piece", "pattern", "origin", "start", "end"]
-    gains = (
-        located.selectExpr(*span, f"{before} AS before", f"{after} AS after")
-        .groupBy(span)
-        .agg(_common_bytes("before").alias("back"), _common_bytes("after").alias("ahead"))
+    branches = tails.groupBy("node", "branch", "step", "tail").agg(
+        F.sum("copies").alias("copies"), F.min("left").alias("least"), F.max("left").alias("most")
     )
-    extent = "start - back AS start", "end + ahead AS end", f"{reach} IN (back, ahead) AS is_open"
-    return gains.selectExpr("piece", "pattern", "origin", *extent)
-
-
-def _common_bytes(digits: str) -> Column:
-    """Aggregates strings of hex digits to the number of whole bytes that they all begin with."""
-    least = F.split(F.concat(F.min(digits), F.lit("<")), "")
-    greatest = F.split(F.concat(F.max(digits), F.lit(">")), "")
-    first_difference = F.array_position(F.zip_with(least, greatest, lambda a, b: a == b), False)
-    return F.floor((first_difference - 1) / 2)
+    rows = branches.unionByName(heads, allowMissingColumns=True)
+    return map_groups(rows.withColumn("key", F.xxhash64("node")), "key", _SCANNED, step)
+
+
+def _scan_node(rows: list[dict]) -> Iterator[tuple]:
+    """The rows are in order of their tails; the one with the head, if any, has none and is last."""
+    head = rows.pop()["head"] if rows[-1]["tail"] is None else b""
+    copies, least, most = np.array(list(map(itemgetter("copies", "least", "most"), rows))).T
+    # A tail with several occurrences enters twice: with the least and the greatest byte before it.
+    entries = owners_of(1 + (copies > 1))
+    left = np.where(run_starts(entries), least[entries], most[entries])
+    left = np.where(left < 0, -1 - np.arange(len(left)), left)
+    tails = [np.frombuffer(row["tail"], np.uint8) for row in rows]
+    # The head counts as one common symbol, so that a repeat may end where the tails begin.
+    common = np.array([0, *(1 + shared_start(tails[a], tails[b]) for a, b in pairwise(entries))])
+
+    open_heads, ended = [None] * len(rows), [[] for _ in rows]
+    suffixes = SuffixArray(entries, np.zeros_like(entries), common, left)
+    for length, first, last in maximal_repeats(suffixes, 1):
+        content = head + rows[entries[first]]["tail"][: length - 1]
+        if length - 1 == rows[0]["step"]:
+            open_heads[entries[first]] = content
+            continue
+        repeat = hashlib.sha256(content).hexdigest(), len(content)
+        for repeats in ended[entries[first] : entries[last - 1] + 1]:
+            repeats.append(repeat)
+    return ((row["branch"], *found) for row, *found in zip(rows, open_heads, ended) if any(found))

@@ -1,53 +1,42 @@
-"""Finding and removing every long byte string that a corpus holds more than once.
-
-The corpus has no single suffix array. Its texts are cut into ``segments`` whose keys bring equal
-windows together, and each key's segments, a shard, get an array of their own. A key that the corpus
-has at one place only cannot be part of a repeat, so its segment is never sent. Equal texts and
-equal segments count as one string with several copies. A shard that is still crowded, such as the
-edge of a passage that many documents quote, is cut again by narrower anchors, down to single
-windows.
+"""Removing or listing the long byte strings that a corpus holds more than once.
+
+All three operators read whole texts of any length as UTF-8, and never match across rows. A null
+text counts as empty, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from itertools import chain
+from collections.abc import Callable, Iterator
+from itertools import chain, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.llm.arrays import as_bytes, as_lists, offsets_of, run_starts
+from corate.llm.arrays import as_bytes, offsets_of
 from corate.llm.columns import digest, one_of_each, utf8
 from corate.llm.repeat_extension import extend_repeats
-from corate.llm.segments import cut_segments
-from corate.llm.suffix_array import Repeat, SuffixArray, build_suffix_array, maximal_repeats
-from corate.llm.tasks import map_groups, sizes_of, slice_bounds, with_results
-from corate.plans.lookup import lookup, salt
+from corate.llm.repeat_search import SHARD_SEGMENTS, Search, with_hits
+from corate.llm.suffix_array import Repeat, SuffixArray
+from corate.llm.tasks import sizes_of, with_results
 from corate.plans.scratch import materialize, stores_result
+from corate.plans.tiling import tiled_join
 
 MIN_BYTES = 400
-SHARD_SEGMENTS = 2048
-
-_HIT_FIELDS = ["start", "length", "repeat_id"]
-_HITS = "array<struct<start: bigint, length: bigint, repeat_id: string>>"
-_REMOVAL = "n_removed bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
-# How many times narrower the anchors' range gets when a crowded shard is cut again.
-_NARROWING = 17
-
-# Turns the repeats of a suffix array into hits: arrays of string, start, length and repeat id.
-_Report = Callable[[Sequence[bytes], SuffixArray, Iterator[Repeat]], tuple]
-
+MIN_WORDS = 51
+
+_REMOVAL = "n_removed bigint, spans array<struct<start: bigint, end: bigint>>"
+# Where no white space is this near to a cut, as in some scripts, only characters are kept whole.
+_WORD_REACH = 64
+# Rows in order of id, nulls last, then of a hash of the text, with room for 2^31 bytes each.
+_ADDRESS = """
+cast(nvl(cast(doc_id AS decimal(19, 0)), 9223372036854775808) * 65536 + pmod(hash(text), 65536)
+     AS decimal(24, 0)) * 2147483648
+"""
 
-@dataclass(frozen=True)
-class _Search:
-    window: int
-    width: int
-    shard_segments: int
-    report: _Report
+Span = tuple[int, int]
 
 
 def remove_repeats(
@@ -59,195 +48,126 @@ def remove_repeats(
     """Cut out of ``text`` each byte under a string of ``min_bytes`` that also starts elsewhere.
 
     Elsewhere is any other place in any row, the same row and its repeats included, so all
-    occurrences go. Matches never cross rows. A removed run stays after all if ``spare`` says so.
-    Adds ``spans``, the removed runs as byte offsets, their total ``n_removed``, and ``kept``, the
-    remaining bytes. ``text`` becomes those bytes less any character that a cut has split. A null
-    text stays null and counts as empty. ``shard_segments`` bounds a shard and changes no result.
+    occurrences go. A removed run stays after all if ``spare`` says so. Adds ``spans``, the removed
+    runs as byte offsets, their total ``n_removed``, and ``kept``, the remaining bytes. ``text``
+    becomes those bytes less any character that a cut has split; a null text stays null, and an
+    empty table empty. ``shard_segments`` bounds a shard and changes no result.
     """
 
-    def cut(texts: pa.Array, hits: pa.Array) -> tuple:
-        rows = zip(as_bytes(texts), hits.to_pylist())
-        return tuple(zip(*(_cut_out(text, own or [], spare) for text, own in rows)))
-
-    rows = _with_hits(docs, _first_search(min_bytes, shard_segments, _covered_runs))
-    done = with_results(rows, f"{_REMOVAL}, text string", cut, utf8("row.text"), "hits")
-    row = (
-        F.col("row")
-        .withField("n_removed", F.col("n_removed"))
-        .withField("spans", F.col("spans"))
-        .withField("kept", F.coalesce("kept", utf8("row.text")))
-        .withField("text", F.coalesce("text", "row.text"))
-    )
-    return done.select(row.alias("row")).select("row.*")
+    def cut(text: bytes, runs: list[Span]) -> tuple:
+        spans = [(start, end) for start, end in runs if not (spare and spare(text[start:end]))]
+        if not spans:
+            return 0, spans, None, None
+        pieces = _between(text, spans)
+        kept, readable = b"".join(pieces), (piece.decode(errors="ignore") for piece in pieces)
+        return len(text) - len(kept), spans, kept, "".join(readable)
 
+    rows = with_hits(docs, Search.of(min_bytes, shard_segments, _all_runs))
+    done = _edit_texts(rows, f"{_REMOVAL}, kept binary", cut)
+    return _unpack(done.withColumn("kept", F.coalesce("kept", utf8("row.text"))))
 
-@stores_result
-def repeat_groups(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_segments: int = SHARD_SEGMENTS
+
+def cut_passages(
+    docs: DataFrame,
+    keep_first: bool = True,
+    min_words: int = MIN_WORDS,
+    min_bytes: int = MIN_BYTES,
+    shard_segments: int = SHARD_SEGMENTS,
 ) -> DataFrame:
-    """``repeat_id, length, doc_id, start``: every occurrence of the repeats behind a removal.
+    """Cut the repeated passages of ``min_words`` or of ``min_bytes`` out of ``text``, as prose.
+
+    A passage is a run of repeats, each at least as long as that many one-letter words. With
+    ``keep_first``, the first occurrence of each repeat stays: that of the least ``doc_id``, nulls
+    last, ties by a hash of the text. Rows equal in both are cut alike. A word that a passage only
+    touches stays whole, and a line break replaces the passage and the white space around it.
 
-    ``repeat_id`` is the SHA-256 of the repeated bytes. Each repeat is maximal in the corpus: no
-    byte extends all its occurrences. Together they cover just what ``remove_repeats`` cuts. A long
-    repeat is left out if more frequent ones hold each of its segments, and in text that repeats
-    itself within ``min_bytes``, overlapping occurrences may be missing. Repeated rows are each
-    listed; null and short texts have no rows, and other columns are ignored.
+    Adds ``spans`` and ``n_removed`` as ``remove_repeats`` does, and ``is_remnant``: whether the
+    cuts left no word, or under a fifth of the text and fewer than ``min_words``. A null text stays
+    null, and an empty table empty.
     """
-    search = _first_search(min_bytes, shard_segments, _all_occurrences)
-    rows = docs.select("doc_id", digest(utf8("text")).alias("digest"), utf8("text").alias("data"))
-    texts = rows.where(F.length("data") >= min_bytes).drop("doc_id")
-    found = _find_hits(texts.withColumns({"salt": F.lit(0), "copies": F.lit(1)}), search)
-    repeating = materialize(one_of_each(texts, "digest").join(found.select("digest"), "digest"))
-    whole = extend_repeats(found.select("digest", F.inline("hits")), repeating, min_bytes)
-    listed = lookup(rows.drop("data"), whole, "digest", "doc_id")
-    occurrences = listed.select("doc_id", F.inline("repeats"))
-    return occurrences.select("repeat_id", "length", "doc_id", "start")
-
-
-def _first_search(min_bytes: int, shard_segments: int, report: _Report) -> _Search:
-    if min(min_bytes, shard_segments) < 1:
-        raise ValueError("The least length of a repeat and the size of a shard must be positive.")
-    return _Search(min_bytes, max(1, 2 * min_bytes // 3), shard_segments, report)
-
-
-def _with_hits(docs: DataFrame, search: _Search) -> DataFrame:
-    """Each ``row`` with the ``hits`` in its text. Copies of a text fetch them under many salts."""
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        digest(utf8("text")).alias("digest"),
-        salt(docs.sparkSession, "doc_id").alias("salt"),
-    )
-    texts = rows.select("digest", "salt", utf8("row.text").alias("data"), F.lit(1).alias("copies"))
-    found = _find_hits(texts.where(F.length("data") >= search.window), search)
-    salted = found.select("digest", F.explode("salts").alias("salt"), "hits")
-    return rows.join(salted, ["digest", "salt"], "left").select("row", "hits")
 
+    def cut(text: bytes, runs: list[Span]) -> tuple:
+        long = (
+            (start, end)
+            for start, end in runs
+            if end - start >= min_bytes or len(text[start:end].split()) >= min_words
+        )
+        spans = [span for run in long if (span := _whole_words(text, *run))]
+        if not spans:
+            return 0, spans, False, None
+        first, *inner, last = _between(text, spans)
+        rest = b"\n".join(filter(None, [first.rstrip(), *map(bytes.strip, inner), last.lstrip()]))
+        is_remnant = 5 * len(rest) < len(text) and len(rest.split(None, min_words)) < min_words
+        return sum(b - a for a, b in spans), spans, is_remnant, rest.decode(errors="replace")
 
-@stores_result
-def _find_hits(texts: DataFrame, search: _Search) -> DataFrame:
-    """``digest, salts, hits`` for the distinct texts of ``digest, salt, data, copies`` with any."""
-    suspects = _suspects(texts, search)
-    segments = materialize(_shared_segments(texts, suspects, search))
-    places = segments.select("digest", "text_no", "start")
-    placed = lookup(places, _segment_hits(segments, search), "digest", "text_no")
-    moved = F.transform("hits", lambda hit: hit.withField("start", hit["start"] + F.col("start")))
-    hits = placed.groupBy("text_no").agg(F.flatten(F.collect_list(moved)).alias("hits"))
-    return hits.join(suspects, "text_no").select("digest", "salts", "hits")
+    report, address = (_later_runs, F.expr(_ADDRESS)) if keep_first else (_all_runs, None)
+    search = Search.of(min(2 * min_words - 1, min_bytes), shard_segments, report)
+    rows = with_hits(docs, search, address)
+    return _unpack(_edit_texts(rows, f"{_REMOVAL}, is_remnant boolean", cut))
 
 
 @stores_result
-def _suspects(texts: DataFrame, search: _Search) -> DataFrame:
-    """The distinct texts with ``shared``, the numbers of the segments whose key occurs again.
+def repeat_groups(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_segments: int = SHARD_SEGMENTS
+) -> DataFrame:
+    """``repeat_id, length, doc_id, start``: all occurrences of all maximal repeats that long.
 
-    The keys that occur once are found by summing, together with their place, so that a frequent
-    key is never joined on.
+    A repeat is maximal if no byte extends all its occurrences, and ``repeat_id`` is its SHA-256.
+    Repeats may nest and overlap, so n periods of one text, or near copies with n edits, can have
+    some n * n of them. Together they cover just what ``remove_repeats`` cuts. Repeated rows are
+    each listed; null and short texts and an empty table have no rows; other columns are ignored.
     """
+    search = Search.of(min_bytes, shard_segments, _first_windows)
+    found = with_hits(docs.select("doc_id", "text"), search).dropna(subset="hits")
+    starts = F.array_distinct("hits.start").alias("start")
+    seeded = found.select("row.doc_id", utf8("row.text").alias("data"), starts)
+    seeded = materialize(seeded.withColumn("digest", digest("data")))
+    texts = one_of_each(seeded.drop("doc_id"), "digest")
+    texts = texts.join(seeded.groupBy("digest").agg(F.count("*").alias("copies")), "digest")
+    whole = extend_repeats(materialize(texts), min_bytes, shard_segments)
+    listed = tiled_join(seeded.select("digest", "doc_id"), whole, "digest", ("doc_id", "start"))
+    return listed.select(F.inline("repeats"), "doc_id", "start")
+
+
+def _all_runs(shards: pa.RecordBatch, suffixes: SuffixArray, repeats: Iterator[Repeat]) -> tuple:
+    """The runs of bytes that the occurrences of the repeats cover."""
+    return _as_runs(suffixes, _longest(suffixes, repeats))
 
-    def list_keys(column: pa.Array) -> list[pa.Array]:
-        cuts = (cut_segments(text, search.window, search.width) for text in as_bytes(column))
-        keys = [np.append(cut.keys, cut.keys[cut.periodic]) for cut in cuts]
-        return [as_lists(np.concatenate(keys), offsets_of([len(own) for own in keys]))]
-
-    outlines = materialize(
-        with_results(texts, "keys array<bigint>", list_keys, "data")
-        .groupBy("digest")
-        .agg(
-            F.first("keys").alias("keys"),
-            F.sum("copies").alias("copies"),
-            F.collect_set("salt").alias("salts"),
-        )
-        .withColumn("text_no", F.monotonically_increasing_id())
-    )
-    unique = (
-        outlines.select("text_no", "copies", F.posexplode("keys").alias("number", "key"))
-        .groupBy("key")
-        .agg(F.sum("copies").alias("n"), *(F.min(c).alias(c) for c in ("text_no", "number")))
-        .where(F.col("n") == 1)
-        .repartition("text_no")
-        .groupBy("text_no")
-        .agg(F.collect_list("number").alias("unique"))
-    )
-    numbers = F.sequence(F.lit(0), F.size("keys") - 1)
-    shared = F.coalesce(F.array_except(numbers, "unique"), numbers).alias("shared")
-    listed = outlines.join(unique, "text_no", "left")
-    return listed.select("digest", "text_no", "copies", "salts", shared).where("size(shared) > 0")
-
-
-def _shared_segments(texts: DataFrame, suspects: DataFrame, search: _Search) -> DataFrame:
-    """``text_no, copies, start, key, data, digest`` for the segments that may hold a repeat."""
-
-    def extract(text: bytes, shared: list[int]) -> list[tuple[int, int, bytes]]:
-        cut = cut_segments(text, search.window, search.width)
-        starts, ends, keys = cut.starts.tolist(), cut.ends.tolist(), cut.keys.tolist()
-        return [(starts[n], keys[n], text[starts[n] : ends[n]]) for n in shared if n < len(keys)]
-
-    def step(column: pa.Array, shared: pa.Array) -> list[list]:
-        return [list(map(extract, as_bytes(column), shared.to_pylist()))]
-
-    wanted = one_of_each(texts.select("digest", "data"), "digest").join(suspects, "digest")
-    schema = "segments array<struct<start: bigint, key: bigint, data: binary>>"
-    cut = with_results(wanted, schema, step, "data", "shared")
-    segments = cut.select("text_no", "copies", F.inline("segments"))
-    return segments.withColumn("digest", digest("data"))
 
+def _later_runs(shards: pa.RecordBatch, suffixes: SuffixArray, repeats: Iterator[Repeat]) -> tuple:
+    """The same without each repeat's first occurrence. Later copies of a string go whole."""
+    ranks, sizes = pc.rank(shards["address"]).to_numpy().astype(np.int64), sizes_of(shards["data"])
+    order = ranks[suffixes.string] * sizes.max() + suffixes.start
+    copied = np.flatnonzero(shards["copies"].to_numpy() > 1)
+    copies = copied, np.zeros_like(copied), sizes[copied], np.zeros(len(copied), bool)
+    runs = _as_runs(suffixes, _longest(suffixes, repeats, order))
+    return tuple(map(np.concatenate, zip(runs, copies)))
 
-@stores_result
-def _segment_hits(segments: DataFrame, search: _Search) -> DataFrame:
-    """``digest, hits`` for the distinct segments that have any."""
-
-    def scan(shards: DataFrame) -> DataFrame:
-        rows = shards.select("key", "digest", "data", "copies")
-        return map_groups(rows, "key", f"digest binary, hits {_HITS}", lambda b: _scan(b, search))
-
-    def distinct(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("key", "digest", "data").agg(F.sum("copies").alias("copies"))
-
-    if search.width == 1:
-        return scan(distinct(segments))
-    sizes = segments.groupBy("key").agg(F.count_distinct("digest").alias("size"))
-    crowds = materialize(sizes.where(F.col("size") > search.shard_segments))
-    if crowds.isEmpty():
-        return scan(distinct(segments))
-    marked = materialize(lookup(distinct(segments), crowds, "key", "digest", "left"))
-    crowded = marked.where(F.col("size").isNotNull()).withColumn("salt", F.lit(0))
-    finer = _find_hits(crowded, replace(search, width=max(1, search.width // _NARROWING)))
-    return scan(marked.where(F.col("size").isNull())).unionByName(finer.drop("salts"))
-
-
-def _scan(batch: pa.RecordBatch, search: _Search) -> Iterator[tuple[pa.Array, pa.Array]]:
-    borders = np.append(np.flatnonzero(run_starts(batch["key"].to_numpy())), batch.num_rows)
-    for first, last in slice_bounds(np.add.reduceat(sizes_of(batch["data"]), borders[:-1])):
-        shards = batch[borders[first] : borders[last]]
-        strings, repeated = as_bytes(shards["data"]), shards["copies"].to_numpy() > 1
-        suffixes = build_suffix_array(strings, shards["key"].to_numpy(), repeated, search.window)
-        owners, *fields = search.report(strings, suffixes, maximal_repeats(suffixes, search.window))
-        order = np.argsort(owners, kind="stable")
-        found, counts = np.unique(owners, return_counts=True)
-        hits = pa.StructArray.from_arrays(fields, _HIT_FIELDS).take(order)
-        yield shards["digest"].take(found), as_lists(hits, offsets_of(counts))
-
-
-def _covered_runs(strings: Sequence[bytes], suffixes: SuffixArray, repeats: Iterator[Repeat]):
-    """The runs of bytes that the occurrences of the repeats cover."""
+
+def _first_windows(shards: pa.RecordBatch, suffixes: SuffixArray, repeats: Iterator[Repeat]):
+    """Every place where a repeat begins."""
+    longest = _longest(suffixes, repeats)
+    found = np.flatnonzero(longest)
+    return suffixes.string[found], suffixes.start[found], longest[found], longest[found] > 0
+
+
+def _longest(
+    suffixes: SuffixArray, repeats: Iterator[Repeat], order: np.ndarray | None = None
+) -> np.ndarray:
+    """The longest repeat that each suffix begins with, and is not the first in ``order`` to."""
     longest = np.zeros(len(suffixes.start), np.int64)
     for length, first, last in reversed(list(repeats)):
-        longest[first:last] = length
-    found = np.flatnonzero(longest)
-    stride = max(map(len, strings)) + 1
-    starts = suffixes.string[found] * stride + suffixes.start[found]
-    starts, ends = _merge_ranges(starts, starts + longest[found])
-    return *np.divmod(starts, stride), ends - starts, pa.nulls(len(starts), pa.string())
+        is_later = True if order is None else order[first:last] > order[first:last].min()
+        np.copyto(longest[first:last], length, where=is_later)
+    return longest
 
 
-def _all_occurrences(strings: Sequence[bytes], suffixes: SuffixArray, repeats: Iterator[Repeat]):
-    """Every occurrence of every repeat, with the hash of its bytes."""
-    hits, names = [], []
-    for length, first, last in repeats:
-        places = {*zip(suffixes.string[first:last].tolist(), suffixes.start[first:last].tolist())}
-        content = strings[suffixes.string[first]][suffixes.start[first] :][:length]
-        hits += [(*place, length) for place in places]
-        names += [hashlib.sha256(content).hexdigest()] * len(places)
-    return *np.array(hits, np.int64).reshape(-1, 3).T, pa.array(names, pa.string())
+def _as_runs(suffixes: SuffixArray, lengths: np.ndarray) -> tuple:
+    found = np.flatnonzero(lengths)
+    stride = (suffixes.start + lengths).max(initial=0) + 1
+    starts = suffixes.string[found] * stride + suffixes.start[found]
+    starts, ends = _merge_ranges(starts, starts + lengths[found])
+    return *np.divmod(starts, stride), ends - starts, np.ones(len(starts), bool)
 
 
 def _merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -258,17 +178,48 @@ def _merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.
     return starts[opens], ends[np.roll(opens, -1)]
 
 
-def _cut_out(text: bytes, hits: list[dict], spare: Callable[[bytes], bool] | None) -> tuple:
-    """The bytes removed, their runs, and the rest as bytes and as text, or null if unchanged."""
-    spans = []
-    if hits:
-        starts, lengths = np.array([(hit["start"], hit["length"]) for hit in hits]).T
-        merged = zip(*(side.tolist() for side in _merge_ranges(starts, starts + lengths)))
-        spans = [(start, end) for start, end in merged if not (spare and spare(text[start:end]))]
-    if not spans:
-        return 0, spans, None, None
+def _edit_texts(rows: DataFrame, schema: str, cut: Callable[[bytes, list[Span]], tuple]):
+    """Add what ``cut`` makes of each text and its runs: ``schema``, then a new text or None."""
+
+    def runs_of(hits: pa.ListArray) -> Iterator[list[Span]]:
+        starts, lengths = (hits.flatten().field(name).to_numpy() for name in ("start", "length"))
+        for own in starmap(slice, pairwise(offsets_of(sizes_of(hits)).tolist())):
+            if own.start == own.stop:
+                yield []
+                continue
+            merged = _merge_ranges(starts[own], starts[own] + lengths[own])
+            yield list(zip(*(side.tolist() for side in merged)))
+
+    def step(texts: pa.Array, hits: pa.Array) -> tuple:
+        return tuple(zip(*map(cut, as_bytes(texts), runs_of(hits))))
+
+    touched = F.when(F.size("hits") > 0, utf8("row.text"))
+    done = with_results(rows, f"{schema}, text string", step, touched, "hits")
+    return done.drop("hits").withColumn("text", F.coalesce("text", "row.text"))
+
+
+def _unpack(done: DataFrame) -> DataFrame:
+    """The fields of ``row``, with the other columns added or in place of those of their names."""
+    row = F.col("row")
+    for name in done.drop("row").columns:
+        row = row.withField(name, F.col(name))
+    return done.select(row.alias("row")).select("row.*")
+
+
+def _between(text: bytes, spans: list[Span]) -> list[bytes]:
     borders = [0, *chain.from_iterable(spans), len(text)]
-    pieces = [text[start:end] for start, end in zip(borders[::2], borders[1::2])]
-    kept = b"".join(pieces)
-    readable = "".join(piece.decode(errors="ignore") for piece in pieces)
-    return len(text) - len(kept), spans, kept, readable
+    return [text[start:end] for start, end in zip(borders[::2], borders[1::2])]
+
+
+def _whole_words(text: bytes, start: int, end: int) -> Span | None:
+    """The run without the words that reach out of it; None if nothing is left."""
+
+    def first_border(places: range) -> int:
+        for place in places[:_WORD_REACH]:
+            around = text[place - 1 : place], text[place : place + 1]
+            if not all(map(bytes.strip, around)):
+                return place
+        return next((place for place in places[:-1] if text[place] & 0xC0 != 0x80), places[-1])
+
+    start, end = first_border(range(start, end + 1)), first_border(range(end, start - 1, -1))
+    return (start, end) if start < end else None

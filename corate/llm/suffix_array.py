@@ -13,7 +13,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from corate.llm.arrays import FIRST_BYTES, eight_bytes, offsets_of, owners_of, places_in, run_starts
+from corate.llm.arrays import (
+    FIRST_BYTES,
+    eight_bytes,
+    offsets_of,
+    owners_of,
+    places_in,
+    run_starts,
+    scramble,
+)
 
 # Suffixes are compared by digits of seven bytes; an eighth says how many of those the suffix has.
 _DIGIT_BYTES = 7
@@ -44,16 +52,19 @@ def build_suffix_array(
     """Sort the suffixes of at least ``min_length`` bytes within each run of equal ``shards``.
 
     A string marked as ``repeated`` stands for several copies, and enters a second time whole. Its
-    shorter suffixes need not, since all copies extend them to the left alike.
+    shorter suffixes need not, since all copies extend them to the left alike. Neither do other
+    suffixes that cannot begin a maximal repeat, which are most of them.
     """
     data, lengths = b"".join(strings), np.array([len(string) for string in strings])
     counts = lengths - min_length + 1 + repeated
     string = owners_of(counts)
     start = np.maximum(places_in(counts) - repeated[string], 0)
     positions = offsets_of(lengths)[string] + start
-    order, common = _sort(data, positions, lengths[string] - start, run_starts(shards[string]))
     left = np.frombuffer(data, np.uint8)[positions - 1]
     left = np.where(start > 0, left, -1 - np.arange(len(start)))
+    wanted = _may_begin_repeat(data, positions, shards[string], left, min_length)
+    string, start, positions, left = (each[wanted] for each in (string, start, positions, left))
+    order, common = _sort(data, positions, lengths[string] - start, run_starts(shards[string]))
     return SuffixArray(string[order], start[order], common, left[order])
 
 
@@ -78,6 +89,26 @@ def maximal_repeats(suffixes: SuffixArray, min_length: int) -> Iterator[Repeat]:
                 stack.append((common, first))
 
 
+def _may_begin_repeat(
+    data: bytes, positions: np.ndarray, shards: np.ndarray, left: np.ndarray, min_length: int
+) -> np.ndarray:
+    """Which suffixes agree in both ends of their first window with one behind another byte.
+
+    The ends are compared by hash; a collision only lets more suffixes into the sort.
+    """
+    eights, width = eight_bytes(data), min(min_length, 8)
+    marks = shards.astype(np.uint64)
+    for skip in (0, min_length - width):
+        marks = scramble(marks) + (eights[positions + skip] & FIRST_BYTES[width])
+    order = np.argsort(marks)
+    firsts = run_starts(marks[order])
+    groups = np.cumsum(firsts)
+    is_diverse, wanted = np.zeros(len(order) + 1, bool), np.empty(len(order), bool)
+    is_diverse[groups[run_starts(left[order]) & ~firsts]] = True
+    wanted[order] = is_diverse[groups]
+    return wanted
+
+
 def _sort(
     data: bytes, positions: np.ndarray, lengths: np.ndarray, opens: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -7,8 +8,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from corate.llm import remove_repeats, repeat_groups
-from corate.llm.queries import repeat_removal
+from corate.llm import cut_passages, remove_repeats, repeat_groups, segments
+from corate.llm.queries import repeat_occurrences, repeat_removal
 from corate.llm.segments import cut_segments
 from corate.llm.suffix_array import build_suffix_array, maximal_repeats
 from tests.llm.corpus import DOCS, ODD_ROWS, prose, sample_rows, with_clashes
@@ -31,6 +32,57 @@ def brute_force(rows, size):
         yield doc_id, [run.span() for run in re.finditer(b"x+", covered)], kept
 
 
+def passages_by_hand(rows, keep_first, n_words=51, size=400):
+    """``doc_id, text, n_removed, spans`` from a walk through all windows in order of the ids."""
+    texts, window = [(n, (text or "").encode()) for n, text in sorted(rows)], 2 * n_words - 1
+    windows = [[hash(t[i : i + window]) for i in range(len(t) - window + 1)] for _, t in texts]
+    times = Counter() if keep_first else Counter(key for own in windows for key in own)
+    for (doc_id, text), own in zip(texts, windows):
+        covered, spans, rest = bytearray(len(text)), [], text
+        for start, key in enumerate(own):
+            times[key] += keep_first
+            if times[key] > 1:
+                covered[start : start + window] = b"x" * window
+        for start, end in (run.span() for run in re.finditer(b"x+", covered)):
+            borders = [b.start() for b in re.finditer(rb"(?<!\S)|(?!\S)", text)]
+            if end - start >= size or len(text[start:end].split()) >= n_words:
+                inside = [place for place in borders if start <= place <= end]
+                spans.append({"start": inside[0], "end": inside[-1]})
+        for span in reversed(spans):
+            rest = rest[: span["start"]] + b"\xff" + rest[span["end"] :]
+        rest = b"\n".join(filter(None, re.split(rb"\s*\xff\s*", rest)))
+        yield doc_id, rest.decode(), sum(span["end"] - span["start"] for span in spans), spans
+
+
+def all_maximal_repeats(rows, size):
+    """The places of each maximal repeat, by growing every repeated window a byte at a time."""
+    texts, found = [(doc_id, (text or "").encode()) for doc_id, text in rows], {}
+    pending = [(size, [(n, text, start) for n, text in texts for start in range(len(text))])]
+    for length, places in pending:
+        groups = defaultdict(list)
+        for n, text, start in places:
+            groups[text[start : start + length]].append((n, text, start))
+        for content, own in groups.items():
+            lefts = {text[start - 1 : start] for _, text, start in own}
+            rights = {text[start + length : start + length + 1] for _, text, start in own}
+            if len(content) == length and len(own) > 1 and (len(lefts) > 1 or b"" in lefts):
+                pending.append((length + 1, own))
+                if len(rights) > 1 or b"" in rights:
+                    found[content] = Counter((n, start) for n, _, start in own)
+    return found
+
+
+def tangled_rows():
+    """Near copies, nested and overlapping quotations, and periodic text."""
+    draw, words = random.Random(0), prose(120, 1, "abcé").split()
+    rows = [(1, " ".join(words)), (2, " ".join(words)), (3, "ab " * 70), (4, "x" + "ab " * 40)]
+    for n in range(5, 30):
+        quoted = words[draw.randrange(50) : draw.randrange(70, 120)]
+        quoted[draw.randrange(len(quoted))] = f"edit{n}"
+        rows.append((n * (-1) ** n, f"{prose(3, n)} {' '.join(quoted)} {prose(3, n + 50)}"))
+    return rows
+
+
 def assert_exact(cut, rows, size):
     found = tuples(cut.select("doc_id", "spans", "kept"))
     found = [(i, [tuple(span.values()) for span in spans], kept) for i, spans, kept in found]
@@ -38,14 +90,38 @@ def assert_exact(cut, rows, size):
 
 
 def test_the_sample_corpus_against_brute_force(spark, medium_dir):
-    rows, expected = sample_rows(medium_dir, "documents", "doc_id", "text"), []
-    for doc_id, spans, kept in brute_force(rows, 400):
+    rows, expected, rests = sample_rows(medium_dir, "documents", "doc_id", "text"), [], []
+    for doc_id, spans, kept in brute_force(sorted(rows), 400):
         gone, name = sum(end - start for start, end in spans), hashlib.sha256(kept).hexdigest()
-        expected.append((doc_id, len(kept) + gone, gone, len(spans), name))
-    assert any(0 < gone < size for _, size, gone, *_ in expected)
+        listed = [{"start": start, "end": end} for start, end in spans]
+        expected.append((doc_id, len(kept) + gone, gone, len(spans), name, listed))
+        borders, text = [0, *sum(spans, ()), None], dict(rows)[doc_id].encode()
+        pieces = (text[a:b].decode(errors="ignore") for a, b in zip(borders[::2], borders[1::2]))
+        rests.append((doc_id, "".join(pieces)))
+    cleaned = [(text, n_cut) for _, text, n_cut, _ in passages_by_hand(rests, keep_first=False)]
+    assert any(0 < gone < size for _, size, gone, *_ in expected) and any(n for _, n in cleaned)
+    expected = [(*row, text, row[2] + n_cut) for row, (text, n_cut) in zip(expected, cleaned)]
     assert_same_rows(repeat_removal(spark, medium_dir), expected)
 
 
+def test_the_first_occurrence_stays_also_in_crowded_shards(spark, many_partitions):
+    docs = with_clashes(spark.createDataFrame(tangled_rows(), DOCS), "address", "is_remnant")
+    cut = cut_passages(docs, min_words=14, min_bytes=70, shard_segments=3)
+    expected = passages_by_hand(tangled_rows(), True, n_words=14, size=70)
+    assert_same_rows(cut.select("doc_id", "text", "n_removed", "spans"), expected)
+
+
+def test_passages_of_one_letter_words_or_without_spaces_and_odd_rows(spark):
+    short, shorter = (" ".join(prose(30, n, "abcdefgh").replace(" ", "")[:n]) for n in (51, 50))
+    unspaced = "".join(map(chr, range(0x4E00, 0x4F00)))
+    cases = [(1, f"1 {short} 1", None), (2, f"2 {short} 2", "2\n2"), (None, short, "")]
+    cases += [(3, f"3 {shorter} 3", None), (4, f"4 {shorter} 4", None), (5, None, None)]
+    cases += [(6, f"é{unspaced}ü", None)] * 2 + [(7, f"ũ{unspaced}ö", "ũ\nö"), (8, "", None)]
+    cut = cut_passages(spark.createDataFrame([case[:2] for case in cases], DOCS))
+    expected = [(n, text if rest is None else rest, rest is not None) for n, text, rest in cases]
+    assert_same_rows(cut.select("doc_id", "text", "is_remnant"), expected)
+
+
 def test_odd_rows_and_the_exact_least_length(spark):
     passage = prose(300, 9, "abcdef")
     rows = [*ODD_ROWS, (1, f"<{passage[:400]}>"), (2, f"[{passage[:400]}]")]
@@ -116,9 +192,38 @@ def test_a_long_passage_is_one_group_also_around_a_part_quoted_elsewhere(spark):
     }
 
 
+def test_nested_overlapping_and_periodic_groups_against_brute_force(spark):
+    passage = prose(600, 2, "abcdef")[:3000]
+    rows = [*tangled_rows(), (101, f"<{passage}>"), (102, f"[{passage}]"), (105, "z" * 120)]
+    rows += [(103, f"({passage[:2200]})"), (104, f"-{passage[-2200:]}-")]
+    groups = checked_groups(spark.createDataFrame(rows, DOCS), rows, 40, shard_segments=20)
+    assert groups == all_maximal_repeats(rows, 40) and passage.encode() in groups
+
+
+def test_the_groups_of_the_sample_corpus_against_brute_force(spark, small_dir):
+    groups = all_maximal_repeats(sample_rows(small_dir, "documents", "doc_id", "text"), 400)
+    expected = [
+        (hashlib.sha256(content).hexdigest(), len(content), *place)
+        for content, places in groups.items()
+        for place in places.elements()
+    ]
+    assert expected
+    assert_same_rows(repeat_occurrences(spark, small_dir), expected)
+
+
+def test_a_text_that_is_cut_in_pieces_gives_its_windows_the_same_keys(monkeypatch):
+    def keys_of_windows():
+        cut = cut_segments(prose(500, 1).encode(), 30, 20)
+        return [(n, key) for start, end, key, _ in zip(*cut) for n in range(start, end - 29)]
+
+    whole = keys_of_windows()
+    monkeypatch.setattr(segments, "PIECE_BYTES", 97)
+    assert keys_of_windows() == whole
+
+
 def test_an_empty_table_and_a_senseless_length(spark):
     docs = spark.createDataFrame([], DOCS)
-    assert remove_repeats(docs).count() == repeat_groups(docs).count() == 0
+    assert all(operator(docs).isEmpty() for operator in (remove_repeats, repeat_groups))
     with pytest.raises(ValueError):
         remove_repeats(docs, 0)
 
