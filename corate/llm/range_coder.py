@@ -36,6 +36,8 @@ _PAIR_BITS = 18
 _PAIR_MULTIPLIER = 40_503
 _CONFIDENCE_BITS = 3
 _MOST_CONFIDENCE = 2**_CONFIDENCE_BITS - 1
+# An entry is an id and a confidence. Above these bits it has the number of the vote that set it.
+_ENTRY_BITS = (MAX_VOCABULARY - 1).bit_length() + _CONFIDENCE_BITS
 _SITUATIONS = 2 ** (2 * _CONFIDENCE_BITS + 1)
 _STEPS_PER_REWEIGHING = 16
 
@@ -56,7 +58,8 @@ class _Mixture:
         self._seen = np.zeros(n_ids, np.int64)
         self._uncounted: list[np.ndarray] = []
         self._steps = 0
-        self._entries = np.zeros(n_ids + 2**_PAIR_BITS, np.int32)
+        self._entries = np.zeros(n_ids + 2**_PAIR_BITS, np.int64)
+        self._vote_numbers = np.arange(lanes, dtype=np.int64) << _ENTRY_BITS
         self._contexts = np.zeros((2, lanes), np.int64)
         self._contexts[1] = n_ids
         self._credit = np.tile(np.array([[8], [1], [1]]) << _WEIGHT_BITS, _SITUATIONS)
@@ -100,7 +103,7 @@ class _Mixture:
         return starts, sizes
 
     def _predict(self) -> None:
-        self._current = self._entries.take(self._contexts)
+        self._current = self._entries.take(self._contexts).astype(np.int32) & 2**_ENTRY_BITS - 1
         self._guesses = self._current >> _CONFIDENCE_BITS
         self._confidence = sure = (self._current & _MOST_CONFIDENCE).astype(np.int8)
         self._agree = self._guesses[0] == self._guesses[1]
@@ -109,12 +112,16 @@ class _Mixture:
         self._base, self._bonuses = weights[0], weights[1:]
 
     def _vote(self, ids: np.ndarray, hits: np.ndarray) -> None:
-        """A right guess gains confidence and a wrong one loses it; at none, the id takes over."""
+        """A right guess gains confidence and a wrong one loses it; at none, the id takes over.
+
+        Of the lanes that share a context, the last one decides.
+        """
         change = (hits & (self._confidence < _MOST_CONFIDENCE)).view(np.int8) - ~hits
         replaced = self._confidence + change < 0
         entries = self._current + change
         entries += ((ids << _CONFIDENCE_BITS) - entries) * replaced
-        self._entries[self._contexts.ravel()] = entries.ravel()
+        self._vote_numbers += len(ids) << _ENTRY_BITS
+        np.maximum.at(self._entries, self._contexts.ravel(), (self._vote_numbers | entries).ravel())
 
     def _recount(self) -> None:
         n_ids, total = len(self._seen), 2**_FREQUENCY_BITS

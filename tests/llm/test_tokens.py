@@ -102,6 +102,13 @@ def test_each_order_is_learned(order, most_bits):
     assert decode_block(block).tolist() == ids
 
 
+def test_the_bytes_of_a_block_never_change():
+    # So few distinct ids make many lanes vote on the same context in every step.
+    block = encode_block(np.array([n * n % 13 + n // 500 for n in range(3000)]), 20)
+    expected = "42f57079c9d91237d196a72ecad7101690e40fee4320b55446b7fc950a40d6e0"
+    assert hashlib.sha256(block).hexdigest() == expected
+
+
 def test_damage_is_noticed():
     block = encode_block(np.arange(1000), 1000)
     # Blocks corrupted on purpose. The last has sound bytes but a wrong checksum of its ids.
@@ -112,13 +119,14 @@ def test_damage_is_noticed():
             decode_block(damaged)
 
 
-def test_the_sample_corpus_comes_back_from_its_token_files(spark, small_dir):
+def test_the_sample_corpus_comes_back_from_its_token_files(spark, small_dir, tmp_path):
     expected, start = [], 0
     for doc_id, text in sorted(sample_rows(small_dir, "documents", "doc_id", "text")):
         ids = [*library_ids(text), 1]
         expected.append((doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
         start += len(ids)
-    assert_same_rows(token_file_index(spark, small_dir), expected)
+    assert_same_rows(token_file_index(spark, small_dir, str(tmp_path)), expected)
+    assert read_token_files(spark, str(tmp_path)).count() == len(expected)
 
 
 def test_odd_rows_in_many_shards_and_blocks(spark, tmp_path, many_partitions):
