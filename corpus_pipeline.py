@@ -1,7 +1,8 @@
 """From raw documents to a deduplicated, mixed and tokenized training corpus.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns that they were given. A table without rows passes through them all.
+the last return the columns that they were given, whatever their names. Each reads its texts whole,
+however long they are, and passes on a table without rows.
 """
 
 from __future__ import annotations
@@ -10,21 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.llm.bpe import encode_texts
-from corate.llm.columns import WORD
 from corate.llm.language import UNDETERMINED, fit_language_model, identify_languages
 from corate.llm.mixing import mix_sources
 from corate.llm.queries import read_corpus_table
-from corate.llm.repeats import MIN_BYTES, remove_repeats
+from corate.llm.repeats import cut_passages
 from corate.llm.simhash import drop_near_duplicates
 from corate.plans.scratch import materialize, supersede
 
-# A repeated passage goes if it has over 50 words or 400 bytes; the former may be as short as 200.
-PASSAGE_WORDS = 50
-PASSAGE_BYTES = 200
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or lie between languages; fill a null ``lang``."""
+    """Drop texts that are null, have no letter or lie between languages; fill a null ``lang``.
+
+    A very long text is judged whole, repeated rows alike. Other columns stay, also clashing ones.
+    """
     rows = docs.select(F.struct("*").alias("doc"), "text")
     accepted = identify_languages(rows, fit_language_model(docs)).where(~F.col("rejected"))
     lang = F.coalesce("doc.lang", F.nullif("lang_pred", F.lit(UNDETERMINED)))
@@ -32,37 +31,43 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, that of the least id. Repeated rows are copies."""
+    """Keep one row of each group of near copies, that of the least id. Repeated rows are copies.
+
+    So are all texts without a word, null ones too. A very long text is fingerprinted whole. Other
+    columns stay, also clashing ones.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long repeated passages out of every text that has them, and bring ``n_chars`` up to date.
+    """Cut all but the first occurrence of each passage of over 50 words, or of 400 bytes.
 
-    A document goes if the cuts leave it no word. All others, null texts too, stay as they are.
+    ``n_chars`` is brought up to date, and a document goes if the cuts leave only a remnant of it.
+    Null and empty texts stay as they are, and repeated rows are cut alike. A very long text is
+    searched whole. Other columns stay, also clashing ones.
     """
-
-    def is_short(passage: bytes) -> bool:
-        return len(passage) < MIN_BYTES and len(passage.split()) <= PASSAGE_WORDS
-
     rows = docs.select(F.struct("*").withField("text", F.lit("")).alias("doc"), "doc_id", "text")
-    cut = remove_repeats(rows, PASSAGE_BYTES, spare=is_short)
-    untouched = F.col("n_removed") == 0
-    n_chars = F.when(untouched, F.col("doc.n_chars")).otherwise(F.length("text"))
+    n_chars = F.when(F.col("n_removed") == 0, F.col("doc.n_chars")).otherwise(F.length("text"))
     doc = F.col("doc").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cut.where(untouched | F.col("text").rlike(WORD)).select(doc.alias("doc")).select("doc.*")
+    return cut_passages(rows).where("NOT is_remnant").select(doc.alias("doc")).select("doc.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out and repeat documents until the sources weigh 1, 2 and 3 in turn.
 
     Copies keep their ``doc_id``. A null source counts as one more source; texts without words go.
+    A very long text counts whole, and repeated rows together. Other columns stay, also clashing
+    ones.
     """
     return mix_sources(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``ids``, their number and their ``decoded`` text; a null text has no ids."""
+    """Each row's ``ids``, their number and their ``decoded`` text; a null text has no ids.
+
+    A very long text is encoded whole, and every repeated row. Of the other columns, only
+    ``doc_id``, ``lang`` and ``source`` stay.
+    """
     encoded = encode_texts(docs.select("doc_id", "lang", "source", "text"), decode=True)
     return encoded.drop("text").withColumn("n_tokens", F.size("ids").cast("bigint"))
 
