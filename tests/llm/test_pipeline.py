@@ -4,7 +4,8 @@ import pytest
 
 import corpus_pipeline
 from corate.plans.scratch import materialize
-from tests.llm.corpus import DOCUMENTS, ODD_ROWS, library_ids, prose, with_clashes
+from tests.llm.corpus import DOCUMENTS, ODD_ROWS, library_ids, prose, sample_rows, with_clashes
+from tests.support import assert_same_rows
 
 LETTERS = {"en": "abcdefghijklm", "el": "αβγδεζηθ"}
 PASSAGE, SAYING = prose(51, 500, "abcdef"), prose(40, 501, "abcdef")
@@ -17,6 +18,8 @@ def document(doc_id, text=None, lang="en"):
 
 CLEAN = [document(n, lang="en" if n % 2 else "el") for n in range(10, 50)]
 LONG = document(1, prose(3000, 1, LETTERS["en"]))
+ORIGINAL = prose(400, 58, LETTERS["en"])
+EDITED = " ".join(f"edit{n}" if n % 70 == 60 else word for n, word in enumerate(ORIGINAL.split()))
 PLANTED = [
     document(50, CLEAN[1][1]),
     document(51, f"{LONG[1]} ace"),
@@ -24,6 +27,8 @@ PLANTED = [
     *(document(n, f"{document(n)[1]}{n} {SAYING} {n % 10}") for n in (54, 55)),
     document(56, PASSAGE),
     document(57, lang=None),
+    document(58, ORIGINAL),
+    document(59, EDITED),
 ]
 
 
@@ -54,12 +59,46 @@ def test_exact_and_near_copies_go(after):
     assert max(Counter(row.text for row in after["simhash_near_dedup"]).values()) == 1
 
 
-def test_passages_of_over_fifty_words_are_cut_and_all_else_is_left_alone(after):
+def test_passages_of_over_fifty_words_stay_once_and_all_else_is_left_alone(after):
     rows = {row.doc_id: row for row in after["suffix_array_dedup"]}
     assert 200 < len(SAYING) < len(PASSAGE) < 398 and 56 not in rows
-    for n in (52, 53):
-        assert rows[n][:5] == document(n, f"{document(n)[1]}{n}{n % 10}")
-    assert all(rows[row[0]][:5] == row for row in [LONG, *CLEAN, *PLANTED[4:6]])
+    assert rows[53][:5] == document(53, f"{document(53)[1]}53\n3")
+    assert all(rows[row[0]][:5] == row for row in [LONG, *CLEAN, PLANTED[2], *PLANTED[4:6]])
+
+
+def test_one_of_two_near_copies_that_the_fingerprints_miss_survives_whole(after):
+    assert {58, 59} <= ids_of(after["simhash_near_dedup"])
+    assert [row.text for row in after["suffix_array_dedup"] if row.doc_id in (58, 59)] == [ORIGINAL]
+
+
+@pytest.mark.parametrize(
+    "name, gone",
+    [
+        ("language_id", [9001, 9002, 9003, 9004, None]),
+        ("simhash_near_dedup", [9002, 9003, 9007, None]),
+        ("suffix_array_dedup", [-(2**63)]),
+        ("source_mixing", [9001, 9002, 9003, None]),
+        ("bpe_encoding", []),
+    ],
+)
+def test_each_stage_on_odd_rows_of_its_own(spark, name, gone):
+    docs = spark.createDataFrame([(*row, None, None, None) for row in ODD_ROWS], DOCUMENTS)
+    docs = with_clashes(docs, "doc", "ids", "size", "rejected", "n_removed", "is_remnant")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")
+    rows = result.collect()
+    assert Counter(row.doc_id for row in rows) + Counter(gone) == Counter(n for n, _ in ODD_ROWS)
+    if name == "bpe_encoding":
+        expected = [(n, library_ids(text)) for n, text in ODD_ROWS]
+        assert_same_rows([(row.doc_id, row.ids) for row in rows], expected)
+    else:
+        assert result.dtypes == docs.dtypes and set(rows) <= set(docs.collect())
+
+
+def test_the_sample_corpus_runs_through(spark, small_dir):
+    texts = dict(sample_rows(small_dir, "documents", "doc_id", "text"))
+    rows = corpus_pipeline.run(spark, small_dir).collect()
+    whole = {row.doc_id for row in rows if row.ids == library_ids(texts[row.doc_id])}
+    assert len({texts[doc_id] for doc_id in whole}) == len(whole) > 0.9 * len(ids_of(rows)) > 50
 
 
 def test_the_mix_is_what_gets_encoded(after):
