@@ -35,6 +35,7 @@ _SEQUENCES = (
 )
 # Besides its ids, a piece takes about as much memory as this many of them.
 _PIECE_OVERHEAD = 32
+_POOLS_PER_TASK = 16
 
 
 def pack_documents(
@@ -63,8 +64,10 @@ def pack_documents(
     pieces = materialize(_cut(encoded, end_id, window))
     (load,) = pieces.agg(F.sum(F.col("length") + _PIECE_OVERHEAD)).first()
     packer = _Packer(window, pad_id, n_pools=math.ceil((load or 1) / pool_tokens))
-    pool = F.pmod(F.xxhash64("piece_no"), F.lit(packer.n_pools))
-    return map_groups(pieces.withColumn("pool", pool), "pool", _SEQUENCES, packer.pack_pools)
+    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("piece_no"), F.lit(packer.n_pools)))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(min(packer.n_pools, partitions), packer.n_pools // _POOLS_PER_TASK)
+    return map_groups(pooled, "pool", _SEQUENCES, packer.pack_pools, n_tasks)
 
 
 def _cut(encoded: DataFrame, end_id: int, window: int) -> DataFrame:

@@ -80,11 +80,16 @@ def map_batches(
 
 
 def map_groups(
-    rows: DataFrame, key: str, schema: str, step: Callable[[pa.RecordBatch], Iterable[Sequence]]
+    rows: DataFrame,
+    key: str,
+    schema: str,
+    step: Callable[[pa.RecordBatch], Iterable[Sequence]],
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Hand ``step`` batches that hold whole groups of the integer ``key``, many at a time.
 
-    The caller sees to it that a group is bounded.
+    The caller sees to it that a group is bounded. Keys that count up from 0 can be dealt in turn to
+    ``n_tasks``; hashing would put several of a few large groups into one task.
     """
 
     def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
@@ -99,7 +104,11 @@ def map_groups(
         if unfinished:
             yield from step(pa.concat_batches(unfinished))
 
-    return map_batches(rows.repartition(key).sortWithinPartitions(key), schema, whole_groups)
+    if n_tasks is None:
+        dealt = rows.repartition(key)
+    else:
+        dealt = rows.repartitionById(n_tasks, (F.col(key) % n_tasks).cast("int"))
+    return map_batches(dealt.sortWithinPartitions(key), schema, whole_groups)
 
 
 def sizes_of(values: pa.Array) -> np.ndarray:
