@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from corate.functions.hashing import uniform_draw
 from corate.operators.cleaning import PAIR, distinct_pairs, has_ids, is_usable
+from corate.operators.profiles import other_id
+from corate.plans.lookup import lookup
+from corate.plans.ranking import top_k
 from corate.plans.scratch import materialize
 
 
@@ -71,6 +74,20 @@ def draw_folds(ratings: DataFrame, folds: int = 5, seed: int = 42) -> list[Holdo
     return [_hold_out(ratings, fold == number) for number in range(folds)]
 
 
+def hold_out_tail(ratings: DataFrame, by: str, min_kept: int = 2) -> Holdout:
+    """Hold out each user's least rated movie or, by ``movie_id``, each movie's least active rater.
+
+    A random holdout mostly asks about blockbusters and prolific users; this one shows how well the
+    long tail is served. Ties go to the smaller id. The chosen movie or rater must have a second
+    rating, and the user or movie that gives it up must keep ``min_kept``. The ratings must be clean.
+    """
+    other = other_id(by)
+    shared = materialize(ratings.groupBy(other).count().where(F.col("count") > 1))
+    rarest = top_k(lookup(ratings.select(PAIR), shared, other, by), [by], ["count", other], 1)
+    givers = ratings.groupBy(by).count().where(F.col("count") > min_kept)
+    return split_holdout(ratings, rarest.join(givers, by, "left_semi"))
+
+
 def attach_truth(predictions: DataFrame, ratings: DataFrame) -> DataFrame:
     """Put the true ``rating`` beside each prediction; rows lacking either drop out."""
     return ratings.select(*PAIR, "rating").join(predictions.dropna(subset="prediction"), PAIR)

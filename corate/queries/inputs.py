@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corate.operators.cleaning import distinct_pairs, highest_ratings
-from corate.operators.holdout import Holdout, split_holdout
+from corate.operators.holdout import Holdout, hold_out_tail, split_holdout
 from corate.operators.overlap import as_sets
 from corate.plans.scratch import materialize, output_folder
 from corate.sources.store import Store
@@ -33,6 +33,11 @@ def listed_holdout(spark: SparkSession, data_dir: str) -> Holdout:
     return split_holdout(*tables)
 
 
+def tail_holdout(spark: SparkSession, data_dir: str, by: str) -> Holdout:
+    """The ratings without each user's rarest movie, or each movie's most casual viewer."""
+    return hold_out_tail(clean_ratings(spark, data_dir), by)
+
+
 def open_store(spark: SparkSession, output: str | None) -> Store:
     """The store in the output folder; an existing one is carried on."""
     return Store(spark, output_folder(spark, output))

@@ -39,6 +39,20 @@ requests AS (
     WHERE user_id IS NOT NULL AND movie_id IS NOT NULL
 ),{SPLIT}"""
 
+_TAIL_REQUESTS = """
+counted AS (
+    SELECT *, count(*) OVER (PARTITION BY {by}) AS n_own,
+           count(*) OVER (PARTITION BY {other}) AS n_other
+    FROM ratings
+),
+requests AS (
+    SELECT user_id, movie_id FROM counted WHERE n_own > 2 AND n_other > 1
+    QUALIFY row_number() OVER (PARTITION BY {by} ORDER BY n_other, {other}) = 1
+)"""
+
+NICHE_HOLDOUT = f"{RATINGS},{_TAIL_REQUESTS.format(by='user_id', other='movie_id')},{SPLIT}"
+CASUAL_HOLDOUT = f"{RATINGS},{_TAIL_REQUESTS.format(by='movie_id', other='user_id')},{SPLIT}"
+
 WEIGHT = """CASE WHEN min(x.rating) < max(x.rating) AND min(y.rating) < max(y.rating)
                 THEN round(corr(x.rating, y.rating), 9) ELSE 0 END"""
 

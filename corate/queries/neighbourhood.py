@@ -8,18 +8,20 @@ from corate.jobs.stored_pairs import predict_from_stored_pairs, store_similar_pa
 from corate.operators import recommend
 from corate.operators.baselines import predict_from_offsets, predict_pooled_mean
 from corate.operators.cleaning import PAIR
+from corate.operators.holdout import Holdout
 from corate.operators.jaccard import similar_sets
 from corate.operators.neighbours import (
     NEIGHBOURS,
     movie_neighbours,
     similar_neighbours,
     top_k_neighbours,
+    user_neighbours,
 )
 from corate.operators.overlap import as_sets, co_ratings, name_ids
 from corate.operators.pearson import pearson_weights
 from corate.operators.predictors import predict_item_cf, predict_user_cf
 from corate.plans.scratch import materialize, output_folder
-from corate.queries.inputs import clean_ratings, listed_holdout
+from corate.queries.inputs import clean_ratings, listed_holdout, tail_holdout
 from corate.sources.tables import save_table
 
 
@@ -84,6 +86,25 @@ def user_cf_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_user_cf(holdout.train, holdout.requests, k=NEIGHBOURS)
 
 
+def niche_movie_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each user's rating of their rarest movie from its other raters, beside the truth."""
+    holdout = tail_holdout(spark, data_dir, "user_id")
+    return _beside_truth(predict_user_cf(holdout.train, holdout.requests), holdout)
+
+
+def niche_movie_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user's rarest movie, the 20 other raters of it whose taste is closest to theirs."""
+    holdout = tail_holdout(spark, data_dir, "user_id")
+    neighbours = top_k_neighbours(user_neighbours(holdout.train, holdout.requests, NEIGHBOURS))
+    return neighbours.select(*PAIR, "place", "neighbour_id", "weight", "neighbour_rating")
+
+
+def casual_viewer_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each movie's rating by its least active rater from their movies, beside the truth."""
+    holdout = tail_holdout(spark, data_dir, "movie_id")
+    return _beside_truth(predict_item_cf(holdout.train, holdout.requests), holdout)
+
+
 def pooled_mean_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all requests from means alone."""
     holdout = listed_holdout(spark, data_dir)
@@ -111,3 +132,8 @@ def cold_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     holdout = listed_holdout(spark, data_dir)
     lists = recommend.recommend_popular(holdout.train, holdout.requests)
     return lists.withColumnRenamed("score", "n_raters")
+
+
+def _beside_truth(predictions: DataFrame, holdout: Holdout) -> DataFrame:
+    """Unlike ``attach_truth``, this keeps the requests that got no prediction."""
+    return holdout.truth.join(predictions, PAIR)

@@ -1,6 +1,13 @@
 """What the queries of ``neighbourhood`` return, in DuckDB SQL."""
 
-from corate.queries.inputs_sql import HOLDOUT, MOVIE_WEIGHTS, RATINGS, USER_WEIGHTS
+from corate.queries.inputs_sql import (
+    CASUAL_HOLDOUT,
+    HOLDOUT,
+    MOVIE_WEIGHTS,
+    NICHE_HOLDOUT,
+    RATINGS,
+    USER_WEIGHTS,
+)
 
 # From a split: each request's neighbours of nonzero weight, ranked.
 MOVIE_NEIGHBOURS = f"""{MOVIE_WEIGHTS},
@@ -17,6 +24,7 @@ neighbours AS (
 USER_NEIGHBOURS = f"""{USER_WEIGHTS},
 neighbours AS (
     SELECT q.user_id, q.movie_id, w.weight, t.rating - w.neighbour_mean AS deviation,
+           w.neighbour_id, t.rating AS neighbour_rating,
            row_number() OVER (PARTITION BY q.user_id, q.movie_id
                               ORDER BY w.weight DESC, w.neighbour_id) AS place
     FROM requests q JOIN train t ON t.movie_id = q.movie_id
@@ -109,6 +117,23 @@ chosen AS (SELECT * FROM neighbours WHERE place <= 20),{USER_PREDICTIONS}
 SELECT user_id, movie_id, prediction, source FROM predictions
 """
 
+NICHE_MOVIE_PREDICTIONS = f"""
+WITH {NICHE_HOLDOUT},{USER_NEIGHBOURS}, chosen AS (SELECT * FROM neighbours),{USER_PREDICTIONS}
+SELECT user_id, movie_id, rating, prediction, source FROM predictions
+"""
+
+NICHE_MOVIE_NEIGHBOURS = f"""
+WITH {NICHE_HOLDOUT},{USER_NEIGHBOURS}
+SELECT user_id, movie_id, place, neighbour_id, weight, neighbour_rating
+FROM neighbours WHERE place <= 20
+"""
+
+CASUAL_VIEWER_PREDICTIONS = f"""
+WITH {CASUAL_HOLDOUT},{MOVIE_NEIGHBOURS},
+chosen AS (SELECT * FROM neighbours WHERE place <= 20),{ITEM_PREDICTIONS}
+SELECT user_id, movie_id, rating, prediction, source FROM predictions
+"""
+
 POOLED_MEAN_PREDICTIONS = f"""
 WITH {HOLDOUT}
 SELECT user_id, movie_id,
