@@ -34,8 +34,14 @@ FOLD_FOLDERS = 8
 # Changes are merged into a table's main rows once they take up this share of its bytes.
 REWRITE_SHARE = 0.25
 
-# A laid-out table is sorted into this many hash buckets, which also bounds a read's filter.
+# A laid-out table starts with this many hash buckets. Whenever they average over BUCKET_BYTES, it is
+# rewritten with so many more that it can grow BUCKET_HEADROOM times as large before the next time.
 BUCKETS = 8192
+BUCKET_BYTES = 2**25
+BUCKET_HEADROOM = 8
+
+# This bounds a read's filter. A batch that touches more buckets scans the table.
+MOST_NAMED_BUCKETS = 2**17
 
 _CHANGE_COLUMNS = "is_deleted boolean, write_no int"
 
@@ -107,13 +113,17 @@ class Store:
         """Whether the table has ever been written."""
         return table.name in self._state["tables"]
 
+    def buckets(self, table: Table) -> int:
+        """How many hash buckets a laid-out table has now."""
+        return self._state["tables"].get(table.name, {}).get("buckets", BUCKETS)
+
     def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
         """The table's rows as of now. Later writes do not alter the returned DataFrame.
 
         With ``near``, only the buckets in which its values of the layout columns fall are read.
         Parquet's statistics then skip the rest of the table.
         """
-        wanted = "true" if near is None else _bucket_filter(table, near)
+        wanted = "true" if near is None else _bucket_filter(table, near, self.buckets(table))
         folders = self._state["tables"].get(table.name, {})
         main = self._scan(folders.get("main", []), table.schema, wanted)
         if not folders.get("changes"):
@@ -139,6 +149,7 @@ class Store:
         """Make ``rows`` the table's whole content."""
         self.clear(table)
         self._edit(table)["main"].append(self._write(table, rows.select(table.columns)))
+        self._add_buckets(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table without a key."""
@@ -151,6 +162,7 @@ class Store:
             folded = self._write(table, self._scan(entry["main"][newest], table.schema))
             entry["main"][newest] = [folded]
             count //= FOLD_FOLDERS
+        self._add_buckets(table)
 
     def upsert(self, table: Table, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and drop the keys in ``deleted``. No key may occur twice."""
@@ -175,6 +187,16 @@ class Store:
         empty = {"main": [], "changes": [], "writes": 0}
         return self._state["tables"].setdefault(table.name, empty)
 
+    def _add_buckets(self, table: Table) -> None:
+        """Lay the table out anew if it has outgrown its buckets."""
+        entry = self._edit(table)
+        needed = math.ceil(self._bytes(entry["main"]) / BUCKET_BYTES) if table.layout else 0
+        if needed > self.buckets(table):
+            rows = self.read(table)
+            entry["buckets"] = BUCKET_HEADROOM * needed
+            self.clear(table)
+            entry["main"].append(self._write(table, rows))
+
     def _latest_changes(self, table: Table, folders: list[str], wanted: str = "true") -> DataFrame:
         changes = self._scan(folders, f"{table.schema}, {_CHANGE_COLUMNS}", wanted)
         if len(folders) == 1:
@@ -195,7 +217,7 @@ class Store:
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
         if table.layout:
-            bucketed = rows.withColumn("bucket", _bucket(table))
+            bucketed = rows.withColumn("bucket", _bucket(table, self.buckets(table)))
             rows = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket")
         with default_settings(self.spark, SQL_DEFAULTS):
             rows.write.parquet(f"{self.path}/{folder}")
@@ -215,14 +237,18 @@ class Store:
         return SharedPath(self.spark, f"{self.path}/commits/{version:08d}.json")
 
 
-def _bucket(table: Table) -> Column:
+def _bucket(table: Table, n_buckets: int) -> Column:
     ids = (F.col(name).cast("bigint") for name in table.layout)
-    return F.pmod(F.xxhash64(*ids), F.lit(BUCKETS)).cast("int")
+    return F.pmod(F.xxhash64(*ids), F.lit(n_buckets)).cast("int")
 
 
-def _bucket_filter(table: Table, near: DataFrame) -> str:
+def _bucket_filter(table: Table, near: DataFrame, n_buckets: int) -> str:
     """The SQL condition for the batch's buckets, and for rows written before there was a layout."""
-    (buckets,) = near.agg(F.collect_set(_bucket(table))).first()
-    if len(buckets) > BUCKETS / 4:
+    most = min(n_buckets // 4, MOST_NAMED_BUCKETS)
+    touched = near.select(_bucket(table, n_buckets).alias("bucket"))
+    if n_buckets > MOST_NAMED_BUCKETS:
+        touched = touched.distinct().orderBy("bucket").limit(most + 1)
+    (buckets,) = touched.agg(F.collect_set("bucket")).first()
+    if len(buckets) > most:
         return "true"
     return f"bucket IS NULL OR bucket IN ({', '.join(map(str, [-1, *buckets]))})"

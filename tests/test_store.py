@@ -109,3 +109,42 @@ def test_a_small_batch_reads_little_of_a_laid_out_table(spark, rows, tmp_path):
     with store.transaction():
         store.upsert(table, rows((7, "new")), deleted=rows((123_456, None)))
     assert_same_rows(store.read(table, near=batch).join(batch, "id", "left_semi"), [(7, "new")])
+
+
+@pytest.fixture
+def few_small_buckets(monkeypatch):
+    monkeypatch.setattr(store_module, "BUCKETS", 4)
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 4096)
+    monkeypatch.setattr(store_module, "MOST_NAMED_BUCKETS", 64)
+
+
+@pytest.mark.parametrize("write", [Store.replace, Store.append])
+def test_buckets_grow_with_the_table(spark, rows, tmp_path, few_small_buckets, write):
+    table, store = LOG._replace(layout=("id",)), Store(spark, str(tmp_path))
+    with store.transaction():
+        write(store, table, rows((-1, "first")))
+    assert store.buckets(table) == 4
+    with store.transaction():
+        write(store, table, spark.range(20_000).selectExpr("id", "sha1(string(id)) AS value"))
+
+    reader = Store(spark, str(tmp_path))
+    near = {row.id for row in reader.read(table, near=spark.range(50)).collect()}
+    assert set(range(50)) <= near and len(near) < 2000
+    n_rows = 20_000 + (write is Store.append)
+    assert reader.read(table).count() == reader.read(table, near=spark.range(200)).count() == n_rows
+
+
+def test_upserts_follow_the_committed_number_of_buckets(spark, rows, tmp_path, few_small_buckets):
+    table, store = VALUES._replace(layout=("id",)), Store(spark, str(tmp_path))
+    values = spark.range(100_000).selectExpr("id", "sha1(string(id)) AS value")
+    with store.transaction():
+        store.replace(table, values.where("id < 5000"))
+    committed = store.buckets(table)
+    with pytest.raises(InterruptedError), store.transaction():
+        store.replace(table, values)
+        assert store.buckets(table) > committed > 4
+        raise InterruptedError
+    with store.transaction():
+        store.upsert(table, rows((7, "new")), deleted=rows((8, None)))
+    batch = spark.range(7, 9)
+    assert_same_rows(store.read(table, near=batch).join(batch, "id", "left_semi"), [(7, "new")])
