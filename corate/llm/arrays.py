@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 # Working arrays are a few dozen times the size of their text, so a longer one is taken in pieces.
 PIECE_BYTES = 2**20
+_WORD_END = re.compile(rb"\s|\Z")
 
 # Entry n keeps the first n bytes of a little-endian 64-bit number.
 FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -49,6 +51,15 @@ def split_words(texts: Sequence[bytes]) -> Words:
     return Words(data, starts, ends, bounds)
 
 
+def word_lists(text: bytes) -> Iterator[list[bytes]]:
+    """All words of a text in order, in lists of about ``PIECE_BYTES``."""
+    start = 0
+    while start < len(text):
+        end = _WORD_END.search(text, start + PIECE_BYTES).start()
+        yield text[start:end].split()
+        start = end
+
+
 def is_blank(codes: np.ndarray) -> np.ndarray:
     """Which bytes are ASCII white space."""
     return (codes == 0x20) | (codes - np.uint8(0x09) <= 0x0D - 0x09)

@@ -10,11 +10,10 @@ from __future__ import annotations
 import re
 import string
 import time
-from collections import Counter
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from copy import copy
 from functools import cached_property
-from itertools import count
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.hashing import uniform_draw
-from corate.llm.arrays import as_bytes
+from corate.llm.arrays import as_bytes, scramble, word_lists
 from corate.llm.columns import utf8
 from corate.llm.tasks import with_results
 
@@ -42,6 +41,7 @@ _WHITE_SPACE = b" \t\n\v\f\r"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _BULLETS = tuple(mark.encode() for mark in ("-", "*", "•", "‣", "◦"))
 _ELLIPSES = tuple(mark.encode() for mark in ("...", "…"))
+_WINDOWS_AT_ONCE = 2**19
 _LETTERLESS_WORD = re.compile(rb"\s[^\sA-Za-z\x80-\xff]+(?!\S)")
 
 
@@ -55,8 +55,10 @@ class Text:
         return len(self.data) - len(self.data.translate(None, characters))
 
     @cached_property
-    def words(self) -> list[bytes]:
-        return self.data.split()
+    def word_numbers(self) -> np.ndarray:
+        """For each word, the place at which it first occurs."""
+        words = chain.from_iterable(word_lists(self.data))
+        return np.fromiter(map({}.setdefault, words, count()), np.int32)
 
     @cached_property
     def lines(self) -> list[bytes]:
@@ -65,7 +67,7 @@ class Text:
 
     @cached_property
     def n_words(self) -> int:
-        return len(self.words)
+        return len(self.word_numbers)
 
     @cached_property
     def word_chars(self) -> int:
@@ -84,15 +86,18 @@ class Text:
     @cached_property
     def n_repeat_words(self) -> int:
         """Words inside three-word windows that occur more than once, the first time included."""
-        n = self.n_words
+        n, numbers = np.int64(self.n_words), self.word_numbers
         if n < 4:
             return 0
-        numbers = np.fromiter(map({}.setdefault, self.words, count()), np.int64, n)
-        pairs = np.unique(numbers[:-2] * n + numbers[1:-1], return_inverse=True)[1]
-        _, windows, times = np.unique(
-            pairs * n + numbers[2:], return_inverse=True, return_counts=True
-        )
-        return int(np.count_nonzero(np.convolve(times[windows] > 1, [1, 1, 1])))
+        covered = np.zeros(n, bool)
+        for starts in _window_shares(numbers):
+            pairs = np.unique(numbers[starts] * n + numbers[starts + 1], return_inverse=True)[1]
+            _, windows, times = np.unique(
+                pairs * n + numbers[starts + 2], return_inverse=True, return_counts=True
+            )
+            found = starts[times[windows] > 1]
+            covered[found] = covered[found + 1] = covered[found + 2] = True
+        return int(np.count_nonzero(covered))
 
     @cached_property
     def base_failed(self) -> bool:
@@ -100,6 +105,20 @@ class Text:
         return any(rule.fails(self) for rule in BASE_RULES)
 
 
+def _window_shares(numbers: np.ndarray) -> Iterable[np.ndarray]:
+    """The starts of all three-word windows, in shares that each keep equal windows together."""
+    n_windows = len(numbers) - 2
+    if n_windows <= _WINDOWS_AT_ONCE:
+        return [np.arange(n_windows)]
+    firsts, shares = range(0, n_windows, _WINDOWS_AT_ONCE), []
+    for first in firsts:
+        some = numbers[first : first + _WINDOWS_AT_ONCE + 2].astype(np.uint64)
+        hashes = scramble(scramble(scramble(some[:-2]) + some[1:-1]) + some[2:])
+        shares.append((hashes % len(firsts)).astype(np.uint16))
+    dealt = np.concatenate(shares)
+    return (np.flatnonzero(dealt == share) for share in range(len(firsts)))
+
+
 class Rule(NamedTuple):
     """``fails`` must answer for any text, even an empty one, since any rule may come first."""
 
@@ -129,7 +148,7 @@ def _lacks_letters(text: Text) -> bool:
 
 
 def _harps_on_one_word(text: Text) -> bool:
-    return max(Counter(text.words).values(), default=0) > 0.3 * text.n_words
+    return np.bincount(text.word_numbers).max(initial=0) > 0.3 * text.n_words
 
 
 BASE_RULES = (

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import islice, repeat
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.llm.arrays import as_bytes
+from corate.llm.arrays import as_bytes, word_lists
 from corate.llm.columns import one_of_each, utf8
 from corate.llm.pigeonring import BITS, spanning_links
 from corate.llm.tasks import with_results
@@ -44,15 +44,17 @@ class SimHash:
         A to Z are lower-cased and repeated shingles count again. A text with too few words is one
         shingle, and a text with none has the fingerprint 0.
         """
-        words = text.lower().split()
-        width = min(self.shingle_words, len(words))
-        shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
+        words = chain.from_iterable(word_lists(text.lower()))
+        first = list(islice(words, self.shingle_words))
+        lanes = enumerate(tee(chain(first, words), len(first)))
+        shingles = map(b" ".join, zip(*(islice(lane, skip, None) for skip, lane in lanes)))
         hashes = map(xxhash.xxh64_digest, shingles, repeat(self.seed))
-        votes = np.zeros(BITS, np.int64)
+        votes, n_shingles = np.zeros(BITS, np.int64), 0
         while packed := b"".join(islice(hashes, _SHINGLES_AT_ONCE)):
             bits = np.unpackbits(np.frombuffer(packed, np.uint8)).reshape(-1, BITS)
             votes += bits.sum(axis=0, dtype=np.uint16)
-        majority = np.packbits(2 * votes > len(words) - width + 1)
+            n_shingles += len(bits)
+        majority = np.packbits(2 * votes > n_shingles)
         return int.from_bytes(majority.tobytes(), "big", signed=True)
 
 

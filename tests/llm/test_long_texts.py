@@ -4,8 +4,12 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from corate.llm import SimHash, arrays, quality_rules
 from corate.llm.language import ngram_counts
+from corate.llm.quality_rules import BASE_MEASURES, DEFAULT_RULES, Text
 from corate.llm.quality_votes import term_counts
 from corate.llm.segments import cut_segments
 from corate.llm.tokenizer import Codec
@@ -42,3 +46,27 @@ def test_all_ids_are_those_of_the_library():
     ids, offsets = within_memory(lambda text: codec.encode([b"", text]))
     assert np.array_equal(ids, np.tile(library_ids(PART.decode()), PARTS))
     assert offsets.tolist() == [0, 0, len(ids)]
+
+
+def judged(data: bytes) -> dict:
+    text = Text(data)
+    failed = [rule.name for rule in DEFAULT_RULES if rule.fails(text)]
+    return {name: getattr(text, name) for name in BASE_MEASURES} | {"failed": failed}
+
+
+def test_all_words_are_judged():
+    found = within_memory(judged)
+    assert found["n_words"] == found["n_repeat_words"] == PARTS * len(PART.split())
+
+
+def test_all_shingles_vote():
+    assert within_memory(SimHash().fingerprint) == SimHash().fingerprint(PART * 20)
+
+
+@given(st.text("abA \n\t\x1cé", max_size=80).map(str.encode), st.integers(1, 9))
+def test_the_size_of_the_pieces_changes_no_fingerprint_or_verdict(text, size):
+    whole = SimHash().fingerprint(text), judged(text)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(arrays, "PIECE_BYTES", size)
+        patch.setattr(quality_rules, "_WINDOWS_AT_ONCE", size)
+        assert (SimHash().fingerprint(text), judged(text)) == whole
