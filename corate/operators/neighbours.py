@@ -85,20 +85,20 @@ def rated_neighbours(train: DataFrame, requests: DataFrame, lists: DataFrame, by
     """
     other, ratings = other_id(by), _neighbour_ratings(train, by)
     n_weights, n_ratings = materialize_all(
-        lists.groupBy(by).agg(F.count("*").alias("n_weights")),
-        ratings.groupBy(other).agg(F.count("*").alias("n_ratings")),
+        lists.groupBy(by).count(), ratings.groupBy(other).count()
     )
     routed = materialize(
-        requests.join(n_weights, by)
-        .join(n_ratings, other)
+        requests.join(n_weights.toDF(by, "n_weights"), by)
+        .join(n_ratings.toDF(other, "n_ratings"), other)
         .select(*PAIR, (F.col("n_weights") < F.col("n_ratings")).alias("fewer_weights"))
     )
     few_weights = routed.where(F.col("fewer_weights")).select(PAIR)
     few_ratings = routed.where(~F.col("fewer_weights")).select(PAIR)
+    intersect = partial(intersect_lists, entry="neighbour_id")
     via_weights, via_ratings = in_parallel(
         train.sparkSession,
-        lambda: intersect_lists(few_weights, lists, ratings, (by, other), "neighbour_id"),
-        lambda: intersect_lists(few_ratings, ratings, lists, (other, by), "neighbour_id"),
+        lambda: intersect(few_weights, lists, ratings, (by, other), lengths=n_weights),
+        lambda: intersect(few_ratings, ratings, lists, (other, by), lengths=n_ratings),
     )
     return via_weights.unionByName(via_ratings)
 

@@ -77,15 +77,22 @@ def with_sides(pairs: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def intersect_lists(
-    pairs: DataFrame, walked: DataFrame, probed: DataFrame, keys: tuple[str, str], entry: str
+    pairs: DataFrame,
+    walked: DataFrame,
+    probed: DataFrame,
+    keys: tuple[str, str],
+    entry: str,
+    lengths: DataFrame | None = None,
 ) -> DataFrame:
     """One row per pair and ``entry`` that is on both of the pair's lists.
 
     ``keys`` names the pair's list in ``walked`` and in ``probed``. The first list is read whole
     and each of its entries is looked up in the second, so the first should be the shorter one.
+    ``lengths``, the ``count`` of each walked list, saves a scan.
     """
     walk_key, probe_key = keys
-    steps = tiled_join(pairs, walked, walk_key, spread=(probe_key, entry))
+    load = None if lengths is None else measure_join(pairs, lengths, walk_key, right_rows="count")
+    steps = tiled_join(pairs, walked, walk_key, (probe_key, entry), load)
     return steps.join(probed, [probe_key, entry])
 
 

@@ -63,10 +63,18 @@ def tiled_join(
 
 
 def measure_join(
-    left: DataFrame, right: DataFrame, on: str, size: int | None = None, flag: str = "false"
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    size: int | None = None,
+    flag: str = "false",
+    right_rows: str = "1",
 ) -> Load:
-    """Count both sides by the column ``on``, looking out for left rows with the SQL ``flag``."""
-    marked = left.selectExpr(f"{on} AS key", "1 AS is_left", f"{flag} AS flag")
+    """Count both sides by the column ``on``, looking out for left rows with the SQL ``flag``.
+
+    A right side that is already counted can be given as its counts, in the column ``right_rows``.
+    """
+    marked = left.selectExpr(f"{on} AS key", "1 AS on_left", "0 AS on_right", f"{flag} AS flag")
     size = size or tile_rows(left.sparkSession)
     # The keys that fit one tile are summed up in a single row with a null key. Where one side of a
     # key is short, the other side's slices grow so that a tile still holds size * size pairs.
@@ -77,13 +85,13 @@ def measure_join(
                ceil(max(n_right * least(n_left, {size})) / {size**2}) AS right_slices,
                bool_or(flag) AS flag
         FROM (
-            SELECT key, sum(is_left) + 1D AS n_left, sum(1 - is_left) + 1D AS n_right,
+            SELECT key, sum(on_left) + 1D AS n_left, sum(on_right) + 1D AS n_right,
                    bool_or(flag) AS flag
             FROM {{keys}} GROUP BY key
         )
         GROUP BY 1
         """,
-        keys=marked.union(right.selectExpr(on, "0", "false")),
+        keys=marked.union(right.selectExpr(on, "0", right_rows, "false")),
     )
     keys = materialize(keys)
     crowded = keys.dropna(subset="key").drop("flag")
