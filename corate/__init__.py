@@ -7,7 +7,13 @@ building blocks, the jobs and the streams.
 from corate.operators.als import AlsSettings, FactorModel, fit_als, predict_als
 from corate.operators.baselines import split_cold_items
 from corate.operators.cleaning import distinct_pairs, highest_ratings, latest_ratings
-from corate.operators.holdout import Holdout, attach_truth, draw_holdout, split_holdout
+from corate.operators.holdout import (
+    Holdout,
+    attach_truth,
+    draw_holdout,
+    hold_out_tail,
+    split_holdout,
+)
 from corate.operators.lsh import MinHash, similar_items
 from corate.operators.metrics import error_report
 from corate.operators.pearson import pearson_weights
@@ -29,6 +35,7 @@ __all__ = [
     "draw_holdout",
     "error_report",
     "fit_als",
+    "hold_out_tail",
     "highest_ratings",
     "latest_ratings",
     "materialize",

@@ -79,7 +79,7 @@ def hold_out_tail(ratings: DataFrame, by: str, min_kept: int = 2) -> Holdout:
 
     A random holdout mostly asks about blockbusters and prolific users; this one shows how well the
     long tail is served. Ties go to the smaller id. The chosen movie or rater must have a second
-    rating, and the user or movie that gives it up must keep ``min_kept``. The ratings must be clean.
+    rating, and the user or movie that gives it up must keep ``min_kept``. Ratings must be clean.
     """
     other = other_id(by)
     shared = materialize(ratings.groupBy(other).count().where(F.col("count") > 1))

@@ -34,7 +34,7 @@ FOLD_FOLDERS = 8
 # Changes are merged into a table's main rows once they take up this share of its bytes.
 REWRITE_SHARE = 0.25
 
-# A laid-out table starts with this many hash buckets. Whenever they average over BUCKET_BYTES, it is
+# A laid-out table starts with this many hash buckets. Once they average over BUCKET_BYTES, it is
 # rewritten with so many more that it can grow BUCKET_HEADROOM times as large before the next time.
 BUCKETS = 8192
 BUCKET_BYTES = 2**25
