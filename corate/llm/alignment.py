@@ -6,10 +6,15 @@ problem", 1974). All targets end alike, so the table is filled from the end, and
 table is the first columns of a longer one's. Only the band of cells that can still match the
 incumbent cost is filled (Ukkonen, "Algorithms for approximate string matching", 1985). The audits
 of the cheapest lengths are then traced back side by side, and the least in ASCII order wins.
+
+A long conversation is aligned in parts. All that a part needs of the others is the last role before
+it and the role it has to end in, so it is aligned for each such pair, and ``choose_ways`` links up
+the results. That gives the same audit as aligning the whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
@@ -27,6 +32,9 @@ DELETE, INSERT, REROLE, KEEP_TRUNCATED = 3, 2, 2, 1
 _SLACK = 2 * INSERT
 _OUTSIDE = 2**40
 
+# An insertion and a new role at either end fit a repaired part between any two roles.
+_BORDER_COST = 2 * (INSERT + REROLE)
+
 
 class Alignment(NamedTuple):
     """``audit`` spells the edits in order: Keep, Rerole, Delete and Insert."""
@@ -35,50 +43,129 @@ class Alignment(NamedTuple):
     audit: str
 
 
+class Way(NamedTuple):
+    """A part's cheapest edits from the last role ``before`` it to the last role ``after`` it.
+
+    A role is its initial, or empty while all turns so far are deleted.
+    """
+
+    audit: str
+    before: str
+    after: str
+    cost: int
+
+
 class _Band(NamedTuple):
     """A row of the table. Cell ``j`` aligns the remaining turns with ``low + j`` last letters."""
 
     low: int
     first_edits: np.ndarray
+    costs: np.ndarray
 
 
 @lru_cache(maxsize=8192)
 def align(initials: str, faults: str) -> Alignment:
     """The cheapest edits for turns with these role initials and faults, ties to the least audit."""
-    # Blank and duplicate turns go in any case, and as early as possible, since D is the least edit.
+    roles, deletions = _usable(initials, faults)
+    table = _Table(roles, deletions, "a", is_last=True, incumbent=_greedy_cost(roles))
+    return _with_unusable(table.cheapest(before=""), faults)
+
+
+def align_part(initials: str, faults: str, is_last: bool) -> list[Way]:
+    """All ways through a part of a conversation, in ASCII order of their audits.
+
+    An insertion belongs to the part of the next turn. So no audit is the beginning of another, and
+    the first part in which two chains of ways differ decides which is the lesser.
+    """
+    roles, deletions = _usable(initials, faults)
+    found = {} if is_last else dict(_without_dialogue(roles, deletions))
+    for after in "a" if is_last else "ua":
+        table = _Table(roles, deletions, after, is_last, _greedy_cost(roles) + _BORDER_COST)
+        found |= {(before, after): table.cheapest(before) for before in ("", *"sua")}
+    whole = {ends: _with_unusable(edits, faults) for ends, edits in found.items() if edits}
+    return sorted(Way(audit, *ends, cost) for ends, (cost, audit) in whole.items())
+
+
+def choose_ways(parts: Sequence[Sequence[tuple[str, str, int]]]) -> list[int]:
+    """Which way to take through each part, given ``before, after, cost`` of its ordered ways."""
+    to_go, picks = {"a": 0}, []
+    for ways in reversed(parts):
+        best = {}
+        for choice, (before, after, cost) in enumerate(ways):
+            option = cost + to_go[after], choice, after
+            best[before] = min(option, best.get(before, option))
+        to_go = {before: option[0] for before, option in best.items()}
+        picks.append(best)
+    chosen, role = [], ""
+    for best in reversed(picks):
+        _, choice, role = best[role]
+        chosen.append(choice)
+    return chosen
+
+
+class _Table:
+    """The banded table of usable turns against all targets that end in the role ``after``."""
+
+    def __init__(
+        self, roles: list[str], deletions: list[int], after: str, is_last: bool, incumbent: int
+    ):
+        self._roles, self._after, self._is_last = roles, after, is_last
+        self._incumbent, self._deleted_before = incumbent, [0, *accumulate(deletions)]
+        closing = np.arange(0, _SLACK * is_last + 1, INSERT)
+        self._bands = {len(roles): _Band(0, np.full(len(closing), ord("I")), closing)}
+        for row in reversed(range(len(roles))):
+            parity = ("ua" if after == "a" else "au").find(roles[row])
+            self._bands[row] = _fill(self._bands[row + 1], parity, deletions[row], incumbent)
+
+    def cheapest(self, before: str) -> Alignment | None:
+        """The best of the target lengths that may follow the role ``before``, if there is any.
+
+        No edit makes a system turn, so a target's ``s`` is a kept one with all before it deleted.
+        """
+        systems = [row for row, role in enumerate(self._roles, 1) if role == "s" and not before]
+        incumbent, finalists = self._incumbent, []
+        for row in (0, *systems):
+            band, last = self._bands[row], "s" if row else before
+            lengths = band.low + np.arange(len(band.costs))
+            is_odd = (last == "u") != (self._after == "u")
+            may_be_empty = last == self._after or (self._is_last and not last)
+            feasible = (lengths % 2 == is_odd) & ((lengths > 0) | may_be_empty)
+            totals = band.costs[feasible] + self._deleted_before[max(row - 1, 0)]
+            least = int(totals.min(initial=_OUTSIDE))
+            if least < incumbent:
+                incumbent, finalists = least, []
+            if least == incumbent:
+                finalists.append((row, lengths[feasible][totals == least]))
+        audits = [_backtrace(self._bands, *finalist) for finalist in finalists]
+        return Alignment(incumbent, min(audits)) if audits else None
+
+
+def _usable(initials: str, faults: str) -> tuple[list[str], list[int]]:
+    """The roles of the turns that may stay, and how much more it costs to delete each."""
     usable = [(role, fault) for role, fault in zip(initials, faults) if fault in (SOUND, TRUNCATED)]
     deletions = [DELETE - KEEP_TRUNCATED * (fault == TRUNCATED) for _, fault in usable]
-    cost, edits = _align_usable([role for role, _ in usable], deletions)
+    return [role for role, _ in usable], deletions
 
-    audit, remaining = [], iter(edits)
+
+def _with_unusable(usable: Alignment, faults: str) -> Alignment:
+    """Blank and duplicate turns go in any case, and as early as possible: D is the least edit."""
+    audit, remaining = [], iter(usable.audit)
     for fault in faults:
         audit.append(next(remaining) if fault in (SOUND, TRUNCATED) else "D")
         while audit[-1] == "I":
             audit.append(next(remaining))
-    cost += DELETE * (len(faults) - len(usable)) + KEEP_TRUNCATED * faults.count(TRUNCATED)
+    n_deleted = faults.count(BLANK) + faults.count(DUPLICATE)
+    cost = usable.cost + DELETE * n_deleted + KEEP_TRUNCATED * faults.count(TRUNCATED)
     return Alignment(cost, "".join([*audit, *remaining]))
 
 
-def _align_usable(roles: list[str], deletions: list[int]) -> Alignment:
-    """No edit makes a system turn, so a target's ``s`` is a kept one with all before it deleted."""
-    incumbent, deleted_before = _greedy_cost(roles), [0, *accumulate(deletions)]
-    costs = np.arange(0, _SLACK + 1, INSERT)
-    table, finalists = {len(roles): _Band(0, np.full(len(costs), ord("I")))}, []
-    for row in range(len(roles), -1, -1):
-        if row < len(roles):
-            table[row], costs = _fill(table[row + 1], costs, roles[row], deletions[row], incumbent)
-        if not len(costs):
-            break
-        if row and roles[row - 1] != "s":
-            continue
-        lengths = table[row].low + np.arange(len(costs))
-        feasible = (lengths % 2 == 0) & ((lengths > 0) | (row == 0))
-        totals = np.where(feasible, costs + deleted_before[max(row - 1, 0)], _OUTSIDE)
-        if totals.min() < incumbent:
-            incumbent, finalists = int(totals.min()), []
-        if totals.min() == incumbent:
-            finalists.append((row, lengths[totals == incumbent]))
-    return Alignment(incumbent, min(_backtrace(table, *finalist) for finalist in finalists))
+def _without_dialogue(roles: list[str], deletions: list[int]) -> Iterator[tuple]:
+    """The ways that leave nothing of a part, or only a system turn, by their two roles."""
+    nothing = Alignment(sum(deletions), "D" * len(roles))
+    yield from ((("", ""), nothing), (("s", "s"), nothing))
+    if "s" in roles:
+        saved, row = max((deletions[row], row) for row, role in enumerate(roles) if role == "s")
+        yield ("", "s"), Alignment(nothing.cost - saved, ("D" * row + "K").ljust(len(roles), "D"))
 
 
 def _greedy_cost(roles: list[str]) -> int:
@@ -93,13 +180,14 @@ def _greedy_cost(roles: list[str]) -> int:
     return cost + INSERT * (expected == "a")
 
 
-def _fill(
-    below: _Band, costs: np.ndarray, role: str, deletion: int, incumbent: int
-) -> tuple[_Band, np.ndarray]:
-    """A turn's row and its costs from the next turn's, cut to the cells that can still win."""
-    padded = np.concatenate([[_OUTSIDE], costs, [_OUTSIDE] * (1 + _SLACK // INSERT)])
+def _fill(below: _Band, parity: int, deletion: int, incumbent: int) -> _Band:
+    """A turn's row from the next turn's, cut to the cells that can still win.
+
+    The turn has the first role of the targets whose length has this ``parity``.
+    """
+    padded = np.concatenate([[_OUTSIDE], below.costs, [_OUTSIDE] * (1 + _SLACK // INSERT)])
     lengths = below.low + np.arange(len(padded) - 1)
-    matches = lengths % 2 == "ua".find(role)
+    matches = lengths % 2 == parity
     deleting, taking = padded[1:] + deletion, padded[:-1] + REROLE * ~matches
     inserted = INSERT * lengths
     costs = np.minimum.accumulate(np.minimum(deleting, taking) - inserted) + inserted
@@ -109,7 +197,7 @@ def _fill(
     edits[costs == deleting] = ord("D")
     inside = np.flatnonzero(costs <= min(incumbent, costs.min() + _SLACK))
     first, last = (inside[0], inside[-1] + 1) if len(inside) else (0, 0)
-    return _Band(below.low + first, edits[first:last]), costs[first:last]
+    return _Band(below.low + first, edits[first:last], costs[first:last])
 
 
 def _backtrace(table: dict[int, _Band], row: int, lengths: np.ndarray) -> str:

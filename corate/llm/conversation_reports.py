@@ -17,46 +17,65 @@ from corate.llm.tasks import map_batches
 
 _BLOCK_BITS = 16
 _HASHES_PER_BATCH = 8192
+_EMPTY_HASH = hashlib.sha256().hexdigest()
+_REPAIR_SUMS = ("blank", "duplicate", "truncated", "illegal", "cost")
 
 
-def trie_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+def trie_report(turns: DataFrame, conv_ids: DataFrame | None = None, **options: int) -> DataFrame:
     """The nodes of ``build_prefix_trie``, each with the hash of the ids that end there."""
-    nodes, ends = build_prefix_trie(turns, conv_ids)
+    nodes, ends = build_prefix_trie(turns, conv_ids, **options)
     hashed = nodes.join(_hash_ends(ends), "node_id", "left").drop("node_id", "parent_id")
-    return hashed.fillna({"ends_sha256": hashlib.sha256().hexdigest()})
+    return hashed.fillna({"ends_sha256": _EMPTY_HASH})
 
 
-def repair_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
-    """The rows of ``repair_conversations``, with the hash of the repaired ``role:text`` lines."""
+def repair_report(turns: DataFrame, conv_ids: DataFrame | None = None, **options: int) -> DataFrame:
+    """``repair_conversations`` in a row each, with the hash of the repaired ``role:text`` lines."""
     lines = F.transform("repaired", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
-    hashed = F.sha2(F.array_join(lines, "\n"), 256).alias("repaired_sha256")
-    return repair_conversations(turns, conv_ids).select("*", hashed).drop("repaired")
+    repairs = repair_conversations(turns, conv_ids, **options)
+    repairs = repairs.withColumn("lines", F.array_join(lines, "\n"))
+    whole = repairs.where("n_parts = 1").withColumn("repaired_sha256", F.sha2("lines", 256))
+
+    parts = repairs.where("n_parts > 1")
+    audits = F.sort_array(F.collect_list(F.struct("part", "audit")))["audit"]
+    totals = parts.groupBy("conv_id").agg(
+        F.when(F.every(F.isnotnull("gaps")), F.try_sum("gaps")).alias("gaps"),
+        *(F.sum(name).alias(name) for name in _REPAIR_SUMS),
+        F.array_join(audits, "").alias("audit"),
+    )
+    blocks = parts.where(F.col("audit").rlike("[^D]")).select("conv_id", "part", "lines")
+    hashes = _hash_in_order(blocks, b"\n", "conv_id bigint, repaired_sha256 string")
+    joined = totals.join(hashes, "conv_id", "left").fillna({"repaired_sha256": _EMPTY_HASH})
+    return whole.select(joined.columns).union(joined)
 
 
 def _hash_ends(ends: DataFrame) -> DataFrame:
     """``node_id, ends_sha256``: the SHA-256 of each node's ascending ids, joined by commas.
 
-    Any share of the conversations may end at one node. Their ids are spelt out in bounded blocks,
-    which then stream through the hash in order.
+    Any share of the conversations may end at one node, so their ids are spelt out in blocks.
     """
+    ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
+    blocks = ends.groupBy("node_id", F.shiftright("conv_id", _BLOCK_BITS)).agg(ids)
+    return _hash_in_order(blocks, b",", "node_id binary, ends_sha256 string")
+
+
+def _hash_in_order(blocks: DataFrame, separator: bytes, schema: str) -> DataFrame:
+    """From a key, a number and a bounded text a row: each key and the SHA-256 of its joined texts.
 
-    def hash_node(blocks: Iterator[tuple[bytes, bytes]]) -> str:
-        state = hashlib.sha256(next(blocks)[1])
-        for _, ids in blocks:
-            state.update(b"," + ids)
+    The texts stream through the hash in the order of their numbers, and are never held together.
+    """
+
+    def hash_key(texts: Iterator[tuple]) -> str:
+        state = hashlib.sha256(next(texts)[1])
+        for _, text in texts:
+            state.update(separator + text)
         return state.hexdigest()
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        hashes = ((node, hash_node(blocks)) for node, blocks in groupby(rows, itemgetter(0)))
+        hashes = ((key, hash_key(texts)) for key, texts in groupby(rows, itemgetter(0)))
         while some := list(islice(hashes, _HASHES_PER_BATCH)):
             yield tuple(zip(*some))
 
-    ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
-    blocks = (
-        ends.groupBy("node_id", F.shiftright("conv_id", _BLOCK_BITS).alias("block"))
-        .agg(ids.cast("binary").alias("ids"))
-        .repartition("node_id")
-        .sortWithinPartitions("node_id", "block")
-    )
-    return map_batches(blocks.drop("block"), "node_id binary, ends_sha256 string", step)
+    dealt = blocks.toDF("key", "number", "text").repartition("key")
+    ordered = dealt.sortWithinPartitions("key", "number").selectExpr("key", "binary(text) AS text")
+    return map_batches(ordered, schema, step)

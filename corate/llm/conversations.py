@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corate.plans.lookup import lookup
+from corate.plans.ranking import with_group_position
+from corate.plans.scratch import materialize
+
 
 def turn_rows(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
     """Just the four columns, with a null role or text as empty and no row without a ``conv_id``.
@@ -22,3 +26,28 @@ def turn_rows(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
 def in_turn_order(*fields: Column | str) -> Column:
     """Aggregates ``turn_rows`` to an array ordered by turn, null first, and then by the fields."""
     return F.sort_array(F.collect_list(F.when(F.isnotnull("role"), F.struct("turn", *fields))))
+
+
+def split_by_length(
+    turns: DataFrame, conv_ids: DataFrame | None, most: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The ``turn_rows`` of the conversations of at most ``most`` turns, and of any longer ones.
+
+    Only the former may be grouped by ``conv_id``: a longer one can hold any share of the table.
+    """
+    lengths = turn_rows(turns).groupBy("conv_id").count()
+    long_ids = materialize(lengths.where(F.col("count") > most).select("conv_id"))
+    if long_ids.isEmpty():
+        return turn_rows(turns, conv_ids), None
+    short = lookup(turn_rows(turns, conv_ids), long_ids, "conv_id", "turn", "left_anti")
+    return short, lookup(turn_rows(turns), long_ids, "conv_id", "turn")
+
+
+def with_turn_position(rows: DataFrame, *ties: str) -> DataFrame:
+    """Number the turns of conversations of any length from 0 in ``position``, by a range sort.
+
+    The order is by turn, null first, and then by the columns ``ties``. ``group_rows`` counts them.
+    """
+    # The row number lets the sort divide even a crowd of equal rows.
+    stored = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    return with_group_position(stored, ["conv_id"], ["turn", *ties, "row_no"]).drop("row_no")

@@ -5,8 +5,9 @@ nodes that survive from below, and equal beginnings are grouped. That discovers
 and completes their sums at once. Stripped of its last turn, each node survives into its parent.
 
 A run is a batch of branches. A branch has a ``path``, the digests of its turns end to end; the
-``words`` of the root and of each turn; and ``tallies`` of what ends on it, six numbers each:
-``depth, conv_id, n_convs, n_children, n_leaves, saved_tokens``.
+``words`` of the root and of each turn; a number, ``part``, that its nodes inherit; and ``tallies``
+of what ends on it, six numbers each: ``depth, conv_id, n_convs, n_children, n_leaves,
+saved_tokens``.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def peel(branches: pa.RecordBatch, has_neighbours: bool) -> Peeled:
     # A place is a branch and a depth, counted through all branches.
     words, offsets = list_parts(branches["words"])
     depths = places_in(np.diff(offsets))
-    ids = pa.array(chain.from_iterable(map(_prefix_ids, branches["path"].to_pylist())), pa.binary())
+    ids = pa.array(chain.from_iterable(map(prefix_ids, branches["path"].to_pylist())), pa.binary())
     prefixes = ids.dictionary_encode().indices.to_numpy()
 
     on_border = np.full(len(ids), -1)
@@ -62,9 +63,10 @@ def peel(branches: pa.RecordBatch, has_neighbours: bool) -> Peeled:
     counts = np.bincount(unfinished[:, 0] >= offsets[1], minlength=2)
     unfinished[:, 0] = depths[unfinished[:, 0]]
     tallies = as_lists(unfinished.ravel(), offsets_of(counts * _TALLY_SIZE))
-    ends = branches.select(["path", "words"]).take([0, len(branches) - 1])
+    ends = branches.drop_columns("tallies").take([0, len(branches) - 1])
     borders = pa.record_batch([*ends.columns, tallies], schema=branches.schema)
-    return Peeled(_as_nodes(finished, ids, depths), borders)
+    parts = branches["part"].take(owners_of(np.diff(offsets))[finished[:, 0]])
+    return Peeled(_as_nodes(finished, ids, depths).append_column("part", parts), borders)
 
 
 def _descend(
@@ -117,7 +119,7 @@ def _as_nodes(tallies: np.ndarray, ids: pa.Array, depths: np.ndarray) -> pa.Reco
     return pa.record_batch(columns | totals)
 
 
-def _prefix_ids(path: bytes) -> Iterator[bytes]:
+def prefix_ids(path: bytes) -> Iterator[bytes]:
     """The ``digest`` of the path's first 0, 1, 2 and more turns."""
     state = hashlib.sha256()
     for start in range(0, len(path) + 1, DIGEST_BYTES):

@@ -4,6 +4,10 @@ Only a digest and a word count of each turn are shuffled. A range sort lines the
 in the trie's order and cuts them into even runs, however many share a first turn or are copies.
 Each task peels its run. What it cannot finish lies on two paths, and those of neighbouring runs are
 peeled together in turn, until one run is left.
+
+A long conversation is cut into parts, so that it spreads over the tasks too. Each later part hangs
+from a stub, which stands for all turns before it. The stubs are peeled first, and their sums are
+handed up to the ends of the parts above them.
 """
 
 from __future__ import annotations
@@ -15,22 +19,27 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.llm.columns import digest, word_count
-from corate.llm.conversations import in_turn_order, turn_rows
-from corate.llm.peeling import SUMS, peel
-from corate.llm.tasks import map_batches, map_groups
+from corate.llm.conversations import in_turn_order, split_by_length, with_turn_position
+from corate.llm.peeling import SUMS, peel, prefix_ids
+from corate.llm.tasks import map_batches, map_groups, with_results
 from corate.plans.lookup import lookup
 from corate.plans.scratch import materialize
 
-_BRANCH = ["path", "words", "tallies"]
-_NUMBERS = ["conv_id", "depth", "parent_conv_id", *SUMS]
+PART_TURNS = 128
+
+_PART = ["conv_id", "part"]
+_BRANCH = ["path", "words", "part", "tallies"]
+_BELOW = ("n_leaves", "saved_tokens")
+_NUMBERS = ["conv_id", "depth", "parent_conv_id", *SUMS, "part"]
 _PEELED = (
     "node struct<node_id: binary, parent_id: binary, is_awaited: boolean, "
     f"{': bigint, '.join(_NUMBERS)}: bigint>, "
-    "border struct<path: binary, words: array<bigint>, tallies: array<bigint>>, run bigint"
+    "border struct<path: binary, words: array<bigint>, part: bigint, tallies: array<bigint>>, "
+    "run bigint"
 )
 
 
@@ -50,48 +59,120 @@ class PrefixTrie(NamedTuple):
 
 
 def build_prefix_trie(
-    turns: DataFrame, conv_ids: DataFrame | None = None, fan_in: int = 1024
+    turns: DataFrame,
+    conv_ids: DataFrame | None = None,
+    fan_in: int = 1024,
+    part_turns: int = PART_TURNS,
 ) -> PrefixTrie:
     """The trie of ``conv_id, turn, role, text``, in which turns are equal by role and whole text.
 
     Turns are ordered by ``turn``, null first; ties by role and then by a hash of the text. Repeated
     rows are all turns. A null role or text is empty, rows without ``conv_id`` and other columns
     are ignored, and an empty table has no node. Ids in ``conv_ids`` that have no turn end at the
-    root. A conversation is one row of 24 bytes a turn, however long its texts. ``fan_in`` is the
-    number of runs that a task joins, and changes no result.
+    root. A row holds up to ``part_turns`` turns, in 24 bytes each however long their texts, and a
+    task joins ``fan_in`` runs. These two change no result, except for the ids of deep nodes.
     """
-    if fan_in < 2:
-        raise ValueError("At least two runs must be joined at a time.")
-    paths = materialize(_paths(turn_rows(turns, conv_ids)))
-    tally = F.expr("array(size(words) - 1L, conv_id, 1, 0, 0, 0) AS tallies")
-    branches = paths.orderBy("path", "conv_id").select("path", "words", tally)
-    passes = [materialize(map_batches(branches, _PEELED, _peel_partition))]
+    if fan_in < 2 or part_turns < 1:
+        raise ValueError("A task must join at least two runs, and a part hold at least one turn.")
+    short, long = split_by_length(turns, conv_ids, part_turns - 1)
+    paths = _paths(_digests(short).selectExpr("*", "0L AS part", "false AS goes_on"))
+    if long is not None:
+        paths = paths.unionByName(_cut(_digests(long), part_turns))
+    paths = materialize(paths.withColumns({name: F.expr("0L") for name in _BELOW}))
+    nodes = _peel_all(paths, fan_in) if long is None else _peel_parts(paths, fan_in, part_turns)
+    ends = paths.where("NOT goes_on").select("conv_id", digest("path").alias("node_id"))
+    return PrefixTrie(nodes.drop("part"), ends)
 
-    (last_run,) = passes[0].agg(F.max("run")).first()
-    while len(passes) == 1 or last_run:
-        last_run = (last_run or 0) // fan_in
-        borders = passes[-1].dropna(subset="run").selectExpr(f"run div {fan_in} AS run", "border.*")
-        step = partial(_peel_borders, has_neighbours=last_run > 0)
-        passes.append(materialize(map_groups(borders, "run", _PEELED, step)))
-    nodes = reduce(DataFrame.union, passes).where(F.isnull("run")).select("node.*")
-    ends = paths.select("conv_id", digest("path").alias("node_id"))
-    return PrefixTrie(_with_late_parents(nodes), ends)
+
+def _digests(rows: DataFrame) -> DataFrame:
+    said = digest(F.concat_ws(":", F.octet_length("role"), "role", "text")).alias("digest")
+    return rows.select("conv_id", "turn", "role", said, word_count("text").alias("words"))
 
 
-def _paths(rows: DataFrame) -> DataFrame:
-    turn = digest(F.concat_ws(":", F.octet_length("role"), "role", "text")).alias("digest")
-    ordered = in_turn_order("role", turn, word_count("text").alias("words"))
+def _paths(digests: DataFrame) -> DataFrame:
     return (
-        rows.groupBy("conv_id")
-        .agg(ordered.alias("turns"))
+        digests.groupBy(*_PART, "goes_on")
+        .agg(in_turn_order("role", "digest", "words").alias("turns"))
         .selectExpr(
-            "conv_id",
+            *_PART,
+            "goes_on",
             "unhex(array_join(transform(turns, turn -> hex(turn.digest)), '')) AS path",
             "array_prepend(turns.words, 0L) AS words",
         )
     )
 
 
+def _cut(digests: DataFrame, part_turns: int) -> DataFrame:
+    """The ``_paths`` of the parts. All but a conversation's first begin with their wordless stub.
+
+    A full part is always followed by another, if only by an empty one. A stub thus has the same
+    members as the node that ends the part above it.
+    """
+    placed = with_turn_position(digests, "role", "digest")
+    past_end = placed.where("position = 0").selectExpr("conv_id", "group_rows AS position")
+    past_end = past_end.withColumn("group_rows", F.col("position"))
+    numbered = placed.unionByName(past_end, allowMissingColumns=True).selectExpr(
+        "*",
+        f"position div {part_turns} AS part",
+        f"position div {part_turns} < group_rows div {part_turns} AS goes_on",
+    )
+    parts = materialize(_paths(numbered))
+
+    chain = F.sort_array(F.collect_list(F.struct("part", digest("path").alias("link"))))["link"]
+    chains = parts.where("goes_on").groupBy("conv_id").agg(chain.alias("chain"))
+    stubs = with_results(chains, "stubs array<binary>", _stub_digests, "chain")
+    stubs = materialize(stubs.selectExpr("conv_id", "posexplode(stubs) AS (part, stub)"))
+    hung = {"path": F.concat("stub", "path"), "words": F.expr("array_prepend(words, 0L)")}
+    later = parts.where("part > 0").join(stubs, _PART).withColumns(hung).drop("stub")
+    return parts.where("part = 0").unionByName(later)
+
+
+def _stub_digests(chains: pa.Array) -> list:
+    return [[list(prefix_ids(b"".join(chain))) for chain in chains.to_pylist()]]
+
+
+def _peel_parts(paths: DataFrame, fan_in: int, part_turns: int) -> DataFrame:
+    """The nodes of conversations in parts.
+
+    What hangs from a stub is credited to the stub's least member. That one passes through every
+    node above the stub, so each of them counts it exactly once.
+    """
+    stubs = materialize(_peel_all(paths.where("part > 0"), fan_in).where("depth = 1"))
+    from_the_end = Window.partitionBy("conv_id").orderBy(F.desc("part"))
+    credits = stubs.selectExpr("conv_id", "part - 1 AS part", *_BELOW)
+    going_on = paths.where("goes_on").drop(*_BELOW)
+    below = (
+        going_on.join(credits, _PART, "left")
+        .select(*_PART, *(F.sum(name).over(from_the_end).alias(name) for name in _BELOW))
+        .fillna(0)
+    )
+    paths = paths.where("NOT goes_on").unionByName(going_on.join(materialize(below), _PART))
+
+    deep = _peel_all(paths.where("part > 0"), fan_in).where("depth > 1")
+    deep = deep.withColumn("depth", F.expr(f"part * {part_turns} + depth - 1"))
+    nodes = _peel_all(paths.where("part = 0"), fan_in).unionByName(deep)
+    ends_a_part = F.expr(f"depth > 0 AND depth % {part_turns} = 0")
+    seams = stubs.selectExpr("conv_id", f"part * {part_turns} AS depth", "node_id", "n_children")
+    sewn = nodes.where(ends_a_part).drop("node_id", "n_children").join(seams, ["conv_id", "depth"])
+    return nodes.where(~ends_a_part).unionByName(sewn)
+
+
+def _peel_all(paths: DataFrame, fan_in: int) -> DataFrame:
+    """The nodes of the paths. One that goes on ends in no leaf, but brings the sums from below."""
+    tally = F.expr("array(size(words) - 1L, conv_id, 1, int(goes_on), n_leaves, saved_tokens)")
+    branches = paths.orderBy("path", "conv_id").withColumn("tallies", tally).select(_BRANCH)
+    passes = [materialize(map_batches(branches, _PEELED, _peel_partition))]
+
+    (last_run,) = passes[0].agg(F.max("run")).first()
+    while len(passes) == 1 or last_run:
+        last_run = (last_run or 0) // fan_in
+        borders = passes[-1].dropna(subset="run").selectExpr(f"run div {fan_in} AS run", "border.*")
+        step = partial(_peel_borders, has_neighbours=last_run > 0)
+        passes.append(materialize(map_groups(borders, "run", _PEELED, step)))
+    nodes = reduce(DataFrame.union, passes).where(F.isnull("run")).select("node.*")
+    return _with_late_parents(nodes)
+
+
 def _peel_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Peel batch after batch, each behind the two borders of all before it."""
     carried = []

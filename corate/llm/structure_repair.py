@@ -1,6 +1,8 @@
 """Finding what is wrong with conversations, and mending them with the cheapest edits.
 
-The turns are shuffled once. Their texts stay in the JVM: the alignment sees two letters a turn.
+The turns of a short conversation are shuffled once. A long one is range-sorted and cut into parts,
+which are aligned side by side; only a few costs of each part meet in one task, to link them up.
+Texts stay in the JVM: the alignment sees two letters a turn.
 """
 
 from __future__ import annotations
@@ -12,19 +14,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corate.llm.alignment import BLANK, DUPLICATE, SOUND, TRUNCATED, align
-from corate.llm.columns import WHITE_SPACE
-from corate.llm.conversations import in_turn_order, turn_rows
+from corate.llm.alignment import BLANK, DUPLICATE, SOUND, TRUNCATED, align, align_part, choose_ways
+from corate.llm.columns import WHITE_SPACE, digest
+from corate.llm.conversations import in_turn_order, split_by_length, with_turn_position
 from corate.llm.tasks import with_results
+from corate.plans.scratch import materialize
+
+PART_TURNS = 1024
 
 _FAULTS = {"blank": BLANK, "duplicate": DUPLICATE, "truncated": TRUNCATED}
 _SENTENCE_ENDS = ".!?"
 _LEGAL_PAIR = "s(?=u)|u(?=a)|a(?=u)"
-_EDITS = "cost bigint, audit string, steps array<struct<origin: int, role: string>>"
+_PART = ["conv_id", "part"]
+_STEPS = "steps array<struct<origin: int, role: string>>"
+_WAYS = "ways array<struct<audit: string, before: string, after: string, cost: bigint>>"
 
 
-def repair_conversations(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
-    """One row for each conversation of ``conv_id, turn, role, text``, diagnosed and repaired.
+def repair_conversations(
+    turns: DataFrame, conv_ids: DataFrame | None = None, part_turns: int = PART_TURNS
+) -> DataFrame:
+    """The conversations of ``conv_id, turn, role, text``, diagnosed and repaired.
 
     * ``gaps``: the numbers missing between its first and last ``turn``; null if beyond 64 bits.
     * ``blank``, ``duplicate``, ``truncated``: its turns by their first fault. A turn has no word,
@@ -33,31 +42,92 @@ def repair_conversations(turns: DataFrame, conv_ids: DataFrame | None = None) ->
     * ``cost`` and ``audit`` of the cheapest edits after which a user and an assistant take turns,
       behind at most one system turn. Blank and duplicate turns are always deleted.
     * ``repaired``: the ``turn, role, text`` that result. An inserted one has no number and no text.
+    * ``part``, from 0, of ``n_parts``. A conversation has one row for every ``part_turns`` turns,
+      so it may hold any share of the table. Its numbers are the sums over these rows, and its audit
+      and repaired turns are theirs end to end. None of these depends on ``part_turns``.
 
     A role counts by its first letter. Turns are ordered by ``turn``, null first; ties by role and
     text, so a repeated row is a duplicate. A null role or text is empty, texts count whole, and
     rows without ``conv_id`` and other columns are ignored. An id in ``conv_ids`` that has no turn
-    gets zeros and empty results; an empty table gives no row. A conversation must fit in a row.
+    gets zeros and empty results; an empty table gives no row.
     """
-    rows = turn_rows(turns, conv_ids).repartition("conv_id")
+    if part_turns < 1:
+        raise ValueError("A part must hold at least one turn.")
+    short, long = split_by_length(turns, conv_ids, part_turns)
+    repairs = _repair_whole(short)
+    return repairs if long is None else repairs.unionByName(_repair_parts(_cut(long, part_turns)))
+
+
+def _repair_whole(rows: DataFrame) -> DataFrame:
     copy = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("turn"))
-    ordered = in_turn_order("role", "text", "copy", _first_fault().alias("fault"))
-    gathered = rows.withColumn("copy", copy).groupBy("conv_id").agg(ordered.alias("turns"))
-    outlines = gathered.select(
+    outlines = _outlines(rows.repartition("conv_id").withColumn("is_copy", copy > 1), "conv_id")
+    schema = f"cost bigint, audit string, {_STEPS}"
+    edited = with_results(outlines, schema, _edit, "initials", "faults")
+    alone = "0L AS part", "1L AS n_parts", "bigint(NULL) AS turn_before", "'' AS initial_before"
+    return _describe(edited.selectExpr("*", *alone))
+
+
+def _cut(rows: DataFrame, part_turns: int) -> DataFrame:
+    """The ``_outlines`` of the parts, each with the number and initial of the turn before it."""
+    placed = with_turn_position(rows, "role", "text")
+    firsts = (
+        placed.groupBy("conv_id", "role", digest("text"))
+        .agg(F.min("position").alias("position"))
+        .selectExpr("conv_id", "position", "true AS is_first")
+    )
+    marked = placed.join(firsts, ["conv_id", "position"], "left").selectExpr(
+        "*",
+        "is_first IS NULL AS is_copy",
+        f"position div {part_turns} AS part",
+        f"(group_rows - 1) div {part_turns} + 1 AS n_parts",
+    )
+    borders = placed.where(f"(position + 1) % {part_turns} = 0").select(
+        "conv_id",
+        F.expr(f"(position + 1) div {part_turns} AS part"),
+        F.col("turn").alias("turn_before"),
+        _initial(F.col("role")).alias("initial_before"),
+    )
+    return _outlines(marked.repartition(*_PART), *_PART, "n_parts").join(borders, _PART, "left")
+
+
+def _repair_parts(parts: DataFrame) -> DataFrame:
+    is_last = F.expr("part = n_parts - 1 AS is_last")
+    aligned = materialize(with_results(parts, _WAYS, _align_parts, "initials", "faults", is_last))
+    prices = F.expr("transform(ways, way -> struct(way.before, way.after, way.cost)) AS prices")
+    chain = F.sort_array(F.collect_list(F.struct("part", prices)))["prices"]
+    chains = aligned.groupBy("conv_id").agg(chain.alias("chain"))
+    chosen = with_results(chains, "choices array<int>", _choose, "chain")
+    choices = materialize(chosen.selectExpr("conv_id", "posexplode(choices) AS (part, choice)"))
+    edited = aligned.join(choices, _PART).selectExpr("*", "inline(array(ways[choice]))")
+    return _describe(with_results(edited.drop("ways"), _STEPS, _part_steps, "audit", "after"))
+
+
+def _outlines(rows: DataFrame, *keys: str) -> DataFrame:
+    """The ordered ``turns`` of each key, with their ``initials`` and ``faults`` as strings."""
+    ordered = in_turn_order("role", "text", "is_copy", _first_fault().alias("fault"))
+    gathered = rows.groupBy(*keys).agg(ordered.alias("turns"))
+    return gathered.select(
         "*",
         F.array_join(F.transform("turns.role", _initial), "").alias("initials"),
         F.array_join("turns.fault", "").alias("faults"),
     )
+
+
+def _describe(edited: DataFrame) -> DataFrame:
     counts = {name: F.regexp_count("faults", F.lit(letter)) for name, letter in _FAULTS.items()}
-    n_pairs = F.greatest(F.size("turns") - 1, F.lit(0))
-    counts["illegal"] = n_pairs - F.regexp_count("initials", F.lit(_LEGAL_PAIR))
-    return with_results(outlines, _EDITS, _edit, "initials", "faults").select(
+    initials = F.concat_ws("", "initial_before", "initials")
+    n_pairs = F.greatest(F.length(initials) - 1, F.lit(0))
+    counts["illegal"] = n_pairs - F.regexp_count(initials, F.lit(_LEGAL_PAIR))
+    numbers = F.array_union(F.array("turn_before"), "turns.turn")
+    return edited.select(
         "conv_id",
-        _gaps(F.array_distinct(F.array_compact("turns.turn"))).alias("gaps"),
+        _gaps(F.array_compact(numbers)).alias("gaps"),
         *(count.cast("bigint").alias(name) for name, count in counts.items()),
         "cost",
         "audit",
         F.transform("steps", _repaired_turn).alias("repaired"),
+        "part",
+        "n_parts",
     )
 
 
@@ -65,7 +135,7 @@ def _first_fault() -> Column:
     trimmed = F.rtrim("text", F.lit(WHITE_SPACE))
     return (
         F.when(trimmed == "", BLANK)
-        .when(F.col("copy") > 1, DUPLICATE)
+        .when(F.col("is_copy"), DUPLICATE)
         .when(reduce(or_, map(trimmed.endswith, _SENTENCE_ENDS)), SOUND)
         .otherwise(TRUNCATED)
     )
@@ -87,9 +157,24 @@ def _edit(initials: pa.Array, faults: pa.Array) -> tuple:
     return costs, audits, list(map(_steps, audits))
 
 
-def _steps(audit: str) -> list[tuple[int | None, str | None]]:
+def _align_parts(*outlines: pa.Array) -> list:
+    return [list(map(align_part, *(column.to_pylist() for column in outlines)))]
+
+
+def _choose(chains: pa.Array) -> list:
+    def ways_of(part: list[dict]) -> list[tuple]:
+        return [tuple(way.values()) for way in part]
+
+    return [[choose_ways(list(map(ways_of, chain))) for chain in chains.to_pylist()]]
+
+
+def _part_steps(audits: pa.Array, last_roles: pa.Array) -> list:
+    return [list(map(_steps, audits.to_pylist(), last_roles.to_pylist()))]
+
+
+def _steps(audit: str, last_role: str = "a") -> list[tuple[int | None, str | None]]:
     """For each repaired turn, the place of the turn it comes from and its new role, if any."""
-    steps, origin, to_come = [], 0, len(audit) - audit.count("D")
+    steps, origin, to_come = [], 0, len(audit) - audit.count("D") + (last_role == "u")
     for edit in audit:
         if edit != "D":
             role = "assistant" if to_come % 2 else "user"

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -63,6 +64,31 @@ def test_runs_joined_in_several_passes_and_logs_of_one_growing_chat(spark, many_
     assert dict(tuples(depths)) == {n: len(turns) for n, turns in conversations.items()}
 
 
+@pytest.mark.parametrize("part_turns", [1, 3])
+def test_a_conversation_with_a_third_of_the_rows_is_peeled_in_parts(
+    spark, many_partitions, part_turns
+):
+    rows = branching_rows(200, seed=3)
+    hot = [(turn, "user", "a" if turn % 7 else "b c") for turn in range(len(rows))]
+    # Others follow it for a while and then end or turn off, at and beside the borders of parts.
+    for conv_id, length in ((5, len(hot)), (1, 90), (2, 91), (7, 90), (8, 119), (3, 120)):
+        rows += [(conv_id, *turn) for turn in hot[:length]]
+    rows += [(conv_id, 1000 + turn, "user", "off we go") for conv_id in (3, 8) for turn in range(7)]
+    turns = spark.createDataFrame(rows, TURNS)
+    expected = all_prefix_nodes(by_conversation(rows))
+    assert_same_rows(trie_report(turns, part_turns=part_turns), expected)
+
+
+def test_children_name_their_parents_across_the_borders_of_parts(spark):
+    turns = spark.createDataFrame(branching_rows(100, seed=4), TURNS)
+    rows = build_prefix_trie(turns, part_turns=2).nodes.collect()
+    nodes = {row.node_id: row for row in rows}
+    children = Counter(row.parent_id for row in rows)
+    assert len(nodes) == len(rows) and children[None] == 1
+    assert all(children[row.node_id] == row.n_children for row in rows)
+    assert all(nodes[row.parent_id].depth == row.depth - 1 for row in rows if row.depth)
+
+
 def test_odd_rows(spark):
     long = prose(200_000, 1)
     rows = [(1, None, None, None), (2, 4, "", ""), (None, 0, "user", "lost"), *GREETINGS[:1] * 3]
