@@ -42,6 +42,13 @@ def predict_user_cf(
     neighbours, means = _beside_means(train, lambda: user_neighbours(train, requests, k))
     if k is not None:
         neighbours = top_k_neighbours(neighbours, k)
+    return predict_from_users(neighbours, requests, means, bounds)
+
+
+def predict_from_users(
+    neighbours: DataFrame, requests: DataFrame, means: DataFrame, bounds: Bounds = STARS
+) -> DataFrame:
+    """User-based predictions from chosen neighbours and stored ``rating_means``."""
     deviation = F.col("neighbour_rating") - F.col("neighbour_mean")
     shift = F.sum(F.col("weight") * deviation) / F.sum(F.abs("weight"))
     shifts = neighbours.groupBy(PAIR).agg(shift.alias("shift"))

@@ -88,6 +88,24 @@ def route_requests(train: DataFrame, requests: DataFrame, by: str, hubs: list[in
     return Routes(paired, swept, sizes)
 
 
+def smaller_sides(lists: DataFrame, requests: DataFrame, sizes: DataFrame, by: str) -> DataFrame:
+    """``by, n, is_smaller`` for every set in a pair that the requests need, without forming pairs.
+
+    ``lists`` has all ratings of the requests' members, and ``sizes`` is ``id, n``. A set
+    ``is_smaller`` if it is the smaller side of at least one pair, ties going to the smaller id. Of
+    any other set, only the members that it shares with those can change a weight.
+    """
+    entries = materialize(lookup(_held_and_asked(lists, requests, by), sizes, "id", "member"))
+    rank, across = F.struct("n", "id"), (~F.col("is_held")).alias("is_held")
+    partners = materialize(entries.groupBy("member", across).agg(F.max(rank).alias("largest")))
+    return (
+        lookup(entries, partners, ["member", "is_held"], "id")
+        .withColumn("is_smaller", rank < F.col("largest"))
+        .groupBy(F.col("id").alias(by), "n")
+        .agg(F.bool_or("is_smaller").alias("is_smaller"))
+    )
+
+
 def _held_and_asked(train: DataFrame, requests: DataFrame, by: str) -> DataFrame:
     held = as_sets(train, by).withColumn("is_held", F.lit(True))
     return held.union(as_sets(requests, by).withColumn("is_held", F.lit(False)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,21 +11,22 @@ from pyspark.sql.streaming import StreamingQuery
 from corate.functions.dates import utc_day
 from corate.functions.numeric import clamp
 from corate.operators.baselines import is_warm, pooled_mean, with_means
-from corate.operators.changes import add_to_totals, new_rows, rows_for
+from corate.operators.changes import add_to_totals, new_rows
 from corate.operators.cleaning import PAIR, distinct_pairs
 from corate.operators.metrics import error_histogram, squared_error
-from corate.operators.neighbours import NEIGHBOURS, movie_neighbours, top_k_neighbours
-from corate.operators.predictors import predict_from_movies
-from corate.operators.profiles import by_kind, rating_means
+from corate.operators.neighbours import (
+    NEIGHBOURS,
+    movie_neighbours,
+    top_k_neighbours,
+    user_neighbours,
+)
+from corate.operators.predictors import predict_from_movies, predict_from_users
 from corate.plans.parallel import in_parallel
 from corate.plans.reports import sum_if
-from corate.plans.scratch import materialize
 from corate.sources.store import Store, Table
-from corate.streaming.ratings import MEANS
+from corate.streaming.frozen import TRAINING, freeze, means_for, needed_ratings
 from corate.streaming.runner import distinct_events, start_stream
 
-TRAINING = Table("training", "user_id bigint, movie_id bigint, rating double", layout=("user_id",))
-TRAINING_BY_MOVIE = Table("training_by_movie", TRAINING.schema, layout=("movie_id",))
 PREDICTIONS = Table(
     "predictions", "user_id bigint, movie_id bigint, prediction double, source string"
 )
@@ -44,28 +47,33 @@ def start_request_scoring(
 ) -> StreamingQuery:
     """Answer each distinct request once by item-based filtering.
 
-    The first run stores ``train`` by user and by movie, with its means, but no weights: there can
-    be as many of those as pairs of movies. A batch reads the ratings of the movies that it asks for
-    or that its users rated, and weighs only what its requests need.
+    The first run stores ``train``; see ``frozen``. A batch reads only the ``needed_ratings`` of its
+    requests, and weighs only what they need.
     """
-    if not store.has(TRAINING_BY_MOVIE):
-        with store.transaction():
-            if not store.has(TRAINING):
-                _freeze(store, train)
-            store.replace(TRAINING_BY_MOVIE, store.read(TRAINING))
 
     def find_neighbours(batch: DataFrame) -> DataFrame:
-        movies = _look_up(store, TRAINING, batch).select("movie_id").union(batch.select("movie_id"))
-        audiences = _look_up(store, TRAINING_BY_MOVIE, movies)
-        return top_k_neighbours(movie_neighbours(audiences, batch, k), k)
+        ratings = needed_ratings(store, batch, "movie_id")
+        return top_k_neighbours(movie_neighbours(ratings, batch, k), k)
 
-    def apply_batch(batch: DataFrame) -> None:
-        neighbours, means = in_parallel(
-            store.spark, lambda: find_neighbours(batch), lambda: _means_for(store, batch)
-        )
-        store.append(PREDICTIONS, predict_from_movies(neighbours, batch, means))
+    freeze(store, train)
+    return _start_scoring(store, requests, interval, find_neighbours, predict_from_movies)
 
-    return start_stream(distinct_pairs(requests), store, apply_batch, interval)
+
+def start_user_cf_scoring(
+    store: Store,
+    train: DataFrame,
+    requests: DataFrame,
+    interval: str | None = None,
+    k: int | None = None,
+) -> StreamingQuery:
+    """``start_request_scoring`` by user-based filtering, from all raters or the ``k`` nearest."""
+
+    def find_neighbours(batch: DataFrame) -> DataFrame:
+        raters = user_neighbours(needed_ratings(store, batch, "user_id"), batch, k)
+        return raters if k is None else top_k_neighbours(raters, k)
+
+    freeze(store, train)
+    return _start_scoring(store, requests, interval, find_neighbours, predict_from_users)
 
 
 def start_error_monitor(
@@ -75,15 +83,13 @@ def start_error_monitor(
 
     Events for a pair that is in ``train`` are left out, since the predictor has seen that pair.
     """
-    if not store.has(TRAINING):
-        with store.transaction():
-            _freeze(store, train)
+    freeze(store, train, by_movie_too=False)
 
     def apply_batch(events: DataFrame) -> None:
         prediction = clamp(pooled_mean())
         unseen = new_rows(store.read(TRAINING, near=events), events, PAIR)
         increments = (
-            with_means(unseen, _means_for(store, events))
+            with_means(unseen, means_for(store, events))
             .groupBy(utc_day("received_at").alias("received_day"))
             .agg(
                 F.count_if(~is_warm()).alias("n_cold"),
@@ -99,14 +105,17 @@ def start_error_monitor(
     return start_stream(distinct_events(feed), store, apply_batch, interval)
 
 
-def _freeze(store: Store, train: DataFrame) -> None:
-    store.replace(TRAINING, train)
-    store.replace(MEANS, rating_means(store.read(TRAINING)))
-
-
-def _means_for(store: Store, pairs: DataFrame) -> DataFrame:
-    return _look_up(store, MEANS, by_kind(pairs))
-
+def _start_scoring(
+    store: Store,
+    requests: DataFrame,
+    interval: str | None,
+    find_neighbours: Callable[[DataFrame], DataFrame],
+    predict: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
+) -> StreamingQuery:
+    def apply_batch(batch: DataFrame) -> None:
+        neighbours, means = in_parallel(
+            store.spark, lambda: find_neighbours(batch), lambda: means_for(store, batch)
+        )
+        store.append(PREDICTIONS, predict(neighbours, batch, means))
 
-def _look_up(store: Store, table: Table, batch: DataFrame) -> DataFrame:
-    return materialize(rows_for(store.read(table, near=batch), batch, table.key or table.layout))
+    return start_stream(distinct_pairs(requests), store, apply_batch, interval)

@@ -15,7 +15,7 @@ from corate.operators.cleaning import distinct_pairs, highest_ratings, latest_ra
 from corate.operators.lsh import MinHash, minhash_signatures, similar_items
 from corate.operators.metrics import rmse
 from corate.operators.overlap import as_sets
-from corate.queries import updates, updates_sql
+from corate.queries import neighbourhood_sql, updates, updates_sql
 from corate.queries.inputs import listed_holdout
 from corate.sources.filesystem import SharedPath
 from corate.sources.store import Store
@@ -120,6 +120,14 @@ def test_request_scoring(spark, run_with_stops, in_three_files, awkward_dir):
     assert_same_rows(store.read(serving.PREDICTIONS).drop("source"), expected)
 
 
+def test_scoring_by_the_nearest_users(spark, run_with_stops, in_three_files, awkward_dir):
+    requests = in_three_files("test_pairs", awkward_requests() + awkward_requests()[1:])
+    train = listed_holdout(spark, awkward_dir).train
+    store = run_with_stops(serving.start_user_cf_scoring, train, requests, k=20)
+    expected = run_sql(neighbourhood_sql.USER_CF_NEAREST_NEIGHBOURS, awkward_dir)
+    assert_same_rows(store.read(serving.PREDICTIONS).select(expected.column_names), expected)
+
+
 def test_similar_movies_end_as_one_search_would(spark, run_with_stops, history, feed, awkward_dir):
     store = run_with_stops(learning.start_similar_movies, history, feed)
     events = read_table(spark, awkward_dir, "rating_feed")
