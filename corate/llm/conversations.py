@@ -28,19 +28,18 @@ def in_turn_order(*fields: Column | str) -> Column:
     return F.sort_array(F.collect_list(F.when(F.isnotnull("role"), F.struct("turn", *fields))))
 
 
-def split_by_length(
-    turns: DataFrame, conv_ids: DataFrame | None, most: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The ``turn_rows`` of the conversations of at most ``most`` turns, and of any longer ones.
+def split_by_length(rows: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None]:
+    """Of ``turn_rows``, those of conversations of at most ``most`` turns, and any other turns.
 
     Only the former may be grouped by ``conv_id``: a longer one can hold any share of the table.
     """
-    lengths = turn_rows(turns).groupBy("conv_id").count()
+    turns = rows.where(F.isnotnull("role"))
+    lengths = turns.groupBy("conv_id").count()
     long_ids = materialize(lengths.where(F.col("count") > most).select("conv_id"))
     if long_ids.isEmpty():
-        return turn_rows(turns, conv_ids), None
-    short = lookup(turn_rows(turns, conv_ids), long_ids, "conv_id", "turn", "left_anti")
-    return short, lookup(turn_rows(turns), long_ids, "conv_id", "turn")
+        return rows, None
+    short = lookup(rows, long_ids, "conv_id", "turn", "left_anti")
+    return short, lookup(turns, long_ids, "conv_id", "turn")
 
 
 def with_turn_position(rows: DataFrame, *ties: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.llm.columns import digest, word_count
-from corate.llm.conversations import in_turn_order, split_by_length, with_turn_position
+from corate.llm.conversations import in_turn_order, split_by_length, turn_rows, with_turn_position
 from corate.llm.peeling import SUMS, peel, prefix_ids
 from corate.llm.tasks import map_batches, map_groups, with_results
 from corate.plans.lookup import lookup
@@ -74,10 +74,11 @@ def build_prefix_trie(
     """
     if fan_in < 2 or part_turns < 1:
         raise ValueError("A task must join at least two runs, and a part hold at least one turn.")
-    short, long = split_by_length(turns, conv_ids, part_turns - 1)
-    paths = _paths(_digests(short).selectExpr("*", "0L AS part", "false AS goes_on"))
+    digests = materialize(_digests(turn_rows(turns, conv_ids)))
+    short, long = split_by_length(digests, part_turns - 1)
+    paths = _paths(short.selectExpr("*", "0L AS part", "false AS goes_on"))
     if long is not None:
-        paths = paths.unionByName(_cut(_digests(long), part_turns))
+        paths = paths.unionByName(_cut(long, part_turns))
     paths = materialize(paths.withColumns({name: F.expr("0L") for name in _BELOW}))
     nodes = _peel_all(paths, fan_in) if long is None else _peel_parts(paths, fan_in, part_turns)
     ends = paths.where("NOT goes_on").select("conv_id", digest("path").alias("node_id"))

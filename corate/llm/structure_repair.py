@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from corate.llm.alignment import BLANK, DUPLICATE, SOUND, TRUNCATED, align, align_part, choose_ways
 from corate.llm.columns import WHITE_SPACE, digest
-from corate.llm.conversations import in_turn_order, split_by_length, with_turn_position
+from corate.llm.conversations import in_turn_order, split_by_length, turn_rows, with_turn_position
 from corate.llm.tasks import with_results
 from corate.plans.scratch import materialize
 
@@ -53,7 +53,7 @@ def repair_conversations(
     """
     if part_turns < 1:
         raise ValueError("A part must hold at least one turn.")
-    short, long = split_by_length(turns, conv_ids, part_turns)
+    short, long = split_by_length(turn_rows(turns, conv_ids), part_turns)
     repairs = _repair_whole(short)
     return repairs if long is None else repairs.unionByName(_repair_parts(_cut(long, part_turns)))
 
