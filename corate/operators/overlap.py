@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.profiles import other_id
+from corate.plans.grouping import HOME, grouped_join
 from corate.plans.lookup import is_small, lookup
 from corate.plans.scratch import materialize
 from corate.plans.tiling import Load, measure_join, tiled_join
@@ -102,12 +103,17 @@ def meeting_load(sets: DataFrame) -> Load:
 
 
 def co_ratings(
-    sets: DataFrame, min_common: int = 1, anchors: DataFrame | None = None, load: Load | None = None
+    sets: DataFrame,
+    min_common: int = 1,
+    anchors: DataFrame | None = None,
+    load: Load | None = None,
+    directed: bool = False,
 ) -> DataFrame:
     """``id_a, id_b, n_common`` and five rating sums for all pairs sharing ``min_common`` members.
 
     ``sets`` has a ``rating`` column. With ``anchors``, a table of ``id``, only pairs that involve
-    one of them are computed. Without them, a known ``meeting_load`` saves a scan.
+    one of them are computed. Without them, a known ``meeting_load`` saves a scan. If ``directed``,
+    a pair comes once for each of its anchors, with that one on side a; few tasks hold a set's rows.
 
     Pairs are found by meeting in a member, and a blockbuster makes nearly all users meet. When
     two common members are required, each set therefore stays out of the meeting in its most
@@ -123,10 +129,17 @@ def co_ratings(
         load = measure_join(rows.where("is_anchor"), rows, "member")
 
     left = side(rows.where("is_anchor").drop("is_anchor"), "a", "member")
-    met = tiled_join(left, side(rows, "b", "member"), "member", ("id_a", "id_b"), load)
-    # Two anchors meet twice, once from each side.
-    met = met.where((F.col("id_a") < F.col("id_b")) | ~F.col("is_anchor_b")).drop("is_anchor_b")
-    sums = _sum_with_hub(met) if hubs else _sum_ratings(met)
+
+    def meets(id_a: Column, b: Column) -> Column:
+        # Two anchors would meet twice, once from each side.
+        return F.lit(True) if directed else (id_a < b["id_b"]) | ~b["is_anchor_b"]
+
+    def sum_up(met: DataFrame) -> DataFrame:
+        met = met.where("id_a <> id_b") if directed or anchors is None else in_id_order(met)
+        return _sum_with_hub(met, [HOME, *IDS]) if hubs else _sum_ratings(met, [HOME, *IDS])
+
+    right = side(rows, "b", "member")
+    sums = grouped_join(left, right, "member", ("id_a", "id_b"), sum_up, load, meets)
     return sums.where(F.col("n_common") >= min_common)
 
 
@@ -138,9 +151,8 @@ def co_ratings_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     smaller_first = swap_sides(pairs.select(*IDS, "n_a", "n_b"), "n_a > n_b")
     rows = sets.select("id", "member", "rating")
     lists = (side(rows, suffix, "member") for suffix in "ab")
-    return _sum_ratings(
-        intersect_lists(smaller_first, *lists, keys=("id_a", "id_b"), entry="member"), "n_a", "n_b"
-    )
+    met = intersect_lists(smaller_first, *lists, keys=("id_a", "id_b"), entry="member")
+    return _sum_ratings(in_id_order(met), IDS, "n_a", "n_b")
 
 
 def unrated(sets: DataFrame) -> DataFrame:
@@ -164,17 +176,13 @@ def rating_terms(a: Column, b: Column) -> dict[str, Column]:
     return {"sum_a": a, "sum_b": b, "sum_aa": a * a, "sum_bb": b * b, "sum_ab": a * b}
 
 
-def _sum_ratings(met: DataFrame, *per_pair: str) -> DataFrame:
+def _sum_ratings(met: DataFrame, keys: list[str], *per_pair: str) -> DataFrame:
     """Sum one row per pair and common member. ``per_pair`` columns are the same within a pair."""
     terms = rating_terms(F.col("rating_a"), F.col("rating_b"))
-    return (
-        in_id_order(met)
-        .groupBy(IDS)
-        .agg(
-            F.count("*").alias("n_common"),
-            *(F.sum(term).alias(name) for name, term in terms.items()),
-            *(F.max(name).alias(name) for name in per_pair),
-        )
+    return met.groupBy(keys).agg(
+        F.count("*").alias("n_common"),
+        *(F.sum(term).alias(name) for name, term in terms.items()),
+        *(F.max(name).alias(name) for name in per_pair),
     )
 
 
@@ -187,7 +195,10 @@ def _mark_anchors(rows: DataFrame, anchors: DataFrame | None) -> DataFrame:
 
 
 def _leave_top_hub(rows: DataFrame, hubs: list[int]) -> DataFrame:
-    """Drop each set's row for its top hub; give its other rows the set's ratings by hub rank."""
+    """Drop each set's row for its top hub; give its other rows the set's ratings by hub rank.
+
+    A sole hub is the only member that a pair can miss, so its rating is carried as ``missed``.
+    """
     rank = F.array_position(F.lit(hubs).cast("array<long>"), F.col("member"))
     per_set = (
         rows.where(F.col("member").isin(hubs))
@@ -197,15 +208,20 @@ def _leave_top_hub(rows: DataFrame, hubs: list[int]) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct(rank, "rating"))).alias("hub_ratings"),
         )
     )
+    if len(hubs) == 1:
+        per_set = materialize(per_set.selectExpr("id", "hub_ratings[1] AS missed"))
+        return materialize(rows.where(F.col("member") != hubs[0]).join(per_set, "id", "left"))
     carrying = rows.join(materialize(per_set), "id", "left")
     return materialize(carrying.where(~rank.eqNullSafe(F.col("top_hub"))))
 
 
-def _sum_with_hub(met: DataFrame) -> DataFrame:
-    # A set has no hub ahead of its own top hub, so only the later of the two can be common.
-    rank = F.greatest("top_hub_a", "top_hub_b")
-    missed = (F.try_element_at(f"hub_ratings_{s}", rank).alias(f"missed_{s}") for s in "ab")
-    sums = _sum_ratings(met.select(*IDS, "rating_a", "rating_b", *missed), "missed_a", "missed_b")
+def _sum_with_hub(met: DataFrame, keys: list[str]) -> DataFrame:
+    if "missed_a" not in met.columns:
+        # A set has no hub ahead of its own top hub, so only the later of the two can be common.
+        rank = F.greatest("top_hub_a", "top_hub_b")
+        missed = {f"missed_{s}": F.try_element_at(f"hub_ratings_{s}", rank) for s in "ab"}
+        met = met.withColumns(missed)
+    sums = _sum_ratings(met, keys, "missed_a", "missed_b")
     is_common = F.col("missed_a").isNotNull() & F.col("missed_b").isNotNull()
     terms = {"n_common": F.lit(1), **rating_terms(F.col("missed_a"), F.col("missed_b"))}
     completed = (

@@ -119,10 +119,15 @@ def cut_tiles(
         left = _slice(left, crowded, on, spread[0], own="left", other="right")
         right = _slice(right, crowded, on, spread[1], own="right", other="left")
         keys += _SLICES
+    tasks = count_tasks(spark, load)
+    return Tiles(left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys)
+
+
+def count_tasks(spark: SparkSession, load: Load) -> int:
+    """How many tasks share a load, so that each has a few tiles and all cores are busy."""
     cores = spark.sparkContext.defaultParallelism
     per_task = TILES_PER_TASK * max(load.size, DEFAULT_TILE_ROWS) ** 2
-    tasks = cores * math.ceil(load.work / per_task / cores)
-    return Tiles(left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys)
+    return cores * math.ceil(load.work / per_task / cores)
 
 
 def _slice(

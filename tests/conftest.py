@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from corate.plans import tiling
+from corate.plans import grouping, tiling
 from corate.session import build_session
 from tests.awkward_data import write_awkward_tables
 from tests.support import settings
@@ -64,12 +64,16 @@ def small_tiles(spark):
 
 @pytest.fixture
 def joined_rows(monkeypatch):
-    """Collects the number of rows that each tiled join reads and writes."""
-    cut_tiles, sizes = tiling.cut_tiles, []
+    """Collects the number of rows that each tiled or grouped join reads and writes."""
+    sizes = []
 
-    def record(left, right, on, spread, load):
-        sizes.append(load.work)
-        return cut_tiles(left, right, on, spread, load)
+    def recording(join):
+        def record(left, right, on, spread, load, *others):
+            sizes.append(load.work)
+            return join(left, right, on, spread, load, *others)
 
-    monkeypatch.setattr(tiling, "cut_tiles", record)
+        return record
+
+    monkeypatch.setattr(tiling, "cut_tiles", recording(tiling.cut_tiles))
+    monkeypatch.setattr(grouping, "join_at_home", recording(grouping.join_at_home))
     return sizes

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import defaultdict
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
@@ -37,6 +38,31 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def shuffled(spark, action) -> tuple[int, int]:
+    """The rows and the bytes that the jobs of ``action`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = list(map(status.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+    return sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages)
+
+
+def clubs(spark, n_clubs: int, n_users: int, n_movies: int) -> DataFrame:
+    """Ratings in which each club's users rate about three in four of that club's movies."""
+    pairs = spark.range(n_clubs * n_users * n_movies).selectExpr(
+        f"id div {n_movies} AS user_id",
+        f"id div {n_users * n_movies} * {n_movies} + id % {n_movies} AS movie_id",
+        "pmod(xxhash64(id), 5) + 1D AS rating",
+    )
+    return materialize(pairs.where("pmod(hash(user_id, movie_id), 4) > 0"))
+
+
 def run_sql(statement: str, data_dir: str, tables=tuple(SCHEMAS)):
     """A DuckDB statement's result over a data folder, as an Arrow table."""
     with duckdb.connect() as db:
