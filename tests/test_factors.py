@@ -18,7 +18,16 @@ from corate.queries import factors
 from corate.queries.inputs import clean_ratings, listed_holdout
 from corate.sources.store import Store
 from corate.sources.tables import read_table
-from tests.support import PAIRS, RATINGS, assert_same_rows, grouped, settings, tuples
+from tests.support import (
+    PAIRS,
+    RATINGS,
+    assert_same_rows,
+    clubs,
+    grouped,
+    settings,
+    shuffled,
+    tuples,
+)
 
 
 def vectors_by_kind(vectors):
@@ -95,6 +104,15 @@ def test_a_blockbuster_is_spread_over_blocks_and_a_step_shuffles_only_vectors(sp
         assert cogroup.right().toString().count("Exchange") == 1
 
 
+def test_a_step_shuffles_parcels_rather_than_a_row_for_each_vector(spark):
+    train = clubs(spark, 100, 20, 4)
+    short, longer = (
+        shuffled(spark, lambda n=n: als.fit_als(train, als.AlsSettings(iterations=n)))[0]
+        for n in (1, 2)
+    )
+    assert 0 < longer - short < 100
+
+
 def test_the_fit_beats_the_user_mean(spark, medium_dir):
     holdout = listed_holdout(spark, medium_dir)
     model, warm = als.fit_als(holdout.train), warm_truth(holdout)
