@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,8 +37,9 @@ PACKED_ARRAYS = {
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as a matrix with one row each."""
-    flat = (vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors).flatten()
-    return flat.to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.chunk(0) if vectors.num_chunks == 1 else vectors.combine_chunks()
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
 def solve_symmetric(upper_triangles: pa.Array, right_sides: pa.Array) -> pa.Array:
@@ -75,14 +76,15 @@ def fit_block(block: pa.Table, fixed: pa.Table, reg: float) -> pa.Table:
     ids, counts, sliced, sources, stars, readers, offsets = (
         np.frombuffer(block[name][0].as_buffer(), kind) for name, kind in PACKED_ARRAYS.items()
     )
-    arrived = pc.index_in(block["other_ids"][0].values, fixed["id"]).to_numpy()
-    components, starts = as_matrix(fixed["features"])[arrived].T.copy(), np.cumsum(counts) - counts
-
-    parts, at_once = [], max(1, EQUATION_CELLS // len(components) ** 2)
-    for first in range(0, len(ids), at_once):
-        some = slice(first, first + at_once)
-        rows = slice(starts[first], starts[first] + counts[some].sum())
-        vectors, shared = components.take(sources[rows], axis=1), sliced[some]
+    arrived, matrix = _places(block, fixed), as_matrix(fixed["features"])
+    starts = np.cumsum(counts) - counts
+
+    # Bounding the ratings of a part bounds its ids too.
+    parts, at_once = [], max(1, EQUATION_CELLS // matrix.shape[1] ** 2)
+    _, firsts = np.unique(starts // at_once, return_index=True)
+    for some in starmap(slice, pairwise([*firsts, len(ids)])):
+        rows = slice(starts[some.start], starts[some.start] + counts[some].sum())
+        vectors, shared = matrix.take(arrived[sources[rows]], axis=0).T.copy(), sliced[some]
         left, right = _normal_equations(vectors, stars[rows], counts[some], reg)
         parts.append((_solutions(left[~shared], right[~shared]), left[shared], right[shared]))
     features, upper_triangles, right_sides = map(np.concatenate, zip(*parts))
@@ -188,6 +190,13 @@ def cells_near(
     return pa.ListArray.from_arrays(starts, cell[order])
 
 
+def _places(block: pa.Table, fixed: pa.Table) -> np.ndarray:
+    """A row of ``fixed`` for each of the block's ``other_ids``."""
+    arrived = fixed["id"].to_numpy()
+    order = np.argsort(arrived)
+    return order[np.searchsorted(arrived[order], block["other_ids"][0].values.to_numpy())]
+
+
 def _normal_equations(
     components: np.ndarray, stars: np.ndarray, counts: np.ndarray, reg: float
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,7 @@
 """The factor model: its defining equations, its stored form and its held-out accuracy."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -87,6 +89,18 @@ def test_a_block_solves_whole_ids_and_hands_on_the_equations_of_sliced_ones(monk
             assert fit["features"] == pytest.approx(np.linalg.solve(left, right))
 
 
+def test_fitting_a_block_never_holds_a_vector_for_each_of_its_ratings():
+    ids, others = np.divmod(np.arange(1_000_000), 100)
+    zeros, vectors = np.zeros(len(ids), np.int32), np.random.default_rng(1).normal(size=(100, 5))
+    ratings = {"id": ids, "is_sliced": zeros > 0, "other_id": others, "rating": zeros + 3.0}
+    block = kernels.pack_block(pa.table({"block": zeros, "other_block": zeros, **ratings}))
+    tracemalloc.start()
+    kernels.fit_block(block, pa.table({"id": range(100), "features": vectors.tolist()}), 0.1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < len(ids) * vectors[0].nbytes
+
+
 def test_a_blockbuster_is_spread_over_blocks_and_a_step_shuffles_only_vectors(spark, small_tiles):
     train = spark.range(6000).selectExpr(
         "id div 3 AS user_id", "if(id % 3 = 0, -1, id % 1000) AS movie_id", "3D AS rating"
