@@ -73,9 +73,7 @@ def fit_block(block: pa.Table, fixed: pa.Table, reg: float) -> pa.Table:
 
     An id gets its ``readers``, and ``features`` or, if it is sliced, its share of the equations.
     """
-    ids, counts, sliced, sources, stars, readers, offsets = (
-        np.frombuffer(block[name][0].as_buffer(), kind) for name, kind in PACKED_ARRAYS.items()
-    )
+    ids, counts, sliced, sources, stars, readers, offsets = _unpacked(block)
     arrived, matrix = _places(block, fixed), as_matrix(fixed["features"])
     starts = np.cumsum(counts) - counts
 
@@ -100,6 +98,24 @@ def fit_block(block: pa.Table, fixed: pa.Table, reg: float) -> pa.Table:
     )
 
 
+def sum_residuals(block: pa.Table, fixed: pa.Table, mean: float) -> pa.Table:
+    """Each ``id`` of a packed block with the ``total`` of its ``n`` ratings' residuals.
+
+    A residual is a rating less ``mean`` and the other id's offset, its sole ``fixed`` feature.
+    """
+    ids, counts, sliced, sources, stars, readers, offsets = _unpacked(block)
+    residuals = stars - mean - as_matrix(fixed["features"])[_places(block, fixed), 0][sources]
+    return pa.table(
+        {
+            "id": ids,
+            "is_sliced": sliced,
+            "readers": pa.ListArray.from_arrays(offsets, readers),
+            "n": counts,
+            "total": np.add.reduceat(residuals, np.cumsum(counts) - counts),
+        }
+    )
+
+
 def pack_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each batch of ``id, readers, features`` as one row of bytes for every block that reads any."""
     for batch in filter(len, batches):
@@ -190,6 +206,10 @@ def cells_near(
     return pa.ListArray.from_arrays(starts, cell[order])
 
 
+def _unpacked(block: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(block[name][0].as_buffer(), kind) for name, kind in PACKED_ARRAYS.items()]
+
+
 def _places(block: pa.Table, fixed: pa.Table) -> np.ndarray:
     """A row of ``fixed`` for each of the block's ``other_ids``."""
     arrived = fixed["id"].to_numpy()

@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corate.functions.kernels import sum_residuals
 from corate.functions.numeric import STARS, Bounds, clamp
 from corate.operators.cleaning import PAIR
-from corate.operators.profiles import KINDS, of_kind, other_id, rating_means, with_both_ends
+from corate.operators.profiles import KINDS, of_kind, rating_means, with_both_ends
+from corate.operators.rating_blocks import RatingBlocks, rating_blocks
 from corate.plans.lookup import lookup
-from corate.plans.scratch import materialize
+from corate.plans.scratch import materialize, scratch_scope, supersede
+
+_RESIDUALS = "id bigint, is_sliced boolean, readers array<int>, n bigint, total double"
+# Packing a rating takes about as much memory as a vector of this rank, and more than its offset.
+_BLOCK_RANK = 8
 
 
 def with_means(requests: DataFrame, means: DataFrame) -> DataFrame:
@@ -91,22 +97,34 @@ def predict_from_offsets(
     """
     if passes < 1:
         raise ValueError("At least one pass is needed.")
-    mean = overall_mean(train)
-
-    def refit(by: str, other_offsets: DataFrame | None) -> DataFrame:
-        rows, residual = train, F.col("rating") - mean
-        if other_offsets is not None:
-            rows = lookup(train, other_offsets, other_id(by), by)
-            residual -= F.col("offset")
-        offset = F.sum(residual) / (F.count("*") + damping)
-        return materialize(rows.groupBy(by).agg(offset.alias("offset")))
-
-    users = None
-    for _ in range(passes):
-        movies = refit("movie_id", users)
-        users = refit("user_id", movies)
-
-    offsets = users.toDF("user_id", "user_offset"), movies.toDF("movie_id", "movie_offset")
+    (level,) = train.agg(F.avg("rating")).first()
+    mean, offsets = F.lit(level).cast("double"), _fit_offsets(train, level, passes, damping)
     rows = with_both_ends(requests, *offsets).fillna(0.0, ["user_offset", "movie_offset"])
     prediction = clamp(mean + F.col("user_offset") + F.col("movie_offset"), bounds)
     return rows.select(*PAIR, prediction.alias("prediction"), F.lit("offsets").alias("source"))
+
+
+def _fit_offsets(train: DataFrame, mean: float, passes: int, damping: float) -> list[DataFrame]:
+    """The users' and the movies' offsets. The ratings stay in their blocks; only offsets travel."""
+    with scratch_scope(train.sparkSession) as keep, rating_blocks(train, _BLOCK_RANK) as sides:
+        sent, stored, fitted = sides["movie"].needed_ids().withColumn("offset", F.lit(0.0)), {}, {}
+        for kind in passes * ["movie", "user"]:
+            sums = _residuals(sides[kind], sent, mean)
+            stored[kind] = supersede(stored[kind], sums) if kind in stored else materialize(sums)
+            sums = _unite_slices(stored[kind]) if sides[kind].has_slices else stored[kind]
+            sent = fitted[kind] = sums.withColumn("offset", F.col("total") / (F.col("n") + damping))
+        named = (fitted[k].selectExpr(f"id AS {k}_id", f"offset AS {k}_offset") for k in KINDS)
+        return [keep(offsets.distinct()) for offsets in named]
+
+
+def _residuals(side: RatingBlocks, others: DataFrame, mean: float) -> DataFrame:
+    vectors = others.withColumn("features", F.array("offset"))
+    return side.apply(vectors, lambda block, fixed: sum_residuals(block, fixed, mean), _RESIDUALS)
+
+
+def _unite_slices(sums: DataFrame) -> DataFrame:
+    """Give every slice of an id the ``n`` and the ``total`` of all of them."""
+    slices = sums.where("is_sliced")
+    united = materialize(slices.groupBy("id").sum("n", "total").toDF("id", "n", "total"))
+    routed = lookup(slices.drop("n", "total"), united, "id", "readers")
+    return sums.where("NOT is_sliced").unionByName(routed)
