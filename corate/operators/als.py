@@ -137,7 +137,10 @@ def solve_vectors(ratings: DataFrame, model: FactorModel, kind: str) -> DataFram
         for j in places[i:]
     )
     right_side = (f"sum(vector[{i}] * rating)" for i in places)
-    by_id = rated.groupBy(F.col(f"{kind}_id").alias("id"))
+    # Partial equations are several times the size of a row, so each id's rows are brought together
+    # first. Ranges do that for ordinary ids and still spread a blockbuster over many tasks.
+    gathered = rated.repartitionByRange(f"{kind}_id", f"{other}_id")
+    by_id = gathered.groupBy(F.col(f"{kind}_id").alias("id"))
     return _as_vectors(_solve(by_id, "count(*)", upper_triangle, right_side), kind)
 
 

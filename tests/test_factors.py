@@ -127,6 +127,14 @@ def test_a_step_shuffles_parcels_rather_than_a_row_for_each_vector(spark):
     assert 0 < longer - short < 100
 
 
+def test_refitting_does_not_shuffle_equations_for_every_rating(spark):
+    ratings, rank = clubs(spark, 200, 8, 8), 10
+    model = als.fit_als(ratings, als.AlsSettings(rank=rank, iterations=1))
+    scattered = ratings.repartition(16, "movie_id")
+    _, n_bytes = shuffled(spark, als.solve_vectors(scattered, model, "user").collect)
+    assert n_bytes < ratings.count() * 8 * rank * 3
+
+
 def test_the_fit_beats_the_user_mean(spark, medium_dir):
     holdout = listed_holdout(spark, medium_dir)
     model, warm = als.fit_als(holdout.train), warm_truth(holdout)
