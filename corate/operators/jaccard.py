@@ -31,6 +31,7 @@ from corate.operators.overlap import (
     unrated,
     with_sides,
 )
+from corate.plans.grouping import HOME, grouped_join
 from corate.plans.lookup import lookup
 from corate.plans.parallel import in_parallel
 from corate.plans.ranking import top_k, with_group_position
@@ -210,16 +211,20 @@ def _contenders(sized: DataFrame, shared: DataFrame, k: int) -> DataFrame:
 
     ``shared`` holds the pairs with two or more common members. Among the sets that share just one
     given member with a set, the smallest score highest, so only that member's ``k`` smallest other
-    sets can make the list.
+    sets can make the list. Scoring a pair as if it shared one member never overrates it, so the best
+    ``k`` of either kind are enough.
     """
     smallest = materialize(top_k(sized, ["member"], ["n", "id"], k + 1).drop("place"))
-    met = tiled_join(
-        side(sized, "a", "member"), side(smallest, "b", "member"), "member", spread=("id_a", "id_b")
-    )
-    single = met.where(F.col("id_a") != F.col("id_b")).select(*IDS, _if_one_common())
-    return single.union(both_ways(shared).select(*IDS, "jaccard")).toDF(
-        "id", "neighbour_id", "jaccard"
+    single = grouped_join(
+        side(sized.select("id", "member", "n"), "a", "member"),
+        side(smallest.select("id", "member", "n"), "b", "member"),
+        "member",
+        ("id_a", "id_b"),
+        lambda met: met.groupBy(HOME, *IDS).agg(F.max(_if_one_common()).alias("jaccard")),
     )
+    kinds = single.where("id_a <> id_b"), both_ways(shared).select(*IDS, "jaccard")
+    best = (top_k(pairs, ["id_a"], [F.desc("jaccard"), "id_b"], k).drop("place") for pairs in kinds)
+    return DataFrame.union(*best).toDF("id", "neighbour_id", "jaccard")
 
 
 def _meetings_by_size(sized: DataFrame, largest: int) -> DataFrame:
