@@ -49,7 +49,9 @@ def shuffled(spark, action) -> tuple[int, int]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = list(map(status.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+    # A long session forgets skipped stages first. They wrote nothing.
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = list(map(status.lastStageAttempt, known))
     return sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages)
 
 
