@@ -1,5 +1,7 @@
 """What it costs to fit and to study the factor model."""
 
+from contextlib import contextmanager
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from corate.operators import als
 from corate.operators.holdout import draw_holdout
 from corate.operators.metrics import rmse
 from corate.plans.tiling import TILE_ROWS_SETTING
-from tests.support import clubs, settings
+from tests.support import assert_same_rows, clubs, settings
 
 
 @pytest.fixture
@@ -45,3 +47,21 @@ def test_ids_that_span_blocks_do_not_make_every_step_be_stored(spark, crowded, m
         whole = als.fit_als(crowded, short).vectors.orderBy("kind", "id").collect()
     for got, expected in zip(sliced, whole, strict=True):
         assert got.features == pytest.approx(expected.features, abs=1e-9)
+
+
+def test_folds_that_fill_the_cluster_are_cached_one_at_a_time(spark, monkeypatch):
+    ratings, short = clubs(spark, 60, 5, 5), als.AlsSettings(iterations=1)
+    expected = factors.cross_validate(ratings, 2, short).collect()
+    events, lay_out = [], als.rating_blocks
+
+    @contextmanager
+    def recording(train, rank):
+        events.append("cached")
+        with lay_out(train, rank) as sides:
+            yield sides
+        events.append("freed")
+
+    monkeypatch.setattr(als, "rating_blocks", recording)
+    with settings(spark, {TILE_ROWS_SETTING: "6"}):
+        assert_same_rows(factors.cross_validate(ratings, 2, short), expected)
+    assert events == 2 * ["cached", "freed"]
