@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from corate.plans import grouping, tiling
+from corate.operators import sweeps
+from corate.plans import grouping, homes, tiling
 from corate.session import build_session
 from tests.awkward_data import write_awkward_tables
 from tests.support import settings
@@ -64,7 +65,7 @@ def small_tiles(spark):
 
 @pytest.fixture
 def joined_rows(monkeypatch):
-    """Collects the number of rows that each tiled or grouped join reads and writes."""
+    """Collects the number of rows that each sweep, tiled or grouped join reads and writes."""
     sizes = []
 
     def recording(join):
@@ -74,6 +75,11 @@ def joined_rows(monkeypatch):
 
         return record
 
+    def record_sweep(rows, crowded, n_rows, work, *others):
+        sizes.append(work)
+        return homes.at_home(rows, crowded, n_rows, work, *others)
+
+    monkeypatch.setattr(sweeps, "at_home", record_sweep)
     monkeypatch.setattr(tiling, "cut_tiles", recording(tiling.cut_tiles))
     monkeypatch.setattr(grouping, "join_at_home", recording(grouping.join_at_home))
     return sizes
