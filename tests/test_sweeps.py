@@ -4,7 +4,9 @@ import random
 
 import pytest
 
+from corate.evaluation import predictors
 from corate.operators import neighbours
+from corate.operators.holdout import draw_holdout
 from corate.operators.predictors import predict_user_cf
 from corate.plans import homes
 from corate.plans.scratch import materialize
@@ -54,3 +56,9 @@ def test_user_based_predictions_shuffle_neither_weights_nor_neighbours(spark):
     train, requests = ratings.where(f"NOT {is_asked}"), ratings.where(is_asked).drop("rating")
     n_rows = rows_shuffled_for(spark, lambda: predict_user_cf(train, requests), 128)
     assert n_rows < 5 * ratings.count()
+
+
+def test_errors_by_source_shuffle_only_the_nearest_neighbours(spark):
+    ratings = clubs(spark, 1, 300, 300).where("pmod(xxhash64(movie_id, user_id), 5) = 0")
+    n_rows = rows_shuffled_for(spark, lambda: predictors.errors_by_source(draw_holdout(ratings)))
+    assert n_rows < 12 * ratings.count()
