@@ -13,6 +13,7 @@ from corate.operators.changes import rows_for
 from corate.operators.profiles import by_kind, other_id, rating_means
 from corate.operators.routing import smaller_sides
 from corate.plans.scratch import materialize
+from corate.plans.tiling import tile_rows
 from corate.sources.store import Store, Table
 from corate.streaming.ratings import MEANS
 
@@ -21,6 +22,9 @@ TRAINING_BY_MOVIE = Table("training_by_movie", TRAINING.schema, layout=("movie_i
 
 _LAID_OUT_BY = {"user_id": TRAINING, "movie_id": TRAINING_BY_MOVIE}
 
+# A table of this many tile sides, 65,536 rows by default, is copied in a moment.
+_COPIED_TILES = 128
+
 
 def freeze(store: Store, train: DataFrame, by_movie_too: bool = True) -> None:
     """Store ``train`` and its means. Training data that the store already has stay as they are."""
@@ -30,6 +34,7 @@ def freeze(store: Store, train: DataFrame, by_movie_too: bool = True) -> None:
         if not store.has(TRAINING):
             store.replace(TRAINING, train)
             store.replace(MEANS, rating_means(store.read(TRAINING)))
+            store.notes[TRAINING.name] = {"n_ratings": store.read(TRAINING).count()}
         if by_movie_too:
             store.replace(TRAINING_BY_MOVIE, store.read(TRAINING))
 
@@ -45,8 +50,15 @@ def needed_ratings(store: Store, requests: DataFrame, by: str) -> DataFrame:
     A weight rests on the members that two sets share, so the smaller set of each pair is read whole
     and the larger one only where they overlap. A request for a little-known movie then costs the
     same however many people have seen the blockbusters that its user rated.
+
+    A batch whose own lists hold most of a large table is given the table, which saves copying it.
     """
     other = other_id(by)
+    n_stored = store.notes.get(TRAINING.name, {}).get("n_ratings", 0)
+    if n_stored > _COPIED_TILES * tile_rows(store.spark):
+        (n_listed,) = _sizes(store, requests, other).agg(F.sum("n")).first()
+        if 2 * (n_listed or 0) > n_stored:
+            return store.read(_LAID_OUT_BY[other])
     lists = _look_up(store, _LAID_OUT_BY[other], requests)
     sizes = _sizes(store, lists.select(by).union(requests.select(by)), by)
     sides = materialize(smaller_sides(lists, requests, sizes, by))
