@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.numeric import pairs_among
 from corate.operators.overlap import in_id_order, with_sides
-from corate.plans.lookup import lookup
+from corate.plans.lookup import is_small, lookup
 from corate.plans.ranking import top_k
 from corate.plans.scratch import materialize
 from corate.plans.tiling import tile_rows, tiled_join
@@ -40,10 +40,8 @@ def copy_groups(summaries: DataFrame, sets: DataFrame) -> DataFrame:
     """
     while True:
         groups = _by_fingerprint(materialize(summaries))
-        copies = groups.where(F.col("id") != F.col("group_id")).select("id", "group_id")
-        led = sets.join(leaders(groups).where(F.col("group_size") > 1), "id", "left_semi")
-        held = led.selectExpr("id AS group_id", "member")
-        copied = lookup(sets, copies, "id", "member")
+        rows = _with_group(sets, groups.where(F.col("group_size") > 1).select("id", "group_id"))
+        held, copied = rows.where("id = group_id").drop("id"), rows.where("id <> group_id")
         unmatched = lookup(copied, held, ["group_id", "member"], "id", "left_anti")
         strays = materialize(unmatched.selectExpr("id", "array(group_id) AS refusal").distinct())
         if strays.isEmpty():
@@ -112,6 +110,12 @@ def top_lists_among_copies(
     return lists.union(borrowed.select(lists.columns))
 
 
+def _with_group(sets: DataFrame, nominated: DataFrame) -> DataFrame:
+    """The rows of the nominated sets. Few are, so those of a large table are picked out once."""
+    store = (lambda rows: rows) if is_small(sets) else materialize
+    return store(lookup(sets.select("id", "member"), store(nominated), "id", "member"))
+
+
 def _by_fingerprint(summaries: DataFrame) -> DataFrame:
     groups = (
         summaries.groupBy(_SAME_SET)

@@ -32,7 +32,7 @@ from corate.operators.overlap import (
     with_sides,
 )
 from corate.plans.grouping import HOME, grouped_join
-from corate.plans.lookup import lookup
+from corate.plans.lookup import is_small, lookup
 from corate.plans.parallel import in_parallel
 from corate.plans.ranking import top_k, with_group_position
 from corate.plans.reports import report_rows, sum_if
@@ -51,6 +51,7 @@ def jaccard_scores(
     """Score the ``candidates``, or else all pairs, that share ``min_common`` members."""
     if candidates is None:
         return _score(with_sides(co_ratings(unrated(sets), min_common), set_sizes(sets)))
+    sets = _named_in(candidates, sets)
     sized = with_sides(candidates.select(IDS), set_sizes(sets))
     return _score(co_ratings_of(materialize(sized), unrated(sets))).where(
         F.col("n_common") >= min_common
@@ -82,25 +83,31 @@ def prefix_candidates(
     duplicate detection" (2008). With members ordered from rare to frequent, two similar sets
     share one early enough that the rest of both can still supply the overlap they need. The
     frequent members, where most sets would meet, are not joined on at all.
+
+    Each member also flips one bit of its set's sketch. Two sets differ in at least as many members
+    as their sketches do in bits, which rules out most pairs that share a member by chance.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
     t = threshold * _SLACK
-    rows = sets.join(among, "id", "left_semi")
-    frequencies, largest = in_parallel(
+    rows = materialize(lookup(sets.select("id", "member"), among, "id", "member", "left_semi"))
+    sketch = F.expr("bit_xor(shiftleft(1L, int(xxhash64(member) & 63))) AS sketch")
+    sketches, frequencies, largest = in_parallel(
         sets.sparkSession,
+        lambda: materialize(rows.groupBy("id").agg(sketch)),
         lambda: materialize(rows.groupBy("member").count()),
         lambda: among.agg(F.max("n")).first()[0] or 0,
     )
     counted, rare_first = lookup(rows, frequencies, "member", "id"), ["count", "member"]
     ranked = with_group_position(counted, ["id"], rare_first, largest)
     n, remaining = F.col("n"), F.col("remaining")
-    prefixes = materialize(
+    prefixes = (
         ranked.where(F.col("count") > 1)
         .withColumnRenamed("group_rows", "n")
         .select("id", "member", "n", (n - F.col("position")).alias("remaining"))
         .where((remaining >= t * n) & (remaining >= min_common))
     )
+    prefixes = materialize(lookup(prefixes, sketches, "id", "member", source=rows))
     # Side a is the smaller set, which has to share a larger part of itself.
     short_prefixes = prefixes.where(remaining >= 2 * t / (1 + t) * n)
     met = tiled_join(
@@ -112,7 +119,8 @@ def prefix_candidates(
     n_a, n_b = F.col("n_a"), F.col("n_b")
     a_is_smaller = (n_a < n_b) | ((n_a == n_b) & (F.col("id_a") < F.col("id_b")))
     can_reach = F.least("remaining_a", "remaining_b") >= t / (1 + t) * (n_a + n_b)
-    return in_id_order(met.where(a_is_smaller & can_reach).select(*IDS, "n_a", "n_b"))
+    look_alike = F.expr("bit_count(sketch_a ^ sketch_b)") <= (1 - t) / (1 + t) * (n_a + n_b)
+    return in_id_order(met.where(a_is_smaller & can_reach & look_alike).select(*IDS, "n_a", "n_b"))
 
 
 def verify_leaders(
@@ -120,7 +128,8 @@ def verify_leaders(
 ) -> DataFrame:
     """The candidate pairs of leaders that really are similar, scored, and the self pairs."""
     sizes_fit = F.least("n_a", "n_b") / F.greatest("n_a", "n_b") >= threshold
-    overlaps = co_ratings_of(materialize(candidates.where(sizes_fit).distinct()), unrated(sets))
+    pairs = materialize(candidates.where(sizes_fit).distinct())
+    overlaps = co_ratings_of(pairs, unrated(_named_in(pairs, sets)))
     scored = _score(overlaps).union(_identical(groups))
     return scored.where((F.col("jaccard") >= threshold) & (F.col("n_common") >= min_common))
 
@@ -184,6 +193,14 @@ def may_draw_closer(rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     return classed.join(materialize(met.where("has_met")), meeting, "left_semi").select("id")
 
 
+def _named_in(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets, less those of a large table that are in none of the pairs."""
+    if is_small(sets):
+        return sets
+    named = materialize(pairs.select(F.explode(F.array(*IDS)).alias("id")).distinct())
+    return materialize(lookup(sets.select("id", "member"), named, "id", "member", "left_semi"))
+
+
 def _score(overlaps: DataFrame) -> DataFrame:
     score = jaccard(F.col("n_common"), F.col("n_a"), F.col("n_b"))
     return overlaps.select(*IDS, "n_a", "n_b", "n_common", score.alias("jaccard"))
