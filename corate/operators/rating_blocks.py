@@ -24,8 +24,11 @@ from corate.plans.tiling import tile_rows
 
 OTHER_KIND = dict(zip(KINDS, reversed(KINDS)))
 
-# The vectors of a block's ratings have as many components as this many tiles have cells: 64 MB.
-_TILES_PER_BLOCK = 32
+# The vectors of a block's ratings have as many components as this many tiles have cells: 16 MB.
+# A worker holds them several times: as the parcels that arrive, as a matrix and as new parcels.
+_TILES_PER_BLOCK = 8
+# A slice comes on top of a block's even share of the ratings, so it is only a small part of that.
+_SLICES_PER_TILE = 4
 
 PARCELS = "block int, ids binary, vectors binary, is_share boolean"
 
@@ -93,7 +96,7 @@ def rating_blocks(train: DataFrame, rank: int) -> Iterator[dict[str, RatingBlock
     They are cached for the length of the ``with`` block; what a lost executor held is read again.
     """
     spark, rows = train.sparkSession, train.select(*PAIR, "rating").dropna()
-    slice_rows = tile_rows(spark) ** 2
+    slice_rows = math.ceil(tile_rows(spark) ** 2 / _SLICES_PER_TILE)
     counts = materialize(degrees(rows).withColumn("slices", F.ceil(F.col("n") / slice_rows)))
     crowded = F.col("slices") > 1
     totals = counts.agg(F.sum("n"), F.collect_set(F.when(crowded, F.col("kind"))))

@@ -9,6 +9,7 @@ from corate.evaluation import factors
 from corate.operators import als
 from corate.operators.holdout import draw_holdout
 from corate.operators.metrics import rmse
+from corate.operators.rating_blocks import rating_blocks
 from corate.plans.tiling import TILE_ROWS_SETTING
 from tests.support import assert_same_rows, clubs, settings
 
@@ -65,3 +66,13 @@ def test_folds_that_fill_the_cluster_are_cached_one_at_a_time(spark, monkeypatch
     with settings(spark, {TILE_ROWS_SETTING: "6"}):
         assert_same_rows(factors.cross_validate(ratings, 2, short), expected)
     assert events == 2 * ["cached", "freed"]
+
+
+def test_the_vectors_that_a_block_reads_stay_under_twenty_megabytes(spark):
+    train = spark.range(1_800_000).selectExpr(
+        "id div 6 AS user_id", "if(id % 6 = 0, -1, id) AS movie_id", "3D AS rating"
+    )
+    with rating_blocks(train, rank=5) as sides:
+        for side in sides.values():
+            total, largest = side.packed.agg(F.sum("n_ratings"), F.max("n_ratings")).first()
+            assert total == 1_800_000 and largest * 5 * 8 < 20e6
