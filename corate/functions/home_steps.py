@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 from pyspark import cloudpickle
 
-from corate.functions.list_parcels import Columns, Home, Meetings, matches, ranges
+from corate.functions.list_parcels import Columns, Home, Meetings, is_first, matches, ranges
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -46,6 +46,39 @@ def asked_co_ratings(home: Home, hubs: Sequence[int], traits: Sequence[str]) ->
         yield rows
 
 
+def level_tallies(home: Home, hubs: Sequence[int], levels: Sequence[float]) -> Iterator[Columns]:
+    """``id, jaccard, n_pairs``: each set's best score, and without an id the pairs at each level.
+
+    A pair counts at the highest of the sorted ``levels`` that it reaches, for all its copies. For
+    each common hub, it is taken off the level of a pair that shares just one member.
+    """
+    sizes, copies, hub_stars = home.trait("n"), home.trait("n_copies"), _hub_ratings(home, hubs)
+    has_hub, nobody = ~np.isnan(hub_stars[:-1]), np.ma.masked_all(len(levels), np.int64)
+    for a, b, scores in _jaccards(home, sizes, hub_stars):
+        firsts = np.flatnonzero(is_first(a))
+        best = np.maximum.reduceat(scores, firsts)
+        yield {"id": home.ids[a[firsts]], "jaccard": best, "n_pairs": np.zeros_like(firsts)}
+
+        once = a < b
+        a, b, scores = a[once], b[once], scores[once]
+        n_pairs, totals = copies[a] * copies[b], np.zeros(len(levels), np.int64)
+        np.add.at(totals, np.searchsorted(levels, scores, "right") - 1, n_pairs)
+        if hubs:
+            if_single = np.searchsorted(levels, 1 / (sizes[a] + sizes[b] - 1), "right") - 1
+            np.add.at(totals, if_single, -n_pairs * sum(has[a] & has[b] for has in has_hub))
+        yield {"id": nobody, "jaccard": np.array(levels), "n_pairs": totals}
+
+
+def _jaccards(
+    home: Home, sizes: np.ndarray, hub_stars: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each part's sorted pairs of different sets, and their scores."""
+    for _, met, n_common, _ in _overlaps(home, hub_stars):
+        differ = met.a != met.b
+        a, b, n_common = met.a[differ], met.b[differ], n_common[differ]
+        yield a, b, n_common / (sizes[a] + sizes[b] - n_common)
+
+
 def _hub_ratings(home: Home, hubs: Sequence[int]) -> np.ndarray:
     """Each hub's rating by id number, NaN where a set lacks it; then a row of nothing but NaN."""
     ratings = [home.trait(f"hub_{rank}") for rank in range(len(hubs))]

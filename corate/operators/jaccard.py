@@ -6,14 +6,15 @@ A scored pair is ``id_a, id_b, n_a, n_b, n_common, jaccard``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corate.functions.home_steps import level_tallies
 from corate.functions.numeric import jaccard, pairs_among
 from corate.operators.copies import (
     copy_groups,
-    count_copies,
     expand_copies,
     leaders,
     self_pairs,
@@ -26,11 +27,14 @@ from corate.operators.overlap import (
     co_ratings,
     co_ratings_of,
     in_id_order,
+    meeting_load,
+    pick_hubs,
     set_sizes,
     side,
     unrated,
     with_sides,
 )
+from corate.operators.sweeps import sweep
 from corate.plans.grouping import HOME, grouped_join
 from corate.plans.lookup import is_small, lookup
 from corate.plans.parallel import in_parallel
@@ -148,24 +152,47 @@ def top_similar(sets: DataFrame, k: int) -> DataFrame:
 def threshold_profile(sets: DataFrame, percents: Sequence[int]) -> DataFrame:
     """``threshold_pct, n_pairs, n_sets``: the overlapping pairs, and their sets, that reach each.
 
-    Most pairs share a single member, and those are counted without being listed: every meeting
-    in a member is counted as such a pair, and the pairs that share more are then corrected.
+    Pairs are counted where they come about; see ``sweeps``. Those that share only a hub are never
+    listed: every meeting in a hub is counted as such a pair, and the others are then taken off.
     """
     groups = copy_groups(summarise_sets(sets), sets)
-    distinct_sets = materialize(sets.join(leaders(groups), "id", "left_semi"))
-    sized, shared = _sized_and_shared(distinct_sets, groups.drop("group_id"))
-    shared = materialize(count_copies(shared.union(_identical(groups)), groups))
-    best = _contenders(sized, shared, 1).groupBy("id").agg(F.max("jaccard").alias("jaccard"))
-
-    largest = 100 // min((percent for percent in percents if percent > 0), default=100)
-    zero = F.lit(0)
-    tally = (
-        _meetings_by_size(sized, largest)
-        .select(_if_one_common().alias("jaccard"), "n_pairs", zero.alias("n_sets"))
-        .union(shared.select(_if_one_common(), F.expr("-n_common * n_pairs"), zero))
-        .union(shared.select("jaccard", "n_pairs", zero))
-        .union(best.join(groups, "id").select("jaccard", zero, "group_size"))
+    sized = lookup(sets.select("id", "member"), leaders(groups).drop("group_id"), "id", "member")
+    sized = materialize(sized)
+    hubs, zero = pick_hubs(meeting_load(unrated(sized))), F.lit(0)
+
+    def tally_pairs(pairs: DataFrame) -> DataFrame:
+        n_pairs = F.expr("if(id_a < id_b, n_copies_a * n_copies_b, 0)")
+        score = jaccard(F.col("n_common"), F.col("n_a"), F.col("n_b"))
+        counts = (score, n_pairs), (_if_one_common(), -n_pairs * F.col("n_hubs"))
+        lines = (F.struct(value.alias("jaccard"), n.alias("n_pairs")) for value, n in counts)
+        return pairs.select(F.col("id_a").alias("id"), F.inline(F.array(*lines)))
+
+    levels = sorted({0.0, *(percent / 100 for percent in percents)})
+    scores = sweep(
+        sized.drop("n"),
+        hubs,
+        partial(level_tallies, hubs=hubs, levels=levels),
+        "id bigint, jaccard double, n_pairs bigint",
+        tally_pairs,
+        n=F.count("*"),
+        n_copies=F.max("group_size"),
     )
+    copied, in_group = F.col("group_size") > 1, pairs_among(F.col("group_size"))
+    scores = scores.union(leaders(groups).where(copied).select("id", F.lit(1.0), in_group))
+    if hubs:
+        in_hubs = sized.where(F.col("member").isin(hubs))
+        largest = 100 // min((percent for percent in percents if percent > 0), default=100)
+        meetings = _meetings_by_size(in_hubs, largest)
+        if_single = jaccard(F.lit(1), F.col("n"), F.col("n"))
+        scores = (
+            scores.union(meetings.select(F.lit(None), _if_one_common(), "n_pairs"))
+            .union(in_hubs.where(copied).select("id", if_single, -in_group))
+            .union(_closest_by_size(in_hubs, 1).select("id", "jaccard", zero))
+        )
+    scores = materialize(scores)
+    best = scores.groupBy("id").agg(F.max("jaccard").alias("jaccard")).join(groups, "id")
+    tally = scores.select("jaccard", "n_pairs", zero.alias("n_sets"))
+    tally = tally.union(best.select("jaccard", zero, "group_size"))
     return report_rows(
         tally,
         (
@@ -226,10 +253,22 @@ def _if_one_common() -> Column:
 def _contenders(sized: DataFrame, shared: DataFrame, k: int) -> DataFrame:
     """``id, neighbour_id, jaccard`` for all that can be in a top ``k``; a pair's best row counts.
 
-    ``shared`` holds the pairs with two or more common members. Among the sets that share just one
-    given member with a set, the smallest score highest, so only that member's ``k`` smallest other
-    sets can make the list. Scoring a pair as if it shared one member never overrates it, so the
-    best ``k`` of either kind are enough.
+    ``shared`` holds the pairs with two or more common members.
+    """
+    return _closest_by_size(sized, k).union(_closest(both_ways(shared), k)).drop("place")
+
+
+def _closest(pairs: DataFrame, k: int) -> DataFrame:
+    """``id, neighbour_id, jaccard, place``: the best ``k`` of each ``id_a``."""
+    scores = pairs.select(*IDS, "jaccard").toDF("id", "neighbour_id", "jaccard")
+    return top_k(scores, ["id"], [F.desc("jaccard"), "neighbour_id"], k)
+
+
+def _closest_by_size(sized: DataFrame, k: int) -> DataFrame:
+    """``_closest`` if every pair that meets in the rows shared one member, which overrates none.
+
+    Among the sets that share just one given member with a set, the smallest score highest, so only
+    that member's ``k`` smallest other sets can make the list.
     """
     smallest = materialize(top_k(sized, ["member"], ["n", "id"], k + 1).drop("place"))
     single = grouped_join(
@@ -239,9 +278,7 @@ def _contenders(sized: DataFrame, shared: DataFrame, k: int) -> DataFrame:
         ("id_a", "id_b"),
         lambda met: met.groupBy(HOME, *IDS).agg(F.max(_if_one_common()).alias("jaccard")),
     )
-    kinds = single.where("id_a <> id_b"), both_ways(shared).select(*IDS, "jaccard")
-    best = (top_k(pairs, ["id_a"], [F.desc("jaccard"), "id_b"], k).drop("place") for pairs in kinds)
-    return DataFrame.union(*best).toDF("id", "neighbour_id", "jaccard")
+    return _closest(single.where("id_a <> id_b"), k)
 
 
 def _meetings_by_size(sized: DataFrame, largest: int) -> DataFrame:

@@ -5,13 +5,25 @@ import random
 import pytest
 
 from corate.evaluation import predictors
-from corate.operators import neighbours
+from corate.operators import jaccard, neighbours
 from corate.operators.holdout import draw_holdout
+from corate.operators.overlap import as_sets
 from corate.operators.predictors import predict_user_cf
 from corate.plans import homes
 from corate.plans.scratch import materialize
 from corate.plans.tiling import TILE_ROWS_SETTING
-from tests.support import PAIRS, RATINGS, assert_same_rows, clubs, settings, shuffled, tuples
+from tests.support import (
+    PAIRS,
+    RATINGS,
+    all_jaccards,
+    assert_same_rows,
+    clubs,
+    grouped,
+    sets_frame,
+    settings,
+    shuffled,
+    tuples,
+)
 
 
 def rows_shuffled_for(spark, compute, tile_rows: int = 64) -> int:
@@ -62,3 +74,28 @@ def test_errors_by_source_shuffle_only_the_nearest_neighbours(spark):
     ratings = clubs(spark, 1, 300, 300).where("pmod(xxhash64(movie_id, user_id), 5) = 0")
     n_rows = rows_shuffled_for(spark, lambda: predictors.errors_by_source(draw_holdout(ratings)))
     assert n_rows < 12 * ratings.count()
+
+
+def uneven_sets() -> dict[int, set[int]]:
+    """The ``uneven_pairs`` as sets, with copies and with sets of nothing but hubs."""
+    sets = dict(grouped(uneven_pairs()))
+    return sets | {200 + n: sets[n % 4] for n in range(9)} | {300: {0}, 301: {0}, 302: {1, 2}}
+
+
+@pytest.mark.parametrize("hubs", [[], [0, 1, 2]], ids=str)
+def test_a_profile_counted_at_home_is_that_of_all_pairs(spark, monkeypatch, hubs):
+    sets, percents = uneven_sets(), (0, 5, 10, 25, 50, 100)
+    scores = all_jaccards(sets)
+    reached = ([pair for pair in scores if scores[pair] >= p / 100] for p in percents)
+    expected = [(p, len(pairs), len(set().union(*pairs))) for p, pairs in zip(percents, reached)]
+    monkeypatch.setattr(jaccard, "pick_hubs", lambda load: hubs)
+    with settings(spark, {TILE_ROWS_SETTING: "10"}):
+        assert_same_rows(jaccard.threshold_profile(sets_frame(spark, sets), percents), expected)
+
+
+def test_a_profile_does_not_shuffle_its_pairs(spark):
+    ratings = clubs(spark, 1, 60, 600).where("pmod(xxhash64(movie_id, user_id), 5) = 0")
+    sets = as_sets(ratings, "movie_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        n_rows = rows_shuffled_for(spark, lambda: jaccard.threshold_profile(sets, [0, 20]), 128)
+    assert n_rows < 12 * ratings.count()
