@@ -9,6 +9,7 @@ from corate.operators import jaccard, neighbours
 from corate.operators.holdout import draw_holdout
 from corate.operators.overlap import as_sets
 from corate.operators.predictors import predict_user_cf
+from corate.operators.recommend import recommend_by_audience
 from corate.plans import homes
 from corate.plans.scratch import materialize
 from corate.plans.tiling import TILE_ROWS_SETTING
@@ -99,3 +100,25 @@ def test_a_profile_does_not_shuffle_its_pairs(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         n_rows = rows_shuffled_for(spark, lambda: jaccard.threshold_profile(sets, [0, 20]), 128)
     assert n_rows < 12 * ratings.count()
+
+
+@pytest.mark.parametrize("hubs", [[], [0, 1, 2]], ids=str)
+def test_top_lists_made_at_home_are_the_best_of_all_pairs(spark, monkeypatch, hubs):
+    sets = uneven_sets()
+    scores = all_jaccards(sets)
+    ranked = grouped((a, (-scores[pair], b)) for pair in scores for a, b in (pair, pair[::-1]))
+    expected = [
+        (a, b, -score, place)
+        for a in ranked
+        for place, (score, b) in enumerate(sorted(ranked[a])[:5], start=1)
+    ]
+    monkeypatch.setattr(jaccard, "pick_hubs", lambda load: hubs)
+    with settings(spark, {TILE_ROWS_SETTING: "10"}):
+        assert_same_rows(jaccard.top_similar(sets_frame(spark, sets), 5), expected)
+
+
+def test_lists_by_audience_shuffle_the_votes_of_prolific_users_only(spark):
+    ratings = clubs(spark, 1, 1000, 300).where("pmod(xxhash64(movie_id, user_id), 25) = 0")
+    pairs = ratings.drop("rating").union(spark.range(220).selectExpr("-1L", "id"))
+    n_rows = rows_shuffled_for(spark, lambda: recommend_by_audience(pairs, pairs), 32)
+    assert n_rows < 15 * pairs.count()
