@@ -76,3 +76,16 @@ def test_the_vectors_that_a_block_reads_stay_under_twenty_megabytes(spark):
         for side in sides.values():
             total, largest = side.packed.agg(F.sum("n_ratings"), F.max("n_ratings")).first()
             assert total == 1_800_000 and largest * 5 * 8 < 20e6
+
+
+def test_a_step_fits_and_packs_its_vectors_in_one_python_worker(spark, monkeypatch):
+    plans, store = [], als.materialize
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().analyzed().toString())
+        return store(rows)
+
+    monkeypatch.setattr(als, "materialize", recording)
+    als.fit_als(clubs(spark, 4, 5, 5), als.AlsSettings(iterations=2))
+    # Of the three steps in the first plan, only the start is packed by a worker of its own.
+    assert plans[0].count("MapInArrow") == 1
