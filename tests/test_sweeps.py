@@ -122,3 +122,9 @@ def test_lists_by_audience_shuffle_the_votes_of_prolific_users_only(spark):
     pairs = ratings.drop("rating").union(spark.range(220).selectExpr("-1L", "id"))
     n_rows = rows_shuffled_for(spark, lambda: recommend_by_audience(pairs, pairs), 32)
     assert n_rows < 15 * pairs.count()
+
+
+def test_errors_by_activity_shuffle_a_few_rows_a_rating(spark):
+    ratings = clubs(spark, 1, 300, 300).where("pmod(xxhash64(movie_id, user_id), 5) = 0")
+    n_rows = rows_shuffled_for(spark, lambda: predictors.user_cf_by_activity(draw_holdout(ratings)))
+    assert n_rows < 5 * ratings.count()
