@@ -2,12 +2,14 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from corate.evaluation import predictors
+from corate.functions import home_steps, list_parcels
 from corate.operators import jaccard, neighbours
 from corate.operators.holdout import draw_holdout
-from corate.operators.overlap import as_sets
+from corate.operators.overlap import as_sets, meeting_load
 from corate.operators.predictors import predict_user_cf
 from corate.operators.recommend import recommend_by_audience
 from corate.plans import homes
@@ -128,3 +130,31 @@ def test_errors_by_activity_shuffle_a_few_rows_a_rating(spark):
     ratings = clubs(spark, 1, 300, 300).where("pmod(xxhash64(movie_id, user_id), 5) = 0")
     n_rows = rows_shuffled_for(spark, lambda: predictors.user_cf_by_activity(draw_holdout(ratings)))
     assert n_rows < 5 * ratings.count()
+
+
+def home_of_set_zero(rows: list[tuple]) -> list_parcels.Home:
+    """The home of set 0 alone, given all rows as ``id, member, is_listed, rating``."""
+    columns = dict(zip(("id", "member", "is_listed", "rating"), map(list, zip(*rows))))
+    places = [list_parcels.NO_HOME if n else 0 for n in columns["id"]]
+    parcels = list_parcels.pack_lists([pa.record_batch({"home": places, **columns})])
+    return list_parcels.Home(pa.Table.from_batches(parcels), 10_000)
+
+
+@pytest.mark.parametrize("n_distinct", [5, 1000])
+def test_a_home_sorts_only_the_meetings_of_pairs_that_are_asked_for(monkeypatch, n_distinct):
+    rows = [(n, movie, True, n % n_distinct + movie / 2) for n in range(1000) for movie in (1, 2)]
+    home = home_of_set_zero([*rows, (7, 3, True, 4.5), (0, 3, False, None)])
+    sizes, meetings = [], list_parcels.Meetings
+    monkeypatch.setattr(
+        list_parcels, "Meetings", lambda *parts: sizes.append(len(parts[-1])) or meetings(*parts)
+    )
+    (found,) = home_steps.asked_co_ratings(home, [], [])
+    columns = [found[name].tolist() for name in ("id_b", "member", "rating_b", "n_common", "sum_b")]
+    assert columns == [[7], [3], [4.5], [2], [7 % n_distinct * 2 + 1.5]]
+    assert sum(sizes) < 20
+
+
+def test_sets_are_counted_once_for_their_meetings(spark):
+    sets = as_sets(materialize(clubs(spark, 100, 8, 8).coalesce(1)), "user_id", "rating")
+    n_rows, _ = shuffled(spark, lambda: meeting_load(sets))
+    assert n_rows < 1.5 * sets.select("member").distinct().count()
