@@ -7,10 +7,11 @@ import pytest
 
 from corate.evaluation import predictors
 from corate.functions import home_steps, list_parcels
-from corate.operators import jaccard, neighbours
+from corate.operators import jaccard, neighbours, sweeps
 from corate.operators.holdout import draw_holdout
 from corate.operators.overlap import as_sets, meeting_load
 from corate.operators.predictors import predict_user_cf
+from corate.operators.profiles import rating_means
 from corate.operators.recommend import recommend_by_audience
 from corate.plans import homes
 from corate.plans.scratch import materialize
@@ -158,3 +159,24 @@ def test_sets_are_counted_once_for_their_meetings(spark):
     sets = as_sets(materialize(clubs(spark, 100, 8, 8).coalesce(1)), "user_id", "rating")
     n_rows, _ = shuffled(spark, lambda: meeting_load(sets))
     assert n_rows < 1.5 * sets.select("member").distinct().count()
+
+
+def test_errors_by_activity_look_up_lengths_and_sum_means_once(spark, monkeypatch):
+    holdout, plans, sums = draw_holdout(clubs(spark, 4, 40, 20)), [], []
+    expected = tuples(predictors.user_cf_by_activity(holdout))
+
+    def record_totals(rows, totals):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return homes.with_id_totals(rows, totals)
+
+    def record_means(train):
+        sums.append(train)
+        return rating_means(train)
+
+    monkeypatch.setattr(sweeps, "with_id_totals", record_totals)
+    monkeypatch.setattr(predictors, "rating_means", record_means)
+    monkeypatch.setattr("corate.operators.predictors.rating_means", record_means)
+    with settings(spark, {TILE_ROWS_SETTING: "32", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(predictors.user_cf_by_activity(holdout), expected)
+    (plan,) = plans
+    assert "Join" not in plan and len(sums) == 1
