@@ -24,6 +24,11 @@ EQUATION_CELLS = 2**22
 # How many rows are given their resampling weights at once.
 _RESAMPLED_ROWS = 256
 
+# A double's last byte holds its sign and magnitude, and is the only one that compresses well.
+_DOUBLE = np.dtype([("digits", "V7"), ("scale", "u1")])
+# A parcel's ids and its numbers each begin with their count, in this many bytes.
+_COUNT_BYTES = 4
+
 # The arrays of a packed block of ratings, which travel as bytes, with their types.
 PACKED_ARRAYS = {
     "ids": "<i8",
@@ -109,7 +114,7 @@ def relay_block(block: pa.Table, fixed: pa.Table, reg: float, n_blocks: int) ->
     parcels = list(pack_parcels(fits.filter(fits["features"].is_valid()).to_batches()))
     if len(slices):
         shares = np.hstack([as_matrix(slices[name]) for name in ("upper_triangle", "right_side")])
-        cells = {"ids": slices["id"].to_numpy().tobytes(), "vectors": shares.tobytes()}
+        cells = _parcel(slices["id"].to_numpy(), shares)
         repeated = {name: [cell] * n_blocks for name, cell in (cells | {"is_share": True}).items()}
         parcels.append(pa.record_batch({"block": np.arange(n_blocks, dtype=np.int32), **repeated}))
     return pa.Table.from_batches(parcels)
@@ -151,12 +156,10 @@ def pack_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.argsort(readers, kind="stable")
         rows = np.repeat(np.arange(len(batch)), batch["readers"].value_lengths().to_numpy())[order]
         blocks, starts = np.unique(readers[order], return_index=True)
-        columns = {"ids": batch["id"].to_numpy(), "vectors": as_matrix(batch["features"])}
+        ids, vectors = batch["id"].to_numpy(), as_matrix(batch["features"])
         parts = np.split(rows, starts[1:])
-        packed = {
-            name: [data.take(part, axis=0).tobytes() for part in parts]
-            for name, data in columns.items()
-        }
+        parcels = [_parcel(ids[part], vectors.take(part, axis=0)) for part in parts]
+        packed = {name: [parcel[name] for parcel in parcels] for name in ("ids", "vectors")}
         yield pa.record_batch({"block": blocks, **packed, "is_share": [False] * len(blocks)})
 
 
@@ -242,12 +245,34 @@ def _unpacked(block: pa.Table) -> list[np.ndarray]:
     return [np.frombuffer(block[name][0].as_buffer(), kind) for name, kind in PACKED_ARRAYS.items()]
 
 
+def _parcel(ids: np.ndarray, numbers: np.ndarray) -> dict[str, bytes]:
+    """The ids and their rows of numbers, compressed without loss."""
+    steps = np.diff(ids, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T.copy()
+    doubles = np.ascontiguousarray(numbers, "<f8").view(_DOUBLE).ravel()
+    scales = pa.compress(doubles["scale"].copy(), "zstd", asbytes=True)
+    return {
+        "ids": len(ids).to_bytes(_COUNT_BYTES, "little") + pa.compress(steps, "zstd", asbytes=True),
+        "vectors": b"".join(
+            [len(doubles).to_bytes(_COUNT_BYTES, "little"), doubles["digits"].copy(), scales]
+        ),
+    }
+
+
+def _opened(ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
+    n_ids, n_numbers = (int.from_bytes(cell[:_COUNT_BYTES], "little") for cell in (ids, vectors))
+    steps = np.frombuffer(pa.decompress(ids[_COUNT_BYTES:], 8 * n_ids, "zstd"), np.uint8)
+    digits = np.frombuffer(vectors, _DOUBLE["digits"], n_numbers, _COUNT_BYTES)
+    scales = pa.decompress(vectors[_COUNT_BYTES + digits.nbytes :], n_numbers, "zstd")
+    doubles = np.empty(n_numbers, _DOUBLE)
+    doubles["digits"], doubles["scale"] = digits, np.frombuffer(scales, np.uint8)
+    return np.cumsum(steps.reshape(8, -1).T.copy().view("<i8")), doubles.view("<f8")
+
+
 def _contents(parcels: pa.Table, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ids in the chosen parcels, and a matrix with the numbers of each."""
-    ids, numbers = (
-        np.concatenate([np.frombuffer(cell.as_buffer(), kind) for cell in compress(cells, chosen)])
-        for cells, kind in ((parcels["ids"], np.int64), (parcels["vectors"], np.float64))
-    )
+    cells = compress(zip(parcels["ids"], parcels["vectors"]), chosen)
+    opened = (_opened(ids.as_py(), vectors.as_py()) for ids, vectors in cells)
+    ids, numbers = map(np.concatenate, zip(*opened))
     return ids, numbers.reshape(len(ids), -1)
 
 

@@ -2,10 +2,13 @@
 
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corate.evaluation import factors
+from corate.functions import kernels
 from corate.operators import als
 from corate.operators.holdout import draw_holdout
 from corate.operators.metrics import rmse
@@ -89,3 +92,15 @@ def test_a_step_fits_and_packs_its_vectors_in_one_python_worker(spark, monkeypat
     als.fit_als(clubs(spark, 4, 5, 5), als.AlsSettings(iterations=2))
     # Of the three steps in the first plan, only the start is packed by a worker of its own.
     assert plans[0].count("MapInArrow") == 1
+
+
+def test_parcels_keep_every_bit_in_less_room_than_their_vectors():
+    ids = [2**63 - 1, -(2**63), *range(0, 30_000, 3)]
+    vectors = np.random.default_rng(1).normal(size=(len(ids), 5))
+    vectors[0] = [-0.0, np.nan, np.inf, 5e-324, -1e308]
+    batch = pa.record_batch({"id": ids, "readers": [[0]] * len(ids), "features": vectors.tolist()})
+    parcels = pa.Table.from_batches(kernels.pack_parcels([batch[:1], batch[1:]]))
+    opened = kernels.open_parcels(parcels)
+    assert opened["id"].to_pylist() == ids
+    assert kernels.as_matrix(opened["features"]).tobytes() == vectors.tobytes()
+    assert parcels.nbytes < 0.95 * vectors.nbytes
