@@ -22,6 +22,14 @@ def word_count(name: str) -> Column:
     return F.coalesce(F.regexp_count(name, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
+def spaced_numbers(name: str) -> Column:
+    """A list of integers in decimals, parted by one space.
+
+    A cast to strings would hold two objects for every number at once, many times its own size.
+    """
+    return F.replace(F.btrim(F.to_json(name), F.lit("[]")), F.lit(","), F.lit(" "))
+
+
 def digest(data: Column | str) -> Column:
     """The first half of the SHA-256, which stands for the bytes in joins."""
     return F.substring(F.unhex(F.sha2(data, 256)), 1, DIGEST_BYTES)

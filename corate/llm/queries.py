@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from corate.llm.arrays import as_lists, list_parts
 from corate.llm.bpe import encode_texts
+from corate.llm.columns import spaced_numbers
 from corate.llm.html_text import extract_main_text, fit_block_labeller
 from corate.llm.language import fit_language_model, identify_languages
 from corate.llm.mixing import with_copy_counts
@@ -90,7 +91,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_texts(docs, decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(spaced_numbers("ids"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

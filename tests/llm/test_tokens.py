@@ -144,3 +144,12 @@ def test_odd_rows_in_many_shards_and_blocks(spark, tmp_path, many_partitions):
 
     write_token_files(docs.limit(0), str(tmp_path / "none"), end_id=1)
     assert read_token_files(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_ids_are_hashed_without_a_string_for_each(spark, tmp_path):
+    rows = [(1, None), (2, ""), (3, "the"), (4, prose(20_000, 2))]
+    spark.createDataFrame(rows, DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    found = bpe_round_trip(spark, str(tmp_path)).select("doc_id", "ids_sha256")
+    assert "array<string>" not in found._jdf.queryExecution().optimizedPlan().toString()
+    spelled = ((n, " ".join(map(str, library_ids(text, FILES[0])))) for n, text in rows)
+    assert_same_rows(found, [(n, hashlib.sha256(ids.encode()).hexdigest()) for n, ids in spelled])
